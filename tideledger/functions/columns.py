@@ -8,31 +8,38 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A reference to exactly this name. Names taken from data may hold dots or backquotes."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str | Column) -> Column:
-    """The column of exactly this name. Names taken from data may hold dots or backquotes."""
-    if isinstance(name, Column):
-        return name
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column of exactly this name, or the given expression."""
+    return name if isinstance(name, Column) else F.col(quoted(name))
 
 
 def is_filled(text: str | Column) -> Column:
     """Whether the text is neither null nor empty. Never null itself."""
-    return column(text).isNotNull() & (column(text) != "")
+    text = column(text)
+    return text.isNotNull() & (text != "")
 
 
 def filled_or(text: str | Column, fallback: str | None) -> Column:
     """The text, or ``fallback`` where it is null or empty."""
-    return F.when(column(text) != "", column(text)).otherwise(F.lit(fallback))
+    text = column(text)
+    return F.when(text != "", text).otherwise(fallback)
 
 
 def fill_empty(text: str | Column, token: str) -> Column:
     """The text, or ``token`` where it is empty. Null stays null."""
-    return F.when(column(text) == "", F.lit(token)).otherwise(column(text))
+    text = column(text)
+    return F.when(text == "", token).otherwise(text)
 
 
 def parse_digits(text: str | Column, max_digits: int) -> Column:
     """The number spelled by 1 to ``max_digits`` ASCII digits; null for any other text."""
-    return F.when(column(text).rlike(rf"\A[0-9]{{1,{max_digits}}}\z"), column(text)).cast("bigint")
+    text = column(text)
+    return F.when(text.rlike(rf"\A[0-9]{{1,{max_digits}}}\z"), text).cast("bigint")
 
 
 def ascii_upper(text: str | Column) -> Column:

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DataType,
     MapType,
     StringType,
@@ -55,38 +54,26 @@ def parse_object(df: DataFrame, text: Column, schema: StructType | MapType, into
     A member read as a string is the string's content, or the JSON text of any other value, with
     numbers as written. A member or array element of the wrong kind is null and spoils nothing else.
     """
-    framed_schema = (
-        StructType().add("docs", ArrayType(schema)).add("end", BooleanType()).add("failed", "string")
-    )
-    quick = F.col("_quick")
-    is_clean = quick["failed"].isNull() & quick["end"] & (F.size(quick["docs"]) == 1)
-    quick_doc = F.when(is_clean, F.get(quick["docs"], 0))
-
-    leaves = list(_leaves(quick_doc, schema))
-    is_text = all(isinstance(data_type, StringType) for _, data_type in leaves)
-    needs_care = quick["failed"].isNotNull()
-    careful_text = text
-    if is_text:
-        needs_care |= _may_hold_fraction(leaves) & text.rlike(_FRACTION_OR_EXPONENT)
-        careful_text = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2"')
-
-    careful = F.col("_careful")
-    is_whole = (
-        F.try_variant_get(careful, "$.end", "boolean")
-        & F.try_variant_get(careful, "$.docs[1]", "variant").isNull()
-    )
-    careful_doc = F.when(is_whole, F.try_variant_get(careful, "$.docs[0]", "variant").try_cast(schema))
-    if is_text:
-        unmarked = F.regexp_replace(F.to_json(careful_doc), _MARKED_NUMBER, "$1")
-        careful_doc = F.from_json(unmarked, schema)
+    first, second, loose = F.col("_first"), F.col("_second"), F.col("_loose")
+    first_doc = _whole_doc(first)
+    leaves = list(_leaves(first_doc, schema))
+    needs_care = first["failed"].isNotNull()
+    careful_doc = _whole_variant(loose).try_cast(schema)
+    reads = df.withColumn("_first", _read_framed(text, schema))
+
+    if all(isinstance(data_type, StringType) for _, data_type in leaves):
+        is_respelled = _may_hold_fraction(leaves) & text.rlike(_FRACTION_OR_EXPONENT)
+        text = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2"')
+        reads = reads.withColumn("_second", _read_framed(F.when(is_respelled, text), schema))
+        marked = F.to_json(F.coalesce(_whole_doc(second), careful_doc))
+        careful_doc = F.from_json(F.regexp_replace(marked, _MARKED_NUMBER, "$1"), schema)
 
     # Exploding a one-element array keeps later filters from being pushed into the parse, which
     # would repeat it for every member they test.
     return (
-        df.withColumn("_quick", F.from_json(_framed(text), framed_schema, _OPTIONS))
-        .withColumn("_careful", F.when(needs_care, F.try_parse_json(_framed(careful_text))))
-        .withColumn(into, F.explode(F.array(F.coalesce(careful_doc, quick_doc))))
-        .drop("_quick", "_careful")
+        reads.withColumn("_loose", F.try_parse_json(_framed(F.when(needs_care, text))))
+        .withColumn(into, F.explode(F.array(F.coalesce(careful_doc, first_doc))))
+        .drop("_first", "_second", "_loose")
     )
 
 
@@ -114,6 +101,22 @@ def _framed(text: Column) -> Column:
     return F.concat(F.lit('{"docs":['), text, F.lit('],"end":true}'))
 
 
+def _read_framed(text: Column, schema: DataType) -> Column:
+    frame = StructType().add("docs", ArrayType(schema)).add("end", "boolean").add("failed", "string")
+    return F.from_json(_framed(text), frame, _OPTIONS)
+
+
+def _whole_doc(frame: Column) -> Column:
+    is_whole = frame["failed"].isNull() & frame["end"] & (F.size(frame["docs"]) == 1)
+    return F.when(is_whole, F.get(frame["docs"], 0))
+
+
+def _whole_variant(frame: Column) -> Column:
+    has_ended = F.try_variant_get(frame, "$.end", "boolean")
+    has_one_doc = F.try_variant_get(frame, "$.docs[1]", "variant").isNull()
+    return F.when(has_ended & has_one_doc, F.try_variant_get(frame, "$.docs[0]", "variant"))
+
+
 def _leaves(value: Column | None, schema: DataType) -> Iterator[tuple[Column | None, DataType]]:
     """The scalars of a schema with their types. Those inside a map have no column of their own."""
     if isinstance(schema, StructType):

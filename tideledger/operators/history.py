@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tideledger.functions.columns import column
+from tideledger.functions.columns import quoted
 from tideledger.functions.times import check_instant
 from tideledger.operators.joins import lookup_join, narrow_to
 from tideledger.operators.keyed import (
@@ -83,7 +83,7 @@ class History:
         changed = self.versions.where(committed_between(begin, end))
         earlier = self.versions.where(committed_between(None, begin))
         relevant = changed.unionByName(narrow_to(earlier, changed.select(*self.keys)))
-        row = F.when(is_live(), F.struct(*map(column, columns)))
+        row = F.when(is_live(), F.struct(*map(quoted, columns)))
         rank = F.struct(*self._ranking)
         sides = relevant.groupBy(*self.keys).agg(
             F.max_by(row, F.when(F.col(COMMIT_TIME) <= begin, rank)).alias("before"),

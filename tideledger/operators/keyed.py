@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideledger.functions.columns import column, filled_or, is_filled
+from tideledger.functions.columns import column, filled_or, is_filled, quoted
 from tideledger.operators.joins import broadcast_pays, lookup_join, narrow_to
 
 COMMIT_TIME = "_commit_time"
@@ -30,7 +30,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Order) -> DataFram
     key, however hot the key is. Unlike ``max_by`` over a struct, it lets unused columns be pruned.
     """
     ranking = [column(term).desc_nulls_last() for term in order or keys[:1]]
-    window = Window.partitionBy(*map(column, keys)).orderBy(*ranking)
+    window = Window.partitionBy(*map(quoted, keys)).orderBy(*ranking)
     return df.withColumn("_place", F.row_number().over(window)).where("_place = 1").drop("_place")
 
 
@@ -39,9 +39,9 @@ def latest_with_count(df: DataFrame, keys: Sequence[str], order: Order, count_as
     values = F.struct(*[column(name) for name in df.columns if name not in keys])
     winner = F.max_by(values, F.struct(*map(column, order)))
     return (
-        df.groupBy(*map(column, keys))
+        df.groupBy(*map(quoted, keys))
         .agg(winner.alias("_winner"), F.count("*").alias(count_as))
-        .select(*map(column, keys), "_winner.*", count_as)
+        .select(*map(quoted, keys), "_winner.*", count_as)
     )
 
 
@@ -67,7 +67,7 @@ def upsert(
     ``incoming_wins`` it has to outrank that row too. When the incoming keys fit a broadcast, stored
     rows that they don't touch are never shuffled.
     """
-    incoming_keys = incoming.select(*map(column, keys))
+    incoming_keys = incoming.select(*map(quoted, keys))
     if not broadcast_pays(incoming_keys, stored):
         return _contest(stored, incoming, keys, order, incoming_wins)
     touched = F.broadcast(incoming_keys.distinct())
@@ -105,8 +105,8 @@ def tag_records(
 
     Only the key and the fetched columns of the stored table are read.
     """
-    index = narrow_to(stored, incoming.select(*map(column, keys))).select(
-        *map(column, keys),
+    index = narrow_to(stored, incoming.select(*map(quoted, keys))).select(
+        *map(quoted, keys),
         *[column(name).alias(f"stored_{name}") for name in fetch],
         F.lit(True).alias("is_stored"),
     )
@@ -122,7 +122,7 @@ def judge_inserts(
     ``order`` must tell all incoming rows of a key apart.
     """
     rank = F.struct(*map(column, order))
-    best = incoming.groupBy(*map(column, keys)).agg(F.max(rank).alias("_best"))
+    best = incoming.groupBy(*map(quoted, keys)).agg(F.max(rank).alias("_best"))
     reason = F.when(rank != F.col("_best"), "outranked").when(F.col("is_stored"), "key_exists")
     judged = lookup_join(incoming, tag_records(best, stored, keys), keys)
     return judged.withColumn(reason_as, reason).drop("_best", "is_stored")

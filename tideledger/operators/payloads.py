@@ -66,7 +66,8 @@ class PayloadColumns:
         new = [name for name in names.values() if name not in existing]
         admitted = {*existing, *new[: max(self.max_columns - len(existing), 0)]}
         spread = {key: name for key, name in names.items() if name in admitted}
-        columns = [clean(F.col("row")[key]).alias(name) for key, name in spread.items()]
+        row = F.col("row")
+        columns = [clean(row[key]).alias(name) for key, name in spread.items()]
         if len(spread) < len(names) or not content.lists_all_fields:
             handled = [*spread, *self.dropped]
             others = F.filter(F.map_entries("row"), lambda entry: ~entry["key"].isin(handled))

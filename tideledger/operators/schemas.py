@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from tideledger.functions.columns import column
+from tideledger.functions.columns import column, quoted
 
 
 def as_struct(schema: StructType | str) -> StructType:
@@ -80,39 +80,37 @@ def widen(stored: DataType, incoming: DataType) -> DataType:
 
 def conform(df: DataFrame, schema: StructType | str) -> DataFrame:
     """``df`` in exactly the shape of ``schema``: missing columns are null, the others are cast."""
-    schema = as_struct(schema)
-    if df.schema.simpleString() == schema.simpleString():
-        return df
-    values = {field.name: column(field.name) for field in df.schema}
-    return df.select(*_conformed_fields(values, df.schema, schema))
+    selected = []
+    for field, origin in _origins(df.schema, as_struct(schema)):
+        if origin is not None and origin.simpleString() == field.simpleString():
+            selected.append(quoted(field.name))
+        else:
+            selected.append(_conformed_field(column, origin, field))
+    return df.select(*selected)
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, in a form that the optimizer removes from any plan."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in as_struct(schema)]
-    return spark.range(1).select(*nulls).limit(0)
-
-
-def _conformed_fields(
-    values: dict[str, Column], source: StructType, target: StructType
-) -> list[Column]:
-    origins = {name: field for field, name in column_names(source.names, target.names).items()}
-    conformed = []
-    for field in target:
-        origin = origins.get(field.name)
-        if origin is None:
-            value = F.lit(None).cast(field.dataType)
-        else:
-            value = _conformed(values[origin], source[origin].dataType, field.dataType)
-        conformed.append(value.alias(field.name))
-    return conformed
+    return spark.range(1).select(F.lit(None).cast(as_struct(schema)).alias("row")).select("row.*").limit(0)
+
+
+def _origins(source: StructType, target: StructType) -> list[tuple[StructField, StructField | None]]:
+    """Each target field with the source field that fills it."""
+    origins = {name: source[field] for field, name in column_names(source.names, target.names).items()}
+    return [(field, origins.get(field.name)) for field in target]
+
+
+def _conformed_field(read: Callable[[str], Column], origin: StructField | None, field: StructField) -> Column:
+    if origin is None:
+        return F.lit(None).cast(field.dataType).alias(field.name)
+    return _conformed(read(origin.name), origin.dataType, field.dataType).alias(field.name)
 
 
 def _conformed(value: Column, source: DataType, target: DataType) -> Column:
     if source.simpleString() == target.simpleString():
         return value
     if isinstance(source, StructType) and isinstance(target, StructType):
-        fields = _conformed_fields({name: value[name] for name in source.names}, source, target)
+        fields = [_conformed_field(value.getField, old, new) for new, old in _origins(source, target)]
         return F.when(value.isNotNull(), F.struct(*fields))
     if isinstance(source, ArrayType) and isinstance(target, ArrayType):
         return F.transform(value, lambda item: _conformed(item, source.elementType, target.elementType))

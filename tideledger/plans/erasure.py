@@ -18,8 +18,16 @@ from tideledger.operators.joins import fits_broadcast, lookup_join
 from tideledger.operators.keyed import DELETE, UPSERT
 from tideledger.operators.messages import message_text, text_columns
 from tideledger.session import concurrently
-from tideledger.sources.datasets import DEVICES, MESSAGES, PACKAGE_HISTORY, TRIP_LOG, TRIPS, Dataset
-from tideledger.sources.trips import COORDINATES, TRIP_VALUES, delete_requests
+from tideledger.sources.datasets import (
+    DELETE_REQUESTS,
+    DEVICES,
+    MESSAGES,
+    PACKAGE_HISTORY,
+    TRIP_LOG,
+    TRIPS,
+    Dataset,
+)
+from tideledger.sources.trips import COORDINATES, TRIP_VALUES
 from tideledger.workspace import new_folder, write_and_read
 
 _PERSONAL_COLUMNS = ("rider", "driver", *COORDINATES, "fare")
@@ -38,7 +46,7 @@ def erase_riders_from_history(
     deletes, so erased base rows move to the log.
     """
     target_dir = target_dir or new_folder(spark, "erased-riders")
-    requests = delete_requests(spark, data_dir, "rider")
+    requests = _requests(spark, data_dir, "rider")
     riders = _subjects(requests.select(F.col("subject_id").alias("rider"), F.lit(True).alias("erased")))
     base = TRIPS.read(spark, data_dir)
     erased_base = lookup_join(base, riders, ["rider"])
@@ -69,7 +77,7 @@ def erase_riders_from_history(
 def erase_hosts(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Rewrite the host data sets without the requested hosts, and count the rows removed of each."""
     target_dir = target_dir or new_folder(spark, "erased-hosts")
-    requests = delete_requests(spark, data_dir, "host")
+    requests = _requests(spark, data_dir, "host")
     requested = requests.select(ascii_upper("subject_id").alias("owner"))
     hosts = _subjects(requested)
 
@@ -89,6 +97,11 @@ def erase_hosts(spark: SparkSession, data_dir: str, target_dir: str | None = Non
     return reduce(DataFrame.union, concurrently(spark, [partial(erase, *job) for job in owners.items()]))
 
 
+def _requests(spark: SparkSession, data_dir: str, subject_kind: str) -> DataFrame:
+    requests = DELETE_REQUESTS.read(spark, data_dir)
+    return requests.where((F.col("subject_kind") == subject_kind) & (F.col("subject_id") != ""))
+
+
 def _subjects(requested: DataFrame) -> DataFrame:
     return F.broadcast(requested.distinct()) if fits_broadcast(requested) else requested.distinct()
 

@@ -11,7 +11,14 @@ from tideledger.operators import history as ops
 from tideledger.operators.keyed import COMMIT_TIME, duplicate_keys, with_record_metadata
 from tideledger.operators.sketches import frequent_keys
 from tideledger.sources.datasets import TRIP_LOG
-from tideledger.sources.trips import TRIP_SPEC, TRIP_VALUES, as_trips, delete_requests, trip_history
+from tideledger.sources.trips import (
+    TRIP_SPEC,
+    TRIP_VALUES,
+    as_trips,
+    is_requested_path,
+    trip_history,
+    trip_requests,
+)
 
 # The instants that the reads use unless they are given others.
 PAST_INSTANT = "20211124091108"
@@ -108,16 +115,9 @@ def version_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_in_time_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the table held for each trip at the moment its deletion was requested."""
-    requests = delete_requests(spark, data_dir, "trip").select(
-        "request_id",
-        F.col("subject_id").alias("uuid"),
-        F.col("partitionpath").alias("requested_path"),
-        instant_of("requested_at").alias("instant"),
-    )
-    found = trip_history(spark, data_dir).lookup(requests, ["uuid"], "instant")
-    return found.where("requested_path IS NULL OR requested_path = partitionpath").selectExpr(
-        "request_id", *_KEY, _COMMIT, "rider", "driver", "fare"
-    )
+    requests = trip_requests(spark, data_dir).withColumn("instant", instant_of("requested_at"))
+    found = trip_history(spark, data_dir).lookup(requests, ["uuid"], "instant").where(is_requested_path())
+    return found.selectExpr("request_id", *_KEY, _COMMIT, "rider", "driver", "fare")
 
 
 def stale_overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:

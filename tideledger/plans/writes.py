@@ -24,8 +24,9 @@ from tideledger.sources.trips import (
     TRIP_VALUES,
     as_trips,
     base_table,
-    delete_requests,
     incoming_batch,
+    is_requested_path,
+    trip_requests,
 )
 from tideledger.tables import MERGE_ON_READ, KeyedTable
 from tideledger.tables.parquet import SMALL_FILE_BYTES, Layout, read_folder, write_folder
@@ -133,12 +134,9 @@ def insert_unique_keys(spark: SparkSession, data_dir: str, instant: str = BATCH_
 def delete_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the requested trips. A request without a path deletes the uuid in every partition."""
     table = base_table(spark, data_dir)
-    requests = delete_requests(spark, data_dir, "trip").select(
-        F.col("subject_id").alias("uuid"), F.col("partitionpath").alias("requested_path")
-    )
+    requests = trip_requests(spark, data_dir).where("uuid != ''").select("uuid", "requested_path").distinct()
     stored_keys = narrow_to(table.snapshot().select(*TRIP_KEY), requests.select("uuid"))
-    path_fits = F.isnull("requested_path") | (F.col("requested_path") == F.col("partitionpath"))
-    table.delete(lookup_join(stored_keys, requests.distinct(), ["uuid"], "left_semi", path_fits))
+    table.delete(lookup_join(stored_keys, requests, ["uuid"], "left_semi", is_requested_path()))
     return as_trips(table.snapshot())
 
 

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideledger.functions.columns import filled_or, is_filled
 from tideledger.operators.history import History
 from tideledger.operators.keyed import COMMIT_TIME, OP, UPSERT, split_keyless
 from tideledger.sources.datasets import DELETE_REQUESTS, TRIP_LOG, TRIP_UPDATES, TRIPS
@@ -57,11 +56,16 @@ def incoming_batch(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     return keyed, keyless.withColumn("reason", F.lit("no_record_key"))
 
 
-def delete_requests(spark: SparkSession, data_dir: str, subject_kind: str) -> DataFrame:
-    """The requests that name a subject of this kind. A null ``partitionpath`` means any partition."""
-    requests = DELETE_REQUESTS.read(spark, data_dir)
-    named = requests.where((F.col("subject_kind") == subject_kind) & is_filled("subject_id"))
-    return named.withColumn("partitionpath", filled_or("partitionpath", None))
+def trip_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests to delete a trip by ``uuid``. A null ``requested_path`` means any partition."""
+    return DELETE_REQUESTS.read(spark, data_dir).where("subject_kind = 'trip'").selectExpr(
+        "request_id", "requested_at", "subject_id AS uuid", "nullif(partitionpath, '') AS requested_path"
+    )
+
+
+def is_requested_path() -> Column:
+    """Whether a trip lies where the request that it is joined to looks for it."""
+    return F.expr("requested_path IS NULL OR requested_path = partitionpath")
 
 
 def as_trips(rows: DataFrame, *extra: str) -> DataFrame:

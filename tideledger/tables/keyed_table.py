@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tideledger.filesystem import FileSystem
-from tideledger.functions.columns import column
+from tideledger.functions.columns import quoted
 from tideledger.functions.times import BEGINNING, check_instant, next_instant
 from tideledger.operators import keyed
 from tideledger.operators.history import History, committed_between, is_live, latest_commits
@@ -143,7 +143,7 @@ class KeyedTable:
     def delete(self, keys: DataFrame, instant: str | None = None) -> bool:
         """Delete the records with these keys. Only the key stays, for incremental readers."""
         kept = [*self.spec.key, *(name for name in self.spec.precombine if name in keys.columns)]
-        tombstones = keys.select(*map(column, dict.fromkeys(kept)), F.lit(DELETE).alias(OP))
+        tombstones = keys.select(*map(quoted, dict.fromkeys(kept)), F.lit(DELETE).alias(OP))
         return self.upsert(tombstones, instant)
 
     def commit(
@@ -168,19 +168,19 @@ class KeyedTable:
             rows = tagged.where(~F.col("is_stored")).drop("is_stored")
         return self.commit(rows, instant)
 
-    def restore(self, instant: str) -> str:
-        """Undo all changes after ``instant`` with one new commit, whose instant is returned."""
-        if not self.spec.latest_commit_wins:
-            raise ValueError("a compensating commit needs a table in which the latest commit wins")
-        values = [name for name in self.schema.names if name not in (*self.spec.key, COMMIT_TIME, OP)]
-        earlier = self._version_as_of(instant)
+    def restore(self, instant: str, columns: Sequence[str] | None = None) -> None:
+        """Undo the changes after ``instant`` with one new commit, keeping the history.
+
+        ``columns`` limits what is compared and written back, for instance to leave out lineage.
+        """
+        key = self.spec.key
+        columns = columns or [name for name in self.schema.names if name not in (*key, COMMIT_TIME, OP)]
+        history, earlier = self._history(), self._version_as_of(instant)
         if earlier is self._head and not earlier.base:
-            undo = self._history().undo_since(instant, values)
+            self.commit(history.undo_since(instant, columns))
         else:
-            target = conform(self.snapshot(instant), self.schema).drop(COMMIT_TIME, OP)
-            undo = keyed.diff(self.snapshot(), target, self.spec.key)
-        self.commit(undo)
-        return self.last_instant
+            target = conform(self.snapshot(instant), self.schema).select(*map(quoted, [*key, *columns]))
+            self.commit(keyed.diff(self.snapshot(), target, key))
 
     def has_committed(self, instant: str | None = None, batch: BatchId | None = None) -> bool:
         """Whether this commit was made already. One that would go back in time is refused."""
