@@ -37,6 +37,7 @@ STATED_QUERIES = {
     ingest.ingest_merge_on_read: ingest_sql.LATEST_HOST_ITEMS,
     ingest.ingest_restart_from_checkpoint: ingest_sql.STORED_MESSAGE_COUNTS,
     ingest.ingest_replay_into_devices: ingest_sql.UPDATED_DEVICES,
+    ingest.ingest_from_live_broker: ingest_sql.STORED_MESSAGE_COUNTS,
     streams.stream_route_metrics: streams_sql.ROUTE_TOTALS,
     streams.stream_latest_per_host: streams_sql.LATEST_REPORTS,
     streams.stream_hourly_counts: streams_sql.HOURLY_COUNTS,
@@ -70,6 +71,7 @@ STATED_QUERIES = {
     packages.package_changes: packages_sql.PACKAGE_CHANGES,
     packages.package_version_spread: packages_sql.PACKAGE_VERSION_SPREAD,
     packages.similar_hosts: packages_sql.SIMILAR_HOSTS,
+    feed.preview_feed_fares: feed_sql.HIGH_FEED_FARES,
     feed.trips_bootstrap_load: feed_sql.FIRST_BATCH_TRIPS,
     feed.trips_load_and_update: feed_sql.LOADED_TRIPS,
     feed.trips_write_then_read_history: feed_sql.PAST_AND_CHANGED_TRIPS,
@@ -96,6 +98,7 @@ STATED_QUERIES = {
     history.duplicate_record_keys: history_sql.DUPLICATE_RECORD_KEYS,
     history.daily_snapshot_totals: history_sql.DAILY_SNAPSHOT_TOTALS,
     history.hot_record_keys: history_sql.HOT_RECORD_KEYS,
+    maintenance.compaction_backlog: maintenance_sql.COMPACTION_BACKLOG,
     maintenance.compact_log: maintenance_sql.COMPACTED_TRIPS,
     maintenance.retain_latest_commits: maintenance_sql.RETAINED_VERSIONS,
     maintenance.restore_to_instant: maintenance_sql.COMPENSATING_COMMIT,

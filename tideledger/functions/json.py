@@ -1,9 +1,15 @@
 """Strict JSON parsing from Spark's built-in functions.
 
-``from_json`` alone is too forgiving for raw messages: it ignores whatever follows the first value,
-loses a whole array over one element of the wrong kind, and respells numbers that are read as text
-(``1.50`` becomes ``1.5``). :func:`parse_object` reads every row with ``from_json`` and reads again,
-more carefully, only the rows where one of those things may have happened.
+``from_json`` alone is too forgiving for raw messages, in three ways:
+
+* It ignores whatever follows the first value. So the text is parsed inside a *frame*, a larger
+  document that the parser can only finish by reading the text to its very end.
+* It loses a whole array over one element of the wrong kind. The few rows where it fails are read
+  again as a variant, whose cast turns only that element into null.
+* It respells numbers that are read as text: ``1.50`` becomes ``1.5``. The few rows with such a number
+  are read again too, with their numbers *masked* as strings.
+
+An ordinary row is parsed once.
 """
 
 from __future__ import annotations
@@ -12,35 +18,37 @@ from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    MapType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, VariantType
 
 # An object with any members, read as text or as values that remember their JSON kind.
 TEXT_MEMBERS = MapType(StringType(), StringType())
 TYPED_MEMBERS = MapType(StringType(), VariantType())
 
+# The first letters of a variant's type name, and the JSON kind that they stand for.
+_KINDS = (
+    "map('STR', 'string', 'BIG', 'integer', 'DEC', 'decimal', 'DOU', 'decimal', "
+    "'VOI', 'null', 'BOO', 'boolean', 'OBJ', 'object', 'ARR', 'array')"
+)
+
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "failed",
 }
+_FRAME_END = "end_of_tideledger_frame"
 
-# The careful read hides numbers in strings that start with this noncharacter, which Unicode
-# reserves for internal use.
-_MARK = "\ufdd0"
+# A masked number is a string that starts with this noncharacter, which Unicode reserves for such use.
+_MASK = chr(0xFDD0)
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
 _VALUE_END = r"\s*+[,}\]]"
 _NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})(?={_VALUE_END})'
-_MARKED_NUMBER = rf'\\"{_MARK}({_NUMBER})\\"|(?<="){_MARK}(?={_NUMBER}")'
-_FRACTION_OR_EXPONENT = rf"[.eE][-+]?\d++{_VALUE_END}"
+_MASKED_NUMBER = rf'\\"{_MASK}({_NUMBER})\\"|(?<="){_MASK}(?={_NUMBER}")'
+
+# A double prints a number differently only if it has an exponent, a trailing zero, many digits or a
+# tiny value. The first pattern finds any number that is no integer, and is much cheaper.
+_FRACTION_OR_EXPONENT = r"[.eE][-+0123456789]+\s*[,}\]]"
+_RESPELLED = rf"(?:\d[eE][-+]?|\.\d+(?=0\b)|\.\d{{7}}|\d{{8}}\.|0\.000)\d++{_VALUE_END}"
 
 
 def text_fields(*names: str) -> StructType:
@@ -51,29 +59,30 @@ def text_fields(*names: str) -> StructType:
 def parse_object(df: DataFrame, text: Column, schema: StructType | MapType, into: str) -> DataFrame:
     """Add column ``into``: ``text`` read with ``schema``, or null unless it is one JSON object.
 
-    A member read as a string is the string's content, or the JSON text of any other value, with
-    numbers as written. A member or array element of the wrong kind is null and spoils nothing else.
+    A member read as a string is the string's content, or the JSON text of any other value. If the
+    whole schema is text, numbers come as written. A member or array element of the wrong kind is
+    null and spoils nothing else.
     """
-    first, second, loose = F.col("_first"), F.col("_second"), F.col("_loose")
-    first_doc = _whole_doc(first)
-    leaves = list(_leaves(first_doc, schema))
-    needs_care = first["failed"].isNotNull()
-    careful_doc = _whole_variant(loose).try_cast(schema)
-    reads = df.withColumn("_first", _read_framed(text, schema))
-
-    if all(isinstance(data_type, StringType) for _, data_type in leaves):
-        is_respelled = _may_hold_fraction(leaves) & text.rlike(_FRACTION_OR_EXPONENT)
-        text = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2"')
-        reads = reads.withColumn("_second", _read_framed(F.when(is_respelled, text), schema))
-        marked = F.to_json(F.coalesce(_whole_doc(second), careful_doc))
-        careful_doc = F.from_json(F.regexp_replace(marked, _MARKED_NUMBER, "$1"), schema)
+    frame_type = text_fields("failed").add("docs", ArrayType(schema)).add(_FRAME_END, "boolean")
+    types = set(_type_names(schema))
+    quick = _unframed(F.col("_frame"))
+    needs_care = F.col("_frame.failed").isNotNull()
+    if types <= {"string", "struct", "array", "map"}:
+        # A respelled number has a point. Where only a few members are read, looking for one among
+        # them spares most rows the search of the whole text.
+        has_point = F.lit(True) if "map" in types else quick.cast("string").contains(".")
+        needs_care |= has_point & text.rlike(_FRACTION_OR_EXPONENT) & text.rlike(_RESPELLED)
+        masked = _read_as_variant(F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MASK}$2"'), frame_type)
+        careful = F.from_json(F.regexp_replace(F.to_json(masked), _MASKED_NUMBER, "$1"), schema)
+    else:
+        careful = _read_as_variant(text, frame_type)
 
     # Exploding a one-element array keeps later filters from being pushed into the parse, which
-    # would repeat it for every member they test.
+    # would repeat it for every member that they test.
     return (
-        reads.withColumn("_loose", F.try_parse_json(_framed(F.when(needs_care, text))))
-        .withColumn(into, F.explode(F.array(F.coalesce(careful_doc, first_doc))))
-        .drop("_first", "_second", "_loose")
+        df.withColumn("_frame", F.from_json(_framed(text), frame_type, _OPTIONS))
+        .withColumn(into, F.explode(F.array(F.coalesce(F.when(needs_care, careful), quick))))
+        .drop("_frame")
     )
 
 
@@ -82,57 +91,30 @@ def kind_of(value: Column) -> Column:
 
     ``integer`` is an integer literal that fits 64 bits; ``decimal`` is any other number.
     """
-    kinds = {
-        "STR": "string",
-        "BIG": "integer",
-        "DEC": "decimal",
-        "DOU": "decimal",
-        "VOI": "null",
-        "BOO": "boolean",
-        "OBJ": "object",
-        "ARR": "array",
-    }
-    lookup = F.create_map(*[F.lit(word) for pair in kinds.items() for word in pair])
-    return lookup[F.substring(F.schema_of_variant(value), 1, 3)]
+    return F.expr(_KINDS)[F.substring(F.schema_of_variant(value), 1, 3)]
 
 
 def _framed(text: Column) -> Column:
-    """The text inside a larger document, so that the parser has to read on to its very end."""
-    return F.concat(F.lit('{"docs":['), text, F.lit('],"end":true}'))
-
-
-def _read_framed(text: Column, schema: DataType) -> Column:
-    frame = StructType().add("docs", ArrayType(schema)).add("end", "boolean").add("failed", "string")
-    return F.from_json(_framed(text), frame, _OPTIONS)
+    return F.concat(F.lit('{"docs":['), text, F.lit(f'],"{_FRAME_END}":true}}'))
 
 
-def _whole_doc(frame: Column) -> Column:
-    is_whole = frame["failed"].isNull() & frame["end"] & (F.size(frame["docs"]) == 1)
+def _unframed(frame: Column) -> Column:
+    is_whole = frame["failed"].isNull() & frame[_FRAME_END] & (F.size(frame["docs"]) == 1)
     return F.when(is_whole, F.get(frame["docs"], 0))
 
 
-def _whole_variant(frame: Column) -> Column:
-    has_ended = F.try_variant_get(frame, "$.end", "boolean")
-    has_one_doc = F.try_variant_get(frame, "$.docs[1]", "variant").isNull()
-    return F.when(has_ended & has_one_doc, F.try_variant_get(frame, "$.docs[0]", "variant"))
+def _read_as_variant(text: Column, frame_type: StructType) -> Column:
+    frame = F.try_parse_json(_framed(text)).try_cast(frame_type)
+    # As the element of an array, the frame is evaluated once for all the tests on it.
+    return F.transform(F.array(frame), _unframed)[0]
 
 
-def _leaves(value: Column | None, schema: DataType) -> Iterator[tuple[Column | None, DataType]]:
-    """The scalars of a schema with their types. Those inside a map have no column of their own."""
+def _type_names(schema: DataType) -> Iterator[str]:
+    yield schema.typeName()
     if isinstance(schema, StructType):
         for field in schema:
-            yield from _leaves(None if value is None else value[field.name], field.dataType)
+            yield from _type_names(field.dataType)
     elif isinstance(schema, ArrayType):
-        yield from _leaves(value, schema.elementType)
+        yield from _type_names(schema.elementType)
     elif isinstance(schema, MapType):
-        yield from _leaves(None, schema.valueType)
-    else:
-        yield value, schema
-
-
-def _may_hold_fraction(leaves: list[tuple[Column | None, DataType]]) -> Column:
-    """A respelled number has a point. Looking for one first spares most rows a pattern search."""
-    values = [value for value, _ in leaves]
-    if any(value is None for value in values):
-        return F.lit(True)
-    return F.concat_ws("", *values).contains(".")
+        yield from _type_names(schema.valueType)

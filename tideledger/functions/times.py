@@ -36,6 +36,11 @@ def utc_day(timestamp: str | Column) -> Column:
     return F.date_from_unix_date(days.cast("int"))
 
 
+def day_partition(timestamp: str | Column) -> Column:
+    """The UTC date as text, which is what tables are partitioned by."""
+    return utc_day(timestamp).cast("string")
+
+
 def utc_hour(timestamp: str | Column) -> Column:
     """The timestamp cut to the UTC hour."""
     return F.timestamp_seconds(floor_to(F.unix_seconds(column(timestamp)), HOUR_SECONDS))

@@ -16,6 +16,7 @@ from tideledger.operators.keyed import (
     DELETE,
     OP,
     changes_between,
+    drop_copies,
     latest_per_key,
     latest_with_count,
 )
@@ -194,7 +195,7 @@ class History:
 
     @property
     def _distinct_versions(self) -> DataFrame:
-        return self.versions.dropDuplicates([*self.keys, *self._ranking])
+        return drop_copies(self.versions, [*self.keys, *self._ranking])
 
     @property
     def _effective_versions(self) -> DataFrame:

@@ -40,9 +40,14 @@ def fits_broadcast(df: DataFrame) -> bool:
     return (df.agg(F.sum(reduce(add, widths))).first()[0] or 0) <= broadcast_limit(df)
 
 
+def is_large(df: DataFrame) -> bool:
+    """Whether it is worth an extra job to keep ``df`` out of a shuffle."""
+    return estimated_bytes(df) > broadcast_limit(df)
+
+
 def broadcast_pays(small: DataFrame, large: DataFrame) -> bool:
     """Whether ``large`` is too big to shuffle casually and ``small`` is measured to fit."""
-    return estimated_bytes(large) > broadcast_limit(large) and fits_broadcast(small)
+    return is_large(large) and fits_broadcast(small)
 
 
 def lookup_join(

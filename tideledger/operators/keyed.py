@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,6 +47,17 @@ def latest_with_count(df: DataFrame, keys: Sequence[str], order: Order, count_as
     )
 
 
+def drop_copies(df: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """One row per ``identity``, given that rows which agree in it agree throughout.
+
+    Comparing whole rows is a hash aggregation, and faster than picking one by a sort, unless the
+    rows hold raw bytes or types that can't be compared.
+    """
+    if re.search(r"\b(map|variant|binary)\b", df.schema.simpleString()):
+        return df.dropDuplicates(list(identity))
+    return df.distinct()
+
+
 def split_keyless(batch: DataFrame, record_key: str, partition_by: str) -> tuple[DataFrame, DataFrame]:
     """The rows that have a record key, with a default for missing partitions, and those without."""
     keyed = batch.where(is_filled(record_key))
@@ -54,30 +67,42 @@ def split_keyless(batch: DataFrame, record_key: str, partition_by: str) -> tuple
     )
 
 
+class Merge(NamedTuple):
+    """An upserted table in two parts: stored rows that pass by unshuffled, and all other rows."""
+
+    untouched: DataFrame | None
+    merged: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        if self.untouched is None:
+            return self.merged
+        return self.untouched.unionByName(self.merged, allowMissingColumns=True)
+
+
 def upsert(
     stored: DataFrame,
     incoming: DataFrame,
     keys: Sequence[str],
     order: Order = (),
     incoming_wins: bool = True,
-) -> DataFrame:
+) -> Merge:
     """Merge ``incoming`` into ``stored``, which has one row per key.
 
     ``order`` picks among incoming rows of one key. The winner replaces the stored row; without
-    ``incoming_wins`` it has to outrank that row too. When the incoming keys fit a broadcast, stored
-    rows that they don't touch are never shuffled.
+    ``incoming_wins`` it has to outrank that row too. When the incoming keys are measured to fit a
+    broadcast, stored rows that they don't touch are never shuffled.
     """
     incoming_keys = incoming.select(*map(quoted, keys))
     if not broadcast_pays(incoming_keys, stored):
-        return _contest(stored, incoming, keys, order, incoming_wins)
+        return Merge(None, _contest(stored, incoming, keys, order, incoming_wins))
     touched = F.broadcast(incoming_keys.distinct())
     if incoming_wins:
         winners = latest_per_key(incoming, keys, order)
     else:
         contested = lookup_join(stored, touched, keys, "left_semi")
         winners = _contest(contested, incoming, keys, order, incoming_wins)
-    untouched = lookup_join(stored, touched, keys, "left_anti")
-    return untouched.unionByName(winners, allowMissingColumns=True)
+    return Merge(lookup_join(stored, touched, keys, "left_anti"), winners)
 
 
 def _contest(

@@ -7,7 +7,6 @@ message with a known query name, a host, a time and at least one payload row.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -19,6 +18,7 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 from tideledger.functions.columns import is_filled, parse_digits
 from tideledger.functions.json import parse_object, text_fields
 from tideledger.functions.times import utc_text
+from tideledger.operators.keyed import drop_copies
 
 # The names under which the agents publish their four queries, and the seconds between runs.
 SYSTEM_QUERY = "pack_system-snapshot_some_query1"
@@ -80,20 +80,17 @@ def drop_repeats(df: DataFrame) -> DataFrame:
 
     This shuffles, so call it after selecting the few columns that are needed.
     """
-    if re.search(r"\b(map|variant|binary)\b", df.schema.simpleString()):
-        return df.dropDuplicates(list(reversed(MESSAGE_ID)))
-    return df.distinct()
+    return drop_copies(df, ["msg_offset", "msg_partition"])
 
 
 def mentions(name: str) -> Column:
     """Loose routing: the text matches ``LIKE '%name%'``, in which ``_`` is any one character.
 
-    A mention in any member matches, as does a longer name. The two substring tests settle nearly
-    every row, and are much cheaper than the pattern.
+    A mention in any member matches, as does a longer name. A pattern that starts with plain letters
+    lets the search skip ahead, which makes it much cheaper than ``LIKE``.
     """
-    text, pieces = message_text(), name.split("_")
-    pattern = "(?s)" + ".".join(rf"\Q{piece}\E" for piece in pieces)
-    return text.isNotNull() & text.contains(pieces[-1]) & (text.contains(name) | text.rlike(pattern))
+    pattern = "(?s)" + ".".join(rf"\Q{piece}\E" for piece in name.split("_"))
+    return F.coalesce(message_text().rlike(pattern), F.lit(False))
 
 
 def mentioned_names(names: Sequence[str] = QUERY_NAMES) -> Column:

@@ -4,3 +4,31 @@ Each takes a session and the folder that holds the input data sets, and returns
 write their tables to a new folder under ``spark.checkpoint.dir``. The ``*_sql`` modules state the
 same results in DuckDB SQL, as an independent test.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def catalog() -> dict[str, Query]:
+    """Every query of this package, by name."""
+    modules = [importlib.import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    return {name: query for module in modules for name, query in inspect.getmembers(module, _is_query)}
+
+
+def _is_query(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    signature = inspect.signature(member)
+    return (
+        member.__module__.startswith(f"{__name__}.")
+        and list(signature.parameters)[:2] == ["spark", "data_dir"]
+        and signature.return_annotation == "DataFrame"
+    )

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideledger.operators.inference import ARRAY, BOOLEAN, INTEGER, NUMBER, STRING
+from tideledger.operators.inference import ARRAY, BOOLEAN, INTEGER, NUMBER, STRING, read_json_strings
 from tideledger.operators.keyed import COMMIT_TIME
 from tideledger.operators.schemas import conform
 from tideledger.plans.history import PAST_INSTANT
@@ -33,6 +33,17 @@ TRIP_FIELDS = {
 _LOGGING_SPEC = replace(TRIP_SPEC, table_type=MERGE_ON_READ)
 
 
+def preview_feed_fares(spark: SparkSession, data_dir: str, min_fare: float = 21.0) -> DataFrame:
+    """Look at the feed before loading it: infer the lines' schema and list the fares above a limit."""
+    lines = TRIP_FEED.read_for_parsing(spark, data_dir)
+    inferred = read_json_strings(lines, "json_text", keep=["line_id", "batch_time"])
+    numbers = [
+        (F.col(name) if name in inferred.columns else F.lit(None)).try_cast("double").alias(name)
+        for name in ("fare", "begin_lon", "begin_lat")
+    ]
+    return inferred.select("line_id", "batch_time", *numbers).where(F.col("fare") > min_fare)
+
+
 def trips_bootstrap_load(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Create the trip table from the first batch, replacing whatever it held, and read it back."""
     first_batch = TRIP_FEED.read(spark, data_dir).select("batch_time").distinct().agg(F.min("batch_time"))

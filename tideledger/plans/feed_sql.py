@@ -35,6 +35,14 @@ row_number() OVER (
     PARTITION BY partitionpath, uuid ORDER BY commit_time DESC, ts DESC NULLS LAST, line_id DESC
 ) = 1"""
 
+HIGH_FEED_FARES = """
+SELECT line_id, batch_time, try_cast(doc ->> 'fare' AS DOUBLE) AS fare,
+       try_cast(doc ->> 'begin_lon' AS DOUBLE) AS begin_lon,
+       try_cast(doc ->> 'begin_lat' AS DOUBLE) AS begin_lat
+FROM (SELECT *, try_cast(json_text AS JSON) AS doc FROM trip_feed)
+WHERE fare > 21
+"""
+
 FIRST_BATCH_TRIPS = f"""
 WITH {_LINES}
 SELECT {TRIP}, commit_time

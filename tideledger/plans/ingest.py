@@ -15,6 +15,7 @@ from tideledger.operators.messages import (
     PACKAGES_QUERY,
     SYSTEM_QUERY,
 )
+from tideledger.sources.broker import DEFAULT_TOPIC, broker_stream
 from tideledger.sources.datasets import DEVICES, MESSAGES
 from tideledger.sources.replay import DEFAULT_BATCHES, replay
 from tideledger.streaming.ingest import (
@@ -124,6 +125,32 @@ def ingest_replay_into_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.devices.snapshot().select(*DEVICES.schema.names, origin.alias("origin"))
 
 
+def ingest_from_live_broker(
+    spark: SparkSession,
+    data_dir: str,
+    servers: str | None = None,
+    topic: str = DEFAULT_TOPIC,
+    output: str | None = None,
+) -> DataFrame:
+    """Run the lossless ingest on a broker topic until it is stopped, then account for what it stored.
+
+    It starts at the earliest offsets and skips those that the broker has lost. ``output`` may be any
+    URI that the session has credentials for. Without ``servers`` this is a rehearsal: the same
+    endless job reads the stored topic in ``data_dir``, and is stopped once it has caught up.
+    """
+    job = PayloadRowIngest(spark, output or new_folder(spark, "live-ingest"))
+    if servers:
+        job.start(broker_stream(spark, servers, topic)).awaitTermination()
+        return stored_message_counts(job)
+    with replay(spark, MESSAGES, data_dir) as source:
+        rehearsal = job.start(source.stream())
+        try:
+            rehearsal.processAllAvailable()
+        finally:
+            rehearsal.stop()
+    return stored_message_counts(job)
+
+
 def stored_message_counts(job: PayloadRowIngest) -> DataFrame:
     """Per broker partition and table: the messages and rows stored, and their range of offsets."""
     stored = [

@@ -2,6 +2,16 @@
 
 from tideledger.plans.shared_sql import LAST_VERSION, TRIP, TRIP_VALUES, VERSIONS
 
+COMPACTION_BACKLOG = f"""
+WITH {VERSIONS}
+SELECT partitionpath, count(trips.uuid) AS base_rows,
+       count(change_id) FILTER (op = 'U' AND trips.uuid IS NULL) AS pending_inserts,
+       count(change_id) FILTER (op = 'U' AND trips.uuid IS NOT NULL) AS pending_updates,
+       count(change_id) FILTER (op = 'D' AND trips.uuid IS NOT NULL) AS pending_deletes
+FROM last_versions LEFT JOIN trips USING (partitionpath, uuid)
+GROUP BY partitionpath
+"""
+
 COMPACTED_TRIPS = f"""
 WITH {VERSIONS}
 SELECT {TRIP}, commit_time, count(*) OVER (PARTITION BY partitionpath, uuid) AS versions_folded

@@ -58,9 +58,10 @@ def parse_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort messages into an accepted and a quarantine table, and list the latter with reasons.
 
-    The two tables are sibling folders of one write, so each message is parsed once.
+    The two tables are sibling folders of one write, so each message is parsed once and no raw text is
+    shuffled. They hold the messages as delivered, repeats included, like the topic itself.
     """
-    messages = ops.drop_repeats(MESSAGES.read_for_parsing(spark, data_dir))
+    messages = MESSAGES.read_for_parsing(spark, data_dir)
     checked = ops.validate(ops.open_envelopes(messages)).select(
         *messages.columns,
         "reason",
@@ -69,7 +70,7 @@ def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "checked-messages")
     checked.write.partitionBy("table").parquet(folder)
     quarantine = spark.read.schema(checked.schema).parquet(folder).where("table = 'quarantine'")
-    return quarantine.select(*MESSAGE_ID, "reason", ops.byte_count().alias("byte_count"))
+    return ops.drop_repeats(quarantine.select(*MESSAGE_ID, "reason", ops.byte_count().alias("byte_count")))
 
 
 def flatten_system_info(spark: SparkSession, data_dir: str) -> DataFrame:

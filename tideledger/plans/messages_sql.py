@@ -23,11 +23,19 @@ FROM matches
 GROUP BY query_name
 """
 
+# In JSON text, Spark writes a character beyond U+FFFF as an escaped surrogate pair.
+_COLUMNS_TEXT = r"""
+if(json_type(doc, '$.columns') = 'VARCHAR', doc ->> 'columns', array_to_string(list_transform(
+    string_split(doc ->> 'columns', ''),
+    lambda c: if(unicode(c) < 65536, c,
+                 printf('\u%04X\u%04X', 55232 + (unicode(c) >> 10), 56320 + (unicode(c) & 1023)))
+), ''))"""
+
 PARSED_ENVELOPES = f"""
 WITH {ENVELOPES}
 SELECT msg_partition, msg_offset, doc ->> 'name' AS name, doc ->> 'hostIdentifier' AS host_identifier,
        doc ->> 'calendarTime' AS calendar_time, doc ->> 'unixTime' AS unix_time,
-       doc ->> 'epoch' AS epoch, doc ->> 'counter' AS counter, doc ->> 'columns' AS columns_json,
+       doc ->> 'epoch' AS epoch, doc ->> 'counter' AS counter, {_COLUMNS_TEXT} AS columns_json,
        doc ->> 'action' AS action
 FROM envelopes
 """

@@ -89,10 +89,12 @@ def outdated_packages(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("host_id", "pkg_name", "pkg_version")
         .distinct()
     )
-    ranked = F.struct(version_sort_key("pkg_version"), "pkg_version")
+    # The sort key is costly, so it is computed once per version. Carrying the count along keeps the
+    # optimizer from removing that grouping as redundant.
+    ranked = F.struct(version_sort_key("pkg_version"), "pkg_version", "count")
     newest = (
-        installs.select("pkg_name", "pkg_version")
-        .distinct()
+        installs.groupBy("pkg_name", "pkg_version")
+        .count()
         .select("pkg_name", ranked.alias("ranked"))
         .groupBy("pkg_name")
         .agg(F.max("ranked")["pkg_version"].alias("newest_version"))

@@ -12,7 +12,7 @@ from tideledger.operators.keyed import METADATA_COLUMNS
 from tideledger.operators.messages import MESSAGE_ID
 from tideledger.sources.datasets import MESSAGES, TRIP_LOG, TRIPS
 from tideledger.sources.replay import replay
-from tideledger.streaming.job import StreamJob
+from tideledger.streaming.job import CLOCK_DAY, StreamJob
 from tideledger.streaming.monitors import HourlyCounts, LatestReports, ResendFilter, RouteMetrics
 from tideledger.streaming.replica import TripReplica
 from tideledger.streaming.timelines import HardwareChanges, HardwareOsPairs, HostSessions
@@ -40,7 +40,7 @@ def stream_latest_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct report once, without its redelivered and re-sent copies."""
     appended = _backfilled(ResendFilter, spark, data_dir).first_copies.stored_versions()
-    return appended.drop(*METADATA_COLUMNS)
+    return appended.drop(*METADATA_COLUMNS, CLOCK_DAY)
 
 
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def stream_hardware_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_join_hardware_os(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each system report with the same host's operating system report of the minute before."""
-    return _backfilled(HardwareOsPairs, spark, data_dir).pairs.snapshot().drop(*METADATA_COLUMNS)
+    return _backfilled(HardwareOsPairs, spark, data_dir).pairs.snapshot().drop(*METADATA_COLUMNS, CLOCK_DAY)
 
 
 def stream_apply_trip_log(spark: SparkSession, data_dir: str) -> DataFrame:

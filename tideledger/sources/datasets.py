@@ -14,7 +14,8 @@ from tideledger.operators.joins import estimated_bytes
 
 # Spark gives a scan one task per this many compressed bytes at most, however costly its rows are.
 _BYTES_PER_SCAN_TASK = 4 * 2**20
-_NEGLIGIBLE_BYTES = 128 * 2**10
+# Parsing this many compressed bytes of JSON already takes longer than starting a task.
+_BYTES_PER_PARSE_TASK = 128 * 2**10
 
 TRIP_COLUMNS = (
     "partitionpath string, uuid string, ts bigint, rider string, driver string, "
@@ -43,16 +44,22 @@ class Dataset:
     def read_for_parsing(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """:meth:`read`, with enough tasks to keep all cores parsing."""
         rows = self.read(spark, data_dir)
-        return self.spread(rows, estimated_bytes(rows))
-
-    def spread(self, rows: DataFrame, stored_bytes: int) -> DataFrame:
-        """Repartition an input too small to get a task per core. Large inputs are left as they are."""
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        if self.spread_by and _NEGLIGIBLE_BYTES < stored_bytes < cores * _BYTES_PER_SCAN_TASK // 2:
-            return rows.repartition(cores, *self.spread_by)
+        stored_bytes = estimated_bytes(rows)
+        return self.spread(rows, stored_bytes, scan_tasks=stored_bytes // _BYTES_PER_SCAN_TASK + 1)
+
+    def spread(self, rows: DataFrame, stored_bytes: int, scan_tasks: int) -> DataFrame:
+        """Repartition an input whose scan leaves most cores idle. Large inputs stay as they are."""
+        tasks = useful_tasks(rows.sparkSession, stored_bytes)
+        if self.spread_by and 2 * scan_tasks <= tasks:
+            return rows.repartition(tasks, *self.spread_by)
         return rows
 
 
+def useful_tasks(spark: SparkSession, stored_bytes: int) -> int:
+    """How many tasks can usefully share the parsing of so many bytes at one time."""
+    return min(stored_bytes // _BYTES_PER_PARSE_TASK + 1, spark.sparkContext.defaultParallelism)
+
+
 MESSAGES = Dataset(
     "messages",
     "msg_offset bigint, msg_partition int, topic string, msg_timestamp timestamp, "

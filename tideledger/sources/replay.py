@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -11,11 +12,15 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from tideledger.filesystem import FileSystem
-from tideledger.sources.datasets import Dataset
+from tideledger.sources.datasets import Dataset, useful_tasks
 from tideledger.workspace import scratch_folder
 
 DEFAULT_BATCHES = 3
 
+# A job caches its batch, so a large data set is cut into more batches, of this much per core.
+_BATCH_BYTES_PER_CORE = 64 * 2**20
+_MAX_BEGINNING_FILES = 64
+
 
 def folder_stream(spark: SparkSession, dataset: Dataset, folder: str, **options: str | int) -> DataFrame:
     """The Parquet files in ``folder``, oldest first, and those that arrive later."""
@@ -24,29 +29,33 @@ def folder_stream(spark: SparkSession, dataset: Dataset, folder: str, **options:
 
 @dataclass(frozen=True)
 class Replay:
-    """A folder of files that streams in about ``batches`` micro-batches."""
+    """A folder of files that streams in at least ``batches`` micro-batches."""
 
     spark: SparkSession
     dataset: Dataset
     folder: str
     files: list[str]
+    stored_bytes: int
     batches: int
 
     @property
-    def stored_bytes(self) -> int:
-        return FileSystem(self.spark, self.folder).size(self.folder)
+    def files_per_batch(self) -> int:
+        rounded_up = math.ceil(len(self.files) / self.batches)
+        leaves_enough = rounded_up * (self.batches - 1) < len(self.files)
+        return rounded_up if leaves_enough else max(rounded_up - 1, 1)
 
     def stream(self, **options: str) -> DataFrame:
         """All of the data."""
-        files_per_batch = max(len(self.files) // self.batches, 1)
         stream = folder_stream(
-            self.spark, self.dataset, self.folder, maxFilesPerTrigger=files_per_batch, **options
+            self.spark, self.dataset, self.folder, maxFilesPerTrigger=self.files_per_batch, **options
         )
-        return self.dataset.spread(stream, self.stored_bytes // self.batches)
+        return self.dataset.spread(stream, self.stored_bytes // self.batches, self.files_per_batch)
 
     def beginning(self) -> DataFrame:
-        """The stream as it is when only the first file has arrived."""
-        return self.stream(pathGlobFilter=unquote(min(self.files).rpartition("/")[2]))
+        """The stream as it is when only its first few files have arrived."""
+        first = sorted(self.files)[: min(self.files_per_batch, _MAX_BEGINNING_FILES)]
+        names = [re.sub(r"[][{}*?,\\]", r"\\\g<0>", unquote(path.rpartition("/")[2])) for path in first]
+        return self.stream(pathGlobFilter="{" + ",".join(names) + "}")
 
 
 @contextmanager
@@ -58,13 +67,17 @@ def replay(
     A data set of many files is streamed where it lies. A file stream never splits a file, so one of
     too few files is first copied, row for row, into enough of them.
     """
-    rows = dataset.read(spark, data_dir)
-    files = rows.inputFiles()
-    if len(files) >= max(batches, 2):
-        yield Replay(spark, dataset, dataset.path(data_dir), files, batches)
+    rows, folder = dataset.read(spark, data_dir), dataset.path(data_dir)
+    files, stored_bytes = rows.inputFiles(), FileSystem(spark, folder).size(folder)
+    has_enough_files = len(files) >= max(batches, 2)
+    largest_batch = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    batches = max(batches, math.ceil(stored_bytes / largest_batch))
+    if has_enough_files:
+        yield Replay(spark, dataset, folder, files, stored_bytes, batches)
         return
     with scratch_folder(spark, "replay") as scratch:
-        rows_per_file = math.ceil(rows.count() / batches)
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(dataset.path(scratch))
+        file_count = batches * useful_tasks(spark, stored_bytes // batches)
+        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / file_count))
+        writer.parquet(dataset.path(scratch))
         files = dataset.read(spark, scratch).inputFiles()
-        yield Replay(spark, dataset, dataset.path(scratch), files, batches)
+        yield Replay(spark, dataset, dataset.path(scratch), files, stored_bytes, batches)

@@ -2,6 +2,8 @@
 
 Each parses a batch once, keeps it cached, and writes all of its tables side by side. A message that
 can't be stored goes to the table ``quarantine`` with a reason, so no message can fail a batch.
+Tables that grow with the stream are partitioned by ``arrival_day``, so that merging and compacting
+rewrite only the recent days.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tideledger.functions.columns import fill_empty, is_filled
 from tideledger.functions.json import TEXT_MEMBERS
-from tideledger.functions.times import utc_day
+from tideledger.functions.times import day_partition
 from tideledger.operators import messages as ops
 from tideledger.operators.messages import (
     ARRIVAL_ORDER,
@@ -38,8 +40,9 @@ from tideledger.workspace import cached
 logger = logging.getLogger(__name__)
 
 QUARANTINE = "quarantine"
-_MESSAGE_NAMES = ("key", "value", "topic", "partition", "offset", "timestamp")
-_TEXT_MESSAGE = "key string, topic string, partition int, offset bigint, timestamp string"
+_DAY = "arrival_day"
+_MESSAGE_NAMES = ("key", "value", "topic", "partition", "offset", "timestamp", _DAY)
+_TEXT_MESSAGE = f"key string, topic string, partition int, offset bigint, timestamp string, {_DAY} string"
 
 
 class RoutedIngest(StreamJob):
@@ -48,7 +51,9 @@ class RoutedIngest(StreamJob):
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
         self.quarantine = self.table(
-            QUARANTINE, stream_table_spec(MESSAGE_ID), f"{MESSAGES.columns}, reason string"
+            QUARANTINE,
+            stream_table_spec(MESSAGE_ID, partition_by=_DAY),
+            f"{MESSAGES.columns}, reason string, {_DAY} string",
         )
 
     @abstractmethod
@@ -59,8 +64,11 @@ class RoutedIngest(StreamJob):
     def store(self, route: str, rows: DataFrame, content: RouteContent, batch: BatchId) -> None:
         """Commit the batch's rows of one route."""
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return self.route(stream)
+
     def write(self, rows: DataFrame, batch: BatchId) -> None:
-        with cached(self.route(rows)) as routed:
+        with cached(rows) as routed:
             contents = route_contents(routed)
             counts = {route: content.row_count for route, content in sorted(contents.items())}
             logger.info("Batch %d: %d rows %s", batch.number, sum(counts.values()), counts)
@@ -69,9 +77,9 @@ class RoutedIngest(StreamJob):
             concurrently(self.spark, writes)
 
     def _write_route(self, routed: DataFrame, batch: BatchId, route: str, content: RouteContent) -> None:
-        rows = routed.where(F.col("route") == route)
+        rows = routed.where(F.col("route") == route).withColumn(_DAY, day_partition("msg_timestamp"))
         if route == QUARANTINE:
-            self.quarantine.upsert(rows.select(*MESSAGES.schema.names, "reason"), batch=batch)
+            self.quarantine.upsert(rows.select(*MESSAGES.schema.names, "reason", _DAY), batch=batch)
         else:
             self.store(route, rows, content, batch)
 
@@ -121,11 +129,10 @@ class SnapshotIngest(RoutedIngest):
     """Upserts each message with its first payload row into a table per query, by message timestamp.
 
     A message goes to every query that it mentions. Empty payload strings become ``temp``, and a
-    payload's own ``timestamp`` is dropped. The tables are partitioned by the day of the key, so a
-    batch rewrites only the days that it touches.
+    payload's own ``timestamp`` is dropped.
     """
 
-    payload = PayloadColumns((*_MESSAGE_NAMES, "arrival_day"), dropped=("timestamp",))
+    payload = PayloadColumns(_MESSAGE_NAMES, dropped=("timestamp",))
     empty_text = "temp"
 
     def __init__(
@@ -139,12 +146,12 @@ class SnapshotIngest(RoutedIngest):
         spec = stream_table_spec(
             ["timestamp"],
             precombine=("partition", "offset"),
-            partition_by="arrival_day",
+            partition_by=_DAY,
             latest_commit_wins=False,
             table_type=table_type,
             max_file_bytes=max_file_bytes,
         )
-        columns = f"{_TEXT_MESSAGE}, value string, arrival_day string"
+        columns = f"{_TEXT_MESSAGE}, value string"
         self.tables = {name: self.table(name, spec, columns) for name in QUERY_NAMES}
 
     def route(self, messages: DataFrame) -> DataFrame:
@@ -162,7 +169,7 @@ class SnapshotIngest(RoutedIngest):
         fill = partial(fill_empty, token=self.empty_text)
         stored = rows.select(
             *[value.alias(name) for name, value in ops.text_columns().items()],
-            utc_day("msg_timestamp").cast("string").alias("arrival_day"),
+            _DAY,
             *self.payload.spread(content, table.schema.names, fill),
         )
         table.upsert(stored, batch=batch)
@@ -180,13 +187,21 @@ class PayloadRowIngest(RoutedIngest):
 
     def __init__(self, spark: SparkSession, output: str, table_type: str = MERGE_ON_READ) -> None:
         super().__init__(spark, output)
-        spec = stream_table_spec(["offset", "partition", "pos"], table_type=table_type)
+        spec = stream_table_spec(["offset", "partition", "pos"], partition_by=_DAY, table_type=table_type)
         envelope = ", ".join(f"{member} string" for member in self.envelope_members)
         columns = f"{_TEXT_MESSAGE}, pos int, {envelope}"
         self.tables = {name: self.table(name, spec, columns) for name in QUERY_NAMES}
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream
+
+    def write(self, rows: DataFrame, batch: BatchId) -> None:
+        # Repeats are cheapest to drop while a message is still one row. Only a batch can do that
+        # without state; repeats in different batches meet under the table's key.
+        super().write(self.route(ops.drop_repeats(rows)), batch)
+
     def route(self, messages: DataFrame) -> DataFrame:
-        opened = ops.open_envelopes(ops.drop_repeats(messages), TEXT_MEMBERS, self.envelope_members)
+        opened = ops.open_envelopes(messages, TEXT_MEMBERS, self.envelope_members)
         members = [F.col("envelope")[member].alias(member) for member in self.envelope_members]
         return _routed_payload_rows(ops.validate(opened), F.col("query_name"), members)
 
@@ -194,7 +209,7 @@ class PayloadRowIngest(RoutedIngest):
         table = self.tables[route]
         message = [value.alias(name) for name, value in ops.text_columns().items() if name != "value"]
         fields = self.payload.spread(content, table.schema.names)
-        table.commit(rows.select(*message, "pos", *self.envelope_members, *fields), batch=batch)
+        table.commit(rows.select(*message, _DAY, "pos", *self.envelope_members, *fields), batch=batch)
 
 
 class HostItemIngest(RoutedIngest):
@@ -268,7 +283,9 @@ def _routed(
     """Route to ``target``, or to quarantine if there is a ``reason``. No target, no route."""
     route = F.when(target.isNull(), UNROUTED).when(reason.isNotNull(), QUARANTINE).otherwise(target)
     is_stored = ~F.col("route").isin(UNROUTED, QUARANTINE)
-    routed = messages.select(*MESSAGES.schema.names, route.alias("route"), reason.alias("reason"), row.alias("row"))
+    routed = messages.select(
+        *MESSAGES.schema.names, route.alias("route"), reason.alias("reason"), row.alias("row")
+    )
     needs_value = (F.col("route") == QUARANTINE) | F.lit(keep_value)
     return routed.withColumns(
         {"msg_value": F.when(needs_value, F.col("msg_value")), "row": F.when(is_stored, F.col("row"))}

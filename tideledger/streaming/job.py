@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tideledger.functions.times import day_partition
 from tideledger.session import temporary_settings
 from tideledger.sources.replay import Replay
 from tideledger.tables import MERGE_ON_READ, BatchId, KeyedTable, TableSpec
@@ -24,6 +25,9 @@ logger = logging.getLogger(__name__)
 COMPACT_EVERY = 16
 RETAIN_COMMITS = 4
 
+# The partition column of tables that grow with the reports: the UTC date on the host's own clock.
+CLOCK_DAY = "clock_day"
+
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
     _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -163,6 +167,11 @@ def stream_table_spec(record_key: Sequence[str], **settings: object) -> TableSpe
     return TableSpec(record_key, **{**upkeep, **settings})
 
 
+def with_clock_day(reports: DataFrame) -> DataFrame:
+    """Add the partition column ``clock_day``, from ``unix_time``."""
+    return reports.withColumn(CLOCK_DAY, day_partition(F.timestamp_seconds("unix_time")))
+
+
 def first_occurrences(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, in the micro-batch where the key first appears. Needs update mode.
 

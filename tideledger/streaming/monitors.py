@@ -14,11 +14,13 @@ from tideledger.functions.times import HOUR_SECONDS, floor_to
 from tideledger.operators import messages as ops
 from tideledger.operators.messages import HOST_CLOCK_ORDER, MESSAGE_ID
 from tideledger.streaming.job import (
+    CLOCK_DAY,
     StatefulJob,
     StreamJob,
     first_occurrences,
     latest_state,
     stream_table_spec,
+    with_clock_day,
 )
 from tideledger.tables import COPY_ON_WRITE, BatchId
 from tideledger.tables.totals import added_to_totals
@@ -86,9 +88,9 @@ class ResendFilter(StatefulJob):
         super().__init__(spark, output)
         self.first_copies = self.table(
             "first_copies",
-            stream_table_spec(["value_sha256"]),
+            stream_table_spec(["value_sha256"], partition_by=CLOCK_DAY),
             "value_sha256 string, query_name string, host_id string, unix_time bigint, "
-            "msg_partition int, msg_offset bigint",
+            f"msg_partition int, msg_offset bigint, {CLOCK_DAY} string",
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -97,7 +99,7 @@ class ResendFilter(StatefulJob):
         return first_occurrences(found.select(*content, *MESSAGE_ID), content)
 
     def write(self, rows: DataFrame, batch: BatchId) -> None:
-        self.first_copies.commit(rows, batch=batch)
+        self.first_copies.commit(with_clock_day(rows), batch=batch)
 
 
 class HourlyCounts(StatefulJob):

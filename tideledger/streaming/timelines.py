@@ -7,8 +7,7 @@ Each batch recomputes only the stretch of the timeline that it touches, and comm
 
 from __future__ import annotations
 
-from functools import partial, reduce
-from operator import or_
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,15 +26,22 @@ from tideledger.operators.messages import (
 )
 from tideledger.operators.sequences import OrderedGroups
 from tideledger.session import concurrently
-from tideledger.streaming.job import StatefulJob, StreamJob, first_occurrences, stream_table_spec
-from tideledger.tables import BatchId
+from tideledger.streaming.job import (
+    CLOCK_DAY,
+    StatefulJob,
+    StreamJob,
+    first_occurrences,
+    stream_table_spec,
+    with_clock_day,
+)
+from tideledger.tables import BatchId, KeyedTable
 from tideledger.workspace import cached, scratch_folder
 
 WATCHED_HARDWARE = ("board_version", "computer_name", "cpu_brand", "cpu_logical_cores", "cpu_microcode")
 SESSION_GAP_SECONDS = 3 * max(SCHEDULE_SECONDS.values())
 
-_REPORT = "msg_partition int, msg_offset bigint, host_id string, unix_time bigint"
-_MAX_PRUNING_DAYS = 64
+_REPORT = f"msg_partition int, msg_offset bigint, host_id string, unix_time bigint, {CLOCK_DAY} string"
+_daily_spec = partial(stream_table_spec, partition_by=CLOCK_DAY)
 
 
 class HostSessions(StatefulJob):
@@ -112,21 +118,30 @@ class HostSessions(StatefulJob):
 
 
 class HardwareChanges(StreamJob):
-    """Keeps a row for each watched field in which a system report differs from the one before."""
+    """Keeps a row for each watched field in which a system report differs from the one before.
+
+    A new report's neighbours lie in its own day, or else are the first or last of another day. So a
+    batch reads the stored reports of its days only, and the small table ``day_ends`` for the rest.
+    """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        hardware = ", ".join(f"{name} string" for name in WATCHED_HARDWARE)
-        self.reports = self.table("reports", stream_table_spec(HOST_CLOCK_ORDER), f"{_REPORT}, {hardware}")
+        report = ", ".join([_REPORT, *(f"{name} string" for name in WATCHED_HARDWARE)])
+        self.reports = self.table("reports", _daily_spec(HOST_CLOCK_ORDER), report)
+        self.day_ends = self.table(
+            "day_ends",
+            stream_table_spec(["host_id", CLOCK_DAY, "side"], precombine="reach", latest_commit_wins=False),
+            f"{report}, side int",
+        )
         self.changes = self.table(
             "changes",
-            stream_table_spec(["msg_offset", "msg_partition", "field"]),
+            _daily_spec(["msg_offset", "msg_partition", "field"]),
             f"{_REPORT}, field string, old_value string, new_value string",
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         found = ops.first_row_fields(stream, [SYSTEM_QUERY], WATCHED_HARDWARE)
-        return found.select(*MESSAGE_ID, "host_id", "unix_time", *WATCHED_HARDWARE)
+        return with_clock_day(found.select(*MESSAGE_ID, "host_id", "unix_time", *WATCHED_HARDWARE))
 
     def write(self, rows: DataFrame, batch: BatchId) -> None:
         with cached(ops.drop_repeats(rows)) as arrived, scratch_folder(self.spark, "order") as scratch:
@@ -135,14 +150,26 @@ class HardwareChanges(StreamJob):
             def correct() -> None:
                 ordered = OrderedGroups(context, ["host_id"], HOST_CLOCK_ORDER, scratch)
                 steps = ordered.with_previous([*WATCHED_HARDWARE, "is_new"], "previous")
-                self.changes.commit(self._corrections(steps), batch=batch)
+                self.changes.commit(with_clock_day(self._corrections(steps)), batch=batch)
 
-            concurrently(self.spark, [correct, partial(self.reports.commit, arrived, batch=batch)])
+            # On side -1 the order is reversed, so there the day's first report reaches farthest.
+            reach = F.struct(*[(F.col(name) * F.col("side")).alias(name) for name in HOST_CLOCK_ORDER])
+            ends = arrived.withColumn("side", F.explode(F.lit([-1, 1]))).withColumn("reach", reach)
+            concurrently(
+                self.spark,
+                [
+                    correct,
+                    partial(self.reports.commit, arrived, batch=batch),
+                    partial(self.day_ends.upsert, ends, batch=batch),
+                ],
+            )
 
     def _context(self, arrived: DataFrame) -> DataFrame:
-        """Each host's reports from its earliest new one on, and the one just before those."""
+        """Each host's possible neighbours from its earliest new report on, and the one just before."""
         since = arrived.groupBy("host_id").agg(F.min("unix_time").alias("since"))
-        stored = lookup_join(self.reports.stored_versions(), since, ["host_id"])
+        same_days = _stored_on_days_of(self.reports, arrived).select(*arrived.columns)
+        day_ends = self.day_ends.stored_versions().select(*arrived.columns)
+        stored = lookup_join(same_days.union(day_ends), since, ["host_id"])
         before = latest_per_key(stored.where("unix_time < since"), ["host_id"], HOST_CLOCK_ORDER)
         known = before.union(stored.where("unix_time >= since")).select(*arrived.columns)
         return (
@@ -185,28 +212,29 @@ class HardwareOsPairs(StreamJob):
         self.within = within
         self.reports = self.table(
             "reports",
-            stream_table_spec(HOST_CLOCK_ORDER),
+            _daily_spec(HOST_CLOCK_ORDER),
             f"{_REPORT}, query_name string, cpu_brand string, name string, version string",
         )
         self.pairs = self.table(
             "pairs",
-            stream_table_spec(["msg_offset", "msg_partition"]),
+            _daily_spec(["msg_offset", "msg_partition"]),
             f"{_REPORT}, cpu_brand string, os_time bigint, os_name string, os_version string",
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         fields = ["cpu_brand", "name", "version"]
-        return ops.first_row_fields(stream, [SYSTEM_QUERY, OS_QUERY], fields).drop("msg_timestamp")
+        found = ops.first_row_fields(stream, [SYSTEM_QUERY, OS_QUERY], fields)
+        return with_clock_day(found.drop("msg_timestamp"))
 
     def write(self, rows: DataFrame, batch: BatchId) -> None:
         with cached(ops.drop_repeats(rows)) as arrived:
-            stored = _around_same_days(self.reports.stored_versions(), arrived, 2 * self.within)
             new = self._in_slots(arrived)
             touched = new.select("host_id", "slot").distinct()
+            stored = _stored_on_days_of(self.reports, self._days_around(new))
             neighbours = lookup_join(
                 self._in_slots(stored.select(*arrived.columns)), touched, touched.columns, "left_semi"
             )
-            pairs = self._paired(new.union(neighbours))
+            pairs = with_clock_day(self._paired(new.union(neighbours)))
             concurrently(
                 self.spark,
                 [
@@ -220,6 +248,12 @@ class HardwareOsPairs(StreamJob):
         last = own + (F.col("query_name") == OS_QUERY).cast("int")
         return reports.withColumn("slot", F.explode(F.sequence(own, last)))
 
+    def _days_around(self, slotted: DataFrame) -> DataFrame:
+        """The days that hold the reports of these slots, which reach back into the slot before."""
+        first = floor_to((F.col("slot") - 1) * self.within, DAY_SECONDS)
+        days = F.sequence(first, (F.col("slot") + 1) * self.within, F.lit(DAY_SECONDS))
+        return with_clock_day(slotted.select(F.explode(days).alias("unix_time")))
+
     def _paired(self, slotted: DataFrame) -> DataFrame:
         slot = ["host_id", "slot"]
         is_os = F.col("query_name") == OS_QUERY
@@ -243,10 +277,7 @@ class HardwareOsPairs(StreamJob):
         )
 
 
-def _around_same_days(stored: DataFrame, arrived: DataFrame, margin: int) -> DataFrame:
-    """Let the scan skip stored reports far in time from all that arrived, unless those are scattered."""
-    days = arrived.select(floor_to("unix_time", DAY_SECONDS)).distinct().take(_MAX_PRUNING_DAYS + 1)
-    if len(days) > _MAX_PRUNING_DAYS:
-        return stored
-    near = [F.col("unix_time").between(day - margin, day + DAY_SECONDS + margin) for (day,) in days]
-    return stored.where(reduce(or_, near, F.lit(False)))
+def _stored_on_days_of(table: KeyedTable, reports: DataFrame) -> DataFrame:
+    """The table's rows in the partitions of ``reports``. No other partition is read."""
+    days = [row[0] for row in reports.select(CLOCK_DAY).distinct().collect()]
+    return table.stored_versions().where(F.col(CLOCK_DAY).isin(days))

@@ -1,6 +1,14 @@
 """Keyed, versioned tables stored as plain Parquet folders."""
 
 from tideledger.tables.keyed_table import HistoryExpired, KeyedTable
-from tideledger.tables.versions import COPY_ON_WRITE, MERGE_ON_READ, BatchId, TableSpec
+from tideledger.tables.versions import COPY_ON_WRITE, MERGE_ON_READ, TABLE_TYPES, BatchId, TableSpec
 
-__all__ = ["COPY_ON_WRITE", "MERGE_ON_READ", "BatchId", "HistoryExpired", "KeyedTable", "TableSpec"]
+__all__ = [
+    "COPY_ON_WRITE",
+    "MERGE_ON_READ",
+    "TABLE_TYPES",
+    "BatchId",
+    "HistoryExpired",
+    "KeyedTable",
+    "TableSpec",
+]

@@ -2,7 +2,7 @@
 
 ::
 
-    <table>/data/<instant>-<id>/[<partition>=<value>/]part-*.parquet
+    <table>/data/_write=<instant>-<id>/[<partition>=<value>/]part-*.parquet
     <table>/versions/<number>.json
 
 Every write is an ordinary Spark job into a new folder. A small JSON file, created last, lists the
@@ -17,6 +17,7 @@ import logging
 import uuid
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from contextlib import nullcontext
 from dataclasses import replace
 from functools import reduce
 
@@ -29,10 +30,11 @@ from tideledger.functions.columns import column, quoted
 from tideledger.functions.times import BEGINNING, check_instant, next_instant
 from tideledger.operators import keyed
 from tideledger.operators.history import History, committed_between, is_live, latest_commits
+from tideledger.operators.joins import is_large
 from tideledger.operators.keyed import COMMIT_TIME, DELETE, OP, PARTITION_PATH, RECORD_KEY, UPSERT
 from tideledger.operators.schemas import as_struct, conform, empty_frame, widen
-from tideledger.tables.parquet import partition_value, read_folder, write_folder
-from tideledger.tables.versions import MERGE_ON_READ, BatchId, Folder, TableSpec, Version
+from tideledger.tables.parquet import read_folder, write_folder
+from tideledger.tables.versions import MERGE_ON_READ, BatchId, Folder, TableSpec, Version, split_by_partition
 from tideledger.workspace import cached
 
 logger = logging.getLogger(__name__)
@@ -109,6 +111,16 @@ class KeyedTable:
         rows = self._read(self._head.base, self.schema)
         return self._with_metadata(rows.where(is_live()).drop(OP))
 
+    def stored_versions(self) -> DataFrame:
+        """Every row version in the current base and log, unmerged."""
+        return self._read([*self._head.base, *self._head.log], self.schema)
+
+    def history(self) -> History:
+        """The :meth:`stored_versions`, for change capture and audits."""
+        if not self.spec.latest_commit_wins:
+            raise ValueError("this needs a table in which the latest commit wins")
+        return History(self.stored_versions(), self.spec.key, self.spec.precombine)
+
     def overwrite(self, rows: DataFrame, instant: str | None = None) -> None:
         """Start the table afresh from ``rows``. No read can reach its earlier content."""
         instant = check_instant(instant or next_instant(BEGINNING))
@@ -175,7 +187,7 @@ class KeyedTable:
         """
         key = self.spec.key
         columns = columns or [name for name in self.schema.names if name not in (*key, COMMIT_TIME, OP)]
-        history, earlier = self._history(), self._version_as_of(instant)
+        history, earlier = self.history(), self._version_as_of(instant)
         if earlier is self._head and not earlier.base:
             self.commit(history.undo_since(instant, columns))
         else:
@@ -197,10 +209,15 @@ class KeyedTable:
     def compact(self, drop_deletes: bool = False, count_as: str | None = None) -> None:
         """Fold base and log into a new base with the same snapshot.
 
+        Only the partitions that the log touches are rewritten, unless one of the options is given.
         With ``drop_deletes``, deleted keys leave no trace, so incremental readers that haven't seen
         the deletes yet will miss them. ``count_as`` adds the number of versions behind each row.
         """
-        rows = self._history().fold(count_as) if count_as else self._state(self._head)
+        if not drop_deletes and not count_as:
+            if self._head.log:
+                self._publish("compact", self._merge_into_base(self._head))
+            return
+        rows = self.history().fold(count_as) if count_as else self._state(self._head)
         if drop_deletes:
             rows = rows.where(is_live())
         schema = widen(self.schema, rows.schema).jsonValue()
@@ -212,7 +229,7 @@ class KeyedTable:
 
         This is :meth:`clean` for a log whose folders hold many commits each, as attached ones do.
         """
-        history = self._history()
+        history = self.history()
         cutoff = min(latest_commits(history.versions, retain_commits), default=BEGINNING)
         cutoff = max(cutoff, self._head.merged_through, self.earliest_instant)
         emptied = replace(
@@ -226,10 +243,6 @@ class KeyedTable:
         self._publish("trim", self._add_folder(emptied, "log", history.retained_from(cutoff)))
         self._remove_expired()
 
-    def stored_versions(self) -> DataFrame:
-        """Every row version in the current base and log, unmerged."""
-        return self._read([*self._head.base, *self._head.log], self.schema)
-
     def clean(self, retain_commits: int) -> None:
         """Keep only the latest commits readable, and free the folders that those don't need.
 
@@ -264,54 +277,60 @@ class KeyedTable:
         in_range = committed_between(begin, end)
         # Where an older commit can win, its rows must take part in the merge before being dropped.
         relevant = in_range if self.spec.latest_commit_wins else committed_between(None, end)
-        rows = self._read(version.base, schema).where(relevant)
-        if version.log:
-            log = self._read(version.log, schema).where(relevant)
-            rows = self._merged(rows, log)
-        return rows.where(in_range)
-
-    def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        base = self._read(version.base, schema)
+        if not version.log:
+            return base.where(in_range)
+        log = self._read(version.log, schema).where(relevant)
+        if not is_large(base):
+            return self._merged(base.where(relevant), log).rows.where(in_range)
+        kept, touched = (self._read(part, schema) for part in self._split_base(version, log))
+        return kept.unionByName(self._merged(touched.where(relevant), log).rows).where(in_range)
+
+    def _merged(self, stored: DataFrame, changes: DataFrame) -> keyed.Merge:
         spec = self.spec
+        precombine = [name for name in spec.precombine if name in changes.columns]
         if spec.latest_commit_wins:
-            order = [COMMIT_TIME, *spec.precombine]
+            order = [COMMIT_TIME, *precombine]
         else:
             # The first commit of a row wins ties, so that a redelivery isn't seen as a change.
-            order = [*spec.precombine, -F.col(COMMIT_TIME).cast("bigint")]
+            order = [*precombine, -F.col(COMMIT_TIME).cast("bigint")]
         return keyed.upsert(stored, changes, spec.key, order, spec.latest_commit_wins)
 
-    def _merge_into_base(self, version: Version, changes: DataFrame) -> Version:
-        """Rewrite the partitions that ``changes`` touch; the others stay in their folders."""
+    def _merge_into_base(self, version: Version, changes: DataFrame | None = None) -> Version:
+        """Rewrite the partitions that the log or ``changes`` touch; the others stay in their folders."""
         schema = StructType.fromJson(version.schema)
         merged = replace(version, base=[], log=[], merged_through=version.instant)
-        if not version.base and not version.log:
+        if version.log:
+            log = self._read(version.log, schema)
+            changes = log if changes is None else log.union(changes)
+        elif not version.base:
             return self._add_folder(merged, "base", changes)
-        with cached(changes):
-            kept, touched = [], version.base
-            if not version.log and any(folder.subfolders for folder in version.base):
-                partitions = changes.select(column(self.spec.partition_by)).distinct()
-                kept, touched = _split_by_partition(version.base, {r[0] for r in partitions.collect()})
-            stored = conform(self._state(replace(version, base=touched)), schema)
-            return self._add_folder(replace(merged, base=kept), "base", self._merged(stored, changes))
-
-    def _history(self) -> History:
-        if not self.spec.latest_commit_wins:
-            raise ValueError("this needs a table in which the latest commit wins")
-        return History(self.stored_versions(), self.spec.key, self.spec.precombine)
+        # New changes are read up to three times: for their partitions, their size and their rows.
+        with nullcontext() if version.log else cached(changes):
+            kept, touched = self._split_base(version, changes)
+            merge = self._merged(self._read(touched, schema), changes)
+            return self._add_folder(replace(merged, base=kept), "base", merge.merged, merge.untouched)
+
+    def _split_base(self, version: Version, changes: DataFrame) -> tuple[list[Folder], list[Folder]]:
+        """The parts of the base that ``changes`` leave alone, and those that they may touch."""
+        if not any(folder.subfolders for folder in version.base):
+            return [], list(version.base)
+        partitions = changes.select(column(self.spec.partition_by)).distinct()
+        return split_by_partition(version.base, {row[0] for row in partitions.collect()})
 
     def _read(self, folders: Sequence[Folder], schema: StructType) -> DataFrame:
+        """The rows of ``folders``, with one scan for all those of one layout and schema."""
         alike = defaultdict(list)
         for folder in folders:
-            own_scan = None if folder.subfolders is None else folder.path
-            alike[own_scan, json.dumps([folder.schema, folder.columns])].append(folder)
+            alike[json.dumps([folder.subfolders is None, folder.schema, folder.columns])].append(folder)
         scans = [conform(self._scan(group), schema) for group in alike.values()]
         return reduce(DataFrame.union, scans) if scans else empty_frame(self.spark, schema)
 
     def _scan(self, folders: Sequence[Folder]) -> DataFrame:
-        """One partitioned folder, or any number of flat folders of one schema."""
-        first, paths = folders[0], [self._location(folder.path) for folder in folders]
+        first, paths = folders[0], [self._location(part) for folder in folders for part in folder.parts]
         schema = StructType.fromJson(first.schema)
         if first.subfolders is not None:
-            return read_folder(self.spark, paths[0], schema, self.spec.partition_by, first.subfolders)
+            return read_folder(self.spark, f"{self.path}/data", schema, self.spec.partition_by, paths)
         rows = self.spark.read.schema(schema).parquet(*paths)
         return rows.selectExpr(*first.columns) if first.columns else rows
 
@@ -353,12 +372,19 @@ class KeyedTable:
         self._publish(operation, self._add_folder(version, "base", rows))
         self._remove_expired()
 
-    def _add_folder(self, version: Version, layer: str, rows: DataFrame) -> Version:
-        """Write ``rows`` to a new folder of the base or the log. Logs are small and stay flat."""
-        path = f"data/{version.instant}-{uuid.uuid4().hex[:12]}"
+    def _add_folder(
+        self, version: Version, layer: str, rows: DataFrame, in_place: DataFrame | None = None
+    ) -> Version:
+        """Write rows to a new folder of the base or the log. Logs are small and stay flat."""
+        # Named like a partition, so that one scan can discover the partitions of many such folders.
+        path = f"data/_write={version.instant}-{uuid.uuid4().hex[:12]}"
         layout = self.spec.layout(partitioned=layer == "base")
         rows_per_file = write_folder(
-            self._with_metadata(rows), self._location(path), layout, version.rows_per_file
+            self._with_metadata(rows),
+            self._location(path),
+            layout,
+            version.rows_per_file,
+            in_place=None if in_place is None else self._with_metadata(in_place),
         )
         subfolders = self._subfolders(path) if layout.partition_by else None
         folder = Folder(path, version.schema, subfolders)
@@ -426,21 +452,3 @@ class KeyedTable:
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
-
-
-def _split_by_partition(
-    folders: Sequence[Folder], values: set[str | None]
-) -> tuple[list[Folder], list[Folder]]:
-    """The parts of ``folders`` that hold none of these partitions, and those that may hold some."""
-    kept, touched = [], []
-    for folder in folders:
-        if folder.subfolders is None:
-            touched.append(folder)
-            continue
-        hit = [name for name in folder.subfolders if partition_value(name) in values]
-        missed = [name for name in folder.subfolders if partition_value(name) not in values]
-        if hit:
-            touched.append(replace(folder, subfolders=hit))
-        if missed:
-            kept.append(replace(folder, subfolders=missed))
-    return kept, touched

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tideledger.filesystem import FileSystem
 from tideledger.functions.columns import column
+from tideledger.operators.joins import estimated_bytes
 
 # The file size limit of the ingest jobs unless they are given another.
 SMALL_FILE_BYTES = 524_288
@@ -24,6 +25,11 @@ _ESCAPE = "__"
 _FIRST_GUESS_BYTES_PER_VALUE = 10
 _TARGET_FILL = 0.8
 
+# Spark splits a partition's rows among tasks only beyond its advisory size. A few salts make it share
+# out the largest partition earlier, at the price of as many files in each small one.
+_SALTS = 8
+_SALT_FROM_BYTES = 32 * 2**20
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -46,22 +52,28 @@ def write_folder(
     layout: Layout,
     rows_per_file: int | None = None,
     mode: str = "errorifexists",
+    in_place: DataFrame | None = None,
 ) -> int | None:
     """Write ``df`` as the whole content of ``path``; ``mode`` is errorifexists or overwrite.
 
+    ``in_place`` adds rows that were read from files of this layout, and so need no shuffle.
+
     Spark limits files by rows, not bytes. With ``max_file_bytes``, the files are measured after
     writing, and those that came out too large are split until each fits or holds a single row.
     Returns the rows per file that the measurements suggest for the next write of similar data.
     """
     if mode not in ("errorifexists", "overwrite"):
         raise ValueError(f"a folder is written whole; mode {mode!r} isn't supported")
+    df = _distributed(df, layout)
+    if in_place is not None:
+        df = df.unionByName(in_place)
     if layout.partition_by:
         df = df.withColumn(layout.partition_by, _escaped(column(layout.partition_by)))
     if layout.max_file_bytes is None:
-        _write(_distributed(df, layout), path, layout, 0, mode)
+        _write(df, path, layout, 0, mode)
         return None
     first_guess = layout.max_file_bytes // (_FIRST_GUESS_BYTES_PER_VALUE * len(df.columns))
-    _write(_distributed(df, layout), path, layout, rows_per_file or max(first_guess, 1), mode)
+    _write(df, path, layout, rows_per_file or max(first_guess, 1), mode)
     return _split_large_files(df.sparkSession, path, df.schema, layout) or rows_per_file
 
 
@@ -70,14 +82,13 @@ def read_folder(
     path: str,
     schema: StructType,
     partition_by: str,
-    subfolders: Sequence[str] | None = None,
+    only: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Read all or some partitions of a folder, taking ``partition_by`` from the subfolder names.
+    """Read a folder, or ``only`` some paths in it, taking ``partition_by`` from the folder names.
 
     The declared schema keeps a value such as ``0042`` from being discovered as a number.
     """
-    paths = [path] if subfolders is None else [f"{path}/{name}" for name in subfolders]
-    stored = spark.read.schema(schema).option("basePath", path).parquet(*paths)
+    stored = spark.read.schema(schema).option("basePath", path).parquet(*(only or [path]))
     value = column(partition_by)
     unescaped = F.when(value.startswith(_ESCAPE), F.substr(value, F.lit(len(_ESCAPE) + 1)))
     return stored.withColumn(partition_by, unescaped.otherwise(value))
@@ -104,9 +115,12 @@ def _distributed(df: DataFrame, layout: Layout) -> DataFrame:
         return df.repartitionByRange(layout.parallelism, *_file_order(layout))
     if layout.parallelism:
         return df.repartition(layout.parallelism)
-    if layout.partition_by:
-        return df.hint("rebalance", column(layout.partition_by))
-    return df
+    if not layout.partition_by:
+        return df
+    targets = [column(layout.partition_by)]
+    if layout.sort_by and estimated_bytes(df) > _SALT_FROM_BYTES:
+        targets.append(F.pmod(F.xxhash64(*map(column, layout.sort_by)), F.lit(_SALTS)))
+    return df.withColumn("_target", F.struct(*targets)).hint("rebalance", "_target").drop("_target")
 
 
 def _write(df: DataFrame, path: str, layout: Layout, rows_per_file: int, mode: str) -> None:
@@ -116,7 +130,10 @@ def _write(df: DataFrame, path: str, layout: Layout, rows_per_file: int, mode: s
 
 
 def _split_large_files(spark: SparkSession, path: str, schema: StructType, layout: Layout) -> int | None:
-    """Bring the files just written to ``path`` within the limit. Returns a fitting rows per file."""
+    """Bring the files just written to ``path`` within the limit. Returns a fitting rows per file.
+
+    Only footers are read to measure the files, and only the names of the large ones are collected.
+    """
     files, limit = FileSystem(spark, path), layout.max_file_bytes
     if files.size(path) <= limit:
         return None

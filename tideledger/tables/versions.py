@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
 from tideledger.functions.times import BEGINNING
-from tideledger.tables.parquet import Layout
+from tideledger.tables.parquet import Layout, partition_value
 
 COPY_ON_WRITE = "copy_on_write"
 MERGE_ON_READ = "merge_on_read"
@@ -121,3 +121,21 @@ class Version:
         for layer in ("base", "log"):
             fields[layer] = [Folder(**folder) for folder in fields[layer]]
         return cls(**fields)
+
+
+def split_by_partition(
+    folders: Sequence[Folder], values: set[str | None]
+) -> tuple[list[Folder], list[Folder]]:
+    """The parts of ``folders`` that hold none of these partitions, and those that may hold some."""
+    kept, touched = [], []
+    for folder in folders:
+        if folder.subfolders is None:
+            touched.append(folder)
+            continue
+        hit = [name for name in folder.subfolders if partition_value(name) in values]
+        missed = [name for name in folder.subfolders if partition_value(name) not in values]
+        if hit:
+            touched.append(replace(folder, subfolders=hit))
+        if missed:
+            kept.append(replace(folder, subfolders=missed))
+    return kept, touched
