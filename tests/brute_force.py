@@ -1,0 +1,48 @@
+"""Slow, obvious versions of what the library computes, in plain Python."""
+
+import re
+import string
+from collections import defaultdict
+from functools import cmp_to_key
+from itertools import zip_longest
+
+from tests.support import sql_records
+from tideledger.plans.shared_sql import LATEST_RUNS
+
+
+def installed_rows(data_dir):
+    """The package rows of each host's latest run."""
+    return sql_records(f"WITH {LATEST_RUNS} FROM installed", data_dir)
+
+
+def installed_names(data_dir):
+    names = defaultdict(set)
+    for row in installed_rows(data_dir):
+        names[row["host_id"]].add(row["pkg_name"])
+    return names
+
+
+def _pieces(version):
+    epoch, rest = version.split(":", 1) if ":" in version else ("", version)
+    upstream, revision = rest.rsplit("-", 1) if "-" in rest else (rest, "")
+    return epoch, upstream, revision
+
+
+def _weight(character):
+    if character is None:
+        return 1, ""
+    return (0 if character == "~" else 2 if character in string.ascii_letters else 3), character
+
+
+def _comparisons(first, second):
+    for pieces in zip(_pieces(first), _pieces(second)):
+        stretches = [re.findall("([^0-9]*)([0-9]*)", piece) for piece in pieces]
+        for (text_a, digits_a), (text_b, digits_b) in zip_longest(*stretches, fillvalue=("", "")):
+            yield from ((_weight(a), _weight(b)) for a, b in zip_longest(text_a, text_b))
+            yield int(digits_a or 0), int(digits_b or 0)
+    yield first, second
+
+
+@cmp_to_key
+def version_order(first, second):
+    return next((-1 if a < b else 1 for a, b in _comparisons(first, second) if a != b), 0)

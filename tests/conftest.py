@@ -3,7 +3,8 @@ import os
 import pytest
 
 from tests import awkward_data
-from tideledger.session import build_session
+from tideledger.operators import joins
+from tideledger.session import build_session, temporary_settings
 
 DEFAULT_DATA_SETS = "awkward"
 
@@ -12,7 +13,7 @@ def pytest_addoption(parser):
     parser.addoption(
         "--data",
         default=DEFAULT_DATA_SETS,
-        help="inputs for the query tests, comma-separated: awkward[:seed], empty, or a folder in TEST_DATA_DIR",
+        help="inputs of the query tests, comma-separated: awkward[:seed], empty, a folder in TEST_DATA_DIR",
     )
 
 
@@ -31,6 +32,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and off the full hour, to expose any dependence on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Chatham",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = build_session("tideledger-tests", settings)
@@ -39,6 +41,16 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(params=["small_tables", "small_changes", "large_changes"])
+def any_size(request, spark, monkeypatch):
+    """Runs a test on each kind of plan that the library picks by the size of its inputs."""
+    if request.param != "small_tables":
+        monkeypatch.setattr(joins, "estimated_bytes", lambda df: 2**50)
+    no_broadcasts = {joins.BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with temporary_settings(spark, no_broadcasts if request.param == "large_changes" else {}):
+        yield request.param
+
+
 @pytest.fixture(scope="session")
 def data_dir(request, tmp_path_factory):
     """A folder with all input data sets."""

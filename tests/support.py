@@ -39,6 +39,11 @@ def run_sql(sql, data_dir):
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_records(sql, data_dir):
+    """The result of a statement as a list of dicts."""
+    return run_sql(sql, data_dir).to_pylist()
+
+
 def tuples(table):
     """The rows of an Arrow table, with times in UTC and floats rounded past the noise of summing."""
     return [tuple(map(_comparable, row.values())) for row in table.to_pylist()]

@@ -57,6 +57,11 @@ def cents(amount: str | Column) -> Column:
     return F.coalesce(F.round(column(amount) * 100).try_cast("bigint"), F.lit(0))
 
 
+def single_bit(place: Column) -> Column:
+    """A 64-bit word with one bit set, chosen by the low six bits of the integer ``place``."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place.bitwiseAND(63).cast("int"))
+
+
 def is_finite(number: str | Column) -> Column:
     """False for NaN and the infinities; null for null."""
     return F.abs(column(number)) < float("inf")

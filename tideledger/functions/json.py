@@ -14,8 +14,6 @@ An ordinary row is parsed once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, VariantType
@@ -64,13 +62,12 @@ def parse_object(df: DataFrame, text: Column, schema: StructType | MapType, into
     null and spoils nothing else.
     """
     frame_type = text_fields("failed").add("docs", ArrayType(schema)).add(_FRAME_END, "boolean")
-    types = set(_type_names(schema))
     quick = _unframed(F.col("_frame"))
     needs_care = F.col("_frame.failed").isNotNull()
-    if types <= {"string", "struct", "array", "map"}:
-        # A respelled number has a point. Where only a few members are read, looking for one among
-        # them spares most rows the search of the whole text.
-        has_point = F.lit(True) if "map" in types else quick.cast("string").contains(".")
+    if _is_all_text(schema):
+        # A respelled number has a point. Looking for one in what was read spares most rows the
+        # search of the whole text.
+        has_point = quick.cast("string").contains(".")
         needs_care |= has_point & text.rlike(_FRACTION_OR_EXPONENT) & text.rlike(_RESPELLED)
         masked = _read_as_variant(F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MASK}$2"'), frame_type)
         careful = F.from_json(F.regexp_replace(F.to_json(masked), _MASKED_NUMBER, "$1"), schema)
@@ -109,12 +106,11 @@ def _read_as_variant(text: Column, frame_type: StructType) -> Column:
     return F.transform(F.array(frame), _unframed)[0]
 
 
-def _type_names(schema: DataType) -> Iterator[str]:
-    yield schema.typeName()
+def _is_all_text(schema: DataType) -> bool:
     if isinstance(schema, StructType):
-        for field in schema:
-            yield from _type_names(field.dataType)
-    elif isinstance(schema, ArrayType):
-        yield from _type_names(schema.elementType)
-    elif isinstance(schema, MapType):
-        yield from _type_names(schema.valueType)
+        return all(_is_all_text(field.dataType) for field in schema)
+    if isinstance(schema, ArrayType):
+        return _is_all_text(schema.elementType)
+    if isinstance(schema, MapType):
+        return _is_all_text(schema.valueType)
+    return isinstance(schema, StringType)

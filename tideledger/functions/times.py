@@ -37,10 +37,15 @@ def utc_day(timestamp: str | Column) -> Column:
 
 
 def day_partition(timestamp: str | Column) -> Column:
-    """The UTC date as text, which is what tables are partitioned by."""
+    """The UTC date as text, to partition a table by."""
     return utc_day(timestamp).cast("string")
 
 
+def hour_partition(timestamp: str | Column) -> Column:
+    """The UTC hour as text, ``yyyy-MM-ddTHH``, for tables in which a day would be too large."""
+    return F.translate(F.substring_index(utc_text(timestamp), ":", 1), " ", "T")
+
+
 def utc_hour(timestamp: str | Column) -> Column:
     """The timestamp cut to the UTC hour."""
     return F.timestamp_seconds(floor_to(F.unix_seconds(column(timestamp)), HOUR_SECONDS))

@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -134,12 +135,11 @@ def _seed_clusters(entries: DataFrame, clusters: int) -> tuple[DataFrame, list[i
     weights = np.array([row.owner_count for row in sample], dtype=float)
     clusters = max(min(clusters, len(sample)), 1)
     labels = _best_labels(vectors @ vectors.T, weights, clusters) if sample else np.zeros(0, int)
-    labelled = ",".join(f"{row.set_id}:{label}" for row, label in zip(sample, labels))
-    assignment = entries.sparkSession.range(1).select(F.explode(F.str_to_map(F.lit(labelled))))
-    return (
-        assignment.select(F.col("key").alias("set_id"), F.col("value").cast("int").alias("cluster_id")),
-        [int(size) for size in np.bincount(labels, weights, clusters)],
+    assignment = entries.sparkSession.createDataFrame(
+        pa.table({"set_id": [row.set_id for row in sample], "cluster_id": labels}),
+        "set_id string, cluster_id int",
     )
+    return assignment, [int(size) for size in np.bincount(labels, weights, clusters)]
 
 
 def _best_labels(products: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:

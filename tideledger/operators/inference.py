@@ -134,13 +134,15 @@ def flatten(df: DataFrame, members: str, types: FieldTypes, keep: Sequence[str])
     return df.select(*keep, *[value.alias(unclashed(name, keep)) for name, value in values.items()])
 
 
-def unclashed(field: str, reserved: Sequence[str]) -> str:
+def unclashed(field: str, reserved: Sequence[str] = ()) -> str:
     """The field's name, with ``payload_`` in front if it would be taken for a ``reserved`` column.
 
-    A field that looks like such a prefixed name gets the prefix too, so no two fields meet.
+    Names that start with an underscore are reserved for the library's own columns. A field that looks
+    like a prefixed name gets the prefix too, so no two fields meet.
     """
     stem = re.sub(r"\A(payload_)+", "", field.lower())
-    return f"payload_{field}" if stem in {name.lower() for name in reserved} else field
+    clashes = stem.startswith("_") or stem in {name.lower() for name in reserved}
+    return f"payload_{field}" if clashes else field
 
 
 def _lower_case_first(row: Sequence) -> tuple[bool, str]:

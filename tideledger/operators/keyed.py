@@ -16,7 +16,8 @@ COMMIT_TIME = "_commit_time"
 OP = "_op"
 RECORD_KEY = "_record_key"
 PARTITION_PATH = "_partition_path"
-METADATA_COLUMNS = (COMMIT_TIME, OP, RECORD_KEY, PARTITION_PATH)
+SEQUENCE = "_sequence"
+METADATA_COLUMNS = (COMMIT_TIME, OP, RECORD_KEY, PARTITION_PATH, SEQUENCE)
 
 UPSERT = "U"
 DELETE = "D"

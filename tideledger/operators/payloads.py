@@ -7,7 +7,7 @@ that payloads with ever new keys can neither fail a batch nor lose data.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -58,21 +58,18 @@ class PayloadColumns:
     dropped: Sequence[str] = ()
     max_columns: int = MAX_COLUMNS
 
-    def spread(
-        self, content: RouteContent, existing: Sequence[str], clean: Callable[[Column], Column] = column
-    ) -> list[Column]:
+    def spread(self, content: RouteContent, existing: Sequence[str]) -> list[Column]:
         """The fields of the map ``row`` as columns for a table that has the ``existing`` ones."""
         names = self._names([key for key in content.fields if key not in self.dropped], existing)
         new = [name for name in names.values() if name not in existing]
         admitted = {*existing, *new[: max(self.max_columns - len(existing), 0)]}
         spread = {key: name for key, name in names.items() if name in admitted}
         row = F.col("row")
-        columns = [clean(row[key]).alias(name) for key, name in spread.items()]
+        columns = [row[key].alias(name) for key, name in spread.items()]
         if len(spread) < len(names) or not content.lists_all_fields:
             handled = [*spread, *self.dropped]
             others = F.filter(F.map_entries("row"), lambda entry: ~entry["key"].isin(handled))
-            cleaned = F.transform(others, lambda entry: entry.withField("value", clean(entry["value"])))
-            columns.append(cleaned.alias(OTHER_FIELDS))
+            columns.append(others.alias(OTHER_FIELDS))
         return columns
 
     def value(self, key: str, existing: Sequence[str]) -> Column:

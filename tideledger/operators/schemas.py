@@ -80,8 +80,11 @@ def widen(stored: DataType, incoming: DataType) -> DataType:
 
 def conform(df: DataFrame, schema: StructType | str) -> DataFrame:
     """``df`` in exactly the shape of ``schema``: missing columns are null, the others are cast."""
+    schema = as_struct(schema)
+    if df.schema.simpleString() == schema.simpleString():
+        return df
     selected = []
-    for field, origin in _origins(df.schema, as_struct(schema)):
+    for field, origin in _origins(df.schema, schema):
         if origin is not None and origin.simpleString() == field.simpleString():
             selected.append(quoted(field.name))
         else:

@@ -16,6 +16,7 @@ from tideledger.operators.joins import lookup_join
 from tideledger.workspace import materialize
 
 _CHUNK = "_chunk"
+_ROW_ID = "_row_id"
 
 # Distinct integers are chunked by their high bits, which bounds a chunk at 65,536 of them.
 _CHUNK_BITS = 16
@@ -33,37 +34,43 @@ class OrderedGroups:
     ) -> None:
         self._keys = list(keys)
         self._order = list(order)
-        ranged = df.repartitionByRange(*keys, *order).withColumn(_CHUNK, F.spark_partition_id())
-        self._rows = materialize(ranged, scratch)
+        ranged = df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+        # Within one chunk, these ids are consecutive.
+        places = {_CHUNK: F.spark_partition_id(), _ROW_ID: F.monotonically_increasing_id()}
+        self._rows = materialize(ranged.withColumns(places), scratch)
 
     @property
     def rows(self) -> DataFrame:
         """The input rows, read from their stored copy."""
-        return self._rows.drop(_CHUNK)
+        return self._rows.drop(_CHUNK, _ROW_ID)
 
     def with_position(self, into: str) -> DataFrame:
         """Number each group's rows from 0, without gaps."""
-        position = F.zeroifnull("_carried") + F.zeroifnull("_local")
-        return self._scan(F.sum, F.lit(1)).withColumn(into, position).drop("_carried", "_local")
+        chunk = [*self._keys, _CHUNK]
+        sizes = self._rows.groupBy(*chunk).agg(F.count("*").alias("_size"), F.min(_ROW_ID).alias("_first"))
+        passed = F.zeroifnull(F.sum("_size").over(_earlier_rows(self._keys, [_CHUNK])))
+        shifts = sizes.select(*chunk, (passed - F.col("_first")).alias("_shift"))
+        shifted = lookup_join(self._rows, shifts, chunk).withColumn(into, F.col(_ROW_ID) + F.col("_shift"))
+        return shifted.drop(_CHUNK, _ROW_ID, "_shift")
 
     def with_earlier_max(self, value: Column, into: str) -> DataFrame:
         """Add the greatest ``value`` of the group's earlier rows; null for its first row."""
-        greatest = F.greatest("_carried", "_local")
-        return self._scan(F.max, value).withColumn(into, greatest).drop("_carried", "_local")
+        chunk = [*self._keys, _CHUNK]
+        rows = self._rows.withColumn("_value", value)
+        maxima = rows.groupBy(*chunk).agg(F.max("_value").alias("_value"))
+        carried = maxima.withColumn("_value", F.max("_value").over(_earlier_rows(self._keys, [_CHUNK])))
+        # What the earlier chunks reached enters each chunk as an extra row, which sorts first.
+        return (
+            rows.unionByName(carried, allowMissingColumns=True)
+            .withColumn(into, F.max("_value").over(_earlier_rows(chunk, [_ROW_ID])))
+            .where(F.isnotnull(_ROW_ID))
+            .drop(_CHUNK, _ROW_ID, "_value")
+        )
 
     def with_previous(self, columns: Sequence[str], into: str) -> DataFrame:
         """Add a struct with the order and ``columns`` of the previous row; null for the first."""
         return self.with_earlier_max(F.struct(*self._order, *columns), into)
 
-    def _scan(self, aggregate: Callable[[Column], Column], value: Column) -> DataFrame:
-        """Aggregate over the group's earlier chunks, and over the earlier rows of the own chunk."""
-        chunk = [*self._keys, _CHUNK]
-        totals = self._rows.groupBy(*chunk).agg(aggregate(value).alias("_total"))
-        carry = aggregate(F.col("_total")).over(_earlier_rows(self._keys, [_CHUNK]))
-        carried = totals.select(*chunk, carry.alias("_carried"))
-        local = aggregate(value).over(_earlier_rows(chunk, self._order))
-        return self._rows.withColumn("_local", local).join(carried, chunk).drop(_CHUNK)
-
 
 def _earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -140,7 +147,7 @@ def lower_median(df: DataFrame, keys: Sequence[str], value: str, into: str) -> D
     )
     reached = F.sum("count").over(Window.partitionBy(*keys, _CHUNK).orderBy(value))
     return (
-        histogram.join(target, [*keys, _CHUNK])
+        lookup_join(histogram, target, [*keys, _CHUNK])
         .withColumn("reached", reached)
         .where(F.col("reached") >= F.col("rank"))
         .groupBy(*keys)

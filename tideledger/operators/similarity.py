@@ -3,22 +3,30 @@
 Equal sets are compared only once. Among the distinct sets, candidates come from prefix and position
 filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008): with items
 ordered from rare to common, similar sets must share one of their first few items. Items that nearly
-every set has come last, and so pair nothing. The filters lose no qualifying pair.
+every set has come last, and so pair nothing. A short bit signature then rules out most candidates
+inside the join (Sandes et al., "Bitmap Filter", 2017). None of the filters loses a qualifying pair.
+
+No step holds a whole set, or all sets with one item, in one row or task.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tideledger.functions.columns import single_bit
 from tideledger.operators.joins import lookup_join
+from tideledger.operators.sequences import OrderedGroups
 from tideledger.workspace import materialize
 
 # Where many rows meet on one key, both sides are cut into blocks of about this many rows, and each
 # pair of blocks becomes a join key of its own.
 _BLOCK_ROWS = 1_000
+_SIGNATURE_WORDS = [f"signature_{place}" for place in range(4)]
 
 
 def with_set_ids(members: DataFrame, owner: str, item: str) -> DataFrame:
@@ -43,72 +51,110 @@ def distinct_sets(members: DataFrame, owners: DataFrame, owner: str) -> DataFram
 def similar_pairs(
     members: DataFrame, owner: str, item: str, threshold: Fraction, block_rows: int = _BLOCK_ROWS
 ) -> DataFrame:
-    """All pairs of owners whose item sets have a Jaccard similarity of at least ``threshold``.
+    """The pairs of owners whose item sets have a Jaccard similarity of at least ``threshold``.
 
     Returns ``owner_a`` before ``owner_b``, the number of ``shared`` items and the ``similarity``.
     """
-    members = materialize(members.select(owner, item).distinct())
-    owners = materialize(with_set_ids(members, owner, item))
-    sets = materialize(_rarest_first(distinct_sets(members, owners, owner), item))
-    equal = sets.where(F.col("owner_count") > 1).select(
-        *[F.struct("set_id", "owner_count").alias(side) for side in "ab"],
-        F.size("items").alias("shared"),
-        F.lit(1.0).alias("similarity"),
+    members = materialize(members.select(owner, item).toDF("owner", "item").distinct())
+    owners = materialize(with_set_ids(members, "owner", "item"))
+    entries = distinct_sets(members, owners, "owner")
+    frequencies = members.groupBy("item").agg(F.count("*").alias("frequency"))
+    ordered = OrderedGroups(lookup_join(entries, frequencies, ["item"]), ["set_id"], ["frequency", "item"])
+
+    candidates = _candidates(materialize(_prefixes(ordered, threshold)), threshold, block_rows)
+    similar = _with_shared(candidates, ordered.rows, block_rows).where(_reaches(F.col("shared"), threshold))
+    sets = owners.groupBy("set_id", "set_size").agg(F.count("*").alias("owner_count"))
+    equal = sets.where("owner_count > 1").select(_summary(), _summary(), "set_size")
+    blocked_owners = lookup_join(owners.drop("set_size"), sets, ["set_id"]).select(
+        "set_id", _own_block("owner", "owner_count", block_rows), "owner"
     )
-    pairs = _similar_sets(sets, threshold, block_rows).unionByName(equal)
-    return _owner_pairs(pairs, owners.select("set_id", F.col(owner).alias("owner")), sets, block_rows)
+    return _owner_pairs(similar.union(equal), blocked_owners, block_rows)
 
 
-def _rarest_first(set_members: DataFrame, item: str) -> DataFrame:
-    frequencies = set_members.groupBy(item).agg(F.count("*").alias("frequency"))
-    ranked = F.sort_array(F.collect_list(F.struct("frequency", item)))
-    return (
-        lookup_join(set_members, frequencies, [item])
-        .groupBy("set_id", "owner_count")
-        .agg(ranked[item].alias("items"))
-    )
+def _summary(side: str = "") -> Column:
+    return F.struct(*[f"{side}{name}" for name in ("set_size", "set_id", "owner_count")])
 
 
-def _similar_sets(sets: DataFrame, threshold: Fraction, block_rows: int) -> DataFrame:
-    def reaches_threshold(shared: Column) -> Column:
-        union = F.size("a.items") + F.size("b.items") - shared
-        return shared * threshold.denominator >= union * threshold.numerator
-
-    size = F.size("items")
-    probe_length = size - F.ceil(size * threshold.numerator / threshold.denominator).cast("int") + 1
-    probes = sets.select("*", F.posexplode(F.slice("items", 1, probe_length)).alias("place", "probe"))
-    crowds = probes.groupBy("probe").count().where("count > 1")
-    blocked = lookup_join(probes, crowds, ["probe"]).select(
-        "probe",
-        F.struct("set_id", "owner_count", "items", "place").alias("set"),
-        _block_of("set_id", "count", block_rows).alias("own"),
-        F.explode(_all_blocks("count", block_rows)).alias("other"),
-    )
-    tile = ["probe", "block_a", "block_b"]
-    left = _spread(blocked.toDF("probe", "a", "block_a", "block_b"), tile)
-    right = _spread(blocked.toDF("probe", "b", "block_b", "block_a"), tile)
-
-    remaining = [F.size(f"{side}.items") - F.col(f"{side}.place") for side in "ab"]
-    passed = [F.slice(f"{side}.items", 1, F.col(f"{side}.place")) for side in "ab"]
-    # A pair meets once per common probe. Only the first meeting counts, which saves a distinct.
-    candidates = left.join(right, tile).where(
-        (F.col("a.set_id") < F.col("b.set_id"))
-        & reaches_threshold(F.least(*remaining))
-        & ~F.arrays_overlap(*passed)
+def _union_size(shared: Column) -> Column:
+    return F.col("a.set_size") + F.col("b.set_size") - shared
+
+
+def _reaches(shared: Column, threshold: Fraction) -> Column:
+    return shared * threshold.denominator >= _union_size(shared) * threshold.numerator
+
+
+def _leaves_share(share: Fraction) -> Column:
+    """Whether an item and those after it are at least ``share`` of their set."""
+    return F.col("remaining") * share.denominator >= F.col("set_size") * share.numerator
+
+
+def _prefixes(ordered: OrderedGroups, threshold: Fraction) -> DataFrame:
+    """The first items of each set, with the set's signature: each of its items flips one bit."""
+    item_hash = F.xxhash64("item")
+    word = F.pmod(F.shiftright(item_hash, 6), F.lit(len(_SIGNATURE_WORDS)))
+    signatures = ordered.rows.groupBy("set_id").agg(
+        *[
+            F.bit_xor(F.when(word == place, single_bit(item_hash)).otherwise(0)).alias(name)
+            for place, name in enumerate(_SIGNATURE_WORDS)
+        ]
     )
-    shared = F.size(F.array_intersect("a.items", "b.items"))
-    return candidates.where(reaches_threshold(shared)).select(
-        *[F.struct(f"{side}.set_id", f"{side}.owner_count").alias(side) for side in "ab"],
-        shared.alias("shared"),
-        (shared / (F.size("a.items") + F.size("b.items") - shared)).alias("similarity"),
+    placed = ordered.with_position("place").withColumn("remaining", F.col("set_size") - F.col("place"))
+    return lookup_join(placed.where(_leaves_share(threshold)), signatures, ["set_id"])
+
+
+def _candidates(prefixes: DataFrame, threshold: Fraction, block_rows: int) -> DataFrame:
+    """The pairs of sets that pass all filters, as ``a`` and ``b``, of which ``a`` is no larger."""
+    # The smaller set of a pair has to share more of its items, so a shorter prefix does for it.
+    is_early = _leaves_share(2 * threshold / (1 + threshold))
+    crowds = prefixes.groupBy("item").agg(F.count_if(is_early).alias("count_a"), F.count("*").alias("count_b"))
+    shared_items = lookup_join(prefixes, crowds.where("count_a > 0 AND count_b > 1"), ["item"])
+    tile = ["item", "block_a", "block_b"]
+
+    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        tiled = rows.select(
+            "item",
+            F.struct("set_size", "set_id", "owner_count", "remaining", *_SIGNATURE_WORDS).alias(own),
+            _own_block("set_id", f"count_{own}", block_rows).alias(f"block_{own}"),
+            F.explode(_all_blocks(f"count_{other}", block_rows)).alias(f"block_{other}"),
+        )
+        return _spread(tiled, tile)
+
+    # Every bit in which two signatures differ stands for an item that only one of the sets has.
+    unshared = reduce(add, [F.bit_count(F.expr(f"a.{word} ^ b.{word}")) for word in _SIGNATURE_WORDS])
+    most_shared = F.least("a.remaining", "b.remaining", F.shiftright(_union_size(unshared), 1))
+    return (
+        in_tiles(shared_items.where(is_early), "a", "b")
+        .join(in_tiles(shared_items, "b", "a"), tile)
+        .where(_reaches(most_shared, threshold))
+        .select(_summary("a.").alias("a"), _summary("b.").alias("b"))
+        .where("a < b")
+        .distinct()
     )
 
 
-def _owner_pairs(set_pairs: DataFrame, owners: DataFrame, sets: DataFrame, block_rows: int) -> DataFrame:
+def _with_shared(candidates: DataFrame, entries: DataFrame, block_rows: int) -> DataFrame:
+    """Count the items that each pair shares.
+
+    A large set is cut by hash into a power of two of shards. So each shard of the more finely cut
+    set can overlap only one shard of the other.
+    """
+
+    def shard_count(size: str) -> Column:
+        return F.pow(2, F.ceil(F.log2(F.ceil(F.col(size) / block_rows)))).cast("bigint")
+
+    shard = F.pmod(F.xxhash64("item"), shard_count("set_size"))
+    shards = entries.groupBy("set_id", shard).agg(F.collect_list("item"))
+    pieces = candidates.withColumn("shard_b", F.explode(F.sequence(F.lit(0), shard_count("b.set_size") - 1)))
+    pieces = pieces.withColumn("shard_a", F.col("shard_b") % shard_count("a.set_size"))
+    for side in "ab":
+        on = [f"set_{side}", f"shard_{side}"]
+        pieces = pieces.withColumn(on[0], F.col(f"{side}.set_id"))
+        pieces = lookup_join(pieces, shards.toDF(*on, f"items_{side}"), on)
+    return pieces.groupBy("a", "b").agg(F.sum(F.size(F.array_intersect("items_a", "items_b"))).alias("shared"))
+
+
+def _owner_pairs(set_pairs: DataFrame, blocked_owners: DataFrame, block_rows: int) -> DataFrame:
     """Expand pairs of sets to the result, in tiles, so that a popular set is shared among tasks."""
-    blocked = lookup_join(owners, sets.select("set_id", "owner_count"), ["set_id"]).select(
-        "set_id", _block_of("owner", "owner_count", block_rows), "owner"
-    )
     pairs = set_pairs
     for side in "ab":
         pairs = pairs.select(
@@ -118,16 +164,16 @@ def _owner_pairs(set_pairs: DataFrame, owners: DataFrame, sets: DataFrame, block
         )
     for side in "ab":
         block = [f"set_{side}", f"block_{side}"]
-        pairs = _spread(pairs, block).join(blocked.toDF(*block, f"owner_{side}"), block)
+        pairs = _spread(pairs, block).join(blocked_owners.toDF(*block, f"owner_{side}"), block)
     return pairs.where("set_a != set_b OR owner_a < owner_b").select(
         F.least("owner_a", "owner_b").alias("owner_a"),
         F.greatest("owner_a", "owner_b").alias("owner_b"),
-        F.col("shared").cast("bigint"),
-        "similarity",
+        "shared",
+        (F.col("shared") / _union_size(F.col("shared"))).alias("similarity"),
     )
 
 
-def _block_of(identity: str, row_count: str, block_rows: int) -> Column:
+def _own_block(identity: str, row_count: str, block_rows: int) -> Column:
     return F.pmod(F.xxhash64(identity), F.ceil(F.col(row_count) / block_rows))
 
 

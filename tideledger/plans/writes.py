@@ -30,7 +30,7 @@ from tideledger.sources.trips import (
 )
 from tideledger.tables import MERGE_ON_READ, KeyedTable
 from tideledger.tables.parquet import SMALL_FILE_BYTES, Layout, read_folder, write_folder
-from tideledger.workspace import materialize, new_folder
+from tideledger.workspace import cached, materialize, new_folder
 
 BATCH_INSTANT = "20211115030000"
 BATCH_SPEC = replace(TRIP_SPEC, precombine=BATCH_ORDER)
@@ -100,7 +100,8 @@ def upsert_global_key(spark: SparkSession, data_dir: str, instant: str = BATCH_I
     batch, rejected = incoming_batch(spark, data_dir)
     winners = latest_per_key(batch, ["uuid"], BATCH_ORDER).drop("update_id")
     changes = keyed.with_relocations(winners, table.snapshot(), ["uuid"], "partitionpath", "moved")
-    _write(table, lambda: table.commit(changes, instant), set_aside=rejected)
+    with cached(changes):
+        _write(table, lambda: table.commit(changes, instant), set_aside=rejected)
     return as_trips(table.snapshot().fillna(False, ["moved"]), "moved")
 
 
@@ -136,7 +137,8 @@ def delete_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     table = base_table(spark, data_dir)
     requests = trip_requests(spark, data_dir).where("uuid != ''").select("uuid", "requested_path").distinct()
     stored_keys = narrow_to(table.snapshot().select(*TRIP_KEY), requests.select("uuid"))
-    table.delete(lookup_join(stored_keys, requests, ["uuid"], "left_semi", is_requested_path()))
+    with cached(lookup_join(stored_keys, requests, ["uuid"], "left_semi", is_requested_path())) as hit:
+        table.delete(hit)
     return as_trips(table.snapshot())
 
 

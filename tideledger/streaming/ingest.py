@@ -2,8 +2,8 @@
 
 Each parses a batch once, keeps it cached, and writes all of its tables side by side. A message that
 can't be stored goes to the table ``quarantine`` with a reason, so no message can fail a batch.
-Tables that grow with the stream are partitioned by ``arrival_day``, so that merging and compacting
-rewrite only the recent days.
+Tables that grow with the stream are partitioned by time of arrival, so that merging and compacting
+rewrite only the recent partitions.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideledger.functions.columns import fill_empty, is_filled
-from tideledger.functions.json import TEXT_MEMBERS
-from tideledger.functions.times import day_partition
+from tideledger.functions.json import TEXT_MEMBERS, parse_object, text_fields
+from tideledger.functions.times import day_partition, hour_partition
 from tideledger.operators import messages as ops
 from tideledger.operators.messages import (
     ARRIVAL_ORDER,
@@ -40,9 +40,10 @@ from tideledger.workspace import cached
 logger = logging.getLogger(__name__)
 
 QUARANTINE = "quarantine"
-_DAY = "arrival_day"
-_MESSAGE_NAMES = ("key", "value", "topic", "partition", "offset", "timestamp", _DAY)
-_TEXT_MESSAGE = f"key string, topic string, partition int, offset bigint, timestamp string, {_DAY} string"
+_DAY, _HOUR = "arrival_day", "arrival_hour"
+_MESSAGE_NAMES = ("key", "value", "topic", "partition", "offset", "timestamp")
+_TEXT_MESSAGE = "key string, topic string, partition int, offset bigint, timestamp string"
+_PLAIN_MEMBERS = tuple(member for member in ENVELOPE_COLUMNS if member != "columns")
 
 
 class RoutedIngest(StreamJob):
@@ -79,7 +80,7 @@ class RoutedIngest(StreamJob):
     def _write_route(self, routed: DataFrame, batch: BatchId, route: str, content: RouteContent) -> None:
         rows = routed.where(F.col("route") == route).withColumn(_DAY, day_partition("msg_timestamp"))
         if route == QUARANTINE:
-            self.quarantine.upsert(rows.select(*MESSAGES.schema.names, "reason", _DAY), batch=batch)
+            self.quarantine.commit(rows.select(*MESSAGES.schema.names, "reason", _DAY), batch=batch)
         else:
             self.store(route, rows, content, batch)
 
@@ -111,7 +112,8 @@ class EventIngest(RoutedIngest):
 
     def route(self, messages: DataFrame) -> DataFrame:
         marked = messages.withColumn("is_routed", F.size(ops.mentioned_names()) > 0)
-        opened = ops.open_envelopes(marked, TEXT_MEMBERS, list(ENVELOPE_COLUMNS))
+        envelope = text_fields(*_PLAIN_MEMBERS).add("columns", TEXT_MEMBERS)
+        opened = parse_object(marked, ops.message_text(), envelope, "envelope")
         row = F.col("envelope.columns")
         reason = (
             F.when(F.isnull("envelope"), "not_object")
@@ -132,7 +134,7 @@ class SnapshotIngest(RoutedIngest):
     payload's own ``timestamp`` is dropped.
     """
 
-    payload = PayloadColumns(_MESSAGE_NAMES, dropped=("timestamp",))
+    payload = PayloadColumns((*_MESSAGE_NAMES, _DAY), dropped=("timestamp",))
     empty_text = "temp"
 
     def __init__(
@@ -151,7 +153,7 @@ class SnapshotIngest(RoutedIngest):
             table_type=table_type,
             max_file_bytes=max_file_bytes,
         )
-        columns = f"{_TEXT_MESSAGE}, value string"
+        columns = f"{_TEXT_MESSAGE}, value string, {_DAY} string"
         self.tables = {name: self.table(name, spec, columns) for name in QUERY_NAMES}
 
     def route(self, messages: DataFrame) -> DataFrame:
@@ -162,15 +164,15 @@ class SnapshotIngest(RoutedIngest):
         )
         reason = F.when(~F.col("is_object"), "not_object").when(F.isnull("first_row"), "no_payload")
         per_query = opened.withColumn("query_name", F.explode_outer(ops.mentioned_names()))
-        return _routed(per_query, F.col("query_name"), reason, F.col("first_row"), keep_value=True)
+        filled = F.transform_values("first_row", lambda _, value: fill_empty(value, self.empty_text))
+        return _routed(per_query, F.col("query_name"), reason, filled, keep_value=True)
 
     def store(self, route: str, rows: DataFrame, content: RouteContent, batch: BatchId) -> None:
         table = self.tables[route]
-        fill = partial(fill_empty, token=self.empty_text)
         stored = rows.select(
             *[value.alias(name) for name, value in ops.text_columns().items()],
             _DAY,
-            *self.payload.spread(content, table.schema.names, fill),
+            *self.payload.spread(content, table.schema.names),
         )
         table.upsert(stored, batch=batch)
 
@@ -182,14 +184,13 @@ class PayloadRowIngest(RoutedIngest):
     for each of them. They are never updated, so the tables only append.
     """
 
-    envelope_members = tuple(member for member in ENVELOPE_COLUMNS if member != "columns")
-    payload = PayloadColumns((*_MESSAGE_NAMES, "pos", *ENVELOPE_COLUMNS))
+    payload = PayloadColumns((*_MESSAGE_NAMES, _HOUR, "pos", *ENVELOPE_COLUMNS))
 
     def __init__(self, spark: SparkSession, output: str, table_type: str = MERGE_ON_READ) -> None:
         super().__init__(spark, output)
-        spec = stream_table_spec(["offset", "partition", "pos"], partition_by=_DAY, table_type=table_type)
-        envelope = ", ".join(f"{member} string" for member in self.envelope_members)
-        columns = f"{_TEXT_MESSAGE}, pos int, {envelope}"
+        spec = stream_table_spec(["offset", "partition", "pos"], partition_by=_HOUR, table_type=table_type)
+        envelope = ", ".join(f"{member} string" for member in _PLAIN_MEMBERS)
+        columns = f"{_TEXT_MESSAGE}, {_HOUR} string, pos int, {envelope}"
         self.tables = {name: self.table(name, spec, columns) for name in QUERY_NAMES}
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -201,15 +202,16 @@ class PayloadRowIngest(RoutedIngest):
         super().write(self.route(ops.drop_repeats(rows)), batch)
 
     def route(self, messages: DataFrame) -> DataFrame:
-        opened = ops.open_envelopes(messages, TEXT_MEMBERS, self.envelope_members)
-        members = [F.col("envelope")[member].alias(member) for member in self.envelope_members]
-        return _routed_payload_rows(ops.validate(opened), F.col("query_name"), members)
+        opened = ops.open_envelopes(messages, TEXT_MEMBERS, _PLAIN_MEMBERS)
+        members = [F.col("envelope")[member].alias(member) for member in _PLAIN_MEMBERS]
+        message = [value.alias(name) for name, value in ops.text_columns().items() if name != "value"]
+        header = F.struct(*message, hour_partition("msg_timestamp").alias(_HOUR), *members).alias("header")
+        return _routed_payload_rows(ops.validate(opened), F.col("query_name"), [header])
 
     def store(self, route: str, rows: DataFrame, content: RouteContent, batch: BatchId) -> None:
         table = self.tables[route]
-        message = [value.alias(name) for name, value in ops.text_columns().items() if name != "value"]
         fields = self.payload.spread(content, table.schema.names)
-        table.commit(rows.select(*message, _DAY, "pos", *self.envelope_members, *fields), batch=batch)
+        table.commit(rows.select("header.*", "pos", *fields), batch=batch)
 
 
 class HostItemIngest(RoutedIngest):
@@ -274,7 +276,8 @@ class DeviceIngest(StreamJob):
         return ops.first_row_fields(stream, [SYSTEM_QUERY], hardware).drop("query_name", "msg_timestamp")
 
     def write(self, rows: DataFrame, batch: BatchId) -> None:
-        self.devices.upsert(rows, batch=batch)
+        with cached(rows):
+            self.devices.upsert(rows, batch=batch)
 
 
 def _routed(

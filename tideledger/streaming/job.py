@@ -136,29 +136,35 @@ class StatefulJob(StreamJob):
 
 
 class RestartDrill(StreamJob):
-    """Runs a stateless job and stops it at the worst moment: a batch written, but not checkpointed."""
+    """Runs another job and stops it at the worst moment: a batch written, but not checkpointed."""
 
     def __init__(self, job: StreamJob, last_batch: int) -> None:
         super().__init__(job.spark, job.output)
-        self.stopped = False
+        self.output_mode = job.output_mode
         self._job = job
         self._last_batch = last_batch
+        self._stopped = False
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return self._job.transform(stream)
 
     def write(self, rows: DataFrame, batch: BatchId) -> None:
-        self._job.write(rows, batch)
+        self._job._on_batch(rows, batch)
         if batch.number >= self._last_batch:
-            self.stopped = True
+            self._stopped = True
             raise InterruptedError(f"restart drill: stopping after batch {batch.number}")
 
-    def run(self, stream: DataFrame) -> None:
+    def run(self, stream: DataFrame) -> bool:
+        """Returns whether the stream was long enough to be stopped."""
         try:
             self.catch_up(stream)
         except StreamingQueryException:
-            if not self.stopped:
+            if not self._stopped:
                 raise
+        return self._stopped
+
+    def _settings(self, state_partitions: int | None) -> dict[str, str]:
+        return self._job._settings(state_partitions)
 
 
 def stream_table_spec(record_key: Sequence[str], **settings: object) -> TableSpec:

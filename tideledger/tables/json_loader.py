@@ -7,16 +7,15 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideledger.functions.columns import column, filled_or, is_filled
+from tideledger.functions.columns import filled_or, is_filled
 from tideledger.functions.json import TYPED_MEMBERS, kind_of, parse_object
 from tideledger.operators.inference import Expected, FieldTypes, infer_types_by, typed_columns, unclashed
-from tideledger.operators.keyed import DEFAULT_PARTITION, METADATA_COLUMNS, latest_per_key
+from tideledger.operators.keyed import DEFAULT_PARTITION, SEQUENCE
 from tideledger.session import concurrently
 from tideledger.tables.keyed_table import KeyedTable
 from tideledger.tables.versions import MERGE_ON_READ, TableSpec
 from tideledger.workspace import cached
 
-_LINE_NUMBER = "_line_id"
 _QUARANTINE_SPEC = TableSpec("line_id", table_type=MERGE_ON_READ)
 _QUARANTINE_COLUMNS = "line_id bigint, batch_time string, json_text string, reason string"
 
@@ -56,12 +55,12 @@ def load_json_lines(
             ],
         )
         for instant, types in sorted(batch_types.items()):
-            rows = _winning_rows(valid.where(F.col("batch_time") == instant), types, table, expected)
+            rows = _typed_rows(valid.where(F.col("batch_time") == instant), types, table, expected)
             if starts_afresh:
                 table.overwrite(rows, instant)
                 starts_afresh = False
             else:
-                table.commit(rows, instant)
+                table.upsert(rows, instant)
         if starts_afresh and table.exists:
             table.load(table.snapshot().limit(0))
 
@@ -77,7 +76,7 @@ def _rejection(spec: TableSpec, expected: Expected) -> Column:
     return reason
 
 
-def _winning_rows(
+def _typed_rows(
     batch: DataFrame, types: FieldTypes, table: KeyedTable, expected: Expected | None
 ) -> DataFrame:
     spec = table.spec
@@ -85,10 +84,5 @@ def _winning_rows(
     if spec.partition_by:
         path = values.get(spec.partition_by, F.lit(None)).cast("string")
         values[spec.partition_by] = filled_or(path, DEFAULT_PARTITION)
-    reserved = (*METADATA_COLUMNS, _LINE_NUMBER)
-    rows = batch.select(
-        F.col("line_id").alias(_LINE_NUMBER),
-        *[value.alias(unclashed(name, reserved)) for name, value in values.items()],
-    )
-    order = [*(column(name) for name in spec.precombine if name in values), _LINE_NUMBER]
-    return latest_per_key(rows, spec.key, order).drop(_LINE_NUMBER)
+    named = [value.alias(unclashed(name)) for name, value in values.items()]
+    return batch.select(*named, F.col("line_id").alias(SEQUENCE))

@@ -12,12 +12,10 @@ again, and older versions stay readable. A table has one writer at a time.
 
 from __future__ import annotations
 
-import json
 import logging
 import uuid
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from contextlib import nullcontext
 from dataclasses import replace
 from functools import reduce
 
@@ -31,11 +29,10 @@ from tideledger.functions.times import BEGINNING, check_instant, next_instant
 from tideledger.operators import keyed
 from tideledger.operators.history import History, committed_between, is_live, latest_commits
 from tideledger.operators.joins import is_large
-from tideledger.operators.keyed import COMMIT_TIME, DELETE, OP, PARTITION_PATH, RECORD_KEY, UPSERT
+from tideledger.operators.keyed import COMMIT_TIME, DELETE, OP, PARTITION_PATH, RECORD_KEY, SEQUENCE, UPSERT
 from tideledger.operators.schemas import as_struct, conform, empty_frame, widen
 from tideledger.tables.parquet import read_folder, write_folder
 from tideledger.tables.versions import MERGE_ON_READ, BatchId, Folder, TableSpec, Version, split_by_partition
-from tideledger.workspace import cached
 
 logger = logging.getLogger(__name__)
 
@@ -119,7 +116,8 @@ class KeyedTable:
         """The :meth:`stored_versions`, for change capture and audits."""
         if not self.spec.latest_commit_wins:
             raise ValueError("this needs a table in which the latest commit wins")
-        return History(self.stored_versions(), self.spec.key, self.spec.precombine)
+        versions = self.stored_versions()
+        return History(versions, self.spec.key, self._ranking(versions))
 
     def overwrite(self, rows: DataFrame, instant: str | None = None) -> None:
         """Start the table afresh from ``rows``. No read can reach its earlier content."""
@@ -139,7 +137,7 @@ class KeyedTable:
         unique keys; a log may hold any versions. The table never changes or removes these files.
         """
         folder = Folder(self._files.qualified(path), schema.jsonValue(), columns=list(columns))
-        rows = self._scan([folder])
+        rows = self._scan([folder], schema)
         head = self._head
         if as_log:
             instant = max([head.instant, *latest_commits(rows, 1)])
@@ -149,19 +147,27 @@ class KeyedTable:
         self._publish("attach", replace(head, schema=widen(self.schema, rows.schema).jsonValue()))
 
     def upsert(self, rows: DataFrame, instant: str | None = None, batch: BatchId | None = None) -> bool:
-        """Commit each key's winning row. Rows whose ``_op`` is ``D`` delete their key."""
-        return self.commit(self._precombined(rows), instant, batch)
+        """Commit each key's winning row.
+
+        Rows whose ``_op`` is ``D`` delete their key, and a column ``_sequence`` breaks precombine ties.
+        A copy-on-write table may read ``rows`` more than once, so cache them if they are costly.
+        """
+        is_logged = self.spec.table_type == MERGE_ON_READ
+        return self.commit(self._precombined(rows) if is_logged else rows, instant, batch)
 
     def delete(self, keys: DataFrame, instant: str | None = None) -> bool:
-        """Delete the records with these keys. Only the key stays, for incremental readers."""
-        kept = [*self.spec.key, *(name for name in self.spec.precombine if name in keys.columns)]
+        """Delete the records with these keys. Only the key stays, for incremental readers.
+
+        Where precombine decides across commits, ``keys`` needs those columns too, to outrank a row.
+        """
+        kept = [*self.spec.key, *self._ranking(keys)]
         tombstones = keys.select(*map(quoted, dict.fromkeys(kept)), F.lit(DELETE).alias(OP))
         return self.upsert(tombstones, instant)
 
     def commit(
         self, changes: DataFrame, instant: str | None = None, batch: BatchId | None = None
     ) -> bool:
-        """:meth:`upsert` for ``changes`` that have one row per key already, which saves a shuffle."""
+        """:meth:`upsert` for ``changes`` that rarely repeat a key. They are logged without a shuffle."""
         if self.has_committed(instant, batch):
             return False
         version, changes = self._prepare(changes, instant, batch)
@@ -252,7 +258,7 @@ class KeyedTable:
         if len(instants) <= retain_commits or instants[-retain_commits] <= self.earliest_instant:
             return
         cutoff = instants[-retain_commits]
-        oldest = self._version_as_of(cutoff).number
+        oldest = next(version.number for version in self._versions_backwards() if version.instant == cutoff)
         self._publish("clean", replace(self._head, earliest=cutoff, oldest=oldest))
         self._remove_expired()
 
@@ -288,28 +294,23 @@ class KeyedTable:
 
     def _merged(self, stored: DataFrame, changes: DataFrame) -> keyed.Merge:
         spec = self.spec
-        precombine = [name for name in spec.precombine if name in changes.columns]
         if spec.latest_commit_wins:
-            order = [COMMIT_TIME, *precombine]
+            order = [COMMIT_TIME, *self._ranking(changes)]
         else:
             # The first commit of a row wins ties, so that a redelivery isn't seen as a change.
-            order = [*precombine, -F.col(COMMIT_TIME).cast("bigint")]
+            order = [*self._ranking(changes), -F.col(COMMIT_TIME).cast("bigint")]
         return keyed.upsert(stored, changes, spec.key, order, spec.latest_commit_wins)
 
     def _merge_into_base(self, version: Version, changes: DataFrame | None = None) -> Version:
         """Rewrite the partitions that the log or ``changes`` touch; the others stay in their folders."""
         schema = StructType.fromJson(version.schema)
-        merged = replace(version, base=[], log=[], merged_through=version.instant)
         if version.log:
             log = self._read(version.log, schema)
             changes = log if changes is None else log.union(changes)
-        elif not version.base:
-            return self._add_folder(merged, "base", changes)
-        # New changes are read up to three times: for their partitions, their size and their rows.
-        with nullcontext() if version.log else cached(changes):
-            kept, touched = self._split_base(version, changes)
-            merge = self._merged(self._read(touched, schema), changes)
-            return self._add_folder(replace(merged, base=kept), "base", merge.merged, merge.untouched)
+        kept, touched = self._split_base(version, changes)
+        merge = self._merged(self._read(touched, schema), changes)
+        remainder = replace(version, base=kept, log=[], merged_through=version.instant)
+        return self._add_folder(remainder, "base", merge.merged, merge.untouched)
 
     def _split_base(self, version: Version, changes: DataFrame) -> tuple[list[Folder], list[Folder]]:
         """The parts of the base that ``changes`` leave alone, and those that they may touch."""
@@ -319,24 +320,26 @@ class KeyedTable:
         return split_by_partition(version.base, {row[0] for row in partitions.collect()})
 
     def _read(self, folders: Sequence[Folder], schema: StructType) -> DataFrame:
-        """The rows of ``folders``, with one scan for all those of one layout and schema."""
+        """The rows of ``folders``, with one scan for all those of one layout and the same types."""
         alike = defaultdict(list)
         for folder in folders:
-            alike[json.dumps([folder.subfolders is None, folder.schema, folder.columns])].append(folder)
-        scans = [conform(self._scan(group), schema) for group in alike.values()]
+            alike[folder.subfolders is None, tuple(folder.columns), folder.scan_schema(schema)].append(folder)
+        scans = [conform(self._scan(group, stored), schema) for (_, _, stored), group in alike.items()]
         return reduce(DataFrame.union, scans) if scans else empty_frame(self.spark, schema)
 
-    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
+    def _scan(self, folders: Sequence[Folder], schema: StructType) -> DataFrame:
         first, paths = folders[0], [self._location(part) for folder in folders for part in folder.parts]
-        schema = StructType.fromJson(first.schema)
         if first.subfolders is not None:
             return read_folder(self.spark, f"{self.path}/data", schema, self.spec.partition_by, paths)
         rows = self.spark.read.schema(schema).parquet(*paths)
         return rows.selectExpr(*first.columns) if first.columns else rows
 
+    def _ranking(self, rows: DataFrame) -> list[str]:
+        present = rows.columns
+        return [name for name in (*self.spec.precombine, SEQUENCE) if name in present]
+
     def _precombined(self, rows: DataFrame) -> DataFrame:
-        order = [name for name in self.spec.precombine if name in rows.columns]
-        return keyed.latest_per_key(rows, self.spec.key, order)
+        return keyed.latest_per_key(rows, self.spec.key, self._ranking(rows))
 
     def _with_metadata(self, rows: DataFrame) -> DataFrame:
         return keyed.with_record_metadata(rows, self.spec.record_key, self.spec.partition_by)
@@ -375,10 +378,10 @@ class KeyedTable:
     def _add_folder(
         self, version: Version, layer: str, rows: DataFrame, in_place: DataFrame | None = None
     ) -> Version:
-        """Write rows to a new folder of the base or the log. Logs are small and stay flat."""
+        """Write rows to a new folder of the base or the log."""
         # Named like a partition, so that one scan can discover the partitions of many such folders.
         path = f"data/_write={version.instant}-{uuid.uuid4().hex[:12]}"
-        layout = self.spec.layout(partitioned=layer == "base")
+        layout = self.spec.base_layout if layer == "base" else self.spec.log_layout
         rows_per_file = write_folder(
             self._with_metadata(rows),
             self._location(path),

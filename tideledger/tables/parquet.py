@@ -28,7 +28,7 @@ _TARGET_FILL = 0.8
 # Spark splits a partition's rows among tasks only beyond its advisory size. A few salts make it share
 # out the largest partition earlier, at the price of as many files in each small one.
 _SALTS = 8
-_SALT_FROM_BYTES = 32 * 2**20
+_ONE_TASK_BYTES = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -110,17 +110,18 @@ def _file_order(layout: Layout) -> list[Column]:
 
 
 def _distributed(df: DataFrame, layout: Layout) -> DataFrame:
-    """Spread rows over writing tasks, never one task per partition, since one may be huge."""
+    """Spread rows over writing tasks. Only of very little data does a task get a whole partition."""
     if layout.parallelism and layout.sort_by:
         return df.repartitionByRange(layout.parallelism, *_file_order(layout))
     if layout.parallelism:
         return df.repartition(layout.parallelism)
     if not layout.partition_by:
         return df
-    targets = [column(layout.partition_by)]
-    if layout.sort_by and estimated_bytes(df) > _SALT_FROM_BYTES:
-        targets.append(F.pmod(F.xxhash64(*map(column, layout.sort_by)), F.lit(_SALTS)))
-    return df.withColumn("_target", F.struct(*targets)).hint("rebalance", "_target").drop("_target")
+    partition = column(layout.partition_by)
+    if estimated_bytes(df) <= _ONE_TASK_BYTES:
+        return df.repartition(_SALTS, partition)
+    salt = F.pmod(F.xxhash64(*_file_order(layout)), F.lit(_SALTS))
+    return df.withColumn("_salt", salt).hint("rebalance", partition, "_salt").drop("_salt")
 
 
 def _write(df: DataFrame, path: str, layout: Layout, rows_per_file: int, mode: str) -> None:

@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
+from pyspark.sql.types import StructType
+
 from tideledger.functions.times import BEGINNING
 from tideledger.tables.parquet import Layout, partition_value
 
@@ -59,9 +61,14 @@ class TableSpec:
         """The columns that identify a record, the most selective first, which speeds up sorting."""
         return list(dict.fromkeys(filter(None, (*self.record_key, self.partition_by))))
 
-    def layout(self, partitioned: bool) -> Layout:
-        partition_by = self.partition_by if partitioned else None
-        return Layout(partition_by, self.record_key, self.max_file_bytes, self.write_parallelism)
+    @property
+    def base_layout(self) -> Layout:
+        return Layout(self.partition_by, self.record_key, self.max_file_bytes, self.write_parallelism)
+
+    @property
+    def log_layout(self) -> Layout:
+        """A log is short-lived and has to be cheap to write, so it is neither partitioned nor sorted."""
+        return replace(self.base_layout, partition_by=None, sort_by=())
 
 
 @dataclass(frozen=True)
@@ -84,6 +91,13 @@ class Folder:
             return [self.path]
         return [f"{self.path}/{name}" for name in self.subfolders]
 
+    def scan_schema(self, wanted: StructType) -> StructType:
+        """The ``wanted`` columns in the types that they are stored in. Absent ones read as null."""
+        stored = StructType.fromJson(self.schema)
+        if self.columns:
+            return stored
+        return StructType([stored[new.name] if new.name in stored.names else new for new in wanted])
+
 
 @dataclass(frozen=True)
 class Version:
