@@ -44,7 +44,8 @@ _TEXTS = ["x", "x", "y", "Y", " x ", "", "8", 8, 1.5, True, None, "{}", 'q"', "a
 _COUNTS = ["4", 4, "007", "", "-1", 2.5, " 4", "4\n", "9" * 10, "9" * 19, 10**19, "٤", None]
 _PACKAGES = ["base", "base", "lib", "Lib", "web", "db", "a:b", "tool", "é", "", None]
 _VERSIONS = ["1.0", "1.00", "1.0-1", "1:0.9", "1.0~rc1", "1.10", "1.9a", "1.9+", "junk", "", None]
-_ODD_FIELDS = ["key", "value", "offset", "id", "Name", "NAME", "payload_name", "a.b", "a`b c", "_op", "pos", ""]
+_ODD_FIELDS = ["key", "value", "offset", "id", "pos", "Name", "NAME", "payload_name"]
+_ODD_FIELDS += ["a.b", "a`b c", "_op", "_place", ""]
 _PATHS = ["n/a", "n/a", "N/A", "0042", "a b ", "k=v", "50%25", "青/é", "default", "x}{*", "__x", ""]
 _UUIDS = ["hot"] * 8 + [f"u{number}" for number in range(14)] + ["U1", " u1", "\U0001d4b5", "～", ""]
 _COMMITS = [
@@ -167,7 +168,8 @@ def _messages(rng):
         }
         partition = rng.choice(list(offsets))
         offsets[partition] += _mostly(rng, 1, 2, 3, 200_000)
-        delay = timedelta(hours=rng.choice([-49, -24, 0, 0, 1, 15, 24]), milliseconds=rng.choice([0, 0, 1, 250]))
+        hours, milliseconds = rng.choice([-49, -24, 0, 0, 1, 15, 24]), rng.choice([0, 0, 1, 250])
+        delay = timedelta(hours=hours, milliseconds=milliseconds)
         arrival = BORDER - timedelta(hours=rng.choice([0, 30])) if host.startswith("Q") else BORDER + delay
         key = _mostly(rng, host, None, "a")
         rows.append(message(offsets[partition], _as_text(rng, _present(envelope)), partition, arrival, key))

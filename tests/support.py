@@ -25,8 +25,12 @@ def rows_of(df, *columns):
 
 
 def plan_of(df):
-    """The physical plan as it was finally run."""
     df.collect()
+    return last_plan(df)
+
+
+def last_plan(df):
+    """The physical plan as it was finally run."""
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
@@ -39,9 +43,8 @@ def run_sql(sql, data_dir):
         return connection.sql(sql).to_arrow_table()
 
 
-def sql_records(sql, data_dir):
-    """The result of a statement as a list of dicts."""
-    return run_sql(sql, data_dir).to_pylist()
+def sql_rows(sql, data_dir):
+    return tuples(run_sql(sql, data_dir))
 
 
 def tuples(table):

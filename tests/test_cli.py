@@ -24,7 +24,8 @@ def run(spark, capsys):
 
 def test_a_table_is_loaded_changed_restored_and_cleaned(spark, run, tmp_path):
     table, lines, rows = (tmp_path / name for name in ("table", "lines.parquet", "rows"))
-    write_rows(TRIP_FEED, [{"line_id": 1, "batch_time": FIRST, "json_text": json.dumps({"id": "a", "v": "old"})}], lines)
+    text = json.dumps({"id": "a", "v": "old"})
+    write_rows(TRIP_FEED, [{"line_id": 1, "batch_time": FIRST, "json_text": text}], lines)
     frame(spark, "id string, v string", [("a", "new")]).write.parquet(str(rows))
 
     run("load", table, lines, "--record-key", "id", "--table-type", "merge_on_read")

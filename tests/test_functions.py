@@ -5,8 +5,8 @@ from datetime import date, datetime, timezone
 
 import pytest
 
-from tests.brute_force import version_order
 from tests.support import frame
+from tests.version_order import version_order
 from tideledger.functions import columns, times
 from tideledger.functions.versions import version_sort_key
 

@@ -39,12 +39,14 @@ def test_all_rows_decide_the_schema(spark):
         "flag": "boolean",
         "nested": "struct<a:bigint,b c:array<double>>",
     }
-    assert rows_of(read, "place", "number", "mixed", "nested.a") == {(0, 1.0, "1", 1): 1, (1, 2.5, "b", None): 1}
+    assert rows_of(read, "number", "mixed", "nested.a") == {(1.0, "1", 1): 1, (2.5, "b", None): 1}
 
 
-def test_the_first_row_alone_misses_later_fields(spark):
-    rows = members(spark, "cut off {", {"a": 1}, {"a": "x", "b": 2})
-    assert inference.infer_types(rows, "members", first_by=["place"]) == {"a": DataType.fromDDL("bigint")}
+def test_the_first_row_alone_misses_later_fields_and_wider_values(spark):
+    rows = members(spark, "cut off {", {"a": 1}, {"a": 2.5, "b": 2}, {"a": "3"})
+    types = inference.infer_types(rows, "members", first_by=["place"])
+    assert types == {"a": DataType.fromDDL("bigint")}
+    assert rows_of(inference.flatten(rows, "members", types, keep=[])) == {(1,): 1, (None,): 3}
 
 
 def test_a_stray_value_does_not_retype_an_expected_field(spark):

@@ -41,7 +41,7 @@ def parsed(spark, texts, schema, result=lambda doc: doc):
     return [row[1] for row in sorted(docs.select("place", result(F.col("doc"))).collect())]
 
 
-@pytest.mark.parametrize("schema", [text_fields("a"), TEXT_MEMBERS, TYPED_MEMBERS], ids=lambda s: s.simpleString())
+@pytest.mark.parametrize("schema", [text_fields("a"), TEXT_MEMBERS, TYPED_MEMBERS])
 def test_only_one_whole_object_is_accepted(spark, schema):
     objects = ["{}", ' \n{"a":"x"}\t\r\n', '{"a":"x","a":"x"}']
     accepted = parsed(spark, [*objects, *NOT_ONE_OBJECT], schema, F.isnotnull)
@@ -77,7 +77,8 @@ def test_a_value_of_the_wrong_kind_spoils_nothing_else(spark):
 
 
 def test_member_names_are_case_sensitive(spark):
-    assert parsed(spark, ['{"Name":"x"}', '{"Name":"x","name":"y"}'], text_fields("name")) == [(None,), ("y",)]
+    texts = ['{"Name":"x"}', '{"Name":"x","name":"y"}']
+    assert parsed(spark, texts, text_fields("name")) == [(None,), ("y",)]
 
 
 def test_kinds_tell_integers_from_other_numbers(spark):

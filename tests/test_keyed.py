@@ -32,9 +32,8 @@ def test_the_winner_is_taken_whole_and_nulls_rank_lowest(spark):
 @pytest.mark.parametrize("incoming_wins", [True, False])
 def test_upsert_replaces_inserts_and_keeps(spark, any_size, incoming_wins):
     stored = frame(spark, ROW, [(name, 5, "stored") for name in ("kept", "late", "tied", "newer")])
-    incoming = frame(
-        spark, ROW, [("late", 4, "in"), ("tied", 5, "in"), ("newer", 6, "lost"), ("newer", 7, "in"), ("new", 0, "in")]
-    )
+    winners = [("late", 4, "in"), ("tied", 5, "in"), ("newer", 7, "in"), ("new", 0, "in")]
+    incoming = frame(spark, ROW, [*winners, ("newer", 6, "outranked")])
     merged = keyed.upsert(stored, incoming, ["id"], ["ts"], incoming_wins).rows
     contested = "in" if incoming_wins else "stored"
     expected = {"kept": "stored", "late": contested, "tied": contested, "newer": "in", "new": "in"}

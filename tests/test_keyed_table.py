@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -135,7 +136,8 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
 
 
 def test_cleaning_frees_old_versions_and_refuses_to_read_them(spark, tmp_path):
-    table = table_with(spark, tmp_path, replace(SPEC, retain_commits=2), *[[("p", "a", n)] for n in (1, 2, 3)])
+    commits = [[("p", "a", ts)] for ts in (1, 2, 3)]
+    table = table_with(spark, tmp_path, replace(SPEC, retain_commits=2), *commits)
     assert len(data_files(table)) == 2
     assert rows_of(table.snapshot(day(2)), "ts") == {(2,): 1}
     with pytest.raises(HistoryExpired):
@@ -178,6 +180,14 @@ def test_columns_are_added_and_widened(spark, tmp_path, table_type):
     assert dict(table.snapshot().dtypes)["ts"] == "double"
 
 
+@pytest.mark.parametrize(("kind", "value"), [("date", date(2021, 11, 24)), ("int", -7)])
+def test_partitions_need_not_be_text(spark, tmp_path, kind, value):
+    table, schema = KeyedTable(spark, str(tmp_path), SPEC), f"part {kind}, id string, ts int"
+    table.upsert(frame(spark, schema, [(value, "a", 1), (None, "a", 1)]))
+    table.upsert(frame(spark, schema, [(value, "a", 2)]))
+    assert rows_of(table.snapshot(), *COLUMNS) == Counter([(value, "a", 2), (None, "a", 1)])
+
+
 def test_a_table_can_be_moved(spark, tmp_path):
     table_with(spark, tmp_path / "here", SPEC, [("p", "a", 1)])
     moved = (tmp_path / "here").rename(tmp_path / "over there")

@@ -26,7 +26,7 @@ def in_order(df, value):
 
 def test_normalizing_keeps_wide_offsets_and_replaces_invalid_bytes(spark):
     rows = frame(spark, MESSAGES.columns, [message(2**31, b" a\xff ").values()])
-    assert ops.normalize(rows).collect() == [(None, f" a{chr(0xFFFD)} ", "t", 0, 2**31, "2021-11-24 09:11:08")]
+    assert ops.normalize(rows).first() == (None, f" a{chr(0xFFFD)} ", "t", 0, 2**31, "2021-11-24 09:11:08")
 
 
 def test_loose_routing_takes_more_than_exact_routing(spark):

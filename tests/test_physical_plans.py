@@ -44,7 +44,7 @@ def test_a_small_upsert_shuffles_no_stored_row_and_a_large_one_broadcasts_nothin
 
 
 def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark):
-    rows = spark.range(0, 200_000, 1, 8).withColumn("key", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")))
+    rows = spark.range(0, 200_000, 1, 8).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
     miniature = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",

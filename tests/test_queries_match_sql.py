@@ -1,8 +1,10 @@
 """Every query whose result can be stated in SQL returns exactly what DuckDB computes from it."""
 
+import re
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, last_plan
 from tideledger.plans import (
     delivery,
     delivery_sql,
@@ -110,4 +112,6 @@ STATED_QUERIES = {
 
 @pytest.mark.parametrize("query", STATED_QUERIES, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATED_QUERIES[query], data_dir)
+    result = query(spark, data_dir)
+    assert_matches_sql(result, STATED_QUERIES[query], data_dir)
+    assert not re.search("Cartesian|NestedLoopJoin|EvalPython", last_plan(result))

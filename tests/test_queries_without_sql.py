@@ -7,61 +7,72 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.awkward_data import message, report, write_data_sets
-from tests.brute_force import installed_names, installed_rows, version_order
-from tests.support import rows_of, sql_records
+from tests.support import rows_of, sql_rows
+from tests.version_order import version_order
 from tideledger.operators.inference import unclashed
-from tideledger.operators.messages import OS_QUERY, SYSTEM_QUERY
+from tideledger.operators.messages import CLOCK_QUERY, OS_QUERY, SYSTEM_QUERY
 from tideledger.operators.schemas import column_names
-from tideledger.plans import delivery, fares, fleet, maintenance, messages, packages, profiling, streams, writes
-from tideledger.plans.fares_sql import LEAST_SQUARES_FARES
-from tideledger.plans.shared_sql import REPORTS
+from tideledger.plans import (
+    delivery,
+    delivery_sql,
+    fares,
+    fares_sql,
+    fleet,
+    fleet_sql,
+    maintenance,
+    messages,
+    messages_sql,
+    packages,
+    packages_sql,
+    profiling,
+    profiling_sql,
+    streams,
+    streams_sql,
+    writes,
+    writes_sql,
+)
 from tideledger.sources.trips import trip_history
 from tideledger.tables import COPY_ON_WRITE, MERGE_ON_READ, KeyedTable, TableSpec
 from tideledger.tables.parquet import SMALL_FILE_BYTES
 
 
-def exact(sql, data_dir):
-    """The result of a statement over the data sets and their reports, as tuples."""
-    return [tuple(row.values()) for row in sql_records(f"WITH {REPORTS} {sql}", data_dir)]
-
-
 def assert_last_column_is_close(df, expected):
     """All columns are exact but the last, an estimate within 5% or within 2."""
     estimates = {row[:-1]: row[-1] for row in rows_of(df).elements()}
     assert estimates == pytest.approx({row[:-1]: row[-1] for row in expected}, rel=0.05, abs=2)
 
 
+def value_in_column(column_type, json_type, text):
+    """What a column of this type should hold for a JSON value: null if it doesn't fit."""
+    if column_type == "string":
+        return text
+    if json_type == "BOOLEAN":
+        return text == "true" if column_type == "boolean" else None
+    if column_type == "double" and json_type in ("BIGINT", "UBIGINT", "DOUBLE"):
+        return float(text)
+    is_integer = json_type in ("BIGINT", "UBIGINT") and int(text) < 2**63
+    return int(text) if column_type == "bigint" and is_integer else None
+
+
 def test_each_distinct_report_is_passed_on_once(spark, data_dir):
-    copies = exact(
-        "SELECT value_sha256, query_name, host_id, unix_time, msg_partition, msg_offset FROM reports", data_dir
-    )
+    copies = sql_rows(streams_sql.REPORT_COPIES, data_dir)
     passed = list(rows_of(streams.stream_drop_resends(spark, data_dir)).elements())
     assert set(passed) <= set(copies)
     assert sorted(row[0] for row in passed) == sorted({row[0] for row in copies})
 
 
 def test_active_hosts_are_estimated_closely(spark, data_dir):
-    sql = """
-    SELECT query_name, period, count(*), count(DISTINCT host_id)
-    FROM reports, unnest([strftime(msg_timestamp, '%Y-%m-%d %H'), msg_timestamp::DATE::TEXT, 'all']) p(period)
-    GROUP BY ALL"""
-    assert_last_column_is_close(delivery.approx_active_hosts(spark, data_dir), exact(sql, data_dir))
+    exact = sql_rows(delivery_sql.EXACT_ACTIVE_HOSTS, data_dir)
+    assert_last_column_is_close(delivery.approx_active_hosts(spark, data_dir), exact)
 
 
 def test_distinct_payload_values_are_estimated_closely(spark, data_dir):
-    sql = """
-    SELECT query_name, field, count(*), count(*) FILTER (text = ''), max(length(text)), count(DISTINCT text)
-    FROM payload_values
-    WHERE json_type IN ('VARCHAR', 'BOOLEAN') OR regexp_full_match(text, '-?[0-9]+')
-    GROUP BY ALL"""
-    assert_last_column_is_close(profiling.approx_payload_profile(spark, data_dir), exact(sql, data_dir))
+    exact = sql_rows(profiling_sql.EXACT_PAYLOAD_PROFILE, data_dir)
+    assert_last_column_is_close(profiling.approx_payload_profile(spark, data_dir), exact)
 
 
 def test_lag_percentiles_are_real_lags_of_nearly_the_right_rank(spark, data_dir):
-    sql = """
-    SELECT query_name, msg_timestamp::DATE, list_sort(list(epoch_ms(msg_timestamp) - 1000 * unix_time))
-    FROM reports GROUP BY ALL"""
-    groups = {row[:2]: row[2] for row in exact(sql, data_dir)}
+    groups = {row[:2]: row[2] for row in sql_rows(delivery_sql.SORTED_DELIVERY_LAGS, data_dir)}
     rows = delivery.approx_delivery_lag(spark, data_dir).collect()
     assert sorted(row[:2] for row in rows) == sorted(groups)
     for row in rows:
@@ -73,85 +84,74 @@ def test_lag_percentiles_are_real_lags_of_nearly_the_right_rank(spark, data_dir)
 
 
 @pytest.mark.parametrize(
-    ("query", "query_no", "schema_rows"),
-    [(messages.flatten_clock_inferred, 2, None), (messages.flatten_os_by_first_row, 3, 1)],
+    ("query", "query_name", "schema_rows"),
+    [(messages.flatten_clock_inferred, CLOCK_QUERY, None), (messages.flatten_os_by_first_row, OS_QUERY, 1)],
     ids=["all_rows", "first_row"],
 )
-def test_inferred_columns_hold_the_payload_values(spark, data_dir, query, query_no, schema_rows):
-    place = "msg_partition, msg_offset, pos"
-    of_query = f"WHERE query_no = '{query_no}' ORDER BY msg_timestamp, {place}"
-    places = exact(f"SELECT {place} FROM payload_rows {of_query}", data_dir)
-    listed = exact(f"SELECT {place}, field, json_type, text FROM payload_values {of_query}", data_dir)
-    values = [(row[:3], *row[3:]) for row in listed]
-    fields = {field for at, field, _, _ in values if schema_rows is None or at in places[:schema_rows]}
+def test_inferred_columns_hold_the_payload_values(spark, data_dir, query, query_name, schema_rows):
+    listed = sql_rows(messages_sql.PAYLOAD_MEMBERS, data_dir)
+    payloads = {row[1:4]: row[4] or [] for row in listed if row[0] == query_name}
+    fields = {field for members in list(payloads.values())[:schema_rows] for field, _, _ in members}
 
     flat = query(spark, data_dir)
-    identity, inferred = flat.columns[:5], flat.columns[5:]
-    rows = flat.collect()
-    assert sorted(row[:3] for row in rows) == sorted(places) and len(inferred) == len(fields)
-    by_place = {row[:3]: row for row in rows}
-    for at, field, kind, text in values:
-        if field in fields and kind not in ("OBJECT", "ARRAY"):
-            found = by_place[at][unclashed(column_names([field], inferred)[field], identity)]
-            read = {bool: "true".__eq__, int: int, float: float}.get(type(found), lambda same: same)
-            assert found == read(text)
+    identity, types, rows = flat.columns[:5], dict(flat.dtypes[5:]), flat.collect()
+    assert sorted(row[:3] for row in rows) == sorted(payloads) and len(types) == len(fields)
+    names = {field: unclashed(name, identity) for field, name in column_names(fields, types).items()}
+    for row in rows:
+        expected = dict.fromkeys(types) | {
+            names[field]: value_in_column(types[names[field]], *value)
+            for field, *value in payloads[row[:3]]
+            if field in fields
+        }
+        assert row[5:] == tuple(expected.values())
 
 
 def test_outdated_packages_match_a_piecewise_comparison(spark, data_dir):
-    installs = {
-        (row["host_id"], row["pkg_name"], row["pkg_version"])
-        for row in installed_rows(data_dir)
-        if "0" <= row["pkg_version"][:1] <= "9"
-    }
-    versions = defaultdict(set)
-    for _, name, version in installs:
-        versions[name].add(version)
-    newest = {name: max(found, key=version_order) for name, found in versions.items()}
-    expected = [(host, name, version, newest[name]) for host, name, version in installs if version != newest[name]]
+    installs = sql_rows(packages_sql.INSTALLED_PACKAGES, data_dir)
+    installs = [row for row in installs if "0" <= row[2][:1] <= "9"]
+    newest = {name: version for _, name, version in sorted(installs, key=lambda row: version_order(row[2]))}
+    expected = [(*row, newest[row[1]]) for row in installs if row[2] != newest[row[1]]]
     assert rows_of(packages.outdated_packages(spark, data_dir)) == Counter(expected)
 
 
 def test_hosts_lie_in_the_cluster_with_the_nearest_mean(spark, data_dir):
-    sets = installed_names(data_dir)
+    sets = defaultdict(frozenset)
+    for host, name, _ in sql_rows(packages_sql.INSTALLED_PACKAGES, data_dir):
+        sets[host] |= {name}
     rows = packages.cluster_hosts_by_packages(spark, data_dir).collect()
     assert sorted(row[:2] for row in rows) == sorted((host, len(names)) for host, names in sets.items())
 
     sizes, means = Counter(row.cluster_id for row in rows), defaultdict(Counter)
-    for row in rows:
-        means[row.cluster_id].update(dict.fromkeys(sets[row.host_id], row.package_count**-0.5 / sizes[row.cluster_id]))
+    for host, size, cluster, _ in rows:
+        means[cluster].update(dict.fromkeys(sets[host], size**-0.5 / sizes[cluster]))
     norms = {cluster: sum(entry**2 for entry in mean.values()) for cluster, mean in means.items()}
-    misplaced = 0
-    for row in rows:
-        distances = {
-            cluster: 1 + norms[cluster] - 2 * sum(mean[name] for name in sets[row.host_id]) * row.package_count**-0.5
-            for cluster, mean in means.items()
-        }
-        assert row.distance == pytest.approx(distances[row.cluster_id], abs=1e-9)
-        misplaced += min(distances.values()) < row.distance - 1e-9
-    distinct_sets = {frozenset(names) for names in sets.values()}
-    assert misplaced <= 0.05 * len(rows)
-    assert set(sizes) <= set(range(8)) and len(sizes) >= min(6, len(distinct_sets) / 2)
-    assert len({(frozenset(sets[row.host_id]), row.cluster_id) for row in rows}) == len(distinct_sets)
+
+    def distance(host, cluster):
+        product = sum(means[cluster][name] for name in sets[host]) / math.sqrt(len(sets[host]))
+        return 1 + norms[cluster] - 2 * product
+
+    assert all(row.distance == pytest.approx(distance(row.host_id, row.cluster_id), abs=1e-9) for row in rows)
+    misplaced = [row for row in rows if any(distance(row.host_id, c) < row.distance - 1e-9 for c in means)]
+    assert len(misplaced) <= 0.05 * len(rows)
+    distinct_sets = len(set(sets.values()))
+    assert set(sizes) <= set(range(8)) and len(sizes) >= min(6, distinct_sets / 2)
+    assert len({(sets[row.host_id], row.cluster_id) for row in rows}) == distinct_sets
 
 
 def test_fares_of_unseen_trips_are_predicted_as_well_as_by_least_squares(spark, data_dir):
-    yardstick = sql_records(LEAST_SQUARES_FARES, data_dir)
-    predicted = [row.asDict() for row in fares.fare_model(spark, data_dir).collect()]
-    assert sorted(row["update_id"] for row in predicted) == sorted(row["update_id"] for row in yardstick)
-    assert all(math.isfinite(row["predicted_fare"]) for row in predicted)
+    yardstick = sql_rows(fares_sql.LEAST_SQUARES_FARES, data_dir)
+    predicted = fares.fare_model(spark, data_dir).collect()
+    assert sorted(row[0] for row in predicted) == sorted(row[0] for row in yardstick)
+    assert all(math.isfinite(row.predicted_fare) for row in predicted)
     error, best = (
-        sum(abs(row["fare"] - row["predicted_fare"]) for row in rows if row["fare"] is not None)
+        sum(abs(fare - guess) for _, fare, guess in rows if fare is not None)
         for rows in (predicted, yardstick)
     )
     assert error <= 1.001 * best
 
 
 def test_the_prefilter_passes_every_stored_key_and_few_others(spark, data_dir):
-    sql = """
-    SELECT DISTINCT coalesce(nullif(partitionpath, ''), 'default') AS path, uuid,
-           (path, uuid) IN (SELECT (partitionpath, uuid) FROM trips)
-    FROM trip_updates WHERE uuid <> ''"""
-    truth = Counter(exact(sql, data_dir))
+    truth = Counter(sql_rows(writes_sql.INCOMING_KEYS, data_dir))
     screened = rows_of(writes.key_prefilter(spark, data_dir))
     wrong = screened - truth
     assert sorted(row[:2] for row in screened.elements()) == sorted(row[:2] for row in truth)
@@ -159,18 +159,16 @@ def test_the_prefilter_passes_every_stored_key_and_few_others(spark, data_dir):
 
 
 def test_partition_folders_read_back_whole(spark, data_dir):
-    sql = "SELECT partitionpath, count(*), min(uuid), max(uuid), sum(fare) FROM trips GROUP BY ALL"
+    fare_sums = {row[:4]: row[4] for row in sql_rows(writes_sql.PARTITION_SUMMARIES, data_dir)}
     rows = writes.write_bounded_partition_folders(spark, data_dir).collect()
-    assert {row[:4]: row.fare_sum for row in rows} == pytest.approx({row[:4]: row[4] for row in exact(sql, data_dir)})
-    assert all(0 < row.file_count <= row.row_count and row.largest_file_bytes <= SMALL_FILE_BYTES for row in rows)
+    assert {row[:4]: row.fare_sum for row in rows} == pytest.approx(fare_sums)
+    assert all(0 < row.file_count <= row.row_count for row in rows)
+    assert all(row.largest_file_bytes <= SMALL_FILE_BYTES for row in rows)
 
 
 def test_every_host_gets_one_anomaly_rank(spark, data_dir):
-    sql = """
-    SELECT host_id FROM reports UNION SELECT host_id FROM devices
-    UNION SELECT host_id FROM package_history WHERE pkg_name <> ''"""
     rows = fleet.host_anomaly_scores(spark, data_dir).orderBy("anomaly_rank").collect()
-    assert sorted(row[:1] for row in rows) == sorted(exact(sql, data_dir))
+    assert sorted(row[:1] for row in rows) == sorted(sql_rows(fleet_sql.KNOWN_HOSTS, data_dir))
     assert [row.anomaly_rank for row in rows] == list(range(1, len(rows) + 1))
     assert rows == sorted(rows, key=lambda row: -row.anomaly_score)
 
@@ -181,9 +179,9 @@ def test_a_planted_odd_host_ranks_first(spark, tmp_path):
         system = "homemade" if number == 17 else "usual"
         sent.append(report(SYSTEM_QUERY, f"h{number}", 1, {"cpu_brand": f"brand{number % 2}"}))
         sent.append(report(OS_QUERY, f"h{number}", 1, {"name": system, "version": "1"}))
-    topic = [message(*entry) for entry in enumerate(sent)]
-    scores = fleet.host_anomaly_scores(spark, write_data_sets(tmp_path, messages=topic))
-    assert rows_of(scores.where("anomaly_rank = 1"), "host_id", "top_feature") == {("h17", "operating_system"): 1}
+    data_dir = write_data_sets(tmp_path, messages=[message(*entry) for entry in enumerate(sent)])
+    first = fleet.host_anomaly_scores(spark, data_dir).where("anomaly_rank = 1")
+    assert rows_of(first, "host_id", "top_feature") == {("h17", "operating_system"): 1}
 
 
 def test_both_table_types_end_up_equal_and_logging_writes_less(spark, sample_dir):

@@ -1,10 +1,10 @@
 """Ordered scans within groups, against plain Python, with one group that spans many chunks."""
 
 import random
-import statistics
 from collections import Counter, defaultdict
 from datetime import date
 from itertools import pairwise
+from statistics import median_low
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,7 +58,7 @@ def test_neighbours_are_paired_once(rows, groups):
 
 
 def test_the_median_is_exact(rows, groups):
-    expected = [(key, statistics.median_low(value for _, value in members)) for key, members in groups.items()]
+    expected = [(key, median_low(value for _, value in members)) for key, members in groups.items()]
     assert rows_of(sequences.lower_median(rows, ["key"], "value", "median")) == Counter(expected)
 
 

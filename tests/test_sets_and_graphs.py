@@ -17,7 +17,8 @@ from tideledger.operators.sketches import KeyFilter, frequent_keys
 
 
 def members_of(spark, sets):
-    return frame(spark, "owner int, item string", [(o, str(item)) for o, items in enumerate(sets) for item in items])
+    rows = [(owner, str(item)) for owner, items in enumerate(sets) for item in items]
+    return frame(spark, "owner int, item string", rows)
 
 
 def test_a_long_chain_and_a_hub_each_become_one_component(spark):

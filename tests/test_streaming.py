@@ -1,10 +1,10 @@
 """Streaming jobs under restarts, redelivery and late reports. All messages are made up for the tests."""
 
 import logging
+import os
 from collections import Counter
 from datetime import timedelta
 from itertools import count
-from pathlib import Path
 
 import pytest
 
@@ -77,7 +77,7 @@ def test_snapshot_ingest_stores_the_message_with_its_filled_first_row(spark, tmp
 def test_ingested_files_stay_within_their_limit(spark, sample_dir, tmp_path):
     job = SnapshotIngest(spark, str(tmp_path), max_file_bytes=64_000)
     job.catch_up(folder_stream(spark, MESSAGES, sample_dir, pathGlobFilter="messages.parquet"))
-    sizes = [path.stat().st_size for table in job.tables.values() for path in Path(table.path).rglob("*.parquet")]
+    sizes = [path.stat().st_size for query in job.tables for path in (tmp_path / query).rglob("*.parquet")]
     assert len(sizes) > 12 and max(sizes) <= 64_000
 
 
@@ -139,6 +139,29 @@ def test_a_late_report_corrects_its_old_window_exactly_once(spark, tmp_path):
     assert counts == Counter([(3, 2, 4), (1, 1, 1)])
 
 
+@pytest.mark.parametrize(
+    ("job_type", "table", "amount", "state_rows"),
+    [
+        (ResendFilter, "first_copies", "1", 2),
+        (HostSessions, "sessions", "report_count", 2),
+        (HourlyCounts, "windows", "report_count * host_count", 3),
+    ],
+)
+def test_a_horizon_bounds_the_state_and_late_reports_still_count(
+    spark, tmp_path, job_type, table, amount, state_rows
+):
+    for number, day in enumerate([0, 30, 30]):
+        sent = message(number, report(OS_QUERY, "a", 9 - number), arrival=BORDER + timedelta(days=day))
+        write_rows(MESSAGES, [sent, sent], tmp_path / "inbox" / f"{number}.parquet")
+        os.utime(tmp_path / "inbox" / f"{number}.parquet", (number, number))
+    job = job_type(spark, str(tmp_path / "output"), horizon="7 days")
+    stream = folder_stream(spark, MESSAGES, str(tmp_path / "inbox"), maxFilesPerTrigger=1)
+    query = job.start(stream, trigger={"availableNow": True}, state_partitions=1)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsTotal == state_rows
+    assert getattr(job, table).snapshot().selectExpr(f"sum({amount})").first() == (3,)
+
+
 def test_a_late_report_joins_two_sessions(spark, tmp_path):
     feed = Feed(spark, tmp_path, HostSessions)
     sent = [message(clock, report(OS_QUERY, "a", clock)) for clock in (0, 600, 901)]
@@ -150,7 +173,8 @@ def test_a_late_report_joins_two_sessions(spark, tmp_path):
 
 def test_a_late_report_takes_over_a_hardware_change_from_days_later(spark, tmp_path):
     def on_day(day, second, brand):
-        return message(10 * day + second, report(SYSTEM_QUERY, "a", day * DAY_SECONDS + second, {"cpu_brand": brand}))
+        clock = day * DAY_SECONDS + second
+        return message(10 * day + second, report(SYSTEM_QUERY, "a", clock, {"cpu_brand": brand}))
 
     feed = Feed(spark, tmp_path, HardwareChanges)
     feed.deliver(on_day(1, 0, "first"), on_day(1, 1, "old"), on_day(9, 0, "new"), on_day(9, 1, "last"))
@@ -164,12 +188,14 @@ def test_a_late_os_report_is_paired_across_midnight(spark, tmp_path):
     feed.deliver(*[message(late, report(SYSTEM_QUERY, "a", DAY_SECONDS + late)) for late in (59, 60)])
     feed.deliver(message(1, report(OS_QUERY, "a", DAY_SECONDS - 1, {"name": "os"})), interrupted=True)
     job = feed.deliver(message(0, report(SYSTEM_QUERY, "a", DAY_SECONDS)))
-    assert rows_of(job.pairs.snapshot(), "msg_offset", "os_name") == Counter([(0, "os"), (59, "os"), (60, None)])
+    pairs = rows_of(job.pairs.snapshot(), "msg_offset", "os_name")
+    assert pairs == Counter([(0, "os"), (59, "os"), (60, None)])
 
 
 def test_a_late_change_does_not_revive_a_deleted_trip(spark, tmp_path):
     def change(number, op):
-        return {"change_id": number, "commit_time": f"2021111500000{number}", "op": op, "uuid": "u", "partitionpath": "p"}
+        commit_time = f"2021111500000{number}"
+        return {"change_id": number, "commit_time": commit_time, "op": op, "uuid": "u", "partitionpath": "p"}
 
     feed = Feed(spark, tmp_path, TripReplica, TRIP_LOG)
     feed.deliver(change(2, "D"))

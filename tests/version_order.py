@@ -1,26 +1,10 @@
-"""Slow, obvious versions of what the library computes, in plain Python."""
+"""The order of package versions, by comparing them piece by piece in plain Python."""
 
 import re
 import string
-from collections import defaultdict
 from functools import cmp_to_key
 from itertools import zip_longest
 
-from tests.support import sql_records
-from tideledger.plans.shared_sql import LATEST_RUNS
-
-
-def installed_rows(data_dir):
-    """The package rows of each host's latest run."""
-    return sql_records(f"WITH {LATEST_RUNS} FROM installed", data_dir)
-
-
-def installed_names(data_dir):
-    names = defaultdict(set)
-    for row in installed_rows(data_dir):
-        names[row["host_id"]].add(row["pkg_name"])
-    return names
-
 
 def _pieces(version):
     epoch, rest = version.split(":", 1) if ":" in version else ("", version)

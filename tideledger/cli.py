@@ -41,7 +41,7 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on a broker topic, or on a folder that message files arrive in."""
     job_type = JOBS[args.job]
-    given = {"table_type": args.table_type, "max_file_bytes": args.max_file_bytes}
+    given = {"table_type": args.table_type, "max_file_bytes": args.max_file_bytes, "horizon": args.horizon}
     settings = {name: value for name, value in given.items() if value is not None}
     if unknown := settings.keys() - inspect.signature(job_type).parameters.keys():
         raise SystemExit(f"the job {args.job} has no setting {', '.join(sorted(unknown))}")
@@ -59,19 +59,20 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load batches of JSON lines into a table, going on after the last batch that it has."""
-    spec = TableSpec(args.record_key, args.precombine, args.partition_by, args.table_type)
+    files = {"max_file_bytes": args.max_file_bytes, "write_parallelism": args.write_parallelism}
+    spec = TableSpec(args.record_key, args.precombine, args.partition_by, args.table_type, **files)
     lines = spark.read.schema(TRIP_FEED.columns).parquet(args.lines)
     load_json_lines(lines, KeyedTable(spark, args.table, spec), replace=args.replace)
 
 
 def upsert(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Upsert the rows of a Parquet data set into a table, as one commit."""
-    KeyedTable(spark, args.table).upsert(spark.read.parquet(args.rows), args.instant)
+    """Upsert the rows of a data set into a table, as one commit."""
+    KeyedTable(spark, args.table).upsert(spark.read.load(args.rows, args.format), args.instant)
 
 
 def delete(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Delete the keys of a Parquet data set from a table, as one commit."""
-    KeyedTable(spark, args.table).delete(spark.read.parquet(args.rows), args.instant)
+    """Delete the keys of a data set from a table, as one commit."""
+    KeyedTable(spark, args.table).delete(spark.read.load(args.rows, args.format), args.instant)
 
 
 def read(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -92,7 +93,7 @@ def versions(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fold a table's logged changes into its base."""
-    KeyedTable(spark, args.table).compact()
+    KeyedTable(spark, args.table).compact(args.drop_deletes)
 
 
 def clean(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -127,14 +128,16 @@ def build_parser() -> argparse.ArgumentParser:
     _add_stream_options(add(stream))
     _add_load_options(add(load, "table"))
     for write in (upsert, delete):
-        add(write, "table", "rows").add_argument("--instant", help="the commit's name; by default, now")
+        writing = add(write, "table", "rows")
+        writing.add_argument("--format", choices=("parquet", "json"), default="parquet")
+        writing.add_argument("--instant", help="the commit's name; by default, now")
     reading = add(read, "table")
     reading.add_argument("--as-of", metavar="INSTANT", help="ignore later commits")
     reading.add_argument("--since", metavar="INSTANT", help="only the records changed after this")
     reading.add_argument("--sql", help=f"a statement over the view {READ_VIEW}")
     _add_output_options(reading)
     add(versions, "table")
-    add(compact, "table")
+    add(compact, "table").add_argument("--drop-deletes", action="store_true", help="forget deleted keys")
     add(clean, "table").add_argument("--retain", type=int, default=RETAIN_COMMITS, metavar="COMMITS")
     add(restore, "table", "instant")
     querying = add(query)
@@ -162,6 +165,7 @@ def _add_stream_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--checkpoint", help="by default, a folder in the output")
     parser.add_argument("--table-type", choices=TABLE_TYPES)
     parser.add_argument("--max-file-bytes", type=int)
+    parser.add_argument("--horizon", metavar="INTERVAL", help="how long to remember a message: '7 days'")
     pace = parser.add_mutually_exclusive_group()
     pace.add_argument("--every", metavar="INTERVAL", help="the time between batches, such as '30 seconds'")
     pace.add_argument("--catch-up", action="store_true", help="stop once all arrived messages are in")
@@ -173,6 +177,8 @@ def _add_load_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--precombine", nargs="+", default=[], metavar="FIELD")
     parser.add_argument("--partition-by", metavar="FIELD")
     parser.add_argument("--table-type", choices=TABLE_TYPES, default=COPY_ON_WRITE)
+    parser.add_argument("--max-file-bytes", type=int)
+    parser.add_argument("--write-parallelism", type=int, metavar="TASKS")
     parser.add_argument("--replace", action="store_true", help="start the table afresh")
 
 

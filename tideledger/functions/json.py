@@ -14,6 +14,9 @@ An ordinary row is parsed once.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, VariantType
@@ -62,12 +65,12 @@ def parse_object(df: DataFrame, text: Column, schema: StructType | MapType, into
     null and spoils nothing else.
     """
     frame_type = text_fields("failed").add("docs", ArrayType(schema)).add(_FRAME_END, "boolean")
-    quick = _unframed(F.col("_frame"))
-    needs_care = F.col("_frame.failed").isNotNull()
+    frame = F.col("_frame")
+    needs_care = frame["failed"].isNotNull()
     if _is_all_text(schema):
-        # A respelled number has a point. Looking for one in what was read spares most rows the
+        # A respelled number has a point. Looking for one in what was read spares many rows the
         # search of the whole text.
-        has_point = quick.cast("string").contains(".")
+        has_point = _has_point(F.get(frame["docs"], 0), schema)
         needs_care |= has_point & text.rlike(_FRACTION_OR_EXPONENT) & text.rlike(_RESPELLED)
         masked = _read_as_variant(F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MASK}$2"'), frame_type)
         careful = F.from_json(F.regexp_replace(F.to_json(masked), _MASKED_NUMBER, "$1"), schema)
@@ -78,7 +81,7 @@ def parse_object(df: DataFrame, text: Column, schema: StructType | MapType, into
     # would repeat it for every member that they test.
     return (
         df.withColumn("_frame", F.from_json(_framed(text), frame_type, _OPTIONS))
-        .withColumn(into, F.explode(F.array(F.coalesce(F.when(needs_care, careful), quick))))
+        .withColumn(into, F.explode(F.array(F.coalesce(F.when(needs_care, careful), _unframed(frame)))))
         .drop("_frame")
     )
 
@@ -106,6 +109,16 @@ def _read_as_variant(text: Column, frame_type: StructType) -> Column:
     return F.transform(F.array(frame), _unframed)[0]
 
 
+def _has_point(value: Column, schema: DataType) -> Column:
+    if isinstance(schema, StructType):
+        return reduce(or_, [_has_point(value[field.name], field.dataType) for field in schema], F.lit(False))
+    if isinstance(schema, MapType):
+        return _has_point(F.map_values(value), ArrayType(schema.valueType))
+    if isinstance(schema, ArrayType):
+        return F.exists(value, lambda element: _has_point(element, schema.elementType))
+    return value.contains(".")
+
+
 def _is_all_text(schema: DataType) -> bool:
     if isinstance(schema, StructType):
         return all(_is_all_text(field.dataType) for field in schema)

@@ -129,9 +129,18 @@ def read_json_strings(df: DataFrame, text: str, keep: Sequence[str] = ()) -> Dat
 
 
 def flatten(df: DataFrame, members: str, types: FieldTypes, keep: Sequence[str]) -> DataFrame:
-    """``keep``, then the fields of ``types`` as typed columns, prefixed where their names clash."""
-    values = typed_columns(F.col(members), types)
-    return df.select(*keep, *[value.alias(unclashed(name, keep)) for name, value in values.items()])
+    """``keep``, then the fields of ``types`` as typed columns, prefixed where their names clash.
+
+    Types that were inferred from other rows may not fit. A value that doesn't is null, never rounded.
+    """
+    columns = []
+    for field, name in column_names(types).items():
+        value, kinds = F.col(members)[field], _scalar_kinds(types[field])
+        typed = _typed(value, types[field], None)
+        if kinds not in (None, STRING):
+            typed = F.when(kind_of(value).isin(*kinds), typed)
+        columns.append(typed.alias(unclashed(name, keep)))
+    return df.select(*keep, *columns)
 
 
 def unclashed(field: str, reserved: Sequence[str] = ()) -> str:

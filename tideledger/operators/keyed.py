@@ -201,5 +201,5 @@ def with_record_metadata(
     parts = [column(name).cast("string") for name in record_key]
     if len(parts) > 1:
         parts = [F.concat_ws(":", F.lit(name), part) for name, part in zip(record_key, parts)]
-    path = column(partition_by) if partition_by else F.lit(DEFAULT_PARTITION)
+    path = column(partition_by).cast("string") if partition_by else F.lit(DEFAULT_PARTITION)
     return df.withColumns({RECORD_KEY: F.concat_ws(",", *parts), PARTITION_PATH: path})

@@ -106,7 +106,9 @@ def _candidates(prefixes: DataFrame, threshold: Fraction, block_rows: int) -> Da
     """The pairs of sets that pass all filters, as ``a`` and ``b``, of which ``a`` is no larger."""
     # The smaller set of a pair has to share more of its items, so a shorter prefix does for it.
     is_early = _leaves_share(2 * threshold / (1 + threshold))
-    crowds = prefixes.groupBy("item").agg(F.count_if(is_early).alias("count_a"), F.count("*").alias("count_b"))
+    crowds = prefixes.groupBy("item").agg(
+        F.count_if(is_early).alias("count_a"), F.count("*").alias("count_b")
+    )
     shared_items = lookup_join(prefixes, crowds.where("count_a > 0 AND count_b > 1"), ["item"])
     tile = ["item", "block_a", "block_b"]
 
@@ -150,7 +152,8 @@ def _with_shared(candidates: DataFrame, entries: DataFrame, block_rows: int) ->
         on = [f"set_{side}", f"shard_{side}"]
         pieces = pieces.withColumn(on[0], F.col(f"{side}.set_id"))
         pieces = lookup_join(pieces, shards.toDF(*on, f"items_{side}"), on)
-    return pieces.groupBy("a", "b").agg(F.sum(F.size(F.array_intersect("items_a", "items_b"))).alias("shared"))
+    overlap = F.size(F.array_intersect("items_a", "items_b"))
+    return pieces.groupBy("a", "b").agg(F.sum(overlap).alias("shared"))
 
 
 def _owner_pairs(set_pairs: DataFrame, blocked_owners: DataFrame, block_rows: int) -> DataFrame:

@@ -19,7 +19,8 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def catalog() -> dict[str, Query]:
     """Every query of this package, by name."""
-    modules = [importlib.import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    found = pkgutil.iter_modules(__path__, prefix=f"{__name__}.")
+    modules = [importlib.import_module(module.name) for module in found]
     return {name: query for module in modules for name, query in inspect.getmembers(module, _is_query)}
 
 

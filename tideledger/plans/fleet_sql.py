@@ -4,6 +4,13 @@ from string import ascii_lowercase, ascii_uppercase
 
 from tideledger.plans.shared_sql import REPORTS
 
+KNOWN_HOSTS = f"""
+WITH {REPORTS}
+SELECT host_id FROM reports
+UNION SELECT host_id FROM devices
+UNION SELECT host_id FROM package_history WHERE pkg_name <> ''
+"""
+
 HOST_INVENTORY = f"""
 WITH {REPORTS},
 latest AS (

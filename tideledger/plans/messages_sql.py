@@ -79,6 +79,14 @@ FROM payload_rows
 WHERE query_no = '4'
 """
 
+PAYLOAD_MEMBERS = f"""
+WITH {REPORTS}
+SELECT query_name, msg_partition, msg_offset, pos,
+       (SELECT list([key, type, value ->> '$']) FROM json_each(payload)) AS members
+FROM payload_rows
+ORDER BY msg_timestamp, msg_partition, msg_offset, pos
+"""
+
 NUMBERED_MESSAGES = """
 SELECT msg_partition, msg_offset,
        row_number() OVER (ORDER BY msg_timestamp, msg_partition, msg_offset) - 1 AS row_id

@@ -2,6 +2,11 @@
 
 from tideledger.plans.shared_sql import LATEST_RUNS, REPORTS
 
+INSTALLED_PACKAGES = f"""
+WITH {LATEST_RUNS}
+SELECT DISTINCT host_id, pkg_name, pkg_version FROM installed
+"""
+
 REFRESHED_HOST_PACKAGES = f"""
 WITH {REPORTS}, {LATEST_RUNS},
 both_origins AS (

@@ -178,12 +178,18 @@ def with_clock_day(reports: DataFrame) -> DataFrame:
     return reports.withColumn(CLOCK_DAY, day_partition(F.timestamp_seconds("unix_time")))
 
 
-def first_occurrences(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+def first_occurrences(stream: DataFrame, keys: Sequence[str], horizon: str | None = None) -> DataFrame:
     """One row per key, in the micro-batch where the key first appears. Needs update mode.
 
     ``dropDuplicates`` would shuffle all copies of a hot key to one task. An aggregation combines
-    them first. No row is too late, so there is a state entry for every key ever seen.
+    them first.
+
+    By default rows may come in any order, so every key is remembered for good. A live broker delivers
+    in order of ``msg_timestamp``, however late a host reports. If that is one of the keys, a ``horizon``
+    such as ``"7 days"`` bounds the state: older keys are forgotten, and older rows count as seen.
     """
+    if horizon:
+        stream = stream.withWatermark("msg_timestamp", horizon)
     others = [F.first(name).alias(name) for name in stream.columns if name not in keys]
     return (
         stream.withColumn("_batch_time", F.current_timestamp())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tideledger.functions.times import HOUR_SECONDS, floor_to
 from tideledger.operators import messages as ops
-from tideledger.operators.messages import HOST_CLOCK_ORDER, MESSAGE_ID
+from tideledger.operators.messages import ARRIVAL_ORDER, HOST_CLOCK_ORDER, MESSAGE_ID
 from tideledger.streaming.job import (
     CLOCK_DAY,
     StatefulJob,
@@ -82,10 +82,14 @@ class LatestReports(StatefulJob):
 
 
 class ResendFilter(StatefulJob):
-    """Appends each report once, however often and however much later its bytes are sent again."""
+    """Appends each report once, however often its bytes are sent again.
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
+    Every report is remembered for good, or with a ``horizon`` for that long after it arrived.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, horizon: str | None = None) -> None:
         super().__init__(spark, output)
+        self.horizon = horizon
         self.first_copies = self.table(
             "first_copies",
             stream_table_spec(["value_sha256"], partition_by=CLOCK_DAY),
@@ -96,7 +100,10 @@ class ResendFilter(StatefulJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         content = ["value_sha256", "query_name", "host_id", "unix_time"]
         found = ops.reports(stream).withColumn("value_sha256", F.sha2("msg_value", 256))
-        return first_occurrences(found.select(*content, *MESSAGE_ID), content)
+        if not self.horizon:
+            return first_occurrences(found.select(*content, *MESSAGE_ID), content)
+        recent = found.select(*content, *ARRIVAL_ORDER).withWatermark("msg_timestamp", self.horizon)
+        return recent.dropDuplicatesWithinWatermark(["value_sha256"]).drop("msg_timestamp")
 
     def write(self, rows: DataFrame, batch: BatchId) -> None:
         self.first_copies.commit(with_clock_day(rows), batch=batch)
@@ -107,10 +114,12 @@ class HourlyCounts(StatefulJob):
 
     Streams have no exact distinct count. So each report is passed on as two sightings, one of its
     message and one of its host, and the first occurrence of each adds to the window's stored row.
+    ``horizon`` bounds how long messages are remembered, as in :func:`first_occurrences`.
     """
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
+    def __init__(self, spark: SparkSession, output: str, horizon: str | None = None) -> None:
         super().__init__(spark, output)
+        self.horizon = horizon
         self.windows = self.table(
             "hourly_counts",
             stream_table_spec(["window_start", "query_name"], table_type=COPY_ON_WRITE),
@@ -128,10 +137,10 @@ class HourlyCounts(StatefulJob):
                 F.timestamp_seconds(floor_to("unix_time", HOUR_SECONDS)).alias("window_start"),
                 "query_name",
                 F.when(~of_message, F.col("host_id")).alias("host_id"),
-                *[F.when(of_message, F.col(name)).alias(name) for name in (*MESSAGE_ID, "payload_rows")],
+                *[F.when(of_message, F.col(name)).alias(name) for name in (*ARRIVAL_ORDER, "payload_rows")],
             )
         )
-        return first_occurrences(sightings, sightings.columns)
+        return first_occurrences(sightings, sightings.columns, self.horizon)
 
     def write(self, rows: DataFrame, batch: BatchId) -> None:
         increments = rows.groupBy(*self.windows.spec.key).agg(

@@ -47,12 +47,16 @@ _daily_spec = partial(stream_table_spec, partition_by=CLOCK_DAY)
 class HostSessions(StatefulJob):
     """Keeps the stretches in which each host reported without a pause longer than ``gap`` seconds.
 
-    ``queries`` has one bit per query name. A late report may join two stored sessions.
+    ``queries`` has one bit per query name. A late report may join two stored sessions. ``horizon``
+    bounds how long messages are remembered, as in :func:`first_occurrences`.
     """
 
-    def __init__(self, spark: SparkSession, output: str, gap: int = SESSION_GAP_SECONDS) -> None:
+    def __init__(
+        self, spark: SparkSession, output: str, gap: int = SESSION_GAP_SECONDS, horizon: str | None = None
+    ) -> None:
         super().__init__(spark, output)
         self.gap = gap
+        self.horizon = horizon
         self.sessions = self.table(
             "sessions",
             stream_table_spec(["host_id", "session_start"]),
@@ -60,8 +64,8 @@ class HostSessions(StatefulJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        found = ops.reports(stream).select("host_id", "query_name", *HOST_CLOCK_ORDER)
-        return first_occurrences(found, found.columns)
+        found = ops.reports(stream).select("host_id", "query_name", "msg_timestamp", *HOST_CLOCK_ORDER)
+        return first_occurrences(found, found.columns, self.horizon)
 
     def write(self, rows: DataFrame, batch: BatchId) -> None:
         # Reports within one gap-wide slot always share a session. That leaves even the busiest

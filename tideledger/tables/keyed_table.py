@@ -234,6 +234,7 @@ class KeyedTable:
         """Rewrite the table with only the row versions that its latest commits need.
 
         This is :meth:`clean` for a log whose folders hold many commits each, as attached ones do.
+        Older deletes leave no trace, so incremental readers have to be within those commits.
         """
         history = self.history()
         cutoff = min(latest_commits(history.versions, retain_commits), default=BEGINNING)
@@ -316,7 +317,7 @@ class KeyedTable:
         """The parts of the base that ``changes`` leave alone, and those that they may touch."""
         if not any(folder.subfolders for folder in version.base):
             return [], list(version.base)
-        partitions = changes.select(column(self.spec.partition_by)).distinct()
+        partitions = changes.select(column(self.spec.partition_by).cast("string")).distinct()
         return split_by_partition(version.base, {row[0] for row in partitions.collect()})
 
     def _read(self, folders: Sequence[Folder], schema: StructType) -> DataFrame:

@@ -8,7 +8,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tideledger.filesystem import FileSystem
 from tideledger.functions.columns import column
@@ -35,9 +35,9 @@ _ONE_TASK_BYTES = 32 * 2**20
 class Layout:
     """How rows are laid out in a folder.
 
-    ``partition_by`` is a text column that becomes ``name=value`` subfolders. ``sort_by`` orders
-    each file, so that lookups can skip row groups by key range. ``parallelism`` fixes the number of
-    writing tasks; by default Spark sizes them and splits large partitions.
+    ``partition_by`` is a text, integer or date column that becomes ``name=value`` subfolders.
+    ``sort_by`` orders each file, so that lookups can skip row groups by key range. ``parallelism``
+    fixes the number of writing tasks; by default Spark sizes them and splits large partitions.
     """
 
     partition_by: str | None = None
@@ -67,7 +67,7 @@ def write_folder(
     df = _distributed(df, layout)
     if in_place is not None:
         df = df.unionByName(in_place)
-    if layout.partition_by:
+    if layout.partition_by and _is_text(df.schema, layout.partition_by):
         df = df.withColumn(layout.partition_by, _escaped(column(layout.partition_by)))
     if layout.max_file_bytes is None:
         _write(df, path, layout, 0, mode)
@@ -89,17 +89,23 @@ def read_folder(
     The declared schema keeps a value such as ``0042`` from being discovered as a number.
     """
     stored = spark.read.schema(schema).option("basePath", path).parquet(*(only or [path]))
+    if not _is_text(schema, partition_by):
+        return stored
     value = column(partition_by)
     unescaped = F.when(value.startswith(_ESCAPE), F.substr(value, F.lit(len(_ESCAPE) + 1)))
     return stored.withColumn(partition_by, unescaped.otherwise(value))
 
 
 def partition_value(subfolder: str) -> str | None:
-    """The value that a ``name=value`` subfolder holds."""
+    """The value that a ``name=value`` subfolder holds, as text."""
     value = unquote(subfolder.partition("=")[2])
     return None if value == _NULL_FOLDER else value.removeprefix(_ESCAPE)
 
 
+def _is_text(schema: StructType, name: str) -> bool:
+    return isinstance(schema[name].dataType, StringType)
+
+
 def _escaped(value: Column) -> Column:
     needs_escape = (value == "") | value.startswith(_ESCAPE)
     return F.when(needs_escape, F.concat(F.lit(_ESCAPE), value)).otherwise(value)
