@@ -30,7 +30,7 @@ def plan_of(df):
 
 
 def last_plan(df):
-    """The physical plan as it was finally run."""
+    """The physical plan as it was finally run, or else as it would start."""
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 

@@ -6,7 +6,7 @@ from unittest.mock import MagicMock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, plan_of
+from tests.support import frame, last_plan, plan_of
 from tideledger.operators import joins, keyed
 from tideledger.plans import history, messages
 from tideledger.session import temporary_settings
@@ -34,13 +34,13 @@ def test_a_message_is_parsed_in_one_place_and_in_the_jvm(spark, sample_dir):
 
 
 def test_a_small_upsert_shuffles_no_stored_row_and_a_large_one_broadcasts_nothing(spark):
-    stored, incoming = spark.range(100_000), spark.range(-5, 5)
+    stored = spark.range(10**12)
     with temporary_settings(spark, {joins.BROADCAST_LIMIT_SETTING: "1000"}):
-        small = keyed.upsert(stored, incoming, ["id"])
+        small = keyed.upsert(stored, spark.range(-5, 5), ["id"])
         large = keyed.upsert(stored, spark.range(1_000), ["id"])
-    streamed_side = plan_of(small.untouched).split("BroadcastQueryStage")[0]
-    assert "Range (0, 100000" in streamed_side and "Exchange" not in streamed_side
-    assert large.untouched is None and "Broadcast" not in plan_of(large.rows)
+    streamed_side = last_plan(small.untouched).split("BroadcastExchange")[0]
+    assert f"Range (0, {10**12}" in streamed_side and "Exchange" not in streamed_side
+    assert large.untouched is None and "Broadcast" not in last_plan(large.rows)
 
 
 def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark):

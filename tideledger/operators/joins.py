@@ -14,6 +14,7 @@ from tideledger.functions.columns import column
 
 BROADCAST_LIMIT_SETTING = "spark.tideledger.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
+_CHEAP_SHUFFLE_BYTES = 16 * 2**20
 _ROW_OVERHEAD_BYTES = 48
 _FIELD_OVERHEAD_BYTES = 16
 
@@ -28,8 +29,8 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Measure ``df`` with one aggregation and tell whether it is within the broadcast limit."""
+def measured_bytes(df: DataFrame) -> int:
+    """The memory that ``df`` would take as a broadcast, measured with one aggregation."""
     widths = [F.lit(_ROW_OVERHEAD_BYTES + _FIELD_OVERHEAD_BYTES * len(df.columns))]
     for field in df.schema:
         value = column(field.name)
@@ -37,17 +38,21 @@ def fits_broadcast(df: DataFrame) -> bool:
             widths.append(F.coalesce(F.octet_length(F.to_json(value)), F.lit(0)))
         elif isinstance(field.dataType, (StringType, BinaryType)):
             widths.append(F.coalesce(F.octet_length(value), F.lit(0)))
-    return (df.agg(F.sum(reduce(add, widths))).first()[0] or 0) <= broadcast_limit(df)
+    return df.agg(F.sum(reduce(add, widths))).first()[0] or 0
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    return measured_bytes(df) <= broadcast_limit(df)
 
 
 def is_large(df: DataFrame) -> bool:
     """Whether it is worth an extra job to keep ``df`` out of a shuffle."""
-    return estimated_bytes(df) > broadcast_limit(df)
+    return estimated_bytes(df) > _CHEAP_SHUFFLE_BYTES
 
 
 def broadcast_pays(small: DataFrame, large: DataFrame) -> bool:
-    """Whether ``large`` is too big to shuffle casually and ``small`` is measured to fit."""
-    return is_large(large) and fits_broadcast(small)
+    """Whether ``small`` is measured to fit a broadcast, and that beats shuffling ``large``."""
+    return is_large(large) and measured_bytes(small) <= min(broadcast_limit(small), estimated_bytes(large))
 
 
 def lookup_join(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
@@ -17,9 +16,7 @@ from tideledger.functions.times import day_partition
 from tideledger.session import temporary_settings
 from tideledger.sources.replay import Replay
 from tideledger.tables import MERGE_ON_READ, BatchId, KeyedTable, TableSpec
-from tideledger.workspace import cached
-
-logger = logging.getLogger(__name__)
+from tideledger.workspace import scratch_folder
 
 # Upkeep of the tables that a job writes, so that an endless stream's reads stay cheap.
 COMPACT_EVERY = 16
@@ -120,13 +117,12 @@ class StatefulJob(StreamJob):
     output_mode = "update"
 
     def _on_batch(self, rows: DataFrame, batch: BatchId) -> None:
-        # Spark turns adaptive execution off for a stateful stream; the batch's own joins need it.
-        adaptive = {"spark.sql.adaptive.enabled": self.spark.conf.get("spark.sql.adaptive.enabled")}
-        with cached(rows):
-            # Counting updates the state exactly once, even if the tables skip a repeated batch.
-            logger.info("Batch %d: %d changed rows", batch.number, rows.count())
-            with temporary_settings(rows.sparkSession, adaptive):
-                self.write(rows, batch)
+        # Each evaluation of ``rows`` updates the state. Writing them out does so exactly once, whether
+        # the job then reads them twice or skips a repeated batch. It also moves the job's own joins out
+        # of the stream's session, in which Spark turns adaptive execution off.
+        with scratch_folder(self.spark, "changed-rows") as scratch:
+            rows.write.parquet(scratch)
+            self.write(self.spark.read.schema(rows.schema).parquet(scratch), batch)
 
     def _settings(self, state_partitions: int | None) -> dict[str, str]:
         settings = {} if self.spark.conf.get(_STATE_PROVIDER, None) else dict(_STATE_ON_DISK)

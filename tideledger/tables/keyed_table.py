@@ -31,11 +31,13 @@ from tideledger.operators.history import History, committed_between, is_live, la
 from tideledger.operators.joins import is_large
 from tideledger.operators.keyed import COMMIT_TIME, DELETE, OP, PARTITION_PATH, RECORD_KEY, SEQUENCE, UPSERT
 from tideledger.operators.schemas import as_struct, conform, empty_frame, widen
-from tideledger.tables.parquet import read_folder, write_folder
+from tideledger.tables.parquet import distribute, read_folder, write_folder
 from tideledger.tables.versions import MERGE_ON_READ, BatchId, Folder, TableSpec, Version, split_by_partition
 
 logger = logging.getLogger(__name__)
 
+_PARTITIONS_PER_TASK = 8
+
 
 class HistoryExpired(ValueError):
     """A read asked for an instant that has been cleaned away."""
@@ -290,7 +292,8 @@ class KeyedTable:
         log = self._read(version.log, schema).where(relevant)
         if not is_large(base):
             return self._merged(base.where(relevant), log).rows.where(in_range)
-        kept, touched = (self._read(part, schema) for part in self._split_base(version, log))
+        parts = split_by_partition(version.base, self._partitions(log))
+        kept, touched = (self._read(part, schema) for part in parts)
         return kept.unionByName(self._merged(touched.where(relevant), log).rows).where(in_range)
 
     def _merged(self, stored: DataFrame, changes: DataFrame) -> keyed.Merge:
@@ -308,17 +311,25 @@ class KeyedTable:
         if version.log:
             log = self._read(version.log, schema)
             changes = log if changes is None else log.union(changes)
-        kept, touched = self._split_base(version, changes)
-        merge = self._merged(self._read(touched, schema), changes)
+        partitions = self._partitions(changes)
+        kept, touched = split_by_partition(version.base, partitions)
+        merge, layout = self._merged(self._read(touched, schema), changes), self.spec.base_layout
+        # Merged rows are spread evenly by key, and untouched ones lie as they were last written. That
+        # will do, unless it would leave each task with small files in many partitions.
+        if layout.parallelism or any(folder.is_attached for folder in touched):
+            rows = distribute(merge.rows, layout)
+        elif len(partitions) > _PARTITIONS_PER_TASK:
+            rows = keyed.Merge(merge.untouched, distribute(merge.merged, layout)).rows
+        else:
+            rows = merge.rows
         remainder = replace(version, base=kept, log=[], merged_through=version.instant)
-        return self._add_folder(remainder, "base", merge.merged, merge.untouched)
+        return self._add_folder(remainder, "base", rows, is_distributed=True)
 
-    def _split_base(self, version: Version, changes: DataFrame) -> tuple[list[Folder], list[Folder]]:
-        """The parts of the base that ``changes`` leave alone, and those that they may touch."""
-        if not any(folder.subfolders for folder in version.base):
-            return [], list(version.base)
-        partitions = changes.select(column(self.spec.partition_by).cast("string")).distinct()
-        return split_by_partition(version.base, {row[0] for row in partitions.collect()})
+    def _partitions(self, changes: DataFrame) -> set[str | None]:
+        if not self.spec.partition_by:
+            return set()
+        values = changes.select(column(self.spec.partition_by).cast("string")).distinct()
+        return {row[0] for row in values.collect()}
 
     def _read(self, folders: Sequence[Folder], schema: StructType) -> DataFrame:
         """The rows of ``folders``, with one scan for all those of one layout and the same types."""
@@ -377,7 +388,7 @@ class KeyedTable:
         self._remove_expired()
 
     def _add_folder(
-        self, version: Version, layer: str, rows: DataFrame, in_place: DataFrame | None = None
+        self, version: Version, layer: str, rows: DataFrame, is_distributed: bool = False
     ) -> Version:
         """Write rows to a new folder of the base or the log."""
         # Named like a partition, so that one scan can discover the partitions of many such folders.
@@ -388,7 +399,7 @@ class KeyedTable:
             self._location(path),
             layout,
             version.rows_per_file,
-            in_place=None if in_place is None else self._with_metadata(in_place),
+            is_distributed=is_distributed,
         )
         subfolders = self._subfolders(path) if layout.partition_by else None
         folder = Folder(path, version.schema, subfolders)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType, StructType
 
 from tideledger.filesystem import FileSystem
 from tideledger.functions.columns import column
-from tideledger.operators.joins import estimated_bytes
+from tideledger.operators.joins import is_large
 
 # The file size limit of the ingest jobs unless they are given another.
 SMALL_FILE_BYTES = 524_288
@@ -28,7 +28,6 @@ _TARGET_FILL = 0.8
 # Spark splits a partition's rows among tasks only beyond its advisory size. A few salts make it share
 # out the largest partition earlier, at the price of as many files in each small one.
 _SALTS = 8
-_ONE_TASK_BYTES = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -52,11 +51,11 @@ def write_folder(
     layout: Layout,
     rows_per_file: int | None = None,
     mode: str = "errorifexists",
-    in_place: DataFrame | None = None,
+    is_distributed: bool = False,
 ) -> int | None:
     """Write ``df`` as the whole content of ``path``; ``mode`` is errorifexists or overwrite.
 
-    ``in_place`` adds rows that were read from files of this layout, and so need no shuffle.
+    The rows go through :func:`distribute` first, unless they are suitably distributed already.
 
     Spark limits files by rows, not bytes. With ``max_file_bytes``, the files are measured after
     writing, and those that came out too large are split until each fits or holds a single row.
@@ -64,9 +63,8 @@ def write_folder(
     """
     if mode not in ("errorifexists", "overwrite"):
         raise ValueError(f"a folder is written whole; mode {mode!r} isn't supported")
-    df = _distributed(df, layout)
-    if in_place is not None:
-        df = df.unionByName(in_place)
+    if not is_distributed:
+        df = distribute(df, layout)
     if layout.partition_by and _is_text(df.schema, layout.partition_by):
         df = df.withColumn(layout.partition_by, _escaped(column(layout.partition_by)))
     if layout.max_file_bytes is None:
@@ -77,6 +75,21 @@ def write_folder(
     return _split_large_files(df.sparkSession, path, df.schema, layout) or rows_per_file
 
 
+def distribute(df: DataFrame, layout: Layout) -> DataFrame:
+    """Spread rows over writing tasks. Only of very little data does a task get a whole partition."""
+    if layout.parallelism and layout.sort_by:
+        return df.repartitionByRange(layout.parallelism, *_file_order(layout))
+    if layout.parallelism:
+        return df.repartition(layout.parallelism)
+    if not layout.partition_by:
+        return df
+    partition = column(layout.partition_by)
+    if not is_large(df):
+        return df.repartition(_SALTS, partition)
+    salt = F.pmod(F.xxhash64(*_file_order(layout)), F.lit(_SALTS))
+    return df.withColumn("_salt", salt).hint("rebalance", partition, "_salt").drop("_salt")
+
+
 def read_folder(
     spark: SparkSession,
     path: str,
@@ -115,21 +128,6 @@ def _file_order(layout: Layout) -> list[Column]:
     return [column(name) for name in (layout.partition_by, *layout.sort_by) if name]
 
 
-def _distributed(df: DataFrame, layout: Layout) -> DataFrame:
-    """Spread rows over writing tasks. Only of very little data does a task get a whole partition."""
-    if layout.parallelism and layout.sort_by:
-        return df.repartitionByRange(layout.parallelism, *_file_order(layout))
-    if layout.parallelism:
-        return df.repartition(layout.parallelism)
-    if not layout.partition_by:
-        return df
-    partition = column(layout.partition_by)
-    if estimated_bytes(df) <= _ONE_TASK_BYTES:
-        return df.repartition(_SALTS, partition)
-    salt = F.pmod(F.xxhash64(*_file_order(layout)), F.lit(_SALTS))
-    return df.withColumn("_salt", salt).hint("rebalance", partition, "_salt").drop("_salt")
-
-
 def _write(df: DataFrame, path: str, layout: Layout, rows_per_file: int, mode: str) -> None:
     order = _file_order(layout)
     writer = (df.sortWithinPartitions(*order) if order else df).write

@@ -84,6 +84,10 @@ class Folder:
     subfolders: Sequence[str] | None = None
     columns: Sequence[str] = ()
 
+    @property
+    def is_attached(self) -> bool:
+        return bool(self.columns)
+
     @property
     def parts(self) -> list[str]:
         """The paths that can be replaced, and later removed, independently of each other."""
@@ -94,7 +98,7 @@ class Folder:
     def scan_schema(self, wanted: StructType) -> StructType:
         """The ``wanted`` columns in the types that they are stored in. Absent ones read as null."""
         stored = StructType.fromJson(self.schema)
-        if self.columns:
+        if self.is_attached:
             return stored
         return StructType([stored[new.name] if new.name in stored.names else new for new in wanted])
 
