@@ -72,6 +72,8 @@ def test_precombine_can_outrank_a_later_commit(spark, tmp_path, table_type):
     table = table_with(spark, tmp_path, spec, first, [("p", "late", 4), ("p", "again", 5), ("p", "newer", 6)])
     assert rows_of(table.snapshot(), "id", "ts") == Counter([("late", 5), ("again", 5), ("newer", 6)])
     assert rows_of(table.incremental(day(1)), "id") == {("newer",): 1}
+    table.delete(frame(spark, ROW, [("p", "late", 4), ("p", "again", 5)]))
+    assert rows_of(table.snapshot(), "id") == {("late",): 1, ("newer",): 1}
 
 
 def test_stored_rows_are_stamped(spark, tmp_path):
@@ -202,3 +204,7 @@ def test_misuse_is_refused(spark, tmp_path):
     table_with(spark, tmp_path, LOGGING_SPEC, [("p", "a", 1)])
     with pytest.raises(ValueError, match="is keyed by"):
         KeyedTable(spark, str(tmp_path), TableSpec("ts")).upsert(frame(spark, ROW, []))
+    with pytest.raises(ValueError, match="is keyed by"):
+        KeyedTable(spark, str(tmp_path)).commit(frame(spark, "id string", [("no partition",)]))
+    with pytest.raises(ValueError, match="at least one commit"):
+        KeyedTable(spark, str(tmp_path)).clean(0)

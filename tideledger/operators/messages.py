@@ -83,6 +83,11 @@ def drop_repeats(df: DataFrame) -> DataFrame:
     return drop_copies(df, ["msg_offset", "msg_partition"])
 
 
+def may_hold_string(*strings: str) -> Column:
+    """A cheap test before parsing: without an escape sequence, JSON can only spell a string literally."""
+    return reduce(or_, [message_text().contains(text) for text in (*strings, "\\")])
+
+
 def mentions(name: str) -> Column:
     """Loose routing: the text matches ``LIKE '%name%'``, in which ``_`` is any one character.
 
@@ -167,9 +172,7 @@ def reports(
 ) -> DataFrame:
     """The reports of the queries ``names``, opened and validated. Repeated rows stay."""
     if set(names) < set(QUERY_NAMES):
-        # Without an escape sequence, a name can only be spelled literally.
-        spellings = [message_text().contains(text) for text in (*names, "\\")]
-        messages = messages.where(reduce(or_, spellings))
+        messages = messages.where(may_hold_string(*names))
     checked = validate(open_envelopes(messages, row_type), names)
     return checked.where(F.col("reason").isNull()).drop("reason")
 

@@ -50,9 +50,11 @@ class Dataset:
     def spread(self, rows: DataFrame, stored_bytes: int, scan_tasks: int) -> DataFrame:
         """Repartition an input whose scan leaves most cores idle. Large inputs stay as they are."""
         tasks = useful_tasks(rows.sparkSession, stored_bytes)
-        if self.spread_by and 2 * scan_tasks <= tasks:
-            return rows.repartition(tasks, *self.spread_by)
-        return rows
+        if not self.spread_by or 2 * scan_tasks > tasks:
+            return rows
+        # Bringing copies together saves a later shuffle, but is safe only if one task could take all.
+        is_tiny = stored_bytes <= 4 * _BYTES_PER_SCAN_TASK
+        return rows.repartition(tasks, *(self.spread_by if is_tiny else ()))
 
 
 def useful_tasks(spark: SparkSession, stored_bytes: int) -> int:

@@ -1,7 +1,8 @@
 """Keyed, versioned tables stored as plain Parquet folders."""
 
 from tideledger.tables.keyed_table import HistoryExpired, KeyedTable
-from tideledger.tables.versions import COPY_ON_WRITE, MERGE_ON_READ, TABLE_TYPES, BatchId, TableSpec
+from tideledger.tables.spec import COPY_ON_WRITE, MERGE_ON_READ, TABLE_TYPES, TableSpec
+from tideledger.tables.versions import BatchId
 
 __all__ = [
     "COPY_ON_WRITE",

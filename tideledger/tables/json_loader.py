@@ -13,7 +13,7 @@ from tideledger.operators.inference import Expected, FieldTypes, infer_types_by,
 from tideledger.operators.keyed import DEFAULT_PARTITION, SEQUENCE
 from tideledger.session import concurrently
 from tideledger.tables.keyed_table import KeyedTable
-from tideledger.tables.versions import MERGE_ON_READ, TableSpec
+from tideledger.tables.spec import MERGE_ON_READ, TableSpec
 from tideledger.workspace import cached
 
 _QUARANTINE_SPEC = TableSpec("line_id", table_type=MERGE_ON_READ)

@@ -13,26 +13,24 @@ again, and older versions stay readable. A table has one writer at a time.
 from __future__ import annotations
 
 import logging
-import uuid
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tideledger.filesystem import FileSystem
 from tideledger.functions.columns import column, quoted
 from tideledger.functions.times import BEGINNING, check_instant, next_instant
 from tideledger.operators import keyed
 from tideledger.operators.history import History, committed_between, is_live, latest_commits
 from tideledger.operators.joins import is_large
 from tideledger.operators.keyed import COMMIT_TIME, DELETE, OP, PARTITION_PATH, RECORD_KEY, SEQUENCE, UPSERT
-from tideledger.operators.schemas import as_struct, conform, empty_frame, widen
-from tideledger.tables.parquet import distribute, read_folder, write_folder
-from tideledger.tables.versions import MERGE_ON_READ, BatchId, Folder, TableSpec, Version, split_by_partition
+from tideledger.operators.schemas import as_struct, conform
+from tideledger.tables.folders import DataFolders, Folder, split_by_partition
+from tideledger.tables.parquet import distribute
+from tideledger.tables.spec import MERGE_ON_READ, TableSpec
+from tideledger.tables.versions import BatchId, Version, VersionFiles
 
 logger = logging.getLogger(__name__)
 
@@ -62,15 +60,14 @@ class KeyedTable:
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self._files = FileSystem(spark, self.path)
-        self._declared = as_struct(columns) if columns else StructType()
-        self._versions: dict[int, Version] = {}
-        self._written: set[str] = set()
-        self._head = self._latest_stored_version()
-        if self._head is None and spec is None:
+        self._versions = VersionFiles(spark, self.path)
+        stored = self._versions.latest()
+        if stored is None and spec is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        self.spec = spec or self._head.spec
-        self._head = self._head or self._blank_version()
+        self.spec = spec or stored.spec
+        self._declared = as_struct(columns) if columns else StructType()
+        self._folders = DataFolders(spark, self.path, self.spec.partition_by)
+        self._head = stored or self._blank_version()
 
     @property
     def exists(self) -> bool:
@@ -78,7 +75,7 @@ class KeyedTable:
 
     @property
     def schema(self) -> StructType:
-        return StructType.fromJson(self._head.schema)
+        return self._head.schema
 
     @property
     def last_instant(self) -> str:
@@ -91,11 +88,13 @@ class KeyedTable:
 
     def refresh(self) -> None:
         """See the commits that another handle has made since this one was opened."""
-        self._head = self._latest_stored_version() or self._head
+        self._head = self._versions.latest() or self._head
 
     def versions(self) -> list[Version]:
         """The versions that are still readable, oldest first."""
-        return list(self._versions_backwards())[::-1]
+        return list(self._readable_versions())[::-1]
+
+    # Reading
 
     def snapshot(self, as_of: str | None = None) -> DataFrame:
         """The live rows now, or right after the last commit at or before ``as_of``."""
@@ -107,12 +106,12 @@ class KeyedTable:
 
     def base(self) -> DataFrame:
         """The live rows without the logged changes: as cheap to read as Parquet, but behind."""
-        rows = self._read(self._head.base, self.schema)
+        rows = self._folders.read(self._head.base, self.schema)
         return self._with_metadata(rows.where(is_live()).drop(OP))
 
     def stored_versions(self) -> DataFrame:
         """Every row version in the current base and log, unmerged."""
-        return self._read([*self._head.base, *self._head.log], self.schema)
+        return self._folders.read([*self._head.base, *self._head.log], self.schema)
 
     def history(self) -> History:
         """The :meth:`stored_versions`, for change capture and audits."""
@@ -121,10 +120,12 @@ class KeyedTable:
         versions = self.stored_versions()
         return History(versions, self.spec.key, self._ranking(versions))
 
+    # Writing
+
     def overwrite(self, rows: DataFrame, instant: str | None = None) -> None:
         """Start the table afresh from ``rows``. No read can reach its earlier content."""
         instant = check_instant(instant or next_instant(BEGINNING))
-        self._restart("overwrite", instant, self._stamped(self._precombined(rows), instant))
+        self._restart("overwrite", instant, _stamped(self._precombined(rows), instant))
 
     def load(self, rows: DataFrame) -> None:
         """Start the table afresh from rows with unique keys, keeping any ``_commit_time`` they have."""
@@ -138,56 +139,56 @@ class KeyedTable:
         ``columns`` are SQL expressions that must yield ``_commit_time`` and ``_op`` too. A base has
         unique keys; a log may hold any versions. The table never changes or removes these files.
         """
-        folder = Folder(self._files.qualified(path), schema.jsonValue(), columns=list(columns))
-        rows = self._scan([folder], schema)
-        head = self._head
+        folder, rows = self._folders.attached(path, schema, columns)
+        version = self._head.widened_for(rows.schema)
         if as_log:
-            instant = max([head.instant, *latest_commits(rows, 1)])
-            head = replace(head, log=[*head.log, folder], instant=instant)
+            instant = max([version.instant, *latest_commits(rows, 1)])
+            self._publish("attach", replace(version, log=[*version.log, folder], instant=instant))
         else:
-            head = replace(head, base=[*head.base, folder])
-        self._publish("attach", replace(head, schema=widen(self.schema, rows.schema).jsonValue()))
+            self._publish("attach", replace(version, base=[*version.base, folder]))
 
     def upsert(self, rows: DataFrame, instant: str | None = None, batch: BatchId | None = None) -> bool:
         """Commit each key's winning row.
 
         Rows whose ``_op`` is ``D`` delete their key, and a column ``_sequence`` breaks precombine ties.
-        A copy-on-write table may read ``rows`` more than once, so cache them if they are costly.
+        A copy-on-write table reads ``rows`` more than once: cache them if they are costly, and
+        checkpoint them if they could come out differently.
         """
         is_logged = self.spec.table_type == MERGE_ON_READ
         return self.commit(self._precombined(rows) if is_logged else rows, instant, batch)
 
+    def insert(self, rows: DataFrame, instant: str | None = None) -> bool:
+        """Commit the winning rows of the keys that aren't live; stored records stay as they are."""
+        rows = self._precombined(rows)
+        if self.exists:
+            tagged = keyed.tag_records(rows, self.snapshot(), self.spec.key)
+            rows = tagged.where(~F.col("is_stored")).drop("is_stored")
+        return self.commit(rows, instant)
+
     def delete(self, keys: DataFrame, instant: str | None = None) -> bool:
         """Delete the records with these keys. Only the key stays, for incremental readers.
 
         Where precombine decides across commits, ``keys`` needs those columns too, to outrank a row.
         """
-        kept = [*self.spec.key, *self._ranking(keys)]
-        tombstones = keys.select(*map(quoted, dict.fromkeys(kept)), F.lit(DELETE).alias(OP))
-        return self.upsert(tombstones, instant)
+        kept = dict.fromkeys([*self.spec.key, *self._ranking(keys)])
+        return self.upsert(keys.select(*map(quoted, kept), F.lit(DELETE).alias(OP)), instant)
 
-    def commit(
-        self, changes: DataFrame, instant: str | None = None, batch: BatchId | None = None
-    ) -> bool:
+    def commit(self, changes: DataFrame, instant: str | None = None, batch: BatchId | None = None) -> bool:
         """:meth:`upsert` for ``changes`` that rarely repeat a key. They are logged without a shuffle."""
-        if self.has_committed(instant, batch):
+        if self._has_committed(instant, batch):
             return False
-        version, changes = self._prepare(changes, instant, batch)
+        version, changes = self._next_version(changes, instant, batch)
         if self.spec.table_type == MERGE_ON_READ:
-            self._publish("append", self._add_folder(version, "log", changes))
+            folder = self._folders.write(changes, self.spec.log_layout, version.instant)
+            self._publish("append", replace(version, log=[*version.log, folder]))
         else:
             self._publish("merge", self._merge_into_base(version, changes))
-        self._maintain()
+        if self.spec.compact_every and len(self._head.log) >= self.spec.compact_every:
+            self.compact()
+        if self.spec.retain_commits:
+            self.clean(self.spec.retain_commits)
         return True
 
-    def insert(self, rows: DataFrame, instant: str | None = None) -> bool:
-        """Commit the winning rows of the keys that aren't live; stored records stay as they are."""
-        rows = self._precombined(rows)
-        if self.exists:
-            tagged = keyed.tag_records(rows, self.snapshot(), self.spec.key)
-            rows = tagged.where(~F.col("is_stored")).drop("is_stored")
-        return self.commit(rows, instant)
-
     def restore(self, instant: str, columns: Sequence[str] | None = None) -> None:
         """Undo the changes after ``instant`` with one new commit, keeping the history.
 
@@ -202,17 +203,7 @@ class KeyedTable:
             target = conform(self.snapshot(instant), self.schema).select(*map(quoted, [*key, *columns]))
             self.commit(keyed.diff(self.snapshot(), target, key))
 
-    def has_committed(self, instant: str | None = None, batch: BatchId | None = None) -> bool:
-        """Whether this commit was made already. One that would go back in time is refused."""
-        if batch is not None and batch.number <= self._head.last_batches.get(batch.stream, -1):
-            return True
-        if instant is None or check_instant(instant) > self.last_instant:
-            return False
-        if instant < self.earliest_instant:
-            return True
-        if any(version.instant == instant for version in self._versions_backwards()):
-            return True
-        raise ValueError(f"commit {instant} is older than the last commit, {self.last_instant}")
+    # Upkeep
 
     def compact(self, drop_deletes: bool = False, count_as: str | None = None) -> None:
         """Fold base and log into a new base with the same snapshot.
@@ -221,16 +212,22 @@ class KeyedTable:
         With ``drop_deletes``, deleted keys leave no trace, so incremental readers that haven't seen
         the deletes yet will miss them. ``count_as`` adds the number of versions behind each row.
         """
-        if not drop_deletes and not count_as:
-            if self._head.log:
-                self._publish("compact", self._merge_into_base(self._head))
-            return
-        rows = self.history().fold(count_as) if count_as else self._state(self._head)
-        if drop_deletes:
-            rows = rows.where(is_live())
-        schema = widen(self.schema, rows.schema).jsonValue()
-        emptied = replace(self._head, schema=schema, base=[], log=[], merged_through=self.last_instant)
-        self._publish("compact", self._add_folder(emptied, "base", rows))
+        if drop_deletes or count_as:
+            rows = self.history().fold(count_as) if count_as else self._state(self._head)
+            version, rows = _fitted(self._head, rows.where(is_live()) if drop_deletes else rows)
+            self._publish("compact", version.merged_into([self._write_base(rows, version)]))
+        elif self._head.log:
+            self._publish("compact", self._merge_into_base(self._head))
+
+    def clean(self, retain_commits: int) -> None:
+        """Keep only the latest commits readable, and free the folders that those don't need.
+
+        A handle removes only folders that it wrote itself. :meth:`unused_folders` lists the rest.
+        """
+        last_versions = {version.instant: version.number for version in self.versions()}
+        if len(last_versions) > _check_retention(retain_commits):
+            cutoff = sorted(last_versions)[-retain_commits]
+            self._publish("clean", replace(self._head, earliest=cutoff, oldest=last_versions[cutoff]))
 
     def trim_log(self, retain_commits: int) -> None:
         """Rewrite the table with only the row versions that its latest commits need.
@@ -238,82 +235,46 @@ class KeyedTable:
         This is :meth:`clean` for a log whose folders hold many commits each, as attached ones do.
         Older deletes leave no trace, so incremental readers have to be within those commits.
         """
-        history = self.history()
-        cutoff = min(latest_commits(history.versions, retain_commits), default=BEGINNING)
-        cutoff = max(cutoff, self._head.merged_through, self.earliest_instant)
-        emptied = replace(
-            self._head,
-            base=[],
-            log=[],
-            merged_through=cutoff,
-            earliest=cutoff,
-            oldest=self._head.number + 1,
-        )
-        self._publish("trim", self._add_folder(emptied, "log", history.retained_from(cutoff)))
-        self._remove_expired()
-
-    def clean(self, retain_commits: int) -> None:
-        """Keep only the latest commits readable, and free the folders that those don't need.
-
-        A handle removes only folders that it wrote itself. :meth:`unused_folders` lists the rest.
-        """
-        instants = sorted({version.instant for version in self._versions_backwards()})
-        if len(instants) <= retain_commits or instants[-retain_commits] <= self.earliest_instant:
-            return
-        cutoff = instants[-retain_commits]
-        oldest = next(version.number for version in self._versions_backwards() if version.instant == cutoff)
-        self._publish("clean", replace(self._head, earliest=cutoff, oldest=oldest))
-        self._remove_expired()
+        head, history = self._head, self.history()
+        cutoff = min(latest_commits(history.versions, _check_retention(retain_commits)), default=BEGINNING)
+        cutoff = max(cutoff, head.merged_through, head.earliest)
+        folder = self._folders.write(history.retained_from(cutoff), self.spec.log_layout, head.instant)
+        trimmed = replace(head, base=[], log=[folder], merged_through=cutoff, earliest=cutoff)
+        self._publish("trim", replace(trimmed, oldest=head.number + 1))
 
     def unused_folders(self) -> list[str]:
         """Folders that no readable version needs: expired ones, and those of unfinished writes."""
-        needed = self._needed_parts()
-        partly_needed = {part.rpartition("/")[0] for part in needed}
-        unused = []
-        for name in self._files.names(f"{self.path}/data"):
-            folder = f"data/{name}"
-            if folder in partly_needed:
-                unused += [f"{folder}/{sub}" for sub in self._subfolders(folder)]
-            else:
-                unused.append(folder)
-        return [self._location(part) for part in unused if part not in needed]
+        return self._folders.unused(self._needed_parts())
+
+    # Merging
 
     def _state(self, version: Version, begin: str | None = None, end: str | None = None) -> DataFrame:
         """One row per record changed in (begin, end], deletes included."""
-        schema = StructType.fromJson(version.schema)
+        schema = version.schema
         if not set(self.spec.key) <= set(schema.names):
             raise FileNotFoundError(f"{self.path} has neither commits nor declared columns")
         in_range = committed_between(begin, end)
-        # Where an older commit can win, its rows must take part in the merge before being dropped.
-        relevant = in_range if self.spec.latest_commit_wins else committed_between(None, end)
-        base = self._read(version.base, schema)
+        base = self._folders.read(version.base, schema)
         if not version.log:
             return base.where(in_range)
-        log = self._read(version.log, schema).where(relevant)
+        # Where an older commit can win, its rows must take part in the merge before being dropped.
+        relevant = in_range if self.spec.latest_commit_wins else committed_between(None, end)
+        log = self._folders.read(version.log, schema).where(relevant)
         if not is_large(base):
             return self._merged(base.where(relevant), log).rows.where(in_range)
         parts = split_by_partition(version.base, self._partitions(log))
-        kept, touched = (self._read(part, schema) for part in parts)
+        kept, touched = (self._folders.read(part, schema) for part in parts)
         return kept.unionByName(self._merged(touched.where(relevant), log).rows).where(in_range)
 
-    def _merged(self, stored: DataFrame, changes: DataFrame) -> keyed.Merge:
-        spec = self.spec
-        if spec.latest_commit_wins:
-            order = [COMMIT_TIME, *self._ranking(changes)]
-        else:
-            # The first commit of a row wins ties, so that a redelivery isn't seen as a change.
-            order = [*self._ranking(changes), -F.col(COMMIT_TIME).cast("bigint")]
-        return keyed.upsert(stored, changes, spec.key, order, spec.latest_commit_wins)
-
     def _merge_into_base(self, version: Version, changes: DataFrame | None = None) -> Version:
         """Rewrite the partitions that the log or ``changes`` touch; the others stay in their folders."""
-        schema = StructType.fromJson(version.schema)
+        schema, layout = version.schema, self.spec.base_layout
         if version.log:
-            log = self._read(version.log, schema)
+            log = self._folders.read(version.log, schema)
             changes = log if changes is None else log.union(changes)
         partitions = self._partitions(changes)
         kept, touched = split_by_partition(version.base, partitions)
-        merge, layout = self._merged(self._read(touched, schema), changes), self.spec.base_layout
+        merge = self._merged(self._folders.read(touched, schema), changes)
         # Merged rows are spread evenly by key, and untouched ones lie as they were last written. That
         # will do, unless it would leave each task with small files in many partitions.
         if layout.parallelism or any(folder.is_attached for folder in touched):
@@ -322,148 +283,106 @@ class KeyedTable:
             rows = keyed.Merge(merge.untouched, distribute(merge.merged, layout)).rows
         else:
             rows = merge.rows
-        remainder = replace(version, base=kept, log=[], merged_through=version.instant)
-        return self._add_folder(remainder, "base", rows, is_distributed=True)
+        return version.merged_into([*kept, self._write_base(rows, version, is_distributed=True)])
 
-    def _partitions(self, changes: DataFrame) -> set[str | None]:
-        if not self.spec.partition_by:
-            return set()
-        values = changes.select(column(self.spec.partition_by).cast("string")).distinct()
-        return {row[0] for row in values.collect()}
+    def _merged(self, stored: DataFrame, changes: DataFrame) -> keyed.Merge:
+        if self.spec.latest_commit_wins:
+            order = [COMMIT_TIME, *self._ranking(changes)]
+        else:
+            # Of equal rows a delete wins, and else the first, so that a redelivery is no change.
+            order = [*self._ranking(changes), ~is_live(), -F.col(COMMIT_TIME).cast("bigint")]
+        return keyed.upsert(stored, changes, self.spec.key, order, self.spec.latest_commit_wins)
 
-    def _read(self, folders: Sequence[Folder], schema: StructType) -> DataFrame:
-        """The rows of ``folders``, with one scan for all those of one layout and the same types."""
-        alike = defaultdict(list)
-        for folder in folders:
-            alike[folder.subfolders is None, tuple(folder.columns), folder.scan_schema(schema)].append(folder)
-        scans = [conform(self._scan(group, stored), schema) for (_, _, stored), group in alike.items()]
-        return reduce(DataFrame.union, scans) if scans else empty_frame(self.spark, schema)
-
-    def _scan(self, folders: Sequence[Folder], schema: StructType) -> DataFrame:
-        first, paths = folders[0], [self._location(part) for folder in folders for part in folder.parts]
-        if first.subfolders is not None:
-            return read_folder(self.spark, f"{self.path}/data", schema, self.spec.partition_by, paths)
-        rows = self.spark.read.schema(schema).parquet(*paths)
-        return rows.selectExpr(*first.columns) if first.columns else rows
+    def _precombined(self, rows: DataFrame) -> DataFrame:
+        return keyed.latest_per_key(rows, self.spec.key, self._ranking(rows))
 
     def _ranking(self, rows: DataFrame) -> list[str]:
         present = rows.columns
         return [name for name in (*self.spec.precombine, SEQUENCE) if name in present]
 
-    def _precombined(self, rows: DataFrame) -> DataFrame:
-        return keyed.latest_per_key(rows, self.spec.key, self._ranking(rows))
+    def _partitions(self, changes: DataFrame) -> set[str | None]:
+        if not self.spec.partition_by:
+            return set()
+        values = changes.select(column(self.spec.partition_by).cast("string")).distinct()
+        return {row[0] for row in values.collect()}
 
     def _with_metadata(self, rows: DataFrame) -> DataFrame:
         return keyed.with_record_metadata(rows, self.spec.record_key, self.spec.partition_by)
 
-    @staticmethod
-    def _stamped(rows: DataFrame, instant: str) -> DataFrame:
-        op = F.coalesce(OP, F.lit(UPSERT)) if OP in rows.columns else F.lit(UPSERT)
-        return rows.withColumns({COMMIT_TIME: F.lit(instant), OP: op})
+    def _write_base(self, rows: DataFrame, version: Version, is_distributed: bool = False) -> Folder:
+        stamped = self._with_metadata(rows)
+        return self._folders.write(stamped, self.spec.base_layout, version.instant, is_distributed)
 
-    def _prepare(
+    # Versions
+
+    def _blank_version(self) -> Version:
+        stamps = StructType().add(COMMIT_TIME, "string").add(OP, "string")
+        return Version(self.spec, stamps.jsonValue()).widened_for(self._declared)
+
+    def _next_version(
         self, changes: DataFrame, instant: str | None, batch: BatchId | None
     ) -> tuple[Version, DataFrame]:
-        """The next version, still without the changes, and the changes in its schema."""
-        head = self._head
-        if head.spec.key != self.spec.key:
-            raise ValueError(f"{self.path} is keyed by {head.spec.key}, not by {self.spec.key}")
+        """The version of a new commit, still without the changes, and the changes in its schema."""
+        head, key = self._head, self._head.spec.key
+        if key != self.spec.key or not set(key) <= set(changes.columns):
+            raise ValueError(f"{self.path} is keyed by {key}; the spec and the rows have to match that")
         instant = instant or next_instant(head.instant)
         batches = {**head.last_batches, batch.stream: batch.number} if batch else head.last_batches
-        version = replace(head, instant=instant, last_batches=batches)
-        return self._evolved(version, self._stamped(changes, instant))
+        return _fitted(replace(head, instant=instant, last_batches=batches), _stamped(changes, instant))
 
-    @staticmethod
-    def _evolved(version: Version, rows: DataFrame) -> tuple[Version, DataFrame]:
-        rows = rows.drop(RECORD_KEY, PARTITION_PATH)
-        schema = widen(StructType.fromJson(version.schema), rows.schema)
-        return replace(version, schema=schema.jsonValue()), conform(rows, schema)
+    def _has_committed(self, instant: str | None, batch: BatchId | None) -> bool:
+        """Whether this commit was made already. One that would go back in time is refused."""
+        if batch is not None and batch.number <= self._head.last_batches.get(batch.stream, -1):
+            return True
+        if instant is None or check_instant(instant) > self.last_instant:
+            return False
+        if any(version.instant == instant for version in self._readable_versions()):
+            logger.warning("%s: skipping commit %s, which exists", self.path, instant)
+            return True
+        raise ValueError(f"commit {instant} is older than the last commit, {self.last_instant}")
 
     def _restart(self, operation: str, instant: str, rows: DataFrame) -> None:
-        fresh = replace(
-            self._blank_version(), instant=instant, merged_through=instant, oldest=self._head.number + 1
-        )
-        version, rows = self._evolved(fresh, rows)
-        self._publish(operation, self._add_folder(version, "base", rows))
-        self._remove_expired()
-
-    def _add_folder(
-        self, version: Version, layer: str, rows: DataFrame, is_distributed: bool = False
-    ) -> Version:
-        """Write rows to a new folder of the base or the log."""
-        # Named like a partition, so that one scan can discover the partitions of many such folders.
-        path = f"data/_write={version.instant}-{uuid.uuid4().hex[:12]}"
-        layout = self.spec.base_layout if layer == "base" else self.spec.log_layout
-        rows_per_file = write_folder(
-            self._with_metadata(rows),
-            self._location(path),
-            layout,
-            version.rows_per_file,
-            is_distributed=is_distributed,
-        )
-        subfolders = self._subfolders(path) if layout.partition_by else None
-        folder = Folder(path, version.schema, subfolders)
-        self._written.update(folder.parts)
-        folders = [*getattr(version, layer), folder] if folder.parts else getattr(version, layer)
-        return replace(version, rows_per_file=rows_per_file, **{layer: folders})
+        blank = replace(self._blank_version(), instant=instant, oldest=self._head.number + 1)
+        version, rows = _fitted(blank, rows)
+        self._publish(operation, version.merged_into([self._write_base(rows, version)]))
 
     def _publish(self, operation: str, version: Version) -> None:
-        version = replace(version, number=self._head.number + 1, operation=operation, spec=self.spec)
-        self._files.publish_text(self._version_file(version.number), version.to_json())
-        self._head = self._versions[version.number] = version
+        previous = self._head
+        version = replace(version, number=previous.number + 1, operation=operation, spec=self.spec)
+        self._versions.add(version)
+        self._head = version
         logger.info("%s: %s at %s", self.path, operation, version.instant)
-
-    def _maintain(self) -> None:
-        if self.spec.compact_every and len(self._head.log) >= self.spec.compact_every:
-            self.compact()
-        if self.spec.retain_commits:
-            self.clean(self.spec.retain_commits)
-
-    def _remove_expired(self) -> None:
-        for part in self._written - self._needed_parts():
-            self._files.discard(self._location(part))
-            self._written.remove(part)
-        self._versions = {n: v for n, v in self._versions.items() if n >= self._head.oldest}
-
-    def _needed_parts(self) -> set[str]:
-        return {part for version in self._versions_backwards() for part in version.parts}
+        if version.oldest > previous.oldest:
+            self._folders.free_own(self._needed_parts())
 
     def _version_as_of(self, instant: str | None) -> Version:
         if instant is None:
             return self._head
         if check_instant(instant) < self.earliest_instant:
             raise HistoryExpired(f"{self.path} reaches back to {self.earliest_instant}, not {instant}")
-        usable = (v for v in self._versions_backwards() if v.merged_through <= instant)
+        usable = (version for version in self._readable_versions() if version.merged_through <= instant)
         return next(usable, replace(self._head, base=[], log=[]))
 
-    def _versions_backwards(self) -> Iterator[Version]:
-        return map(self._version, range(self._head.number, self._head.oldest - 1, -1))
+    def _readable_versions(self) -> Iterator[Version]:
+        return self._versions.backwards_from(self._head)
 
-    def _version(self, number: int) -> Version:
-        if number not in self._versions:
-            self._versions[number] = Version.from_json(self._files.read_text(self._version_file(number)))
-        return self._versions[number]
+    def _needed_parts(self) -> set[str]:
+        return {part for version in self._readable_versions() for part in version.parts}
 
-    def _latest_stored_version(self) -> Version | None:
-        """Versions are numbered without gaps, so a galloping search finds the last without a listing."""
-        latest, step = -1, 1
-        while step:
-            if self._files.exists(self._version_file(latest + step)):
-                latest, step = latest + step, step * 2
-            else:
-                step //= 2
-        return self._version(latest) if latest >= 0 else None
 
-    def _blank_version(self) -> Version:
-        stamps = StructType().add(COMMIT_TIME, "string").add(OP, "string")
-        return Version(self.spec, widen(stamps, self._declared).jsonValue())
+def _stamped(rows: DataFrame, instant: str) -> DataFrame:
+    op = F.coalesce(OP, F.lit(UPSERT)) if OP in rows.columns else F.lit(UPSERT)
+    return rows.withColumns({COMMIT_TIME: F.lit(instant), OP: op})
+
 
-    def _subfolders(self, folder: str) -> list[str]:
-        return [name for name in self._files.names(self._location(folder)) if "=" in name]
+def _fitted(version: Version, rows: DataFrame) -> tuple[Version, DataFrame]:
+    """The version with a schema wide enough for ``rows``, and the rows in that schema."""
+    rows = rows.drop(RECORD_KEY, PARTITION_PATH)
+    widened = version.widened_for(rows.schema)
+    return widened, conform(rows, widened.schema)
 
-    def _location(self, path: str) -> str:
-        """The table's own folders are recorded relative to it, so that it can be moved."""
-        return f"{self.path}/{path}" if path.startswith("data/") else path
 
-    def _version_file(self, number: int) -> str:
-        return f"{self.path}/versions/{number:010d}.json"
+def _check_retention(commits: int) -> int:
+    if commits < 1:
+        raise ValueError(f"at least one commit has to be retained; got {commits}")
+    return commits

@@ -1,20 +1,20 @@
-"""What a table is made of: its settings, and for each version the folders that hold its rows."""
+"""The versions of a table: one small JSON file each, which lists the folders that hold its rows."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from tideledger.filesystem import FileSystem
 from tideledger.functions.times import BEGINNING
-from tideledger.tables.parquet import Layout, partition_value
-
-COPY_ON_WRITE = "copy_on_write"
-MERGE_ON_READ = "merge_on_read"
-TABLE_TYPES = (COPY_ON_WRITE, MERGE_ON_READ)
+from tideledger.operators.schemas import widen
+from tideledger.tables.folders import Folder
+from tideledger.tables.spec import TableSpec
 
 
 class BatchId(NamedTuple):
@@ -24,96 +24,17 @@ class BatchId(NamedTuple):
     number: int
 
 
-@dataclass(frozen=True)
-class TableSpec:
-    """How a table identifies, merges and stores its records.
-
-    A record is identified by ``record_key`` within its ``partition_by`` value. Of a record's rows
-    in one commit, the greatest by ``precombine`` wins. Across commits the later one wins, unless
-    ``latest_commit_wins`` is off: then ``precombine`` decides there too, and late data is harmless.
-
-    A copy-on-write table merges when it writes, rewriting the partitions that a commit touches. A
-    merge-on-read table only appends, and merges when it is read or compacted. ``compact_every`` and
-    ``retain_commits`` make a table compact and clean itself after its commits.
-    """
-
-    record_key: Sequence[str]
-    precombine: Sequence[str] = ()
-    partition_by: str | None = None
-    table_type: str = COPY_ON_WRITE
-    latest_commit_wins: bool = True
-    max_file_bytes: int | None = None
-    write_parallelism: int | None = None
-    compact_every: int | None = None
-    retain_commits: int | None = None
-
-    def __post_init__(self) -> None:
-        for name in ("record_key", "precombine"):
-            columns = getattr(self, name)
-            object.__setattr__(self, name, (columns,) if isinstance(columns, str) else tuple(columns))
-        if not self.record_key:
-            raise ValueError("a table needs a record key")
-        if self.table_type not in TABLE_TYPES:
-            raise ValueError(f"table_type must be one of {TABLE_TYPES}; got {self.table_type!r}")
-
-    @property
-    def key(self) -> list[str]:
-        """The columns that identify a record, the most selective first, which speeds up sorting."""
-        return list(dict.fromkeys(filter(None, (*self.record_key, self.partition_by))))
-
-    @property
-    def base_layout(self) -> Layout:
-        return Layout(self.partition_by, self.record_key, self.max_file_bytes, self.write_parallelism)
-
-    @property
-    def log_layout(self) -> Layout:
-        """A log is short-lived and has to be cheap to write, so it is neither partitioned nor sorted."""
-        return replace(self.base_layout, partition_by=None, sort_by=())
-
-
-@dataclass(frozen=True)
-class Folder:
-    """Parquet files that were written together and never change.
-
-    ``subfolders`` are its partitions that still count, or None if it isn't partitioned. ``columns``
-    holds the SQL projection that gives an attached data set the table's column names.
-    """
-
-    path: str
-    schema: Mapping
-    subfolders: Sequence[str] | None = None
-    columns: Sequence[str] = ()
-
-    @property
-    def is_attached(self) -> bool:
-        return bool(self.columns)
-
-    @property
-    def parts(self) -> list[str]:
-        """The paths that can be replaced, and later removed, independently of each other."""
-        if self.subfolders is None:
-            return [self.path]
-        return [f"{self.path}/{name}" for name in self.subfolders]
-
-    def scan_schema(self, wanted: StructType) -> StructType:
-        """The ``wanted`` columns in the types that they are stored in. Absent ones read as null."""
-        stored = StructType.fromJson(self.schema)
-        if self.is_attached:
-            return stored
-        return StructType([stored[new.name] if new.name in stored.names else new for new in wanted])
-
-
 @dataclass(frozen=True)
 class Version:
     """One state of a table.
 
     ``base`` has one row per record; ``log`` has the changes not yet merged into it. The version can
     answer reads as of ``merged_through`` or later. Reads before that go to older versions, back to
-    number ``oldest`` and instant ``earliest``.
+    number ``oldest`` and instant ``earliest``. ``last_batches`` has each stream's last commit.
     """
 
     spec: TableSpec
-    schema: Mapping
+    columns: Mapping
     number: int = -1
     instant: str = BEGINNING
     operation: str = "create"
@@ -123,12 +44,24 @@ class Version:
     earliest: str = BEGINNING
     oldest: int = 0
     last_batches: Mapping[str, int] = field(default_factory=dict)
-    rows_per_file: int | None = None
+
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson(self.columns)
 
     @property
     def parts(self) -> set[str]:
         return {part for folder in (*self.base, *self.log) for part in folder.parts}
 
+    def widened_for(self, incoming: StructType) -> Version:
+        """This version with a schema that can also hold ``incoming`` rows."""
+        return replace(self, columns=widen(self.schema, incoming).jsonValue())
+
+    def merged_into(self, base: Sequence[Folder]) -> Version:
+        """This version with all of its rows in ``base``, and no log."""
+        filled = [folder for folder in base if folder.parts]
+        return replace(self, base=filled, log=[], merged_through=self.instant)
+
     def to_json(self) -> str:
         return json.dumps(asdict(self))
 
@@ -141,19 +74,38 @@ class Version:
         return cls(**fields)
 
 
-def split_by_partition(
-    folders: Sequence[Folder], values: set[str | None]
-) -> tuple[list[Folder], list[Folder]]:
-    """The parts of ``folders`` that hold none of these partitions, and those that may hold some."""
-    kept, touched = [], []
-    for folder in folders:
-        if folder.subfolders is None:
-            touched.append(folder)
-            continue
-        hit = [name for name in folder.subfolders if partition_value(name) in values]
-        missed = [name for name in folder.subfolders if partition_value(name) not in values]
-        if hit:
-            touched.append(replace(folder, subfolders=hit))
-        if missed:
-            kept.append(replace(folder, subfolders=missed))
-    return kept, touched
+class VersionFiles:
+    """The stored versions of the table at ``path``, numbered from 0 without gaps."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._folder = f"{path}/versions"
+        self._files = FileSystem(spark, path)
+        self._known: dict[int, Version] = {}
+
+    def latest(self) -> Version | None:
+        """The last version. An endless stream leaves too many to list, so it is found by doubling."""
+        number, step = -1, 1
+        while step:
+            if self._files.exists(self._file(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        return self._get(number) if number >= 0 else None
+
+    def backwards_from(self, head: Version) -> Iterator[Version]:
+        """``head`` and the older versions that it keeps readable, newest first."""
+        return map(self._get, range(head.number, head.oldest - 1, -1))
+
+    def add(self, version: Version) -> None:
+        """Make a version visible, all at once. Fails if another writer has taken its number."""
+        self._files.publish_text(self._file(version.number), version.to_json())
+        self._known = {number: known for number, known in self._known.items() if number >= version.oldest}
+        self._known[version.number] = version
+
+    def _get(self, number: int) -> Version:
+        if number not in self._known:
+            self._known[number] = Version.from_json(self._files.read_text(self._file(number)))
+        return self._known[number]
+
+    def _file(self, number: int) -> str:
+        return f"{self._folder}/{number:010d}.json"
