@@ -6,21 +6,25 @@ from tests import awkward_data
 from tideledger.operators import joins
 from tideledger.session import build_session, temporary_settings
 
-DEFAULT_DATA_SETS = "awkward"
+SIZES = ("small_tables", "small_changes", "large_changes")
+
+# For each fixture of the query tests: the option that lists its values, the default, and the choices.
+OPTIONS = {
+    "data_dir": ("--data", "awkward", "awkward[:seed], empty, a folder in TEST_DATA_DIR"),
+    "chosen_size": ("--sizes", SIZES[0], ", ".join(SIZES)),
+}
 
 
 def pytest_addoption(parser):
-    parser.addoption(
-        "--data",
-        default=DEFAULT_DATA_SETS,
-        help="inputs of the query tests, comma-separated: awkward[:seed], empty, a folder in TEST_DATA_DIR",
-    )
+    for option, default, choices in OPTIONS.values():
+        parser.addoption(option, default=default, help=f"for the query tests, comma-separated: {choices}")
 
 
 def pytest_generate_tests(metafunc):
-    if "data_dir" in metafunc.fixturenames:
-        names = metafunc.config.getoption("--data", DEFAULT_DATA_SETS).split(",")
-        metafunc.parametrize("data_dir", names, indirect=True, scope="session")
+    for fixture, (option, default, _) in OPTIONS.items():
+        if fixture in metafunc.fixturenames:
+            values = metafunc.config.getoption(option, default).split(",")
+            metafunc.parametrize(fixture, values, indirect=True)
 
 
 @pytest.fixture(scope="session")
@@ -41,14 +45,24 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture(params=["small_tables", "small_changes", "large_changes"])
-def any_size(request, spark, monkeypatch):
-    """Runs a test on each kind of plan that the library picks by the size of its inputs."""
-    if request.param != "small_tables":
+def planning_for(size, spark, monkeypatch):
+    """Make the library pick the plans that it would for inputs of this size."""
+    if size != "small_tables":
         monkeypatch.setattr(joins, "estimated_bytes", lambda df: 2**50)
     no_broadcasts = {joins.BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with temporary_settings(spark, no_broadcasts if request.param == "large_changes" else {}):
-        yield request.param
+    return temporary_settings(spark, no_broadcasts if size == "large_changes" else {})
+
+
+@pytest.fixture(params=SIZES)
+def any_size(request, spark, monkeypatch):
+    with planning_for(request.param, spark, monkeypatch):
+        yield
+
+
+@pytest.fixture
+def chosen_size(request, spark, monkeypatch):
+    with planning_for(request.param, spark, monkeypatch):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -111,7 +111,7 @@ STATED_QUERIES = {
 
 
 @pytest.mark.parametrize("query", STATED_QUERIES, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_dir, query):
+def test_query_matches_its_sql(spark, data_dir, chosen_size, query):
     result = query(spark, data_dir)
     assert_matches_sql(result, STATED_QUERIES[query], data_dir)
     assert not re.search("Cartesian|NestedLoopJoin|EvalPython", last_plan(result))

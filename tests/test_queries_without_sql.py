@@ -35,6 +35,8 @@ from tideledger.sources.trips import trip_history
 from tideledger.tables import COPY_ON_WRITE, MERGE_ON_READ, KeyedTable, TableSpec
 from tideledger.tables.parquet import SMALL_FILE_BYTES
 
+pytestmark = pytest.mark.usefixtures("chosen_size")
+
 
 def assert_last_column_is_close(df, expected):
     """All columns are exact but the last, an estimate within 5% or within 2."""
