@@ -49,10 +49,10 @@ def test_a_job_catches_up_with_a_folder(run, tmp_path):
 
 def test_a_setting_that_a_job_lacks_is_refused(run, tmp_path):
     with pytest.raises(SystemExit, match="no setting max_file_bytes"):
-        run("stream", "sessions", tmp_path, "--folder", tmp_path, "--max-file-bytes", 1)
+        run("stream", "sessions", tmp_path, "--folder", tmp_path, "--set", "max_file_bytes=1")
 
 
-def test_a_query_is_run_by_name(spark, run, sample_dir, tmp_path):
-    run("query", "list_commits", sample_dir, "--save", tmp_path / "result")
+def test_a_query_is_run_by_name_with_its_parameters(spark, run, sample_dir, tmp_path):
+    run("query", "list_commits", sample_dir, "--set", "limit=7", "--save", tmp_path / "result")
     saved = spark.read.parquet(str(tmp_path / "result"))
-    assert rows_of(saved, "commit_no") == {(number,): 1 for number in range(1, 51)}
+    assert rows_of(saved, "commit_no") == {(number,): 1 for number in range(1, 8)}

@@ -180,6 +180,8 @@ def test_columns_are_added_and_widened(spark, tmp_path, table_type):
     table.upsert(frame(spark, "part string, id string, ts double, tip string", [("q", "b", 0.5, "x")]))
     assert rows_of(table.snapshot(), "ts", "tip") == Counter([(4.0, None), (0.5, "x")])
     assert dict(table.snapshot().dtypes)["ts"] == "double"
+    table.upsert(frame(spark, "part string, id string, ts string", [("r", "c", "late")]))
+    assert rows_of(KeyedTable(spark, table.path).snapshot(), "ts") == Counter([("4",), ("0.5",), ("late",)])
 
 
 @pytest.mark.parametrize(("kind", "value"), [("date", date(2021, 11, 24)), ("int", -7)])

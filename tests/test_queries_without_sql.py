@@ -7,10 +7,11 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.awkward_data import message, report, write_data_sets
-from tests.support import rows_of, sql_rows
+from tests.support import frame, rows_of, sql_rows
 from tests.version_order import version_order
 from tideledger.operators.inference import unclashed
-from tideledger.operators.messages import CLOCK_QUERY, OS_QUERY, SYSTEM_QUERY
+from tideledger.operators.keyed import OP
+from tideledger.operators.messages import CLOCK_QUERY, OS_QUERY, PACKAGES_QUERY, SYSTEM_QUERY
 from tideledger.operators.schemas import column_names
 from tideledger.plans import (
     delivery,
@@ -31,6 +32,7 @@ from tideledger.plans import (
     writes,
     writes_sql,
 )
+from tideledger.sources.datasets import MESSAGES
 from tideledger.sources.trips import trip_history
 from tideledger.tables import COPY_ON_WRITE, MERGE_ON_READ, KeyedTable, TableSpec
 from tideledger.tables.parquet import SMALL_FILE_BYTES
@@ -194,6 +196,17 @@ def test_both_table_types_end_up_equal_and_logging_writes_less(spark, sample_dir
     assert rows[MERGE_ON_READ, "replay"].bytes_written < rows[COPY_ON_WRITE, "replay"].bytes_written
 
 
+def test_a_second_refresh_of_the_inventory_changes_nothing(spark, tmp_path):
+    inventory = KeyedTable(spark, str(tmp_path), packages.INVENTORY_SPEC)
+    columns = "host_id string, pkg_name string, pkg_arch string, pkg_version string, unix_time bigint"
+    inventory.load(frame(spark, f"{columns}, origin string", [("h", "uninstalled", "", "", 1, "stored")]))
+    sent = message(0, report(PACKAGES_QUERY, "h", 2, {"name": "installed"}))
+    for expected in ({("uninstalled", "D"): 1, ("installed", "U"): 1}, {}):
+        before = inventory.last_instant
+        packages.refresh_inventory(inventory, frame(spark, MESSAGES.columns, [sent.values()]))
+        assert rows_of(inventory.incremental(before), "pkg_name", OP) == expected
+
+
 def test_a_second_refresh_of_the_totals_changes_nothing(spark, sample_dir, tmp_path):
     history = trip_history(spark, sample_dir)
     totals = KeyedTable(spark, str(tmp_path), TableSpec("driver"))

@@ -6,6 +6,8 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,21 +37,19 @@ JOBS = {
 }
 READ_VIEW = "records"
 
+_PARSERS = {"str": str, "int": int, "float": float, "Fraction": Fraction, "datetime": datetime.fromisoformat}
+
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on a broker topic, or on a folder that message files arrive in."""
     job_type = JOBS[args.job]
-    given = {"table_type": args.table_type, "max_file_bytes": args.max_file_bytes, "horizon": args.horizon}
-    settings = {name: value for name, value in given.items() if value is not None}
-    if unknown := settings.keys() - inspect.signature(job_type).parameters.keys():
-        raise SystemExit(f"the job {args.job} has no setting {', '.join(sorted(unknown))}")
+    job = job_type(spark, args.output, **_settings(job_type, args.set))
     if args.servers:
         messages = broker_stream(spark, args.servers, args.topic, dict(args.source_option))
     else:
         messages = folder_stream(spark, MESSAGES, args.folder, **dict(args.source_option))
-    job = job_type(spark, args.output, **settings)
     if args.catch_up:
         job.catch_up(messages, args.checkpoint)
     else:
@@ -111,7 +111,8 @@ def restore(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of data sets."""
-    _deliver(catalog()[args.name](spark, args.data_dir), args)
+    run = catalog()[args.name]
+    _deliver(run(spark, args.data_dir, **_settings(run, args.set)), args)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -143,6 +144,7 @@ def build_parser() -> argparse.ArgumentParser:
     querying = add(query)
     querying.add_argument("name", choices=sorted(catalog()), metavar="name", help="one of: %(choices)s")
     querying.add_argument("data_dir")
+    _add_pairs(querying, "--set", "a parameter of the query, such as instant or target_dir")
     _add_output_options(querying)
     return parser
 
@@ -161,11 +163,9 @@ def _add_stream_options(parser: argparse.ArgumentParser) -> None:
     source.add_argument("--servers", help="the broker's host:port list")
     source.add_argument("--folder", help="a folder of Parquet files with the message columns")
     parser.add_argument("--topic", default=DEFAULT_TOPIC)
-    parser.add_argument("--source-option", type=_pair, action="append", default=[], metavar="NAME=VALUE")
     parser.add_argument("--checkpoint", help="by default, a folder in the output")
-    parser.add_argument("--table-type", choices=TABLE_TYPES)
-    parser.add_argument("--max-file-bytes", type=int)
-    parser.add_argument("--horizon", metavar="INTERVAL", help="how long to remember a message: '7 days'")
+    _add_pairs(parser, "--source-option", "an option of Spark's stream reader")
+    _add_pairs(parser, "--set", "a setting of the job, such as table_type, max_file_bytes or horizon")
     pace = parser.add_mutually_exclusive_group()
     pace.add_argument("--every", metavar="INTERVAL", help="the time between batches, such as '30 seconds'")
     pace.add_argument("--catch-up", action="store_true", help="stop once all arrived messages are in")
@@ -188,6 +188,10 @@ def _add_output_options(parser: argparse.ArgumentParser) -> None:
     output.add_argument("--save", metavar="FOLDER", help="write all rows as Parquet to a new folder")
 
 
+def _add_pairs(parser: argparse.ArgumentParser, option: str, meaning: str) -> None:
+    parser.add_argument(option, type=_pair, action="append", default=[], metavar="NAME=VALUE", help=meaning)
+
+
 def _pair(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -195,6 +199,16 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _settings(target: Callable, given: Sequence[tuple[str, str]]) -> dict[str, object]:
+    """The given texts as optional arguments of a job or query, in the types that it declares."""
+    parameters = inspect.signature(target).parameters.values()
+    types = {p.name: p.annotation.removesuffix(" | None") for p in parameters if p.default is not p.empty}
+    for name, _ in given:
+        if name not in types:
+            raise SystemExit(f"{target.__name__} has no setting {name}; it has: {', '.join(types) or 'none'}")
+    return {name: _PARSERS[types[name]](text) for name, text in given}
+
+
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.save:
         rows.write.parquet(args.save)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # A new checkpoint starts at the oldest message, and offsets that the broker has lost are skipped.
 DEFAULT_OPTIONS = {"startingOffsets": "earliest", "failOnDataLoss": "false"}
+
+# The topic that the agents publish to.
 DEFAULT_TOPIC = "Orders1"
 
 

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tideledger.filesystem import FileSystem
 from tideledger.operators.schemas import conform, empty_frame
@@ -23,18 +24,21 @@ class Folder:
     """Parquet files that were written together.
 
     ``path`` is relative to the table, so that the table can be moved. ``subfolders`` are the
-    partitions that still count, or None if the folder isn't partitioned. An *attached* folder lies
-    outside the table, and ``columns`` is the SQL projection that gives it the table's columns.
+    partitions that still count, or None if the folder isn't partitioned. ``own_types`` has the columns
+    that the table has widened since, in their stored types.
+
+    An *attached* folder lies outside the table. Its ``own_types`` are its whole schema, and
+    ``projection`` is the SQL that gives it the table's columns.
     """
 
     path: str
-    schema: Mapping
     subfolders: Sequence[str] | None = None
-    columns: Sequence[str] = ()
+    own_types: Mapping[str, Mapping] = field(default_factory=dict)
+    projection: Sequence[str] = ()
 
     @property
     def is_attached(self) -> bool:
-        return bool(self.columns)
+        return bool(self.projection)
 
     @property
     def parts(self) -> list[str]:
@@ -43,12 +47,14 @@ class Folder:
             return [self.path]
         return [f"{self.path}/{name}" for name in self.subfolders]
 
-    def scan_schema(self, wanted: StructType) -> StructType:
-        """The ``wanted`` columns in the types that they are stored in. Absent ones read as null."""
-        stored = StructType.fromJson(self.schema)
-        if self.is_attached:
-            return stored
-        return StructType([stored[new.name] if new.name in stored.names else new for new in wanted])
+    def remembering(self, former: Sequence[StructField]) -> Folder:
+        """This folder in a table that no longer has these columns in their ``former`` types."""
+        return self if self.is_attached else replace(self, own_types={**_by_name(former), **self.own_types})
+
+    def scan_schema(self, table: StructType) -> StructType:
+        """The table's columns in the types that this folder has them in. Absent ones read as null."""
+        own = {name: StructField.fromJson(stored) for name, stored in self.own_types.items()}
+        return StructType(list(own.values()) if self.is_attached else [own.get(f.name, f) for f in table])
 
 
 class DataFolders:
@@ -69,23 +75,22 @@ class DataFolders:
         self._rows_per_file = write_folder(
             rows, f"{self._path}/{path}", layout, self._rows_per_file, is_distributed=is_distributed
         )
-        subfolders = self._subfolders(path) if layout.partition_by else None
-        folder = Folder(path, rows.schema.jsonValue(), subfolders)
+        folder = Folder(path, self._subfolders(path) if layout.partition_by else None)
         self._written.update(folder.parts)
         return folder
 
     def attached(self, path: str, schema: StructType, columns: Sequence[str]) -> tuple[Folder, DataFrame]:
         """An existing data set as a folder of this table, and its rows."""
         location = FileSystem(self._spark, path).qualified(path)
-        folder = Folder(location, schema.jsonValue(), columns=list(columns))
+        folder = Folder(location, own_types=_by_name(schema.fields), projection=list(columns))
         return folder, self._scan([folder], schema)
 
     def read(self, folders: Sequence[Folder], schema: StructType) -> DataFrame:
-        """The rows of ``folders`` in ``schema``, with one scan for all of one layout and the same types."""
+        """The rows of ``folders`` in their table's ``schema``, with one scan for all that are alike."""
         alike = defaultdict(list)
         for folder in folders:
-            alike[folder.subfolders is None, tuple(folder.columns), folder.scan_schema(schema)].append(folder)
-        scans = [conform(self._scan(group, stored), schema) for (_, _, stored), group in alike.items()]
+            alike[json.dumps([folder.subfolders is None, folder.own_types, folder.projection])].append(folder)
+        scans = [conform(self._scan(group, group[0].scan_schema(schema)), schema) for group in alike.values()]
         return reduce(DataFrame.union, scans) if scans else empty_frame(self._spark, schema)
 
     def free_own(self, needed: set[str]) -> None:
@@ -109,7 +114,7 @@ class DataFolders:
     def _scan(self, folders: Sequence[Folder], schema: StructType) -> DataFrame:
         first, reader = folders[0], self._spark.read.schema(schema)
         if first.is_attached:
-            return reader.parquet(*[folder.path for folder in folders]).selectExpr(*first.columns)
+            return reader.parquet(*[folder.path for folder in folders]).selectExpr(*first.projection)
         paths = [f"{self._path}/{part}" for folder in folders for part in folder.parts]
         if first.subfolders is None:
             return reader.parquet(*paths)
@@ -135,3 +140,7 @@ def split_by_partition(
         if missed:
             kept.append(replace(folder, subfolders=missed))
     return kept, touched
+
+
+def _by_name(columns: Sequence[StructField]) -> dict[str, Mapping]:
+    return {column.name: column.jsonValue() for column in columns}

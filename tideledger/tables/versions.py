@@ -55,7 +55,11 @@ class Version:
 
     def widened_for(self, incoming: StructType) -> Version:
         """This version with a schema that can also hold ``incoming`` rows."""
-        return replace(self, columns=widen(self.schema, incoming).jsonValue())
+        before = self.schema
+        after = widen(before, incoming)
+        retyped = [column for column in before if column.dataType != after[column.name].dataType]
+        base, log = ([folder.remembering(retyped) for folder in layer] for layer in (self.base, self.log))
+        return replace(self, columns=after.jsonValue(), base=base, log=log)
 
     def merged_into(self, base: Sequence[Folder]) -> Version:
         """This version with all of its rows in ``base``, and no log."""
