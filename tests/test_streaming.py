@@ -1,5 +1,6 @@
 """Streaming jobs under restarts, redelivery and late reports. All messages are made up for the tests."""
 
+import json
 import logging
 import os
 from collections import Counter
@@ -19,7 +20,7 @@ from tideledger.streaming.job import RestartDrill
 from tideledger.streaming.monitors import HourlyCounts, LatestReports, ResendFilter, RouteMetrics
 from tideledger.streaming.replica import TripReplica
 from tideledger.streaming.timelines import HardwareChanges, HardwareOsPairs, HostSessions
-from tideledger.tables import TABLE_TYPES
+from tideledger.tables import TABLE_TYPES, KeyedTable
 
 
 class Feed:
@@ -92,6 +93,28 @@ def test_a_redelivered_batch_leaves_no_second_copy_and_columns_can_be_added(spar
     assert rows_of(job.quarantine.stored_versions(), "reason") == {("empty",): 1}
 
 
+@pytest.mark.parametrize("job_type", [EventIngest, SnapshotIngest, PayloadRowIngest, HostItemIngest])
+def test_no_payload_can_fail_a_batch_or_get_lost(spark, tmp_path, job_type):
+    # Deliberately hostile members, and last one nested too deeply to count as JSON.
+    members = [
+        b'"twice": 1, "twice": 2',
+        '"*": 1, "tımestamp": 1, "id": 1, "İD": 1, "_metadata": 1, "_salt": 1, "a,;(){}=\\n": 1'.encode(),
+        b'"huge": 1e999, "long": ' + b"9" * 900,
+        b'"bytes": "\xff\xfe"',
+        ", ".join(f'"field{number}": 1.50' for number in range(2_500)).encode(),
+        b'"deep": ' + b"[" * 5_000 + b"]" * 5_000,
+    ]
+    sent = []
+    for number, text in enumerate(members):
+        own_keys = {**event(OS_QUERY, timestamp=number, rest=None), "hostIdentifier": f"host{number}"}
+        value = json.dumps(own_keys).encode().replace(b'"rest": null', text)
+        sent.append(message(number, value, arrival=BORDER + timedelta(seconds=number)))
+    job = Feed(spark, tmp_path, job_type).deliver(*sent)
+    tables = [KeyedTable(spark, str(versions.parent)) for versions in tmp_path.glob("output/*/versions")]
+    assert sum(len(table.snapshot().collect()) for table in tables) == len(sent)
+    assert rows_of(job.quarantine.snapshot(), "msg_offset") == {(len(sent) - 1,): 1}
+
+
 def test_a_logging_table_is_compacted_and_cleaned_along_the_way(spark, tmp_path):
     sent = [message(offset, event(OS_QUERY, version=str(offset))) for offset in range(6)]
     write_rows(MESSAGES, sent, MESSAGES.path(str(tmp_path)))

@@ -20,7 +20,7 @@ from pyspark.sql.types import (
 )
 
 from tideledger.functions.json import TYPED_MEMBERS, kind_of, parse_object
-from tideledger.operators.schemas import column_names
+from tideledger.operators.schemas import caseless, column_names
 from tideledger.workspace import materialize
 
 # The JSON kinds that a field may be expected to have. An object is expected as a dict of these.
@@ -149,8 +149,8 @@ def unclashed(field: str, reserved: Sequence[str] = ()) -> str:
     Names that start with an underscore are reserved for the library's own columns. A field that looks
     like a prefixed name gets the prefix too, so no two fields meet.
     """
-    stem = re.sub(r"\A(payload_)+", "", field.lower())
-    clashes = stem.startswith("_") or stem in {name.lower() for name in reserved}
+    stem = re.sub(r"\A(payload_)+", "", caseless(field))
+    clashes = stem.startswith("_") or stem in map(caseless, reserved)
     return f"payload_{field}" if clashes else field
 
 

@@ -30,6 +30,11 @@ def as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
+def caseless(name: str) -> str:
+    """The same text for all names that Spark takes for one column, such as ``id``, ``ID`` and ``ıd``."""
+    return name.replace("İ", "i").upper().lower()
+
+
 def column_names(fields: Iterable[str], existing: Iterable[str] = ()) -> dict[str, str]:
     """A column name for each JSON field.
 
@@ -37,10 +42,10 @@ def column_names(fields: Iterable[str], existing: Iterable[str] = ()) -> dict[st
     another spelling already owns it; then a checksum of the spelling is appended. Columns are never
     dropped, so a field gets the same name again in every later batch.
     """
-    owners = {name.lower(): name for name in existing}
+    owners = {caseless(name): name for name in existing}
     names = {}
     for field in fields:
-        owns_name = field and owners.setdefault(field.lower(), field) == field
+        owns_name = field and owners.setdefault(caseless(field), field) == field
         names[field] = field if owns_name else f"{field}_{zlib.crc32(field.encode()):08x}"
     return names
 

@@ -18,7 +18,11 @@ _PERCENTILE_ACCURACY = 10_000
 
 
 def schedule_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches in which a host missed scheduled runs of a query."""
+    """The stretches in which a host missed scheduled runs of a query.
+
+    ``missed_runs`` is the time between two consecutive runs in whole schedule intervals, rounded, less
+    one. It goes by the host's own clock, so late delivery causes no gap.
+    """
     runs = ops.reports(MESSAGES.read_for_parsing(spark, data_dir))
     series = ["host_id", "query_name"]
     start, end = F.col("lower.unix_time"), F.col("upper.unix_time")
@@ -56,7 +60,10 @@ def late_reports_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Data freshness: percentiles of the delay from a host's clock to arrival, per query and day."""
+    """Data freshness: percentiles of the delay from a host's clock to arrival, per query and day.
+
+    Each percentile is a real delay of nearly the right rank. Count and maximum are exact.
+    """
     lag = F.unix_millis("msg_timestamp") - 1000 * F.col("unix_time")
     ranks = {"p50_ms": 0.50, "p95_ms": 0.95, "p99_ms": 0.99}
     percentiles = F.percentile_approx(lag, list(ranks.values()), _PERCENTILE_ACCURACY)
@@ -72,7 +79,11 @@ def approx_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_active_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct hosts per hour, per day and overall, merged from stored hourly sketches."""
+    """Estimated distinct hosts per hour, per day and overall, merged from stored hourly sketches.
+
+    ``period`` is an hour of arrival, a date, or ``all``. Sketches of later hours can be merged with the
+    stored ones without reading any message again.
+    """
     hourly = (
         _reports(spark, data_dir, "host_id")
         .groupBy("query_name", utc_hour("msg_timestamp").alias("hour"))

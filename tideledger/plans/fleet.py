@@ -35,7 +35,11 @@ _MACHINE_MARKS = ("hardware_serial", "computer_name")
 
 
 def current_host_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per host with its latest hardware, time zone, operating system and package count."""
+    """One row per host with its latest hardware, time zone, operating system and package count.
+
+    Values come from the first payload row of each query's newest report; older reports don't fill in. A
+    package list may span many messages, so all those of the host's last run count.
+    """
     messages = MESSAGES.read_for_parsing(spark, data_dir)
     sources = {
         "computer_name": (SYSTEM_QUERY, "computer_name"),
@@ -63,7 +67,11 @@ def current_host_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def cpu_brand_census_as_of(
     spark: SparkSession, data_dir: str, as_of: datetime = CENSUS_TIME
 ) -> DataFrame:
-    """Hosts and cores per processor brand, as the inventory stood at a past time."""
+    """Hosts and cores per processor brand, as the inventory stood at a past time.
+
+    A host counts with the last system report that had arrived by then, or else with its stored device
+    row. Brands are compared without case and outer spaces.
+    """
     fields = ["cpu_brand", "cpu_logical_cores"]
     arrived = MESSAGES.read_for_parsing(spark, data_dir).where(F.col("msg_timestamp") <= as_of)
     sightings = ops.first_row_fields(arrived, [SYSTEM_QUERY], fields).unionByName(
@@ -79,7 +87,11 @@ def cpu_brand_census_as_of(
 
 
 def os_daily_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hosts per operating system version at the end of each day, carrying quiet hosts forward."""
+    """Hosts per operating system version at the end of each day, carrying quiet hosts forward.
+
+    On a day, a host runs what its newest report that has arrived so far says. Only a host's moves from
+    one version to another are added up, so hosts aren't repeated for every day.
+    """
     messages = MESSAGES.read_for_parsing(spark, data_dir)
     system = F.struct(
         filled_or("name", _UNKNOWN).alias("os_name"), filled_or("version", _UNKNOWN).alias("os_version")
@@ -102,7 +114,11 @@ def os_daily_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silent_hosts(spark: SparkSession, data_dir: str, quiet_hours: int = 24) -> DataFrame:
-    """Reconcile the device table with the topic: which hosts are active, silent or never heard."""
+    """Reconcile the device table with the topic: which hosts are active, silent or never heard.
+
+    A host is silent if its last report arrived more than ``quiet_hours`` before the topic's last
+    message.
+    """
     found = ops.reports(MESSAGES.read_for_parsing(spark, data_dir))
     heard = (
         ops.drop_repeats(found.select(*ARRIVAL_ORDER, "host_id"))
@@ -127,7 +143,10 @@ def silent_hosts(spark: SparkSession, data_dir: str, quiet_hours: int = 24) -> D
 
 
 def cloned_host_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Host ids reported with several serials, whose rows overwrite each other in a table by host."""
+    """Host ids reported with several serials, whose rows overwrite each other in a table by host.
+
+    ``top_serial`` is the serial that most of the id's reports carry.
+    """
     messages = MESSAGES.read_for_parsing(spark, data_dir)
     found = ops.drop_repeats(ops.first_row_fields(messages, [SYSTEM_QUERY], _MACHINE_MARKS))
     marks = found.unpivot("host_id", list(_MACHINE_MARKS), "mark", "value")
@@ -148,7 +167,10 @@ def cloned_host_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_host_identities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the host ids of one machine across rebuilds, by chains of shared serials or names."""
+    """Group the host ids of one machine across rebuilds, by chains of shared serials or names.
+
+    ``machine_id`` is the least host id of a group. An id that shares nothing is a group of its own.
+    """
     messages = MESSAGES.read_for_parsing(spark, data_dir)
     reported = ops.payload_rows(ops.reports(messages, [SYSTEM_QUERY], text_fields(*_MACHINE_MARKS)))
     stored = DEVICES.read(spark, data_dir).select("host_id", *_MACHINE_MARKS)

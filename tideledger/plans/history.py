@@ -39,7 +39,11 @@ def register_snapshot(spark: SparkSession, data_dir: str) -> None:
 
 
 def snapshot_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current trips, each with its partition path, record key and commit time."""
+    """The current trips, each with its partition path, record key and commit time.
+
+    A trip's last version counts, by commit, then event time, then change number. So a later commit wins
+    even with an older event time.
+    """
     register_snapshot(spark, data_dir)
     return spark.table(SNAPSHOT_VIEW).selectExpr(
         "_partition_path AS partition_path", "_record_key AS record_key", _COMMIT, *TRIP_VALUES
@@ -47,7 +51,10 @@ def snapshot_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_sql_fare_filter(spark: SparkSession, data_dir: str, min_fare: float = 20.0) -> DataFrame:
-    """The current trips with a fare above ``min_fare``, by SQL on the snapshot view."""
+    """The current trips with a fare above ``min_fare``, by SQL on the snapshot view.
+
+    The filter applies after the merge, so an older version that passes it never shows.
+    """
     register_snapshot(spark, data_dir)
     return spark.sql(
         f"SELECT fare, begin_lon, begin_lat, ts FROM {SNAPSHOT_VIEW} WHERE fare > :min_fare",
@@ -63,7 +70,10 @@ def snapshot_as_of(spark: SparkSession, data_dir: str, instant: str = PAST_INSTA
 def incremental_read(
     spark: SparkSession, data_dir: str, begin: str = PAST_INSTANT, end: str = LATER_INSTANT
 ) -> DataFrame:
-    """The last version of every trip changed after ``begin`` up to ``end``, deletes included."""
+    """The last version of every trip changed after ``begin`` up to ``end``, deletes included.
+
+    Applying these rows to the table as of ``begin`` gives the table as of ``end``.
+    """
     return as_trips(trip_history(spark, data_dir).incremental(begin, end), "op")
 
 
@@ -102,13 +112,19 @@ def change_feed(
 
 
 def commit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many records each commit inserted, updated and deleted, and the table's size afterwards."""
+    """How many records each commit inserted, updated and deleted, and the table's size afterwards.
+
+    ``void_deletes`` are deletes of keys that weren't live.
+    """
     statistics = trip_history(spark, data_dir).commit_statistics()
     return statistics.withColumnRenamed(COMMIT_TIME, "commit_time")
 
 
 def version_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trip version that was ever visible, with the instants between which it was."""
+    """Every trip version that was ever visible, with the instants between which it was.
+
+    ``valid_to`` is exclusive, and null for the rows of the current snapshot.
+    """
     intervals = trip_history(spark, data_dir).intervals()
     return intervals.select(*_KEY, "valid_from", "valid_to", "ended_by", "ts", "rider", "driver", "fare")
 

@@ -31,7 +31,11 @@ def normalize_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def routing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per query, the messages that routing by text would take, against routing by exact name."""
+    """Per query, the messages that routing by text would take, against routing by exact name.
+
+    ``misrouted_count`` only mention the query, and so reach its table wrongly. ``shared_count`` also
+    mention another query, and so reach two tables.
+    """
     routed = ops.with_route(MESSAGES.read_for_parsing(spark, data_dir))
     matches = ops.drop_repeats(routed.select(*MESSAGE_ID, "route", ops.mentioned_names().alias("loose")))
     counters = []
@@ -126,7 +130,10 @@ def number_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of offsets missing in each broker partition, which the ingest skips silently."""
+    """The stretches of offsets missing in each broker partition, which the ingest skips silently.
+
+    The arrival times on either side of a gap tell when the messages were lost.
+    """
     offsets = MESSAGES.read(spark, data_dir).select(*ARRIVAL_ORDER)
     lower, upper = F.col("lower.msg_offset"), F.col("upper.msg_offset")
     gaps = consecutive_pairs(offsets, ["msg_partition"], "msg_offset").where(lower + 1 < upper)

@@ -52,7 +52,10 @@ def refresh_host_packages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def package_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The packages installed, removed or changed between each host's consecutive runs."""
+    """The packages installed, removed or changed between each host's consecutive runs.
+
+    A package is a name and an architecture. Of several versions in one run, the greatest text counts.
+    """
     entries = package_entries(PACKAGE_HISTORY.read(spark, data_dir))
     package = ["pkg_name", "pkg_arch"]
     change_type = F.when(F.isnull("old_value"), "installed").when(F.isnull("new_value"), "removed")
@@ -68,7 +71,10 @@ def package_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def package_version_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every package, the versions that the fleet runs and on how many hosts."""
+    """For every package, the versions that the fleet runs and on how many hosts.
+
+    Each host counts with its latest run. ``share`` is of the hosts that have the package at all.
+    """
     installs = _installed(spark, data_dir).select("host_id", "pkg_name", "pkg_version").distinct()
     versions = installs.groupBy("pkg_name", "pkg_version").agg(F.count("*").alias("host_count"))
     packages = installs.groupBy("pkg_name").agg(F.count_distinct("host_id").alias("package_hosts"))
@@ -82,7 +88,10 @@ def package_version_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outdated_packages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The installed packages that are older than the newest version anywhere in the fleet."""
+    """The installed packages that are older than the newest version anywhere in the fleet.
+
+    Versions are ordered as a package manager does it. Those that don't start with a digit are ignored.
+    """
     installs = (
         _installed(spark, data_dir)
         .where(F.col("pkg_version").rlike(r"\A[0-9]"))
@@ -105,13 +114,19 @@ def outdated_packages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_hosts(
     spark: SparkSession, data_dir: str, threshold: Fraction = Fraction(4, 5)
 ) -> DataFrame:
-    """All pairs of hosts with nearly the same packages, such as machines built from one image."""
+    """All pairs of hosts with nearly the same packages, such as machines built from one image.
+
+    ``similarity`` is the share of the two hosts' package names that both have.
+    """
     pairs = similar_pairs(_installed(spark, data_dir), "host_id", "pkg_name", threshold)
     return pairs.toDF("host_a", "host_b", "shared_packages", "similarity")
 
 
 def cluster_hosts_by_packages(spark: SparkSession, data_dir: str, roles: int = 8) -> DataFrame:
-    """Learn host roles from the installed packages, without labels."""
+    """Learn host roles from the installed packages, without labels.
+
+    ``distance`` tells how untypical a host is of its role. The same input gives the same clusters.
+    """
     clustered = cluster_sets(_installed(spark, data_dir), "host_id", "pkg_name", roles)
     return clustered.withColumnRenamed("set_size", "package_count")
 

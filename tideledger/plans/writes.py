@@ -37,7 +37,10 @@ BATCH_SPEC = replace(TRIP_SPEC, precombine=BATCH_ORDER)
 
 
 def precombine_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The incoming batch reduced to one row per key, with the number of rows that competed."""
+    """The incoming batch reduced to one row per key, with the number of rows that competed.
+
+    The greatest event time wins, then the last to arrive. Rows without a uuid are left out.
+    """
     batch, _ = incoming_batch(spark, data_dir)
     winners = keyed.latest_with_count(batch, TRIP_KEY, BATCH_ORDER, "candidates")
     return winners.select("partitionpath", "uuid", *TRIP_VALUES, "update_id", "candidates")
@@ -58,7 +61,10 @@ def tag_incoming_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen the incoming keys against a Bloom filter, so that certain inserts can skip the lookup."""
+    """Screen the incoming keys against a Bloom filter, so that certain inserts can skip the lookup.
+
+    ``maybe_stored`` is true for every stored key, and for very few others.
+    """
     key = ["partitionpath", "uuid"]
     summary = KeyFilter.build(TRIPS.read(spark, data_dir).select(*key), new_folder(spark, "key-filter"))
     batch, _ = incoming_batch(spark, data_dir)

@@ -62,28 +62,43 @@ def useful_tasks(spark: SparkSession, stored_bytes: int) -> int:
     return min(stored_bytes // _BYTES_PER_PARSE_TASK + 1, spark.sparkContext.defaultParallelism)
 
 
+# The broker topic as a consumer gets it, in no order. Rows equal in partition and offset are copies.
 MESSAGES = Dataset(
     "messages",
     "msg_offset bigint, msg_partition int, topic string, msg_timestamp timestamp, "
     "msg_key binary, msg_value binary",
     spread_by=("msg_offset", "msg_partition"),
 )
+
+# Each host's hardware as it was known before the topic starts; one row per host.
 DEVICES = Dataset(
     "devices",
     "host_id string, unix_time bigint, board_version string, computer_name string, "
     "cpu_brand string, cpu_logical_cores string, cpu_microcode string, hardware_serial string",
 )
+
+# The packages that hosts reported before the topic starts. Rows may be repeated.
 PACKAGE_HISTORY = Dataset(
     "package_history",
     "host_id string, unix_time bigint, pkg_name string, pkg_version string, pkg_arch string, "
     "pkg_section string, pkg_size string",
 )
+
+# The base of the trip table: one row per partition path and uuid, with the commit that wrote it.
 TRIPS = Dataset("trips", f"{TRIP_COLUMNS}, commit_time string")
+
+# Changes logged on top of that base. ``op`` is U or D, and rows equal in ``change_id`` are copies.
 TRIP_LOG = Dataset("trip_log", f"change_id bigint, commit_time string, op string, {TRIP_COLUMNS}")
+
+# One unchecked batch of trips. ``update_id`` is unique and gives the order of arrival.
 TRIP_UPDATES = Dataset("trip_updates", f"update_id bigint, {TRIP_COLUMNS}")
+
+# Raw JSON trips, in batches named by their commit instant. ``line_id`` is unique.
 TRIP_FEED = Dataset(
     "trip_feed", "line_id bigint, batch_time string, json_text string", spread_by=("line_id",)
 )
+
+# Requests to remove a trip, a rider or a host.
 DELETE_REQUESTS = Dataset(
     "delete_requests",
     "request_id bigint, subject_kind string, subject_id string, partitionpath string, "

@@ -12,6 +12,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from tideledger.filesystem import FileSystem
+from tideledger.session import temporary_settings
 from tideledger.sources.datasets import Dataset, useful_tasks
 from tideledger.workspace import scratch_folder
 
@@ -77,7 +78,13 @@ def replay(
         return
     with scratch_folder(spark, "replay") as scratch:
         file_count = batches * useful_tasks(spark, stored_bytes // batches)
-        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / file_count))
-        writer.parquet(dataset.path(scratch))
+        _copy_into_files(rows, dataset.path(scratch), file_count)
         files = dataset.read(spark, scratch).inputFiles()
         yield Replay(spark, dataset, dataset.path(scratch), files, stored_bytes, batches)
+
+
+def _copy_into_files(rows: DataFrame, path: str, file_count: int) -> None:
+    writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / file_count))
+    # Without a floor on the size of a split, every row group of even a small file gets its own task.
+    with temporary_settings(rows.sparkSession, {"spark.sql.files.openCostInBytes": "1"}):
+        writer.parquet(path)

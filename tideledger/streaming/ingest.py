@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 from abc import abstractmethod
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,17 +60,20 @@ class RoutedIngest(StreamJob):
 
     @abstractmethod
     def route(self, messages: DataFrame) -> DataFrame:
-        """The message columns with ``route``, ``reason`` and the payload map ``row``."""
+        """The messages with their ``route``, ``reason`` and ``payload``, as :func:`_routed` gives them."""
 
     @abstractmethod
     def store(self, route: str, rows: DataFrame, content: RouteContent, batch: BatchId) -> None:
-        """Commit the batch's rows of one route."""
+        """Commit one route's payload rows. Each has its message's columns, ``pos`` and the map ``row``."""
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return self.route(stream)
 
     def write(self, rows: DataFrame, batch: BatchId) -> None:
-        with cached(rows) as routed:
+        with cached(rows) as messages:
+            exploded = messages.select("*", F.posexplode_outer("payload").alias("pos", "row")).drop("payload")
+            # A message that isn't stored has no position, and stays as one row.
+            routed = exploded.where(F.isnull("pos") | F.isnotnull("row"))
             contents = route_contents(routed)
             counts = {route: content.row_count for route, content in sorted(contents.items())}
             logger.info("Batch %d: %d rows %s", batch.number, sum(counts.values()), counts)
@@ -78,7 +82,7 @@ class RoutedIngest(StreamJob):
             concurrently(self.spark, writes)
 
     def _write_route(self, routed: DataFrame, batch: BatchId, route: str, content: RouteContent) -> None:
-        rows = routed.where(F.col("route") == route).withColumn(_DAY, day_partition("msg_timestamp"))
+        rows = routed.where(F.col("route") == route)
         if route == QUARANTINE:
             self.quarantine.commit(rows.select(*MESSAGES.schema.names, "reason", _DAY), batch=batch)
         else:
@@ -111,16 +115,17 @@ class EventIngest(RoutedIngest):
         self.events = self.table("events", spec, "timestamp string")
 
     def route(self, messages: DataFrame) -> DataFrame:
-        marked = messages.withColumn("is_routed", F.size(ops.mentioned_names()) > 0)
+        marked = messages.withColumn("target", F.when(F.size(ops.mentioned_names()) > 0, "events"))
         envelope = text_fields(*_PLAIN_MEMBERS).add("columns", TEXT_MEMBERS)
         opened = parse_object(marked, ops.message_text(), envelope, "envelope")
         row = F.col("envelope.columns")
         reason = (
-            F.when(F.isnull("envelope"), "not_object")
+            F.when(F.isnull("target"), None)
+            .when(F.isnull("envelope"), "not_object")
             .when(row.isNull(), "no_columns")
             .when(~is_filled(row["timestamp"]), "no_record_key")
         )
-        return _routed(opened, F.when(F.col("is_routed"), "events"), reason, row)
+        return _routed(opened, F.col("target"), reason, F.array(row))
 
     def store(self, route: str, rows: DataFrame, content: RouteContent, batch: BatchId) -> None:
         fields = self.payload.spread(content, self.events.schema.names)
@@ -162,10 +167,14 @@ class SnapshotIngest(RoutedIngest):
             F.isnotnull("envelope").alias("is_object"),
             ops.first_row().alias("first_row"),
         )
-        reason = F.when(~F.col("is_object"), "not_object").when(F.isnull("first_row"), "no_payload")
         per_query = opened.withColumn("query_name", F.explode_outer(ops.mentioned_names()))
+        reason = (
+            F.when(F.isnull("query_name"), None)
+            .when(~F.col("is_object"), "not_object")
+            .when(F.isnull("first_row"), "no_payload")
+        )
         filled = F.transform_values("first_row", lambda _, value: fill_empty(value, self.empty_text))
-        return _routed(per_query, F.col("query_name"), reason, filled, keep_value=True)
+        return _routed(per_query, F.col("query_name"), reason, F.array(filled), keep_value=True)
 
     def store(self, route: str, rows: DataFrame, content: RouteContent, batch: BatchId) -> None:
         table = self.tables[route]
@@ -205,8 +214,9 @@ class PayloadRowIngest(RoutedIngest):
         opened = ops.open_envelopes(messages, TEXT_MEMBERS, _PLAIN_MEMBERS)
         members = [F.col("envelope")[member].alias(member) for member in _PLAIN_MEMBERS]
         message = [value.alias(name) for name, value in ops.text_columns().items() if name != "value"]
-        header = F.struct(*message, hour_partition("msg_timestamp").alias(_HOUR), *members).alias("header")
-        return _routed_payload_rows(ops.validate(opened), F.col("query_name"), [header])
+        header = F.struct(*message, hour_partition("msg_timestamp").alias(_HOUR), *members)
+        checked = ops.validate(opened).withColumn("header", header)
+        return _routed(checked, F.col("query_name"), F.col("reason"), F.col("payload"), keep=["header"])
 
     def store(self, route: str, rows: DataFrame, content: RouteContent, batch: BatchId) -> None:
         table = self.tables[route]
@@ -245,7 +255,8 @@ class HostItemIngest(RoutedIngest):
 
     def route(self, messages: DataFrame) -> DataFrame:
         checked = ops.validate(ops.open_envelopes(messages, TEXT_MEMBERS))
-        return _routed_payload_rows(checked, F.lit("host_items"), ["query_name", "host_id", "unix_time"])
+        keep = ["query_name", "host_id", "unix_time"]
+        return _routed(checked, F.lit("host_items"), F.col("reason"), F.col("payload"), keep)
 
     def store(self, route: str, rows: DataFrame, content: RouteContent, batch: BatchId) -> None:
         package = F.array_join(F.array(F.col("row")["name"], F.col("row")["arch"]), ":", "")
@@ -281,29 +292,27 @@ class DeviceIngest(StreamJob):
 
 
 def _routed(
-    messages: DataFrame, target: Column, reason: Column, row: Column, keep_value: bool = False
+    messages: DataFrame,
+    target: Column,
+    reason: Column,
+    payload: Column,
+    keep: Sequence[str] = (),
+    keep_value: bool = False,
 ) -> DataFrame:
-    """Route to ``target``, or to quarantine if there is a ``reason``. No target, no route."""
-    route = F.when(target.isNull(), UNROUTED).when(reason.isNotNull(), QUARANTINE).otherwise(target)
-    is_stored = ~F.col("route").isin(UNROUTED, QUARANTINE)
-    routed = messages.select(
-        *MESSAGES.schema.names, route.alias("route"), reason.alias("reason"), row.alias("row")
-    )
-    needs_value = (F.col("route") == QUARANTINE) | F.lit(keep_value)
-    return routed.withColumns(
-        {"msg_value": F.when(needs_value, F.col("msg_value")), "row": F.when(is_stored, F.col("row"))}
-    )
-
+    """Route to quarantine if there is a ``reason``, else to ``target`` if there is one.
 
-def _routed_payload_rows(checked: DataFrame, target: Column, keep: list[str | Column]) -> DataFrame:
-    """A row for ``target`` per payload row of a report, and one for quarantine per other message."""
-    is_report = F.isnull("reason")
-    slim = checked.withColumn("msg_value", F.when(~is_report, F.col("msg_value"))).select(
+    The result gets cached, so only a message with a target keeps its ``payload`` rows, and only one
+    in quarantine its raw value, unless ``keep_value`` is set.
+    """
+    is_rejected = reason.isNotNull()
+    routed = messages.select(
         *MESSAGES.schema.names,
         *keep,
-        F.when(is_report, target).otherwise(QUARANTINE).alias("route"),
-        "reason",
-        F.when(is_report, F.col("payload")).alias("payload"),
+        day_partition("msg_timestamp").alias(_DAY),
+        F.when(is_rejected, QUARANTINE).otherwise(F.coalesce(target, F.lit(UNROUTED))).alias("route"),
+        reason.alias("reason"),
+        F.when(~is_rejected & target.isNotNull(), payload).alias("payload"),
     )
-    exploded = slim.select("*", F.posexplode_outer("payload").alias("pos", "row")).drop("payload")
-    return exploded.where(~is_report | F.isnotnull("row"))
+    if keep_value:
+        return routed
+    return routed.withColumn("msg_value", F.when(F.isnotnull("reason"), F.col("msg_value")))
