@@ -22,7 +22,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from tideledger.functions.columns import column, quoted
+from tideledger.functions.columns import column
 
 
 def as_struct(schema: StructType | str) -> StructType:
@@ -88,13 +88,12 @@ def conform(df: DataFrame, schema: StructType | str) -> DataFrame:
     schema = as_struct(schema)
     if df.schema.simpleString() == schema.simpleString():
         return df
-    selected = []
-    for field, origin in _origins(df.schema, schema):
-        if origin is not None and origin.simpleString() == field.simpleString():
-            selected.append(quoted(field.name))
-        else:
-            selected.append(_conformed_field(column, origin, field))
-    return df.select(*selected)
+    origins = _origins(df.schema, schema)
+    kept_types = [new.dataType for new, old in origins if old and old.simpleString() == new.simpleString()]
+    # ``to`` is quicker to plan, but rebuilds nested values and fails on a map with a repeated key.
+    if len(kept_types) == len(df.columns) and all(isinstance(kept, AtomicType) for kept in kept_types):
+        return df.to(schema)
+    return df.select(*[_conformed_field(column, old, new) for new, old in origins])
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:

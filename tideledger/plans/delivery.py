@@ -78,22 +78,26 @@ def approx_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_active_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_hosts(spark: SparkSession, data_dir: str, sketch_dir: str | None = None) -> DataFrame:
     """Estimated distinct hosts per hour, per day and overall, merged from stored hourly sketches.
 
-    ``period`` is an hour of arrival, a date, or ``all``. Sketches of later hours can be merged with the
-    stored ones without reading any message again.
+    The sketches go to the new folder ``sketch_dir``. :func:`active_hosts` can merge them with those of
+    later runs, without reading any message again.
     """
     hourly = (
         _reports(spark, data_dir, "host_id")
         .groupBy("query_name", utc_hour("msg_timestamp").alias("hour"))
         .agg(F.count("*").alias("reports"), distinct_sketch(F.col("host_id")).alias("hosts"))
     )
-    stored = write_and_read(hourly, new_folder(spark, "hourly-host-sketches"))
+    return active_hosts(write_and_read(hourly, sketch_dir or new_folder(spark, "hourly-host-sketches")))
+
+
+def active_hosts(sketches: DataFrame) -> DataFrame:
+    """Merge hourly sketches per query and ``period``: an hour of arrival, a date, or ``all``."""
     hour = utc_text("hour")
     periods = F.array(F.substring_index(hour, ":", 1), F.substring_index(hour, " ", 1), F.lit("all"))
     return (
-        stored.withColumn("period", F.explode(periods))
+        sketches.withColumn("period", F.explode(periods))
         .groupBy("query_name", "period")
         .agg(
             F.sum("reports").alias("report_count"),

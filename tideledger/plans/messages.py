@@ -59,7 +59,7 @@ def parse_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.drop_repeats(parsed.select(*MESSAGE_ID, *ops.ENVELOPE_COLUMNS.values()))
 
 
-def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_messages(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Sort messages into an accepted and a quarantine table, and list the latter with reasons.
 
     The two tables are sibling folders of one write, so each message is parsed once and no raw text is
@@ -71,7 +71,7 @@ def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
         "reason",
         F.when(F.col("reason").isNull(), "accepted").otherwise("quarantine").alias("table"),
     )
-    folder = new_folder(spark, "checked-messages")
+    folder = target_dir or new_folder(spark, "checked-messages")
     checked.write.partitionBy("table").parquet(folder)
     quarantine = spark.read.schema(checked.schema).parquet(folder).where("table = 'quarantine'")
     return ops.drop_repeats(quarantine.select(*MESSAGE_ID, "reason", ops.byte_count().alias("byte_count")))

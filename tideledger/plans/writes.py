@@ -60,13 +60,15 @@ def tag_incoming_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return looked_up.union(rejected.select("update_id", F.lit("reject"), F.lit(None), F.lit(0)))
 
 
-def key_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_prefilter(spark: SparkSession, data_dir: str, filter_dir: str | None = None) -> DataFrame:
     """Screen the incoming keys against a Bloom filter, so that certain inserts can skip the lookup.
 
-    ``maybe_stored`` is true for every stored key, and for very few others.
+    ``maybe_stored`` is true for every stored key, and for very few others. The filter goes to the new
+    folder ``filter_dir``, from which later batches can open it.
     """
     key = ["partitionpath", "uuid"]
-    summary = KeyFilter.build(TRIPS.read(spark, data_dir).select(*key), new_folder(spark, "key-filter"))
+    stored_keys = TRIPS.read(spark, data_dir).select(*key)
+    summary = KeyFilter.build(stored_keys, filter_dir or new_folder(spark, "key-filter"))
     batch, _ = incoming_batch(spark, data_dir)
     return summary.probe(batch.select(*key).distinct(), key, "maybe_stored")
 
