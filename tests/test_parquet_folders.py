@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of
@@ -37,10 +38,9 @@ def test_files_stay_within_the_limit_however_uneven_the_rows(spark, tmp_path, pa
     assert rows_of(read_folder(spark, str(tmp_path / "t"), rows.schema, "part")) == rows_of(rows)
 
 
-def test_an_existing_folder_is_replaced_only_on_request(spark, tmp_path):
+def test_an_existing_folder_is_never_replaced(spark, tmp_path):
     path = str(tmp_path / "t")
     write_folder(spark.range(2), path, Layout())
-    with pytest.raises(Exception, match="already exists"):
-        write_folder(spark.range(1), path, Layout())
-    write_folder(spark.range(1), path, Layout(), mode="overwrite")
-    assert spark.read.parquet(path).count() == 1
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_folder(spark.range(1), path, Layout(max_file_bytes=1))
+    assert spark.read.parquet(path).count() == 2

@@ -58,6 +58,13 @@ def test_the_version_before_an_upsert_stays_readable(spark, sample_dir, written_
     assert loaded.parts & merged.parts
 
 
+def test_partition_folders_replace_earlier_content_and_keep_their_limit(spark, inputs, sample_dir, tmp_path):
+    writes.write_bounded_partition_folders(spark, inputs, table_dir=str(tmp_path))
+    rows = writes.write_bounded_partition_folders(spark, sample_dir, 20_000, 3, str(tmp_path)).collect()
+    assert sum(row.row_count for row in rows) == TRIPS.read(spark, sample_dir).count()
+    assert max(row.file_count for row in rows) > 3 and max(row.largest_file_bytes for row in rows) <= 20_000
+
+
 def test_an_insert_only_write_accounts_for_every_incoming_row(spark, inputs, written_table):
     inserted = writes.insert_unique_keys(spark, inputs).count() - TRIPS.read(spark, inputs).count()
     reasons = rows_of(spark.read.parquet(f"{written_table().path}/set_aside"), "reason")

@@ -43,13 +43,21 @@ _MASK = chr(0xFDD0)
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
 _VALUE_END = r"\s*+[,}\]]"
+# From the end of the last match: all up to the next number outside a string, then that number.
 _NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})(?={_VALUE_END})'
+# A masked number inside JSON text, with its escaped quotes; or the mask at the start of a whole value.
 _MASKED_NUMBER = rf'\\"{_MASK}({_NUMBER})\\"|(?<="){_MASK}(?={_NUMBER}")'
 
-# A double prints a number differently only if it has an exponent, a trailing zero, many digits or a
-# tiny value. The first pattern finds any number that is no integer, and is much cheaper.
+# Any number that is no integer. This is much cheaper to search for than those that get respelled.
 _FRACTION_OR_EXPONENT = r"[.eE][-+0123456789]+\s*[,}\]]"
-_RESPELLED = rf"(?:\d[eE][-+]?|\.\d+(?=0\b)|\.\d{{7}}|\d{{8}}\.|0\.000)\d++{_VALUE_END}"
+_RESPELLED_FOR = {
+    "an exponent": r"\d[eE][-+]?\d++",
+    "a trailing zero": r"\.\d+0",
+    "a long fraction": r"\.\d{8,}+",
+    "a large value": r"\d{8}\.\d++",
+    "a tiny value": r"0\.000\d++",
+}
+_RESPELLED = f"(?:{'|'.join(_RESPELLED_FOR.values())}){_VALUE_END}"
 
 
 def text_fields(*names: str) -> StructType:

@@ -29,7 +29,7 @@ from tideledger.sources.trips import (
     trip_requests,
 )
 from tideledger.tables import MERGE_ON_READ, KeyedTable
-from tideledger.tables.parquet import SMALL_FILE_BYTES, Layout, read_folder, write_folder
+from tideledger.tables.parquet import SMALL_FILE_BYTES, read_folder
 from tideledger.workspace import cached, materialize, new_folder
 
 BATCH_INSTANT = "20211115030000"
@@ -76,7 +76,7 @@ def key_prefilter(spark: SparkSession, data_dir: str, filter_dir: str | None = N
 def upsert_copy_on_write(spark: SparkSession, data_dir: str, instant: str = BATCH_INSTANT) -> DataFrame:
     """Store the trips by partition, then merge the batch, rewriting only the partitions it touches."""
     table = KeyedTable(spark, new_folder(spark, "trips"), BATCH_SPEC)
-    table.load(TRIPS.read(spark, data_dir).withColumnRenamed("commit_time", COMMIT_TIME))
+    table.load(_stored_trips(spark, data_dir))
     batch, rejected = incoming_batch(spark, data_dir)
     _write(table, lambda: table.upsert(batch, instant), set_aside=rejected)
     return as_trips(table.snapshot())
@@ -155,13 +155,17 @@ def write_bounded_partition_folders(
     data_dir: str,
     max_file_bytes: int = SMALL_FILE_BYTES,
     parallelism: int | None = None,
+    table_dir: str | None = None,
 ) -> DataFrame:
-    """Write the trips as partition folders of size-bounded files, and describe what reads back."""
-    trips, target = TRIPS.read(spark, data_dir), new_folder(spark, "trips-by-partition")
-    layout = Layout("partitionpath", ["uuid"], max_file_bytes, parallelism)
-    write_folder(trips, target, layout, mode="overwrite")
+    """Overwrite a table with the trips, in partition folders of size-bounded files, and describe those.
+
+    The folders are read back as plain Parquet, with each partition path taken from its folder's name.
+    """
+    spec = replace(TRIP_SPEC, max_file_bytes=max_file_bytes, write_parallelism=parallelism)
+    table = KeyedTable(spark, table_dir or new_folder(spark, "trips-by-partition"), spec)
+    table.load(_stored_trips(spark, data_dir))
     per_file = (
-        read_folder(spark, target, trips.schema, "partitionpath")
+        read_folder(spark, table.data_path, table.schema, "partitionpath", table.partition_folders())
         .groupBy("_metadata.file_name", "_metadata.file_size", "partitionpath")
         .agg(
             F.count("*").alias("row_count"),
@@ -180,5 +184,9 @@ def write_bounded_partition_folders(
     )
 
 
+def _stored_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TRIPS.read(spark, data_dir).withColumnRenamed("commit_time", COMMIT_TIME)
+
+
 def _write(table: KeyedTable, commit: Callable[[], bool], set_aside: DataFrame) -> None:
     concurrently(table.spark, [commit, lambda: set_aside.write.parquet(f"{table.path}/set_aside")])

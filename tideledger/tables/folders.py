@@ -61,6 +61,7 @@ class DataFolders:
     """Writes, reads and frees the folders of the table at ``path``."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None) -> None:
+        self.root = f"{path}/{_DATA}"
         self._spark = spark
         self._path = path
         self._partition_by = partition_by
@@ -103,7 +104,7 @@ class DataFolders:
         """The full paths of all stored parts but the ``needed`` ones, whoever wrote them."""
         partly_needed = {part.rpartition("/")[0] for part in needed}
         stored = []
-        for name in self._files.names(f"{self._path}/{_DATA}"):
+        for name in self._files.names(self.root):
             folder = f"{_DATA}/{name}"
             if folder in partly_needed:
                 stored += [f"{folder}/{subfolder}" for subfolder in self._subfolders(folder)]
@@ -118,7 +119,7 @@ class DataFolders:
         paths = [f"{self._path}/{part}" for folder in folders for part in folder.parts]
         if first.subfolders is None:
             return reader.parquet(*paths)
-        return read_folder(self._spark, f"{self._path}/{_DATA}", schema, self._partition_by, paths)
+        return read_folder(self._spark, self.root, schema, self._partition_by, paths)
 
     def _subfolders(self, folder: str) -> list[str]:
         return [name for name in self._files.names(f"{self._path}/{folder}") if "=" in name]

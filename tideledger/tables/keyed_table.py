@@ -77,6 +77,11 @@ class KeyedTable:
     def schema(self) -> StructType:
         return self._head.schema
 
+    @property
+    def data_path(self) -> str:
+        """The folder from which partition discovery has to start."""
+        return self._folders.root
+
     @property
     def last_instant(self) -> str:
         return self._head.instant
@@ -109,6 +114,11 @@ class KeyedTable:
         rows = self._folders.read(self._head.base, self.schema)
         return self._with_metadata(rows.where(is_live()).drop(OP))
 
+    def partition_folders(self) -> list[str]:
+        """The ``name=value`` folders of the current base, for readers of plain Parquet."""
+        partitioned = [folder for folder in self._head.base if folder.subfolders]
+        return [f"{self.path}/{part}" for folder in partitioned for part in folder.parts]
+
     def stored_versions(self) -> DataFrame:
         """Every row version in the current base and log, unmerged."""
         return self._folders.read([*self._head.base, *self._head.log], self.schema)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -46,14 +47,9 @@ class Layout:
 
 
 def write_folder(
-    df: DataFrame,
-    path: str,
-    layout: Layout,
-    rows_per_file: int | None = None,
-    mode: str = "errorifexists",
-    is_distributed: bool = False,
+    df: DataFrame, path: str, layout: Layout, rows_per_file: int | None = None, is_distributed: bool = False
 ) -> int | None:
-    """Write ``df`` as the whole content of ``path``; ``mode`` is errorifexists or overwrite.
+    """Write ``df`` to the new folder ``path``. A folder that exists is refused, never replaced.
 
     The rows go through :func:`distribute` first, unless they are suitably distributed already.
 
@@ -61,17 +57,15 @@ def write_folder(
     writing, and those that came out too large are split until each fits or holds a single row.
     Returns the rows per file that the measurements suggest for the next write of similar data.
     """
-    if mode not in ("errorifexists", "overwrite"):
-        raise ValueError(f"a folder is written whole; mode {mode!r} isn't supported")
     if not is_distributed:
         df = distribute(df, layout)
     if layout.partition_by and _is_text(df.schema, layout.partition_by):
         df = df.withColumn(layout.partition_by, _escaped(column(layout.partition_by)))
     if layout.max_file_bytes is None:
-        _write(df, path, layout, 0, mode)
+        _write(df, path, layout, 0, "errorifexists")
         return None
     first_guess = layout.max_file_bytes // (_FIRST_GUESS_BYTES_PER_VALUE * len(df.columns))
-    _write(df, path, layout, rows_per_file or max(first_guess, 1), mode)
+    _write(df, path, layout, rows_per_file or max(first_guess, 1), "errorifexists")
     return _split_large_files(df.sparkSession, path, df.schema, layout) or rows_per_file
 
 
@@ -101,7 +95,8 @@ def read_folder(
 
     The declared schema keeps a value such as ``0042`` from being discovered as a number.
     """
-    stored = spark.read.schema(schema).option("basePath", path).parquet(*(only or [path]))
+    paths = [path] if only is None else only
+    stored = spark.read.schema(schema).option("basePath", path).parquet(*paths)
     if not _is_text(schema, partition_by):
         return stored
     value = column(partition_by)
@@ -135,29 +130,30 @@ def _write(df: DataFrame, path: str, layout: Layout, rows_per_file: int, mode: s
 
 
 def _split_large_files(spark: SparkSession, path: str, schema: StructType, layout: Layout) -> int | None:
-    """Bring the files just written to ``path`` within the limit. Returns a fitting rows per file.
+    """Bring the files of a folder that was just created within the limit. Returns a fitting rows per file.
 
     Only footers are read to measure the files, and only the names of the large ones are collected.
     """
     files, limit = FileSystem(spark, path), layout.max_file_bytes
-    if files.size(path) <= limit:
+    total_bytes = files.size(path)
+    if total_bytes <= limit:
         return None
     reader = spark.read.schema(schema).option("basePath", path)
-    is_large = (F.col("file_size") > limit) & (F.col("count") > 1)
     while True:
-        rows, size, large = (
-            reader.parquet(path)
-            .groupBy("_metadata.file_path", "_metadata.file_size")
-            .count()
-            .agg(F.sum("count"), F.sum("file_size"), F.collect_list(F.when(is_large, F.struct("*"))))
-            .first()
+        located = reader.parquet(path).selectExpr("_metadata.file_path", "_metadata.file_size")
+        measured = (
+            located.rollup("file_path")
+            .agg(F.count("*").alias("rows"), F.max("file_size").alias("bytes"))
+            .where(F.isnull("file_path") | ((F.col("bytes") > limit) & (F.col("rows") > 1)))
+            .collect()
         )
+        large = [file for file in measured if file.file_path]
         if not large:
-            return _fitting_rows(rows, size, limit) if rows else None
-        paths = [unquote(file["file_path"]) for file in large]
-        fitting = _fitting_rows(
-            sum(file["count"] for file in large), sum(file["file_size"] for file in large), limit
-        )
+            return next((_fitting_rows(total.rows, total_bytes, limit) for total in measured), None)
+        paths = [unquote(file.file_path) for file in large]
+        rows, size = sum(file.rows for file in large), sum(file.bytes for file in large)
+        # At least halving the files ends the loop soon, even where a few rows make up most of a file.
+        fitting = min(_fitting_rows(rows, size, limit), math.ceil(rows / len(large) / 2))
         _write(reader.parquet(*paths), path, layout, fitting, "append")
         for replaced in paths:
             files.discard(replaced)
