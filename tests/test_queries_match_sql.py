@@ -115,3 +115,19 @@ def test_query_matches_its_sql(spark, data_dir, chosen_size, query):
     result = query(spark, data_dir)
     assert_matches_sql(result, STATED_QUERIES[query], data_dir)
     assert not re.search("Cartesian|NestedLoopJoin|EvalPython", last_plan(result))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        ingest.ingest_restart_from_checkpoint,
+        streams.stream_host_sessions,
+        streams.stream_hardware_changes,
+        streams.stream_join_hardware_os,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_upkeep_after_every_batch_changes_no_result(spark, data_dir, monkeypatch, query):
+    monkeypatch.setattr("tideledger.streaming.job.COMPACT_EVERY", 1)
+    monkeypatch.setattr("tideledger.streaming.job.RETAIN_COMMITS", 2)
+    assert_matches_sql(query(spark, data_dir), STATED_QUERIES[query], data_dir)

@@ -29,6 +29,7 @@ def written_table(spark, tmp_path):
         (versions,) = tmp_path.glob("*/versions")
         return KeyedTable(spark, str(versions.parent))
 
+    # Spark normally refuses to change the checkpoint folder of a running session.
     with temporary_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with temporary_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
             yield open_table

@@ -203,10 +203,11 @@ def _settings(target: Callable, given: Sequence[tuple[str, str]]) -> dict[str, o
     """The given texts as optional arguments of a job or query, in the types that it declares."""
     parameters = inspect.signature(target).parameters.values()
     types = {p.name: p.annotation.removesuffix(" | None") for p in parameters if p.default is not p.empty}
+    parsers = {name: _PARSERS[declared] for name, declared in types.items() if declared in _PARSERS}
     for name, _ in given:
-        if name not in types:
-            raise SystemExit(f"{target.__name__} has no setting {name}; it has: {', '.join(types) or 'none'}")
-    return {name: _PARSERS[types[name]](text) for name, text in given}
+        if name not in parsers:
+            raise SystemExit(f"{target.__name__} has no setting {name}; its settings are {list(parsers)}")
+    return {name: parsers[name](text) for name, text in given}
 
 
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:

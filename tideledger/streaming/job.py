@@ -105,7 +105,9 @@ class StreamJob(ABC):
         self.write(rows, batch)
 
     def _settings(self, state_partitions: int | None) -> dict[str, str]:
-        return {}
+        """Settings for the stream's own session."""
+        # Otherwise a cached batch keeps all its shuffle partitions, and writes a tiny file from each.
+        return {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 class StatefulJob(StreamJob):
@@ -125,7 +127,9 @@ class StatefulJob(StreamJob):
             self.write(self.spark.read.schema(rows.schema).parquet(scratch), batch)
 
     def _settings(self, state_partitions: int | None) -> dict[str, str]:
-        settings = {} if self.spark.conf.get(_STATE_PROVIDER, None) else dict(_STATE_ON_DISK)
+        settings = super()._settings(state_partitions)
+        if not self.spark.conf.get(_STATE_PROVIDER, None):
+            settings |= _STATE_ON_DISK
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         return settings
