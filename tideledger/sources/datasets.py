@@ -25,11 +25,11 @@ TRIP_COLUMNS = (
 
 @dataclass(frozen=True)
 class Dataset:
-    """A stored input. Those that hold JSON text name the columns to ``spread_by`` for parsing."""
+    """A stored input."""
 
     name: str
     columns: str
-    spread_by: tuple[str, ...] = ()
+    holds_json: bool = False
 
     @property
     def schema(self) -> StructType:
@@ -43,18 +43,15 @@ class Dataset:
 
     def read_for_parsing(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """:meth:`read`, with enough tasks to keep all cores parsing."""
-        rows = self.read(spark, data_dir)
-        stored_bytes = estimated_bytes(rows)
-        return self.spread(rows, stored_bytes, scan_tasks=stored_bytes // _BYTES_PER_SCAN_TASK + 1)
+        return spread(self.read(spark, data_dir))
 
-    def spread(self, rows: DataFrame, stored_bytes: int, scan_tasks: int) -> DataFrame:
-        """Repartition an input whose scan leaves most cores idle. Large inputs stay as they are."""
-        tasks = useful_tasks(rows.sparkSession, stored_bytes)
-        if not self.spread_by or 2 * scan_tasks > tasks:
-            return rows
-        # Bringing copies together saves a later shuffle, but is safe only if one task could take all.
-        is_tiny = stored_bytes <= 4 * _BYTES_PER_SCAN_TASK
-        return rows.repartition(tasks, *(self.spread_by if is_tiny else ()))
+
+def spread(rows: DataFrame, stored_bytes: int | None = None, scan_tasks: int | None = None) -> DataFrame:
+    """Deal out the rows of a scan that would leave most cores idle."""
+    stored_bytes = estimated_bytes(rows) if stored_bytes is None else stored_bytes
+    scan_tasks = scan_tasks or stored_bytes // _BYTES_PER_SCAN_TASK + 1
+    tasks = useful_tasks(rows.sparkSession, stored_bytes)
+    return rows if 2 * scan_tasks > tasks else rows.repartition(tasks)
 
 
 def useful_tasks(spark: SparkSession, stored_bytes: int) -> int:
@@ -67,7 +64,7 @@ MESSAGES = Dataset(
     "messages",
     "msg_offset bigint, msg_partition int, topic string, msg_timestamp timestamp, "
     "msg_key binary, msg_value binary",
-    spread_by=("msg_offset", "msg_partition"),
+    holds_json=True,
 )
 
 # Each host's hardware as it was known before the topic starts; one row per host.
@@ -94,9 +91,7 @@ TRIP_LOG = Dataset("trip_log", f"change_id bigint, commit_time string, op string
 TRIP_UPDATES = Dataset("trip_updates", f"update_id bigint, {TRIP_COLUMNS}")
 
 # Raw JSON trips, in batches named by their commit instant. ``line_id`` is unique.
-TRIP_FEED = Dataset(
-    "trip_feed", "line_id bigint, batch_time string, json_text string", spread_by=("line_id",)
-)
+TRIP_FEED = Dataset("trip_feed", "line_id bigint, batch_time string, json_text string", holds_json=True)
 
 # Requests to remove a trip, a rider or a host.
 DELETE_REQUESTS = Dataset(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tideledger.filesystem import FileSystem
 from tideledger.session import temporary_settings
-from tideledger.sources.datasets import Dataset, useful_tasks
+from tideledger.sources.datasets import Dataset, spread, useful_tasks
 from tideledger.workspace import scratch_folder
 
 DEFAULT_BATCHES = 3
@@ -50,7 +50,9 @@ class Replay:
         stream = folder_stream(
             self.spark, self.dataset, self.folder, maxFilesPerTrigger=self.files_per_batch, **options
         )
-        return self.dataset.spread(stream, self.stored_bytes // self.batches, self.files_per_batch)
+        if not self.dataset.holds_json:
+            return stream
+        return spread(stream, self.stored_bytes // self.batches, self.files_per_batch)
 
     def beginning(self) -> DataFrame:
         """The stream as it is when only its first few files have arrived."""
