@@ -87,3 +87,8 @@ def narrow_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     if not broadcast_pays(wanted, rows):
         return rows
     return lookup_join(rows, F.broadcast(wanted.distinct()), wanted.columns, "left_semi")
+
+
+def measured_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """:func:`lookup_join` that leaves wide ``rows`` in place if a stored ``lookup`` fits a broadcast."""
+    return lookup_join(rows, F.broadcast(lookup) if fits_broadcast(lookup) else lookup, keys, how)
