@@ -5,11 +5,12 @@ Where an operator's output is as large as the corpus, the job reports digests of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideledger.llm import bpe, language_id, token_shards
+from tideledger.llm import bpe, language_id, pii, repeated_passages, token_shards
 from tideledger.llm.corpus import DOCUMENTS, in_fold, read_texts
+from tideledger.llm.pii_rules import BASE_KINDS, DISCOVERED
 from tideledger.llm.tokenization import library_token_ids
 from tideledger.workspace import new_folder
 
@@ -41,3 +42,36 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_id.fit(DOCUMENTS.read(spark, data_dir).where(~held_out))
     predicted = model.predict(read_texts(spark, data_dir))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data: counts by kind, and spans as ``kind:start:end`` joined by commas.
+
+    ``base_sha256`` is the digest of the spans that were recognised by their form alone.
+    """
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return pii.find_personal_data(read_texts(spark, data_dir)).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS],
+        F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        F.size(of_kinds(DISCOVERED)).cast("long").alias("n_discovered"),
+    )
+
+
+def repeated_passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when 50-byte strings of earlier ones are cut, and SHA-256 of the rest."""
+    lost = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
+    return repeated_passages.remove_repeats(read_texts(spark, data_dir), length=50).select(
+        "doc_id",
+        F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes"),
+        lost.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
