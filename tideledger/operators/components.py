@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideledger.operators.joins import lookup_join
-from tideledger.workspace import materialize
+from tideledger.workspace import IterationState
 
 
 def link_by_shared_values(sightings: DataFrame, node: str, value: Sequence[str]) -> DataFrame:
@@ -23,15 +23,17 @@ def link_by_shared_values(sightings: DataFrame, node: str, value: Sequence[str])
     return lookup_join(sightings, shared, value).select(F.col(node).alias("a"), "b")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, folder: str | None = None) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for the edges ``a``, ``b``.
 
-    Roots themselves and nodes without edges have no row.
+    Roots themselves and nodes without edges have no row. The result is stored in ``folder``, or else in
+    the shared folder; each pass's table is freed once the next is written.
     """
     pointers = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    pointers = materialize(pointers.where(F.col("node") > F.col("root")).distinct())
+    state = IterationState(folder)
+    pointers = state.replace(pointers.where(F.col("node") > F.col("root")).distinct())
     while not _are_stars(pointers):
-        pointers = materialize(_small_star(_large_star(pointers)))
+        pointers = state.replace(_small_star(_large_star(pointers)))
     return pointers
 
 

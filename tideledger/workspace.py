@@ -55,6 +55,24 @@ def materialize(df: DataFrame, scratch: str | None = None) -> DataFrame:
     return write_and_read(df, f"{parent}/step-{uuid.uuid4().hex}")
 
 
+class IterationState:
+    """The table of a loop's latest pass, in ``scratch`` or else in the shared folder."""
+
+    def __init__(self, scratch: str | None = None) -> None:
+        self._scratch = scratch
+        self._written: str | None = None
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Store ``df``, then remove the previous pass's table."""
+        spark = df.sparkSession
+        path = f"{self._scratch or shared_folder(spark)}/pass-{uuid.uuid4().hex}"
+        stored = write_and_read(df, path)
+        if self._written:
+            FileSystem(spark, path).discard(self._written)
+        self._written = path
+        return stored
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` in memory or on disk for the several actions of a block, then release it."""
