@@ -15,6 +15,9 @@ LABELS = Dataset("labels", "doc_id bigint, quality int, toxic int")
 # Evaluation items, which must not appear in training data.
 BENCHMARK = Dataset("benchmark", "item_id bigint, text string")
 
+# The fold, and the number of folds, whose toxicity labels are never learned from.
+TOXICITY_HOLDOUT = (0, 5)
+
 
 def read_texts(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
     """``doc_id`` and ``text`` of all documents, in enough tasks to keep the cores busy."""
@@ -24,3 +27,7 @@ def read_texts(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFr
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
+
+
+def toxicity_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LABELS.read(spark, data_dir).where(~in_fold(*TOXICITY_HOLDOUT))

@@ -8,8 +8,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideledger.llm import bpe, language_id, pii, repeated_passages, token_shards
-from tideledger.llm.corpus import DOCUMENTS, in_fold, read_texts
+from tideledger.llm import (
+    bpe,
+    decontamination,
+    language_id,
+    lm_scoring,
+    near_duplicates,
+    pii,
+    repeated_passages,
+    token_shards,
+    toxicity,
+)
+from tideledger.llm.corpus import (
+    BENCHMARK,
+    DOCUMENTS,
+    TOXICITY_HOLDOUT,
+    in_fold,
+    read_texts,
+    toxicity_training_labels,
+)
 from tideledger.llm.pii_rules import BASE_KINDS, DISCOVERED
 from tideledger.llm.tokenization import library_token_ids
 from tideledger.workspace import new_folder
@@ -27,6 +44,30 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, and which, as ``item:edit distance``."""
+    searched = decontamination.find_leaks(read_texts(spark, data_dir), BENCHMARK.read(spark, data_dir))
+    named = F.transform("leaks", lambda leak: F.concat_ws(":", leak["item_id"], leak["distance"]))
+    return searched.select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").alias("n_items"),
+        F.array_join(named, ",").alias("items"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, and whether its label was held out from learning."""
+    docs = read_texts(spark, data_dir)
+    model = toxicity.fit(docs, toxicity_training_labels(spark, data_dir))
+    return model.score(docs).select(
+        "doc_id",
+        in_fold(*TOXICITY_HOLDOUT).alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
 def packed_token_index(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the corpus as token shards, and read back each document's place, length and CRC-32."""
     folder = folder or new_folder(spark, "tokens")
@@ -36,6 +77,21 @@ def packed_token_index(spark: SparkSession, data_dir: str, folder: str | None =
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group, where links share at least 80 % of their pairs of consecutive words."""
+    return near_duplicates.near_duplicate_groups(read_texts(spark, data_dir), shingle_words=2, threshold=0.8)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a model of all documents outside a held-out seventh."""
+    docs, held_out = read_texts(spark, data_dir), in_fold(2, 7)
+    model = lm_scoring.fit(docs.where(~held_out))
+    train_tokens = F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, learned from the labelled ones outside a held-out quarter."""
     held_out = in_fold(2, 4)

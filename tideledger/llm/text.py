@@ -7,6 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from tideledger.llm.batches import flat_bytes, flat_lists
 
@@ -49,6 +50,12 @@ def fold(texts: pa.Array, keep_digits: bool = True) -> tuple[np.ndarray, np.ndar
     return folded, offsets - np.searchsorted(np.flatnonzero(~stays), offsets)
 
 
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A bijection of 64-bit values in which every bit affects all others (SplitMix64's finaliser)."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
