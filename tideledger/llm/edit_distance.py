@@ -26,7 +26,7 @@ def closest_substring_distance(pattern: bytes, text: bytes) -> int:
         elif down & last:
             distance -= 1
             least = min(least, distance)
-        up = up << 1 | 1
+        up <<= 1
         rises, falls = (down << 1 | (level | up) ^ whole) & whole, up & level & whole
     return least
 
