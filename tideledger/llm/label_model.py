@@ -47,18 +47,20 @@ def fit_label_model(
     """Fit to distinct rows of boolean ``votes``, each seen ``counts`` times.
 
     ``labels`` is 0, 1 or NaN for unknown. ``guess`` is a first probability of class 1 for unknown rows,
-    which also tells the model which class is which.
+    which also tells the model which class is which. The voters start as independent, or else the tree would
+    explain their agreement before the class could.
     """
     belief = np.where(np.isnan(labels), guess, labels)
-    for _ in range(passes):
-        model = _most_likely_model(votes, np.stack([counts * (1 - belief), counts * belief]))
-        previous, belief = belief, np.where(np.isnan(labels), model.posterior(votes), labels)
-        if np.allclose(belief, previous, atol=1e-4):
-            break
+    for with_dependencies in (False, True):
+        for _ in range(passes):
+            model = _most_likely_model(votes, np.stack([counts * (1 - belief), counts * belief]), with_dependencies)
+            previous, belief = belief, np.where(np.isnan(labels), model.posterior(votes), labels)
+            if np.allclose(belief, previous, atol=1e-4):
+                break
     return model
 
 
-def _most_likely_model(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
+def _most_likely_model(votes: np.ndarray, weights: np.ndarray, with_dependencies: bool) -> LabelModel:
     """The model for rows that belong to each of the two classes with the given weights."""
     sides, total = np.stack([~votes, votes]).astype(float), weights.sum()
     # Indexed by class, the two votes, and the two voters.
@@ -66,7 +68,8 @@ def _most_likely_model(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
     first, second = joint.sum(axis=2, keepdims=True), joint.sum(axis=1, keepdims=True)
     independent = first * second / joint.sum(axis=(1, 2), keepdims=True)
     # A dependency has to gain more likelihood than its two parameters cost by the Bayesian criterion.
-    parents = _spanning_forest((joint * np.log(joint / independent)).sum(axis=(0, 1, 2)) - np.log(total + 2))
+    gains = (joint * np.log(joint / independent)).sum(axis=(0, 1, 2)) - np.log(total + 2)
+    parents = _spanning_forest(gains * with_dependencies)
 
     parent_fired, overall = _parent_votes(votes, parents), (weights.sum(axis=0) @ votes + 0.5) / (total + 1)
     rates = [

@@ -126,6 +126,8 @@ def fit(
     voters = Voters(voters.lexicons + induce_lexicons(texts.dropna().distinct()), voters.patterns)
     label_model, total_bytes = _fit_to_votes(texts, voters)
     drawn = texts.where(F.pmod(F.xxhash64("text"), total_bytes + 1) <= training_bytes).distinct()
+    # The empty text is always an example of a clean one, so a model without evidence rejects nothing.
+    drawn = drawn.unionByName(spark.range(0, 1, 1, 1).select(F.lit("").alias("text"), F.lit(0).alias("toxic")))
     return ToxicityModel(voters, label_model, _fit_classifier(drawn, voters, label_model))
 
 

@@ -95,11 +95,11 @@ def strength(hits: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def induce_lexicons(labelled: DataFrame, max_entries: int = 4096) -> tuple[Lexicon, ...]:
-    """Lists of the words and stems that recur in ``toxic`` texts and hardly occur in the others."""
-    schema = "stem int, cue string, toxic long, clean long, weight double"
+    """Lists of the words and stems that recur in ``toxic`` texts, and weigh far more there than elsewhere."""
+    schema = "stem int, cue string, texts long, weight double, against double"
     partial = labelled.select("text", "toxic").mapInArrow(_count_cues, schema)
-    cues = partial.groupBy("stem", "cue").agg(*[F.sum(name).alias(name) for name in ("toxic", "clean", "weight")])
-    telling = cues.where("toxic >= 3 AND weight >= 1 AND toxic >= 3 + 6 * clean")
+    cues = partial.groupBy("stem", "cue").agg(*[F.sum(name).alias(name) for name in partial.columns[2:]])
+    telling = cues.where("texts >= 3 AND weight >= 1 + 2 * against")
     best = telling.orderBy(F.desc("weight"), "stem", "cue").limit(max_entries).collect()
     return tuple(
         Lexicon(f"induced_{stem}", tuple(row.cue for row in best if row.stem == stem), stem, min_hits=2)
@@ -108,7 +108,7 @@ def induce_lexicons(labelled: DataFrame, max_entries: int = 4096) -> tuple[Lexic
 
 
 def _count_cues(batches) -> Iterator[pa.RecordBatch]:
-    """For each cue, the toxic and clean texts of a slice that hold it, and its strength in the former."""
+    """For each cue, the toxic texts of a slice that hold it, and its strength in them and in the others."""
     for batch in sliced(batches, "text"):
         words, is_toxic = WordCounts.of(batch["text"]), batch["toxic"].to_numpy() > 0
         for stem in _STEM_LENGTHS:
@@ -116,14 +116,13 @@ def _count_cues(batches) -> Iterator[pa.RecordBatch]:
             pairs = np.repeat(words.rows << 32 | cues.indices.to_numpy()[words.codes], words.counts)
             pairs, hits = np.unique(pairs, return_counts=True)
             rows, codes, size = pairs >> 32, pairs & 0xFFFFFFFF, len(cues.dictionary)
-            toxic = is_toxic[rows]
-            weights = np.bincount(codes[toxic], strength(hits[toxic], words.lengths[rows[toxic]]), size)
+            toxic, strengths = is_toxic[rows], strength(hits, words.lengths[rows])
             yield pa.record_batch(
                 {
                     "stem": np.full(size, stem, np.int32),
                     "cue": cues.dictionary,
-                    "toxic": np.bincount(codes[toxic], minlength=size),
-                    "clean": np.bincount(codes[~toxic], minlength=size),
-                    "weight": weights.astype(float),
+                    "texts": np.bincount(codes[toxic], minlength=size),
+                    "weight": np.bincount(codes, strengths * toxic, size).astype(float),
+                    "against": np.bincount(codes, strengths * ~toxic, size).astype(float),
                 }
             )
