@@ -5,26 +5,30 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
+import sys
 from array import array
 from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
-from tideledger.llm.batches import batched, flat_bytes, flat_lists, list_array, whole_text
+from tideledger.llm.batches import batched, binary_array, flat_bytes, flat_lists, list_array, whole_text
 from tideledger.llm.text import split_words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-_MEMO_BYTES = 96 * 2**20
-_MEMO_ENTRY_BYTES = 130
+_MEMO_BYTES = 32 * 2**20
+_ADDED_MARK = chr(sys.maxunicode)
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
 _LATIN_LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha())
-_CLOSING_MARKS = ".,;:!?"
-_PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([{_CLOSING_MARKS}]*)")
+# An apostrophe may start a contraction, and an angle bracket a special token.
+_CLOSING_MARKS = "".join(mark for mark in string.punctuation if mark not in "'<")
+_PLAIN_WORD = f"^[{_LATIN_LETTERS}]+[{re.escape(_CLOSING_MARKS)}]*$"
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -62,45 +66,48 @@ class TextEncoder:
 
     Two short cuts are taken if the tokenizer, when probed, gives the same words with them. Where white
     space only separates, each distinct stretch between it is handled once. And where Latin letters are
-    only lower-cased, a plain word needs neither the normaliser nor the splitter.
+    only lower-cased, a plain word and its closing marks need neither the normaliser nor the splitter.
+    Until the end, ids are kept as the bytes of their int32, which Arrow can join.
     """
 
-    def __init__(self, tokenizer: Tokenizer, encode_word: Callable[[str], Iterable[int]]) -> None:
+    def __init__(self, tokenizer: Tokenizer, encode_word: Callable[[str], list[int]]) -> None:
         self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
-        self._word_ids = _Memo(encode_word)
-        self._spelling = characters_of_bytes()
-        added = tokenizer.get_added_tokens_decoder()
-        self._added = {token.content: array("i", [number]).tobytes() for number, token in added.items()}
-        longest_first = sorted(self._added, key=len, reverse=True)
+        self._spelling = pa.array(characters_of_bytes().values())
+        added = {token.content: number for number, token in tokenizer.get_added_tokens_decoder().items()}
+        marked = {_ADDED_MARK + content: [number] for content, number in added.items()}
+        self._word_ids = _Memo(lambda word: marked.get(word) or encode_word(word))
+        longest_first = sorted(added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._by_stretch = self._drops_white_space()
-        self._encode = self._encode_if_plain if self._only_lowers_plain_words() else self._encode_any
+        self._by_stretch = self._drops_white_space(added)
+        self._knows_plain_words = self._only_lowers_plain_words(added)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        if not self._by_stretch:
-            return self._id_lists(texts)
-        stretches = split_words(texts)
-        ids, stretch_offsets = flat_lists(self._id_lists(stretches.distinct).take(stretches.codes))
-        return list_array(ids, stretch_offsets[stretches.offsets])
-
-    def _id_lists(self, strings: pa.Array) -> pa.Array:
-        encoded = list(map(self._encode, strings.to_numpy(zero_copy_only=False)))
-        data, offsets = flat_bytes(pa.array(encoded, pa.large_binary()))
+        if self._by_stretch:
+            stretches = split_words(texts)
+            data, offsets = flat_bytes(self._encode(stretches.distinct).take(stretches.codes))
+            offsets = offsets[stretches.offsets]
+        else:
+            data, offsets = flat_bytes(self._encode(texts))
         return list_array(data.view(np.int32), offsets // 4)
 
-    def _encode_if_plain(self, string: str) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(string)
-        if not plain:
-            return self._encode_any(string)
-        letters, marks = plain.groups()
-        ids = self._word_ids[self._spelled(letters.lower())]
-        return ids + self._word_ids[marks] if marks else ids
-
-    def _encode_any(self, string: str) -> bytes:
-        ids = []
-        for place, part in enumerate(self._added_pattern.split(string)):
-            ids += [self._added[part]] if place % 2 else [self._word_ids[word] for word in self._words(part)]
-        return b"".join(ids)
+    def _encode(self, strings: pa.Array) -> pa.Array:
+        is_plain = pc.and_(pc.match_substring_regex(strings, _PLAIN_WORD), self._knows_plain_words)
+        plain, is_other = pc.if_else(is_plain, strings, ""), pc.invert(is_plain)
+        letters = self._spelled(pc.utf8_lower(pc.utf8_rtrim(plain, _CLOSING_MARKS)))
+        ids = self._word_ids(pa.concat_arrays([letters, pc.utf8_ltrim(plain, _LATIN_LETTERS).cast(pa.string())]))
+        plain_ids = pc.binary_join_element_wise(ids[: len(plain)], ids[len(plain) :], b"")
+
+        parts = [self._parts(other) for other in strings.filter(is_other).to_numpy(zero_copy_only=False)]
+        words, offsets = flat_lists(pa.array(parts, pa.list_(pa.string())))
+        other_ids = pc.binary_join(list_array(self._word_ids(words), offsets), b"")
+        return pc.replace_with_mask(plain_ids, is_other, other_ids)
+
+    def _parts(self, text: str) -> list[str]:
+        """The words of a text, and between them its added tokens, marked."""
+        parts = []
+        for place, piece in enumerate(self._added_pattern.split(text)):
+            parts += [_ADDED_MARK + piece] if place % 2 else self._words(piece)
+        return parts
 
     def _words(self, text: str) -> list[str]:
         text = self._normalizer.normalize_str(text) if self._normalizer else text
@@ -108,32 +115,42 @@ class TextEncoder:
             return []
         return [word for word, _ in self._splitter.pre_tokenize_str(text)] if self._splitter else [text]
 
-    def _spelled(self, word: str) -> str:
-        return word if word.isascii() else word.encode().decode("latin-1").translate(self._spelling)
+    def _spelled(self, words: pa.Array) -> pa.Array:
+        data, offsets = flat_bytes(words)
+        spelled, byte_offsets = flat_bytes(self._spelling.take(data))
+        return binary_array(spelled, byte_offsets[offsets]).view(pa.string())
 
-    def _drops_white_space(self) -> bool:
+    def _drops_white_space(self, added: Iterable[str]) -> bool:
         probe = " One two,\t3  .\n\n! four\x0b\x0c\r"
         separately = [word for stretch in probe.split() for word in self._words(stretch)]
-        return self._words(probe) == separately and all(token.split() == [token] for token in self._added)
+        return self._words(probe) == separately and all(token.split() == [token] for token in added)
 
-    def _only_lowers_plain_words(self) -> bool:
-        letters, plain = self._spelled(_LATIN_LETTERS.lower()), set(_LATIN_LETTERS + _CLOSING_MARKS)
-        endings = [*_CLOSING_MARKS, _CLOSING_MARKS]
+    def _only_lowers_plain_words(self, added: Iterable[str]) -> bool:
+        (letters,) = self._spelled(pa.array([_LATIN_LETTERS.lower()])).to_pylist()
+        endings, plain = [*_CLOSING_MARKS, _CLOSING_MARKS], set(_LATIN_LETTERS + _CLOSING_MARKS)
         splits_so = all(self._words(_LATIN_LETTERS + marks) == [letters, marks] for marks in endings)
-        return splits_so and not any(plain.issuperset(token) for token in self._added)
+        return splits_so and not any(plain.issuperset(token) for token in added)
 
 
-class _Memo(dict):
+class _Memo:
     """The ids of words as int32 bytes, remembered up to a fixed amount of memory."""
 
-    def __init__(self, encode_word: Callable[[str], Iterable[int]]) -> None:
-        super().__init__()
-        self._encode_word, self._size = encode_word, 0
-
-    def __missing__(self, word: str) -> bytes:
-        if self._size > _MEMO_BYTES:
-            self.clear()
-            self._size = 0
-        ids = self[word] = array("i", self._encode_word(word)).tobytes()
-        self._size += _MEMO_ENTRY_BYTES + len(word) + len(ids)
-        return ids
+    def __init__(self, encode_word: Callable[[str], list[int]]) -> None:
+        self._encode_word = encode_word
+        self._words, self._ids = pa.array([""]), pa.array([b""])
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        if self._words.nbytes + self._ids.nbytes > _MEMO_BYTES:
+            self._words, self._ids = self._words[:1], self._ids[:1]
+        asked = words.dictionary_encode()
+        # The smaller side is hashed: for each asked word, its place among the known ones.
+        places = np.full(len(asked.dictionary) + 1, -1)
+        places[pc.index_in(self._words, asked.dictionary).fill_null(-1)] = np.arange(len(self._words))
+        unknown = np.flatnonzero(places[:-1] < 0)
+        places[unknown] = len(self._words) + np.arange(len(unknown))
+
+        new = asked.dictionary.take(unknown)
+        ids = [array("i", self._encode_word(word)).tobytes() for word in new.to_numpy(zero_copy_only=False)]
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, pa.array(ids, pa.binary())])
+        return self._ids.take(places[asked.indices])
