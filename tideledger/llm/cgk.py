@@ -12,46 +12,49 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_WINDOWS_AT_ONCE = 2**14
+_WINDOWS_AT_ONCE = 2**15
+_HASHED_AT_ONCE = 2**10
 
 
 @dataclass(frozen=True)
 class Walk:
-    """One embedding of windows of ``span`` bytes, and several samples of its output positions."""
+    """One embedding of windows of ``span`` bytes, and several samples of its output positions.
+
+    A sample is a row of ``weights``, which are random at its positions and zero at all others.
+    """
 
     span: int
     coin_factors: np.ndarray
     coin_shifts: np.ndarray
-    samples: np.ndarray
     weights: np.ndarray
 
     @classmethod
     def draw(cls, random: np.random.Generator, span: int, samples: int, sample_size: int) -> Walk:
         steps = 2 * span
+        is_sampled = np.array([random.permutation(steps) < sample_size for _ in range(samples)])
         return cls(
             span,
             coin_factors=random.integers(256, size=steps, dtype=np.uint8) | 1,
             coin_shifts=random.integers(256, size=steps, dtype=np.uint8),
-            samples=np.array([random.permutation(steps)[:sample_size] for _ in range(samples)]),
-            weights=random.integers(2**32, size=(samples, min(sample_size, steps)), dtype=np.uint32) | 1,
+            weights=is_sampled * (random.integers(2**32, size=is_sampled.shape) | 1).astype(float),
         )
 
     def embed(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """A column for the window at each start. A walk that reaches its window's last byte stays there."""
         output = np.empty((len(self.coin_factors), len(starts)), np.uint8)
-        moved = np.zeros(len(starts), np.uint8)
+        moved, positions = np.zeros(len(starts), np.uint8), np.empty_like(starts)
         for row, factor, shift in zip(output, self.coin_factors, self.coin_shifts, strict=True):
-            data.take(starts + moved, out=row, mode="clip")
-            moved += (row * factor + shift >= 128) & (moved < self.span - 1)
+            data.take(np.add(starts, moved, out=positions), out=row, mode="clip")
+            moved += ((row * factor + shift >= 128) & (moved < self.span - 1)).view(np.uint8)
         return output
 
     def keys(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """For each sample a row, with the 32-bit hash of every window's sampled output."""
-        keys = np.zeros((len(self.samples), len(starts)), np.uint32)
+        keys = np.empty((len(self.weights), len(starts)), np.uint32)
         for first in range(0, len(starts), _WINDOWS_AT_ONCE):
-            some = slice(first, first + _WINDOWS_AT_ONCE)
-            output = self.embed(data, starts[some])
-            for row, positions, weights in zip(keys[:, some], self.samples, self.weights, strict=True):
-                for position, weight in zip(positions, weights, strict=True):
-                    row += output[position] * weight
+            output = self.embed(data, starts[first : first + _WINDOWS_AT_ONCE])
+            for at in range(0, output.shape[1], _HASHED_AT_ONCE):
+                # The sums stay below 2^53, so doubles hold them exactly.
+                sums = self.weights @ output[:, at : at + _HASHED_AT_ONCE].astype(float)
+                keys[:, first + at : first + at + _HASHED_AT_ONCE] = sums.astype(np.int64)
         return keys

@@ -14,6 +14,7 @@ The index goes to the documents, which are never shuffled.
 
 from __future__ import annotations
 
+import itertools
 import uuid
 import warnings
 from collections.abc import Iterator, Sequence
@@ -35,13 +36,13 @@ from tideledger.llm.batches import (
     whole_text,
 )
 from tideledger.llm.cgk import Walk
-from tideledger.llm.edit_distance import closest_substring_distance, may_be_within
+from tideledger.llm.edit_distance import closest_substring_distance, distance_bounds
 from tideledger.llm.text import SPACE, fold
 from tideledger.workspace import materialize
 
 # The bytes that a walk covers. An item takes the longest that fits into it.
 _SPANS = (20, 12, 6, 2)
-_FILTER_BITS = 22
+_VERIFIED_AT_ONCE = 1_024
 _PROBE_BYTES = 2**18
 _LEAKS = "array<struct<item_id long, distance int>>"
 
@@ -59,7 +60,7 @@ class Search:
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, search: Search = Search(), block_bytes: int = 2 * 2**20
+    docs: DataFrame, benchmark: DataFrame, search: Search = Search(), block_bytes: int = 2**20
 ) -> DataFrame:
     """Add or replace ``leaks``: ``item_id`` and least edit ``distance`` of every item that ``text`` holds.
 
@@ -99,11 +100,12 @@ class LeakIndex:
     def leaks(self, texts: pa.Array) -> pa.Array:
         data, offsets = fold(texts)
         closest: dict[tuple[int, int], int] = {}
-        for row, item, begin, end in self._candidates(data, offsets):
-            pattern, window, edits = self._texts[item], data[begin:end].tobytes(), self._edits[item]
-            best = closest.get((row, item), edits + 1)
-            if best and may_be_within(pattern, window, edits):
-                if (distance := closest_substring_distance(pattern, window)) < best:
+        for some in itertools.batched(self._candidates(data, offsets), _VERIFIED_AT_ONCE):
+            patterns = [self._texts[item] for _, item, _, _ in some]
+            windows = [data[begin:end].tobytes() for _, _, begin, end in some]
+            for (row, item, *_), window, bound in zip(some, windows, distance_bounds(patterns, windows), strict=True):
+                best = closest.get((row, item), self._edits[item] + 1)
+                if bound < best and (distance := closest_substring_distance(self._texts[item], window)) < best:
                     closest[row, item] = distance
         rows, items = np.array(list(closest), np.int64).reshape(-1, 2).T
         found = struct_array(item_id=self._item_ids.take(items), distance=np.int32(list(closest.values())))
@@ -151,13 +153,15 @@ class _Table:
         firsts, word_offsets = run_starts(entries[order]), np.tile(word_offsets.astype(np.int32), len(keys))[order]
         self.walk, self._entries = walk, entries[order][firsts]
         self._least, self._greatest = (pick.reduceat(word_offsets, firsts) for pick in (np.minimum, np.maximum))
-        self._may_hold = np.zeros(2**_FILTER_BITS, bool)
-        self._may_hold[keys >> (32 - _FILTER_BITS)] = True
+        # A table of the keys' leading bits, mostly empty, spares most windows the search.
+        self._dropped_bits = max(25 - len(firsts).bit_length(), 8)
+        self._may_hold = np.zeros(2**32 >> self._dropped_bits, bool)
+        self._may_hold[keys >> self._dropped_bits] = True
 
     def collisions(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
         """For every collision: the number of the start, the item, and the two offsets in the item."""
         keys = self.walk.keys(data, starts).ravel()
-        passed = np.flatnonzero(self._may_hold.take(keys >> (32 - _FILTER_BITS)))
+        passed = np.flatnonzero(self._may_hold.take(keys >> self._dropped_bits))
         first, end = (self._entries.searchsorted(self._entries_of(keys[passed], item)) for item in (0, 2**31 - 1))
         found, hits = ranges(first, end - first), passed.repeat(end - first) % max(len(starts), 1)
         return hits, self._entries[found] % 2**31, self._least[found], self._greatest[found]

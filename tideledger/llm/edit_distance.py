@@ -2,8 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 
+from tideledger.llm.batches import offsets_of, owners_of, ranges
+
+_PIECE = 64
+_LONGEST_BOUNDED = 4_096
+
 
 def closest_substring_distance(pattern: bytes, text: bytes) -> int:
     """The fewest insertions, deletions and substitutions that make ``pattern`` a substring of ``text``.
@@ -31,13 +38,26 @@ def closest_substring_distance(pattern: bytes, text: bytes) -> int:
     return least
 
 
-def may_be_within(pattern: bytes, text: bytes, edits: int) -> bool:
-    """A quick test that never fails a true match: an edit destroys at most three trigrams."""
-    in_text = np.zeros(2**16, bool)
-    in_text[_trigrams(text)] = True
-    return np.count_nonzero(~in_text[_trigrams(pattern)]) <= 3 * edits
+def distance_bounds(patterns: Sequence[bytes], texts: Sequence[bytes]) -> np.ndarray:
+    """Lower bounds of that distance for many pairs at once; 0 where a text is too long to go in step.
 
-
-def _trigrams(data: bytes) -> np.ndarray:
-    codes = np.frombuffer(data, np.uint8).astype(np.uint16)
-    return (codes[:-2] * 41 + codes[1:-1]) * 41 + codes[2:]
+    Each pattern is cut into pieces that fit a machine word, and their distances to the text are added.
+    """
+    texts = [text if len(text) <= _LONGEST_BOUNDED else b"" for text in texts]
+    lengths, width = np.array(list(map(len, patterns))), max(map(len, texts))
+    columns = np.frombuffer(b"".join(text.ljust(width, b"\0") for text in texts), np.uint8)
+    firsts = offsets_of(-(-lengths // _PIECE))
+    owners, (pieces, bits) = owners_of(firsts), np.divmod(ranges(firsts[:-1] * _PIECE, lengths), _PIECE)
+    places, tables = np.zeros(len(owners) * 256, np.int64), np.arange(len(owners)) * 256
+    np.add.at(places, pieces * 256 + np.frombuffer(b"".join(patterns), np.uint8), 1 << bits)
+
+    distance = least = np.bincount(pieces)
+    rises, falls, last = np.full(len(owners), -1), np.zeros(len(owners), np.int64), distance - 1
+    for column in columns.reshape(len(texts), width).T:
+        matches = places[tables + column[owners]] | falls
+        level = ((matches & rises) + rises ^ rises) | matches
+        up, down = falls | ~(level | rises), rises & level
+        distance = distance + (up >> last & 1) - (down >> last & 1)
+        least, up = np.minimum(least, distance), up << 1
+        rises, falls = down << 1 | ~(level | up), up & level
+    return np.bincount(owners, least, len(texts)) * np.array(list(map(bool, texts)))
