@@ -50,7 +50,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and the text that they decode to."""
-    coded = bpe.decode(bpe.encode(_documents(docs)))
+    coded = bpe.encode_and_decode(_documents(docs))
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
     return coded.select("doc_id", "lang", "source", n_tokens, "token_ids", "decoded")
 

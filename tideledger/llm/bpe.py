@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tideledger.llm.batches import batched, flat_lists, list_array, whole_text
+from tideledger.llm.batches import batched, flat_lists, list_array, struct_array, whole_text, with_fields
 from tideledger.llm.tokenization import TextEncoder, characters_of_bytes, read_tokenizer
 
 _POSITION_BITS = 32
@@ -36,11 +36,7 @@ def encode(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     anything, and one named ``token_ids`` is replaced.
     """
     definition = _supported(read_tokenizer(tokenizer_path))
-
-    def start_task():
-        return TextEncoder(Tokenizer.from_str(definition), WordMerger(definition))
-
-    return docs.withColumn("token_ids", batched(whole_text(), "array<int>", start_task))
+    return docs.withColumn("token_ids", batched(whole_text(), "array<int>", lambda: _encoder(definition)))
 
 
 def decode(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -52,6 +48,22 @@ def decode(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     return docs.withColumn("decoded", batched(F.col("token_ids"), "string", lambda: Decoder(definition)))
 
 
+def encode_and_decode(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """``decode(encode(docs))`` in one Python worker per task instead of two."""
+    definition = _supported(read_tokenizer(tokenizer_path))
+
+    def start_task():
+        encoder, decoder = _encoder(definition), Decoder(definition)
+
+        def both(texts: pa.Array) -> pa.Array:
+            ids = encoder(texts)
+            return struct_array(token_ids=ids, decoded=decoder(ids))
+
+        return both
+
+    return with_fields(docs, batched(whole_text(), "struct<token_ids array<int>, decoded string>", start_task))
+
+
 def merge_symbols(symbols: list[int], merges: Mapping[tuple[int, int], tuple[int, int]]) -> list[int]:
     """Merge adjacent symbols until none can be. ``merges`` maps a pair to its rank and its result."""
     count = len(symbols)
@@ -132,6 +144,10 @@ class Decoder:
         return pa.array([data.decode(errors="replace") for data in joined], pa.string())
 
 
+def _encoder(definition: str) -> TextEncoder:
+    return TextEncoder(Tokenizer.from_str(definition), WordMerger(definition))
+
+
 def _supported(definition: str) -> str:
     """Refuse, before any task starts, a tokenizer whose results would differ from the library's."""
     spec = json.loads(definition)

@@ -36,7 +36,7 @@ END_OF_DOCUMENT_ID = 2
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document: its number of tokens, and SHA-256 of its ids and decoded text."""
-    return bpe.decode(bpe.encode(read_texts(spark, data_dir))).select(
+    return bpe.encode_and_decode(read_texts(spark, data_dir)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
