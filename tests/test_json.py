@@ -26,6 +26,9 @@ NOT_ONE_OBJECT = [
     '{"a":"x"}{"a":"y"}',
     '{"a":"x"},{"a":"y"}',
     '{"a":"x"}]}',
+    '{"a":"x"}],"x":[1',
+    '{"a":"x"}]},"x":{"y":[1',
+    '{"a":"x"}]}}',
     '{"a":"x",}',
     "{'a':'x'}",
     '{"a":NaN}',
@@ -48,6 +51,59 @@ def test_only_one_whole_object_is_accepted(spark, schema):
     assert accepted == [True] * len(objects) + [False] * len(NOT_ONE_OBJECT)
 
 
+def random_json(rng, depth=0):
+    """An object in which members repeat and have any kind, as text."""
+
+    def value():
+        if depth < 3 and rng.random() < 0.4:
+            inner = [random_json(rng, depth + 1), "3"]
+            return rng.choice([inner[0], f"[{','.join(rng.choices(inner, k=rng.randrange(3)))}]"])
+        return rng.choice(["-0", "1.50", "1e1", "7", "null", "true", '"x"', '"]}"', '"\\""'])
+
+    return "{" + ",".join(f'"{rng.choice(["a", "b", "rows"])}":{value()}' for _ in range(rng.randrange(4))) + "}"
+
+
+def strictly_parsed(text):
+    try:
+        return json.loads(text, parse_int=str, parse_float=str)
+    except ValueError:
+        return None
+
+
+@pytest.mark.parametrize(
+    "schema",
+    [
+        text_fields("a"),
+        TEXT_MEMBERS,
+        TYPED_MEMBERS,
+        text_fields("a").add("rows", ArrayType(TEXT_MEMBERS)),
+        text_fields("a").add("rows", ArrayType(TYPED_MEMBERS)),
+    ],
+    ids=lambda schema: schema.simpleString(),
+)
+def test_every_schema_accepts_what_python_accepts(spark, schema):
+    rng, texts = random.Random(1), []
+    damage = ["", "", "", "]", "}", ",", '"', '],"x":[1', ']},"x":{"y":[', ",{}", "]}}", " "]
+    for _ in range(4_000):
+        text = random_json(rng)
+        place = rng.choice([len(text), rng.randrange(len(text))])
+        texts.append(text[:place] + rng.choice(damage) + text[place + (rng.random() < 0.2) :])
+    expected = [isinstance(strictly_parsed(text), dict) for text in texts]
+    assert 1_000 < sum(expected) < 3_000
+    assert parsed(spark, texts, schema, F.isnotnull) == expected
+
+
+def test_the_last_of_a_repeated_member_counts_as_written(spark):
+    rng = random.Random(2)
+    texts = [random_json(rng) for _ in range(2_000)]
+    for text, entries in zip(texts, parsed(spark, texts, TEXT_MEMBERS, F.map_entries), strict=True):
+        expected = strictly_parsed(text)
+        assert len(entries) == len(expected)
+        for key, value in entries:
+            is_text = value is None or isinstance(expected[key], str)
+            assert (value if is_text else strictly_parsed(value)) == expected[key]
+
+
 def test_strings_come_back_exactly_even_beside_a_masked_number(spark):
     values = ["", " x ", "{", "}", 'ends in "', "\\", '":1.50,', "1.50}", "青\U0001f6f0", "x" * 200_000]
     texts = [f'{{"a":{json.dumps(value)}{rest}}}' for rest in ("", ',"b":1.50') for value in values]
@@ -57,7 +113,7 @@ def test_strings_come_back_exactly_even_beside_a_masked_number(spark):
 @pytest.mark.parametrize("schema", [text_fields("a"), TEXT_MEMBERS], ids=lambda s: s.typeName())
 def test_numbers_come_as_written(spark, schema):
     rng = random.Random(0)
-    numbers = ["0", "-7", "9" * 30, "1.0", "1.50", "0.00", "-0.0", "1e5", "1E+5", "2.5e-3", "0.0001"]
+    numbers = ["0", "-0", "-7", "9" * 30, "1.0", "1.50", "0.00", "-0.0", "1e5", "1E+5", "2.5e-3", "0.0001"]
     for _ in range(3_000):
         whole = rng.randrange(10 ** rng.randrange(12))
         numbers.append(f"{whole}." + "".join(rng.choices("0001234567899", k=rng.randint(1, 12))))

@@ -3,17 +3,20 @@
 ``from_json`` alone is too forgiving for raw messages, in three ways:
 
 * It ignores whatever follows the first value. So the text is parsed inside a *frame*, a larger
-  document that the parser can only finish by reading the text to its very end.
+  document that the parser can only finish by reading the text to its very end. The frame's members
+  have random names and are all counted, so a text that closes the frame can't make it whole again.
 * It loses a whole array over one element of the wrong kind. The few rows where it fails are read
   again as a variant, whose cast turns only that element into null.
 * It respells numbers that are read as text: ``1.50`` becomes ``1.5``. The few rows with such a number
   are read again too, with their numbers *masked* as strings.
 
-An ordinary row is parsed once.
+Of a member that is given twice, the last counts, as in most parsers. An ordinary row is parsed once.
 """
 
 from __future__ import annotations
 
+import secrets
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -36,7 +39,9 @@ _OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "failed",
 }
-_FRAME_END = "end_of_tideledger_frame"
+_FRAME, _DOCS, _END = (f"{part}{secrets.token_hex(6)}" for part in "fde")
+# Spark has no option per call for this. All that it changes is that such text no longer fails to parse.
+_REPEATED_MEMBERS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 # A masked number is a string that starts with this noncharacter, which Unicode reserves for such use.
 _MASK = chr(0xFDD0)
@@ -58,6 +63,7 @@ _RESPELLED_FOR = {
     "a tiny value": r"0\.000\d++",
 }
 _RESPELLED = f"(?:{'|'.join(_RESPELLED_FOR.values())}){_VALUE_END}"
+_NEGATIVE_ZERO = f"-0{_VALUE_END}"
 
 
 def text_fields(*names: str) -> StructType:
@@ -70,16 +76,19 @@ def parse_object(df: DataFrame, text: Column, schema: StructType | MapType, into
 
     A member read as a string is the string's content, or the JSON text of any other value. If the
     whole schema is text, numbers come as written. A member or array element of the wrong kind is
-    null and spoils nothing else.
+    null and spoils nothing else. Which texts are objects doesn't depend on the schema.
     """
-    frame_type = text_fields("failed").add("docs", ArrayType(schema)).add(_FRAME_END, "boolean")
+    df.sparkSession.conf.set(_REPEATED_MEMBERS_SETTING, "true")
+    frame_type = text_fields("failed").add(_FRAME, MapType(StringType(), ArrayType(schema)))
     frame = F.col("_frame")
-    needs_care = frame["failed"].isNotNull()
+    document = F.get(frame[_FRAME][_DOCS], 0)
+    needs_care = frame["failed"].isNotNull() | _anywhere(document, schema, MapType, _repeats_a_key)
     if _is_all_text(schema):
         # A respelled number has a point. Looking for one in what was read spares many rows the
         # search of the whole text.
-        has_point = _has_point(F.get(frame["docs"], 0), schema)
+        has_point = _anywhere(document, schema, StringType, lambda value: value.contains("."))
         needs_care |= has_point & text.rlike(_FRACTION_OR_EXPONENT) & text.rlike(_RESPELLED)
+        needs_care |= text.contains("-0") & text.rlike(_NEGATIVE_ZERO)
         masked = _read_as_variant(F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MASK}$2"'), frame_type)
         careful = F.from_json(F.regexp_replace(F.to_json(masked), _MASKED_NUMBER, "$1"), schema)
     else:
@@ -103,12 +112,13 @@ def kind_of(value: Column) -> Column:
 
 
 def _framed(text: Column) -> Column:
-    return F.concat(F.lit('{"docs":['), text, F.lit(f'],"{_FRAME_END}":true}}'))
+    return F.concat(F.lit(f'{{"{_FRAME}":{{"{_DOCS}":['), text, F.lit(f'],"{_END}":[]}}}}'))
 
 
 def _unframed(frame: Column) -> Column:
-    is_whole = frame["failed"].isNull() & frame[_FRAME_END] & (F.size(frame["docs"]) == 1)
-    return F.when(is_whole, F.get(frame["docs"], 0))
+    members = frame[_FRAME]
+    is_whole = (F.size(members) == 2) & members[_END].isNotNull() & (F.size(members[_DOCS]) == 1)
+    return F.when(frame["failed"].isNull() & is_whole, F.get(members[_DOCS], 0))
 
 
 def _read_as_variant(text: Column, frame_type: StructType) -> Column:
@@ -117,14 +127,27 @@ def _read_as_variant(text: Column, frame_type: StructType) -> Column:
     return F.transform(F.array(frame), _unframed)[0]
 
 
-def _has_point(value: Column, schema: DataType) -> Column:
+def _repeats_a_key(members: Column) -> Column:
+    return F.size(F.array_distinct(F.map_keys(members))) < F.size(members)
+
+
+def _anywhere(value: Column, schema: DataType, kind: type, test: Callable[[Column], Column]) -> Column:
+    """Whether any part of ``value`` whose type is a ``kind`` passes the test."""
+    found = [test(value)] if isinstance(schema, kind) else []
     if isinstance(schema, StructType):
-        return reduce(or_, [_has_point(value[field.name], field.dataType) for field in schema], F.lit(False))
-    if isinstance(schema, MapType):
-        return _has_point(F.map_values(value), ArrayType(schema.valueType))
-    if isinstance(schema, ArrayType):
-        return F.exists(value, lambda element: _has_point(element, schema.elementType))
-    return value.contains(".")
+        found += [_anywhere(value[f.name], f.dataType, kind, test) for f in schema if _holds(f.dataType, kind)]
+    elif isinstance(schema, MapType) and _holds(schema.valueType, kind):
+        found.append(_anywhere(F.map_values(value), ArrayType(schema.valueType), kind, test))
+    elif isinstance(schema, ArrayType) and _holds(schema.elementType, kind):
+        found.append(F.exists(value, lambda element: _anywhere(element, schema.elementType, kind, test)))
+    return reduce(or_, found) if found else F.lit(False)
+
+
+def _holds(schema: DataType, kind: type) -> bool:
+    if isinstance(schema, StructType):
+        return any(_holds(field.dataType, kind) for field in schema)
+    inner = getattr(schema, "valueType", getattr(schema, "elementType", None))
+    return isinstance(schema, kind) or (inner is not None and _holds(inner, kind))
 
 
 def _is_all_text(schema: DataType) -> bool:
