@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of
-from tideledger.operators.clustering import cluster_sets
+from tideledger.operators.clustering import NotConverged, cluster_sets
 from tideledger.operators.components import connected_components
 from tideledger.operators.models import outlier_scores
 from tideledger.operators.similarity import similar_pairs
@@ -54,6 +54,8 @@ def test_planted_roles_are_found_again(spark):
     assert {cluster for _, cluster, _ in clustered} == {0, 1, 2, 3}
     again = cluster_sets(members.repartition(3), "owner", "item", 4)
     assert rows_of(again, "owner", "cluster_id", "distance") == clustered
+    with pytest.raises(NotConverged):
+        cluster_sets(members, "owner", "item", 2, max_passes=1)
 
 
 def test_a_stored_key_filter_has_no_false_negatives_and_few_false_positives(spark, tmp_path):

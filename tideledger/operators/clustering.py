@@ -6,26 +6,19 @@ Sums are taken in fixed point: they don't depend on the order of rows, and neith
 
 from __future__ import annotations
 
-import logging
-
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideledger.operators.joins import lookup_join
 from tideledger.operators.similarity import distinct_sets, with_set_ids
-from tideledger.workspace import materialize
-
-logger = logging.getLogger(__name__)
+from tideledger.workspace import IterationState, materialize
 
 _FIXED_POINT = "decimal(28,15)"
 
-# Starting clusters are found among this many sets, with items hashed to this many dimensions.
-_SEED_SETS = 256
-_SEED_DIMENSIONS = 4_096
-_SEED_ATTEMPTS = 10
-_SEED_PASSES = 20
+
+class NotConverged(RuntimeError):
+    """Too many owners were still nearer to another cluster after the last pass."""
 
 
 def cluster_sets(
@@ -39,7 +32,8 @@ def cluster_sets(
     """Per owner: ``set_size``, ``cluster_id`` and the squared ``distance`` to its cluster's mean.
 
     Passes over all sets go on until at most ``tolerance`` of the owners are nearer to another mean.
-    Equal sets are handled once, weighted by their number of owners.
+    Equal sets are handled once, weighted by their number of owners. If ``max_passes`` aren't enough, that
+    is an error.
     """
     members = materialize(members.select(owner, F.col(item).alias("item")).distinct())
     owners = materialize(with_set_ids(members, owner, "item"))
@@ -47,17 +41,17 @@ def cluster_sets(
         "entry", 1 / F.sqrt("set_size")
     )
     assignment, sizes = _seed_clusters(entries, clusters)
-    for finished in range(max_passes + 1):
-        scored = materialize(_distances(entries, assignment, sizes))
+    stored_means, stored_scores = IterationState(), IterationState()
+    for _ in range(max_passes):
+        scored = stored_scores.replace(_distances(entries, assignment, sizes, stored_means))
         moves = scored.groupBy("cluster_id", "nearest").sum("owner_count").collect()
         moving = sum(count for own, nearest, count in moves if own != nearest)
         is_complete = all(own is not None for own, _, _ in moves)
         if is_complete and moving <= tolerance * sum(sizes):
             break
-        if finished == max_passes:
-            logger.warning("%d owners were still moving after %d passes", moving, max_passes)
-            break
         assignment, sizes = _reassigned(scored, moves, len(sizes))
+    else:
+        raise NotConverged(f"the clusters haven't settled after {max_passes} passes")
     distance = F.greatest(F.col("distances")[F.col("cluster_id")], F.lit(0.0))
     placed = scored.select("set_id", "cluster_id", distance.alias("distance"))
     return lookup_join(owners, placed, ["set_id"]).drop("set_id")
@@ -67,7 +61,7 @@ def _exact_sum(value: Column) -> Column:
     return F.zeroifnull(F.sum(value.cast(_FIXED_POINT))).cast("double")
 
 
-def _distances(entries: DataFrame, assignment: DataFrame, sizes: list[int]) -> DataFrame:
+def _distances(entries: DataFrame, assignment: DataFrame, sizes: list[int], store: IterationState) -> DataFrame:
     """Each set's squared distances to the means of ``assignment``, whose clusters have ``sizes``."""
     ids = range(len(sizes))
     weighted = F.col("entry") * F.col("owner_count")
@@ -80,7 +74,7 @@ def _distances(entries: DataFrame, assignment: DataFrame, sizes: list[int]) -> D
         F.zeroifnull(F.max(F.when(F.col("cluster_id") == i, F.col("total")))) / max(sizes[i], 1)
         for i in ids
     ]
-    means = materialize(totals.groupBy("item").agg(F.array(*coordinates).alias("mean")))
+    means = store.replace(totals.groupBy("item").agg(F.array(*coordinates).alias("mean")))
     norms = means.agg(*[_exact_sum(F.col("mean")[i] ** 2) for i in ids]).first()
 
     # A set's products with a mean add up to at most 1, so 60 bits of fraction fit an integer.
@@ -115,47 +109,26 @@ def _reassigned(scored: DataFrame, moves: list, clusters: int) -> tuple[DataFram
 
 
 def _seed_clusters(entries: DataFrame, clusters: int) -> tuple[DataFrame, list[int]]:
-    """Cluster a fixed-size sample, drawn by hash in proportion to the number of owners."""
-    uniform = (F.shiftrightunsigned(F.xxhash64("set_id"), 12) + 1) / float(2**52)
-    drawn = (
-        entries.select("set_id", "owner_count")
-        .distinct()
-        .orderBy(-F.log(uniform) / F.col("owner_count"), "set_id")
-        .limit(_SEED_SETS)
-    )
-    sample = sorted(
-        entries.join(F.broadcast(drawn), "set_id", "left_semi")
-        .groupBy("set_id", "owner_count")
-        .agg(F.collect_set(F.pmod(F.xxhash64("item"), F.lit(_SEED_DIMENSIONS))).alias("dimensions"))
-        .collect()
-    )
-    vectors = np.zeros((len(sample), _SEED_DIMENSIONS))
-    for vector, row in zip(vectors, sample):
-        vector[row.dimensions] = len(row.dimensions) ** -0.5
-    weights = np.array([row.owner_count for row in sample], dtype=float)
-    clusters = max(min(clusters, len(sample)), 1)
-    labels = _best_labels(vectors @ vectors.T, weights, clusters) if sample else np.zeros(0, int)
+    """k-means++ over all sets: each seed is drawn by its owners times its squared distance to the others.
+
+    The draw is a race of exponential times that come from hashes, so it is one aggregation and repeatable.
+    """
+    seeds, store = [], IterationState()
+    odds = entries.select("set_id", "owner_count", F.lit(2.0).alias("distance")).distinct()
+    for number in range(clusters):
+        if seeds:
+            items = entries.where(F.col("set_id") == seeds[-1].set_id).select("item", F.col("entry").alias("other"))
+            products = lookup_join(entries, items, ["item"]).groupBy("set_id")
+            products = products.agg(_exact_sum(F.col("entry") * F.col("other")).alias("product"))
+            nearest = F.least("distance", F.round(2 - 2 * F.col("product"), 9))
+            odds = store.replace(odds.join(products, "set_id", "left").withColumn("distance", nearest).drop("product"))
+        uniform = (F.shiftrightunsigned(F.xxhash64("set_id", F.lit(number)), 12) + 1) / float(2**52)
+        time = -F.log(uniform) / (F.col("owner_count") * F.col("distance"))
+        if not (drawn := odds.where("distance > 0").orderBy(time, "set_id").first()):
+            break
+        seeds.append(drawn)
     assignment = entries.sparkSession.createDataFrame(
-        pa.table({"set_id": [row.set_id for row in sample], "cluster_id": labels}),
+        pa.table({"set_id": [seed.set_id for seed in seeds], "cluster_id": range(len(seeds))}),
         "set_id string, cluster_id int",
     )
-    return assignment, [int(size) for size in np.bincount(labels, weights, clusters)]
-
-
-def _best_labels(products: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:
-    """The best of several k-means++ runs on unit vectors, given by their dot products."""
-    random = np.random.default_rng(0)
-    attempts = []
-    for _ in range(_SEED_ATTEMPTS):
-        distances = np.empty((len(weights), 0))
-        for _ in range(clusters):
-            odds = weights * distances.min(axis=1, initial=2.0).clip(1e-12)
-            center = random.choice(len(weights), p=odds / odds.sum())
-            distances = np.column_stack([distances, 2 - 2 * products[center]])
-        for _ in range(_SEED_PASSES):
-            shares = np.eye(clusters)[distances.argmin(axis=1)] * weights[:, None]
-            shares /= shares.sum(axis=0).clip(1)
-            to_means = products @ shares
-            distances = 1 - 2 * to_means + (shares * to_means).sum(axis=0)
-        attempts.append((weights @ distances.min(axis=1), distances.argmin(axis=1)))
-    return min(attempts, key=lambda attempt: attempt[0])[1]
+    return assignment, [seed.owner_count for seed in seeds] or [0]
