@@ -9,6 +9,7 @@ from tests.support import frame, rows_of
 from tideledger.cli import main
 from tideledger.operators.messages import OS_QUERY
 from tideledger.sources.datasets import MESSAGES, TRIP_FEED
+from tideledger.tables import KeyedTable
 
 FIRST, SECOND, THIRD = "20211123000000", "20211124000000", "20211125000000"
 
@@ -56,3 +57,26 @@ def test_a_query_is_run_by_name_with_its_parameters(spark, run, sample_dir, tmp_
     run("query", "list_commits", sample_dir, "--set", "limit=7", "--save", tmp_path / "result")
     saved = spark.read.parquet(str(tmp_path / "result"))
     assert rows_of(saved, "commit_no") == {(number,): 1 for number in range(1, 8)}
+
+
+def test_plain_lines_create_update_and_publish_a_table_ranked_by_number(spark, run, tmp_path):
+    # The last two lines are made up to be unusable.
+    lines = ['{"id":"a","ts":9}', '{"id":"a","ts":10}', '{"id":"b","ts":"soon"}', '{"ts":1}', ""]
+    (tmp_path / "first").write_text("".join(f"{line}\n" for line in lines))
+    (tmp_path / "second").write_text('{"id":"c","ts":"later","town":"x"}\n{"ts":2}\n')
+    table, keys = tmp_path / "table", ["--record-key", "id", "--precombine", "ts", "--partition-by", "town"]
+    run("load", table, tmp_path / "first", "--format", "text", "--instant", FIRST, "--kind", "id=string", *keys)
+    run("upsert", table, tmp_path / "second", "--format", "json", "--instant", SECOND)
+    run("publish", table, tmp_path / "plain")
+    published = rows_of(spark.read.parquet(str(tmp_path / "plain")), "id", "ts", "town")
+    assert sorted(published.elements()) == [("a", 10, "default"), ("b", None, "default"), ("c", None, "x")]
+    assert rows_of(KeyedTable(spark, f"{table}/quarantine").snapshot(), "batch_time") == {(FIRST,): 2, (SECOND,): 1}
+
+
+def test_ingested_tables_are_repaired_and_read_by_name_and_with_types(run, tmp_path):
+    sent = [message(n, report(OS_QUERY, host, 1, {"cores": 4}), key="b") for n, host in enumerate(["a", ""])]
+    write_rows(MESSAGES, sent, tmp_path / "inbox" / "1.parquet")
+    run("stream", "payload-rows", tmp_path, "--folder", tmp_path / "inbox", "--catch-up", "--set", "retain_commits=0")
+    run("reprocess", tmp_path)
+    assert "|2 " in run("sql", tmp_path, "SELECT count(*) FROM os_rows")
+    assert "|bigint" in run("read", tmp_path / OS_QUERY, "--typed", "--sql", "SELECT typeof(cores) FROM records")

@@ -48,7 +48,6 @@ def test_lookups_neither_drop_nor_double_rows(spark, any_size):
     judged = keyed.judge_inserts(incoming, stored, ["id"], ["ts"], "reason")
     reasons = [("a", 2, "outranked"), ("a", 3, "key_exists"), ("A", 2, "outranked"), ("A", 3, None)]
     assert rows_of(judged, "id", "ts", "reason") == Counter(reasons)
-    assert rows_of(keyed.delete_keys(stored, incoming.select("id")), "id") == {("b",): 1}
 
 
 def test_a_composite_record_key_names_its_parts(spark):

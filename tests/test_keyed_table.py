@@ -210,3 +210,15 @@ def test_misuse_is_refused(spark, tmp_path):
         KeyedTable(spark, str(tmp_path)).commit(frame(spark, "id string", [("no partition",)]))
     with pytest.raises(ValueError, match="at least one commit"):
         KeyedTable(spark, str(tmp_path)).clean(0)
+
+
+@both_types
+def test_integers_keep_their_digits_through_two_widenings(spark, tmp_path, table_type):
+    table = KeyedTable(spark, str(tmp_path), TableSpec("id", table_type=table_type))
+    commits = [("bigint", [4, 2**53 + 1]), ("double", [4.5]), ("int", [7]), ("string", ["good"])]
+    for number, (kind, values) in enumerate(commits, 1):
+        table.upsert(frame(spark, f"id string, rating {kind}", [(str(value), value) for value in values]), day(number))
+        if number == 3:
+            table.compact()
+    assert table.schema.names == [COMMIT_TIME, OP, "id", "rating"]
+    assert rows_of(table.snapshot(), "rating") == Counter(zip(["4", "9007199254740993", "4.5", "7", "good"]))

@@ -11,7 +11,7 @@ from tests.support import frame, rows_of
 from tideledger.functions.json import TEXT_MEMBERS
 from tideledger.operators import messages as ops
 from tideledger.operators.messages import CLOCK_QUERY, OS_QUERY, SYSTEM_QUERY, UNROUTED
-from tideledger.operators.payloads import OTHER_FIELDS, PayloadColumns, route_contents
+from tideledger.operators.payloads import PayloadColumns, route_contents
 from tideledger.sources import broker
 from tideledger.sources.datasets import MESSAGES
 
@@ -93,14 +93,11 @@ def test_clashing_payload_fields_get_columns_of_their_own(spark):
     assert len({name.lower() for name in stored.columns} - {"key", "_op"}) == len(record)
     values = [payload.value(name, stored.columns) for name in record]
     assert stored.select(*values).first() == tuple(record.values())
+    assert sorted(payload.fields(stored.columns).values()) == sorted(record)
 
 
-def test_fields_beyond_the_column_limit_are_kept_as_pairs(spark):
-    payload = PayloadColumns(reserved=[], max_columns=2)
-    stored = spread(spark, payload, [{"usual": "u", f"rare{number}": str(number)} for number in range(4)])
-    assert stored.columns == ["usual", "rare0", OTHER_FIELDS]
-    found = rows_of(stored, payload.value("rare3", stored.columns), payload.value_count(stored.columns))
-    assert found == {("3", 2): 1, (None, 2): 3}
+def test_the_broker_stream_is_rate_limited_by_default():
+    assert broker.broker_options("broker.invalid:9092")["maxOffsetsPerTrigger"] == "10000000"
 
 
 def test_the_broker_stream_starts_early_and_tolerates_lost_offsets(spark):

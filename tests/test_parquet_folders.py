@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of
-from tideledger.tables.parquet import Layout, partition_value, read_folder, write_folder
+from tideledger.tables.parquet import Layout, partition_value, read_folder, write_folder, write_plain_folder
 
 LIMIT = 40_000
 
@@ -24,6 +24,9 @@ def test_any_partition_value_survives_as_a_folder_name(spark, tmp_path):
     write_folder(rows, str(tmp_path / "t"), Layout("part"))
     assert rows_of(read_folder(spark, str(tmp_path / "t"), rows.schema, "part")) == rows_of(rows)
     assert {partition_value(path.name) for path in tmp_path.glob("t/part=*")} == set(values)
+    write_plain_folder(rows, str(tmp_path / "plain"), Layout("part"))
+    found = spark.read.schema(rows.schema).parquet(str(tmp_path / "plain"))
+    assert sorted(found.collect()) == [(number, value or None) for number, value in enumerate(values)]
 
 
 @pytest.mark.parametrize("parallelism", [None, 3])

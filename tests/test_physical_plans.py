@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, last_plan, plan_of
 from tideledger.operators import joins, keyed
-from tideledger.plans import history, messages
+from tideledger.plans import fleet, history, messages, profiling
 from tideledger.session import temporary_settings
 from tideledger.tables import KeyedTable, TableSpec
 from tideledger.workspace import materialize, shared_folder
@@ -33,6 +33,25 @@ def test_a_message_is_parsed_in_one_place_and_in_the_jvm(spark, sample_dir):
     assert "Python" not in plan
 
 
+def test_the_inventory_scans_and_parses_the_topic_once(spark, sample_dir):
+    plan = last_plan(fleet.current_host_inventory(spark, sample_dir))
+    assert plan.count("FileScan") == 1 and plan.count("from_json(StructField(failed") == 1
+
+
+def shuffled_columns(node):
+    """The names of all columns that pass through a shuffle by key."""
+    is_keyed = node.nodeName() == "Exchange" and "RoundRobin" not in node.outputPartitioning().toString()
+    own = set(node.schema().fieldNames()) if is_keyed else set()
+    children = node.children()
+    return own.union(*[shuffled_columns(children.apply(place)) for place in range(children.size())])
+
+
+@pytest.mark.parametrize("query", [profiling.infer_payload_schemas, profiling.approx_payload_profile])
+def test_profiles_shuffle_neither_messages_nor_their_values(spark, sample_dir, query):
+    shuffled = shuffled_columns(query(spark, sample_dir)._jdf.queryExecution().executedPlan().executedPlan())
+    assert "shape" in shuffled and not shuffled & {"msg_value", "payload", "text"}
+
+
 def test_a_small_upsert_shuffles_no_stored_row_and_a_large_one_broadcasts_nothing(spark):
     stored = spark.range(10**12)
     with temporary_settings(spark, {joins.BROADCAST_LIMIT_SETTING: "1000"}):

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tests.conftest import SIZES, planning_for
 from tests.support import assert_matches_sql, last_plan
 from tideledger.plans import (
     delivery,
@@ -18,6 +19,8 @@ from tideledger.plans import (
     history_sql,
     ingest,
     ingest_sql,
+    ingested,
+    ingested_sql,
     maintenance,
     maintenance_sql,
     messages,
@@ -40,6 +43,10 @@ STATED_QUERIES = {
     ingest.ingest_restart_from_checkpoint: ingest_sql.STORED_MESSAGE_COUNTS,
     ingest.ingest_replay_into_devices: ingest_sql.UPDATED_DEVICES,
     ingest.ingest_from_live_broker: ingest_sql.STORED_MESSAGE_COUNTS,
+    ingested.ingest_then_read_history: ingested_sql.PAST_CHANGED_AND_PRESENT_REPORTS,
+    ingested.ingest_then_read_typed: ingested_sql.TYPED_FIELD_TOTALS,
+    ingested.ingest_then_catalog_sql: ingested_sql.PACKAGES_PER_RELEASE,
+    ingested.reprocess_quarantine: ingested_sql.REPAIRED_MESSAGES,
     streams.stream_route_metrics: streams_sql.ROUTE_TOTALS,
     streams.stream_latest_per_host: streams_sql.LATEST_REPORTS,
     streams.stream_hourly_counts: streams_sql.HOURLY_COUNTS,
@@ -77,6 +84,7 @@ STATED_QUERIES = {
     feed.trips_bootstrap_load: feed_sql.FIRST_BATCH_TRIPS,
     feed.trips_load_and_update: feed_sql.LOADED_TRIPS,
     feed.trips_write_then_read_history: feed_sql.PAST_AND_CHANGED_TRIPS,
+    feed.load_json_line_files: feed_sql.DELIVERY_ACCOUNTS,
     feed.upsert_with_new_columns: feed_sql.TRIPS_WITH_NEW_COLUMNS,
     writes.precombine_updates: writes_sql.PRECOMBINED_UPDATES,
     writes.tag_incoming_records: writes_sql.TAGGED_RECORDS,
@@ -131,3 +139,12 @@ def test_upkeep_after_every_batch_changes_no_result(spark, data_dir, monkeypatch
     monkeypatch.setattr("tideledger.streaming.job.COMPACT_EVERY", 1)
     monkeypatch.setattr("tideledger.streaming.job.RETAIN_COMMITS", 2)
     assert_matches_sql(query(spark, data_dir), STATED_QUERIES[query], data_dir)
+
+
+@pytest.mark.parametrize("size", SIZES[1:])
+@pytest.mark.parametrize(
+    "query", [query for query in STATED_QUERIES if query.__module__ == writes.__name__], ids=lambda q: q.__name__
+)
+def test_writes_match_their_sql_with_the_plans_for_large_tables(spark, data_dir, monkeypatch, query, size):
+    with planning_for(size, spark, monkeypatch):
+        assert_matches_sql(query(spark, data_dir), STATED_QUERIES[query], data_dir)

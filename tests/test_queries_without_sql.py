@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.awkward_data import message, report, write_data_sets
+from tests.awkward_data import message, report, write_all, write_data_sets
 from tests.support import frame, rows_of, sql_rows
 from tests.version_order import version_order
 from tideledger.operators.inference import unclashed
@@ -32,7 +32,7 @@ from tideledger.plans import (
     writes,
     writes_sql,
 )
-from tideledger.sources.datasets import MESSAGES
+from tideledger.sources.datasets import MESSAGES, TRIP_LOG
 from tideledger.sources.trips import trip_history
 from tideledger.tables import COPY_ON_WRITE, MERGE_ON_READ, KeyedTable, TableSpec
 from tideledger.tables.parquet import SMALL_FILE_BYTES
@@ -188,8 +188,11 @@ def test_a_planted_odd_host_ranks_first(spark, tmp_path):
     assert rows_of(first, "host_id", "top_feature") == {("h17", "operating_system"): 1}
 
 
-def test_both_table_types_end_up_equal_and_logging_writes_less(spark, sample_dir):
-    rows = {row[:2]: row for row in maintenance.compare_table_types(spark, sample_dir, commits=2).collect()}
+def test_both_table_types_end_up_equal_and_logging_writes_less(spark, tmp_path):
+    sample_dir = write_all(tmp_path, seed=3)
+    rows = {row[:2]: row for row in maintenance.compare_table_types(spark, sample_dir).collect()}
+    commits = TRIP_LOG.read(spark, sample_dir).select("commit_time").distinct().count()
+    assert rows[COPY_ON_WRITE, "replay"].commits == rows[MERGE_ON_READ, "replay"].commits == commits
     final = [row for (_, phase), row in rows.items() if phase != "load"]
     assert len(final) == 3 and len({row.checksum for row in final}) == 1
     assert {row.live_rows for row in final} == {trip_history(spark, sample_dir).snapshot().count()}

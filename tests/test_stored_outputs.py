@@ -6,9 +6,9 @@ import pytest
 
 from tests import awkward_data
 from tests.awkward_data import message, report, write_data_sets
-from tests.support import rows_of
+from tests.support import assert_matches_sql, rows_of
 from tideledger.operators.messages import OS_QUERY
-from tideledger.plans import delivery, erasure, maintenance, messages, writes
+from tideledger.plans import delivery, erasure, maintenance, messages, writes, writes_sql
 from tideledger.plans.history import PAST_INSTANT
 from tideledger.session import temporary_settings
 from tideledger.sources.datasets import DEVICES, MESSAGES, PACKAGE_HISTORY, TRIP_UPDATES, TRIPS
@@ -59,11 +59,22 @@ def test_the_version_before_an_upsert_stays_readable(spark, sample_dir, written_
     assert loaded.parts & merged.parts
 
 
-def test_partition_folders_replace_earlier_content_and_keep_their_limit(spark, inputs, sample_dir, tmp_path):
-    writes.write_bounded_partition_folders(spark, inputs, table_dir=str(tmp_path))
-    rows = writes.write_bounded_partition_folders(spark, sample_dir, 20_000, 3, str(tmp_path)).collect()
-    assert sum(row.row_count for row in rows) == TRIPS.read(spark, sample_dir).count()
+def test_partition_folders_are_plain_and_keep_their_limit(spark, sample_dir, tmp_path):
+    target = str(tmp_path / "target")
+    rows = writes.write_bounded_partition_folders(spark, sample_dir, 20_000, 3, target).collect()
     assert max(row.file_count for row in rows) > 3 and max(row.largest_file_bytes for row in rows) <= 20_000
+    assert rows_of(spark.read.parquet(target), *TRIPS.schema.names) == rows_of(TRIPS.read(spark, sample_dir))
+
+
+def test_a_published_snapshot_has_each_live_row_once_under_its_own_path(spark, inputs, tmp_path):
+    target = tmp_path / "target"
+    published = writes.publish_plain_snapshot(spark, inputs, str(target))
+    with pytest.raises(FileExistsError):
+        writes.publish_plain_snapshot(spark, inputs, str(target))
+    assert_matches_sql(published.drop("folder"), writes_sql.LIVE_TRIPS, inputs)
+    folders = dict(rows_of(published, "partitionpath", "folder").keys())
+    assert sorted(folders.values()) == sorted(path.name for path in target.glob("partitionpath=*"))
+    assert {"", "__x", "0042"} <= set(folders)
 
 
 def test_an_insert_only_write_accounts_for_every_incoming_row(spark, inputs, written_table):

@@ -2,21 +2,23 @@
 
 import json
 import logging
-import os
+import random
 from collections import Counter
 from datetime import timedelta
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward_data import BORDER, message, report, write_rows
 from tests.support import rows_of
-from tideledger.functions.times import DAY_SECONDS
+from tideledger.functions.times import DAY_SECONDS, present_instant
 from tideledger.operators.messages import CLOCK_QUERY, OS_QUERY, SYSTEM_QUERY
 from tideledger.sources.datasets import MESSAGES, TRIP_LOG
 from tideledger.sources.replay import folder_stream, replay
 from tideledger.streaming.ingest import EventIngest, HostItemIngest, PayloadRowIngest, SnapshotIngest
-from tideledger.streaming.job import RestartDrill
+from tideledger.streaming.job import RestartDrill, on_days_of
 from tideledger.streaming.monitors import HourlyCounts, LatestReports, ResendFilter, RouteMetrics
 from tideledger.streaming.replica import TripReplica
 from tideledger.streaming.timelines import HardwareChanges, HardwareOsPairs, HostSessions
@@ -85,12 +87,13 @@ def test_ingested_files_stay_within_their_limit(spark, sample_dir, tmp_path):
 def test_a_redelivered_batch_leaves_no_second_copy_and_columns_can_be_added(spark, tmp_path):
     feed = Feed(spark, tmp_path, PayloadRowIngest)
     first = message(1, report(OS_QUERY, "h", 1, {"a": "1"}, {"a": "2"}))
-    feed.deliver(first, first, message(2, None), interrupted=True)
+    feed.deliver(first, message(2, None), interrupted=True)
     job = feed.deliver(message(3, event(OS_QUERY, name="clashes")))
     stored = rows_of(job.tables[OS_QUERY].stored_versions(), "offset", "pos", "a", "payload_name", "name")
     expected = [(1, 0, "1", None), (1, 1, "2", None), (3, 0, None, "clashes")]
     assert stored == Counter((*row, OS_QUERY) for row in expected)
     assert rows_of(job.quarantine.stored_versions(), "reason") == {("empty",): 1}
+    assert feed.deliver(first, first).tables[OS_QUERY].snapshot().count() == 3
 
 
 @pytest.mark.parametrize("job_type", [EventIngest, SnapshotIngest, PayloadRowIngest, HostItemIngest])
@@ -162,27 +165,78 @@ def test_a_late_report_corrects_its_old_window_exactly_once(spark, tmp_path):
     assert counts == Counter([(3, 2, 4), (1, 1, 1)])
 
 
-@pytest.mark.parametrize(
-    ("job_type", "table", "amount", "state_rows"),
-    [
-        (ResendFilter, "first_copies", "1", 2),
-        (HostSessions, "sessions", "report_count", 2),
-        (HourlyCounts, "windows", "report_count * host_count", 3),
-    ],
-)
-def test_a_horizon_bounds_the_state_and_late_reports_still_count(
-    spark, tmp_path, job_type, table, amount, state_rows
-):
-    for number, day in enumerate([0, 30, 30]):
-        sent = message(number, report(OS_QUERY, "a", 9 - number), arrival=BORDER + timedelta(days=day))
-        write_rows(MESSAGES, [sent, sent], tmp_path / "inbox" / f"{number}.parquet")
-        os.utime(tmp_path / "inbox" / f"{number}.parquet", (number, number))
-    job = job_type(spark, str(tmp_path / "output"), horizon="7 days")
-    stream = folder_stream(spark, MESSAGES, str(tmp_path / "inbox"), maxFilesPerTrigger=1)
-    query = job.start(stream, trigger={"availableNow": True}, state_partitions=1)
-    query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numRowsTotal == state_rows
-    assert getattr(job, table).snapshot().selectExpr(f"sum({amount})").first() == (3,)
+@pytest.mark.parametrize(("job_type", "table"), [(HostSessions, "sessions"), (HourlyCounts, "windows")])
+def test_state_grows_with_offset_blocks_and_shuffled_copies_count_once(spark, tmp_path, job_type, table):
+    sent = [message(offset, report(OS_QUERY, f"host{offset % 3}", 10 * offset)) for offset in range(640)] * 2
+    random.Random(0).shuffle(sent)
+    feed = Feed(spark, tmp_path, job_type)
+    feed.deliver(*sent[:600])
+    job = feed.deliver(*sent[600:])
+    assert job.seen.snapshot().count() == 10
+    counts = [360, 280] if table == "windows" else [214, 213, 213]
+    assert rows_of(getattr(job, table).snapshot(), "report_count") == Counter(zip(counts))
+
+
+def test_scattered_days_make_a_short_filter_that_covers_them_all(spark):
+    times = spark.range(300).select((F.col("id") * F.col("id") * DAY_SECONDS + 5).alias("unix_time"))
+    ranges = []
+    wanted = on_days_of(times, lambda *ends: ranges.append(ends) or F.col("unix_time").between(*ends))
+    assert len(ranges) == 16 and times.where(wanted).count() == 300
+
+
+def test_a_lone_event_of_thousands_of_fields_is_stored_whole(spark, tmp_path):
+    fields = {f"a{number}": str(number) for number in range(2_100)}
+    job = Feed(spark, tmp_path, EventIngest).deliver(message(1, event(OS_QUERY, **fields, timestamp="t")))
+    assert job.events.snapshot().first().asDict().items() >= {**fields, "timestamp": "t"}.items()
+
+
+@pytest.mark.parametrize(("job_type", "table"), [(EventIngest, "events"), (SnapshotIngest, CLOCK_QUERY)])
+def test_rows_written_per_commit_stay_flat_as_the_table_grows(spark, tmp_path, job_type, table):
+    times = [BORDER + timedelta(minutes=6 * number) for number in range(120)]
+    sent = [message(n, event(CLOCK_QUERY, timestamp=f"{time:%c} UTC"), arrival=time) for n, time in enumerate(times)]
+    write_rows(MESSAGES, random.Random(0).sample(sent, len(sent)), MESSAGES.path(str(tmp_path)))
+    with replay(spark, MESSAGES, str(tmp_path), batches=12) as source:
+        job_type(spark, str(tmp_path), retain_commits=0).catch_up(source.stream())
+    commits = (tmp_path / table / "data").iterdir()
+    written = [sum(pq.read_metadata(path).num_rows for path in commit.rglob("*.parquet")) for commit in commits]
+    assert len(written) == 12 and max(written) <= 20
+    stored = KeyedTable(spark, str(tmp_path / table))
+    assert len(stored.versions()) == 12 and stored.snapshot(present_instant()).count() == 120
+
+
+def test_stored_text_is_read_back_in_the_types_of_all_batches(spark, tmp_path):
+    feed = Feed(spark, tmp_path, PayloadRowIngest)
+    feed.deliver(message(1, event(OS_QUERY, cores=4, load=1, mixed=1.5, quoted="4", gpu={"n": 1})))
+    job = feed.deliver(message(2, event(OS_QUERY, load=0.5, mixed="x", gpu={"on": True}, disks=[1], none={})))
+    rows = job.typed_rows(OS_QUERY).orderBy("offset").select("cores", "load", "mixed", "quoted", "gpu", "disks", "none")
+    types = ["bigint", "double", "string", "string", "struct<n:bigint,on:boolean>", "array<bigint>", "struct<>"]
+    assert [name for _, name in rows.dtypes] == types
+    first, second = rows.collect()
+    assert first == (4, 1.0, "1.5", "4", (1, None), None, None)
+    assert second == (None, 0.5, "x", None, (None, True), [1], ())
+
+
+def test_registered_names_follow_the_stream(spark, tmp_path):
+    job, first = PayloadRowIngest(spark, str(tmp_path / "output")), message(1, event(OS_QUERY, a="1"))
+    job.register_views()
+    assert spark.table("os_rows").isEmpty()
+    for number, batch in enumerate([[first], [first, message(2, event(OS_QUERY, b="2"))]]):
+        write_rows(MESSAGES, batch, tmp_path / "inbox" / f"{number}.parquet")
+        job.catch_up(folder_stream(spark, MESSAGES, str(tmp_path / "inbox")))
+    assert rows_of(spark.sql("SELECT a, b FROM os_rows")) == Counter([("1", None), (None, "2")])
+
+
+def test_a_stopped_repair_loses_nothing_and_stores_nothing_twice(spark, tmp_path, monkeypatch):
+    near_miss = {"name": OS_QUERY.replace("_", "."), "columns": {"a": "1"}}
+    job = Feed(spark, tmp_path, PayloadRowIngest).deliver(message(1, near_miss, key="h"), message(2, "{"))
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(job.quarantine, "delete", lambda keys: 1 / 0)
+        job.reprocess_quarantine()
+    assert job.quarantine.snapshot().count() == 2
+    job.reprocess_quarantine()
+    stored = rows_of(job.tables[OS_QUERY].snapshot(), "hostIdentifier", "unixTime", "a", "_repaired")
+    assert stored == {("h", "1637745068", "1", True): 1}
+    assert rows_of(job.quarantine.snapshot(), "msg_offset") == {(2,): 1}
 
 
 def test_a_late_report_joins_two_sessions(spark, tmp_path):

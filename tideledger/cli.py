@@ -11,6 +11,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tideledger.operators.inference import ARRAY, BOOLEAN, INTEGER, NUMBER, STRING
 from tideledger.plans import catalog
 from tideledger.session import build_session
 from tideledger.sources.broker import DEFAULT_TOPIC, broker_stream
@@ -19,13 +20,14 @@ from tideledger.sources.replay import folder_stream
 from tideledger.streaming import ingest, monitors, timelines
 from tideledger.streaming.job import RETAIN_COMMITS
 from tideledger.tables import COPY_ON_WRITE, TABLE_TYPES, KeyedTable, TableSpec
-from tideledger.tables.json_loader import load_json_lines
+from tideledger.tables.json_loader import load_json_files, load_json_lines
 
 JOBS = {
     "events": ingest.EventIngest,
     "snapshots": ingest.SnapshotIngest,
     "payload-rows": ingest.PayloadRowIngest,
     "host-items": ingest.HostItemIngest,
+    "host-reports": ingest.HostReportIngest,
     "devices": ingest.DeviceIngest,
     "route-metrics": monitors.RouteMetrics,
     "latest-reports": monitors.LatestReports,
@@ -36,6 +38,7 @@ JOBS = {
     "hardware-os-pairs": timelines.HardwareOsPairs,
 }
 READ_VIEW = "records"
+KINDS = {"string": STRING, "integer": INTEGER, "number": NUMBER, "boolean": BOOLEAN, "array": ARRAY}
 
 _PARSERS = {"str": str, "int": int, "float": float, "Fraction": Fraction, "datetime": datetime.fromisoformat}
 
@@ -58,16 +61,23 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load batches of JSON lines into a table, going on after the last batch that it has."""
+    """Create or update a table from JSON lines, going on after the last batch that it has."""
     files = {"max_file_bytes": args.max_file_bytes, "write_parallelism": args.write_parallelism}
     spec = TableSpec(args.record_key, args.precombine, args.partition_by, args.table_type, **files)
-    lines = spark.read.schema(TRIP_FEED.columns).parquet(args.lines)
-    load_json_lines(lines, KeyedTable(spark, args.table, spec), replace=args.replace)
+    table, expected = KeyedTable(spark, args.table, spec), dict(args.kind)
+    if args.format == "text":
+        load_json_files(args.lines, table, args.instant, expected, args.replace)
+    else:
+        load_json_lines(spark.read.schema(TRIP_FEED.columns).parquet(*args.lines), table, expected, args.replace)
 
 
 def upsert(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Upsert the rows of a data set into a table, as one commit."""
-    KeyedTable(spark, args.table).upsert(spark.read.load(args.rows, args.format), args.instant)
+    """Upsert the rows of a data set into a table, as one commit. Unusable JSON lines are quarantined."""
+    table = KeyedTable(spark, args.table)
+    if args.format == "json":
+        load_json_files([args.rows], table, args.instant)
+    else:
+        table.upsert(spark.read.parquet(args.rows), args.instant)
 
 
 def delete(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -79,12 +89,31 @@ def read(spark: SparkSession, args: argparse.Namespace) -> None:
     """Read a table now, as of an instant or incrementally, optionally through SQL."""
     table = KeyedTable(spark, args.table)
     rows = table.incremental(args.since, args.as_of) if args.since else table.snapshot(args.as_of)
+    if args.typed:
+        rows = ingest.PayloadRowIngest.payload.typed(rows)
     if args.sql:
         rows.createOrReplaceTempView(READ_VIEW)
         rows = spark.sql(args.sql)
     _deliver(rows, args)
 
 
+def sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run SQL on the tables of a payload-rows job: system_rows, clock_rows, os_rows, package_rows, quarantine."""
+    ingest.PayloadRowIngest(spark, args.output).register_views()
+    _deliver(spark.sql(args.statement), args)
+
+
+def reprocess(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Repair and store what can be from the quarantine of a stopped payload-rows job."""
+    job_type = ingest.PayloadRowIngest
+    job_type(spark, args.output, **_settings(job_type, args.set)).reprocess_quarantine()
+
+
+def publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a table's live rows to a new folder, as plain Parquet in name=value folders."""
+    KeyedTable(spark, args.table).publish(args.target, args.as_of)
+
+
 def versions(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the readable versions of a table."""
     for version in KeyedTable(spark, args.table).versions():
@@ -136,7 +165,11 @@ def build_parser() -> argparse.ArgumentParser:
     reading.add_argument("--as-of", metavar="INSTANT", help="ignore later commits")
     reading.add_argument("--since", metavar="INSTANT", help="only the records changed after this")
     reading.add_argument("--sql", help=f"a statement over the view {READ_VIEW}")
+    reading.add_argument("--typed", action="store_true", help="infer the types of a payload-rows table")
     _add_output_options(reading)
+    _add_output_options(add(sql, "output", "statement"))
+    _add_pairs(add(reprocess, "output"), "--set", "a setting that the job runs with")
+    add(publish, "table", "target").add_argument("--as-of", metavar="INSTANT", help="ignore later commits")
     add(versions, "table")
     add(compact, "table").add_argument("--drop-deletes", action="store_true", help="forget deleted keys")
     add(clean, "table").add_argument("--retain", type=int, default=RETAIN_COMMITS, metavar="COMMITS")
@@ -165,14 +198,19 @@ def _add_stream_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--topic", default=DEFAULT_TOPIC)
     parser.add_argument("--checkpoint", help="by default, a folder in the output")
     _add_pairs(parser, "--source-option", "an option of Spark's stream reader")
-    _add_pairs(parser, "--set", "a setting of the job, such as table_type, max_file_bytes or horizon")
+    _add_pairs(parser, "--set", "a setting of the job, such as table_type, max_file_bytes or retain_commits")
     pace = parser.add_mutually_exclusive_group()
     pace.add_argument("--every", metavar="INTERVAL", help="the time between batches, such as '30 seconds'")
     pace.add_argument("--catch-up", action="store_true", help="stop once all arrived messages are in")
 
 
 def _add_load_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("lines", help="a Parquet data set of line_id, batch_time and json_text")
+    parser.add_argument("lines", nargs="+", help="files or folders")
+    formats = "parquet: batches with line_id, batch_time and json_text; text: one delivery of plain lines"
+    parser.add_argument("--format", choices=("parquet", "text"), default="parquet", help=formats)
+    parser.add_argument("--instant", help="the commit of a text delivery; by default, now")
+    kinds = f"what a field has to hold, or else it is null: {', '.join(KINDS)}"
+    parser.add_argument("--kind", type=_field_kind, action="append", default=[], metavar="FIELD=KIND", help=kinds)
     parser.add_argument("--record-key", nargs="+", required=True, metavar="FIELD")
     parser.add_argument("--precombine", nargs="+", default=[], metavar="FIELD")
     parser.add_argument("--partition-by", metavar="FIELD")
@@ -199,6 +237,13 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _field_kind(text: str) -> tuple[str, frozenset[str]]:
+    field, kind = _pair(text)
+    if kind not in KINDS:
+        raise argparse.ArgumentTypeError(f"a kind is one of {', '.join(KINDS)}; got {kind!r}")
+    return field, KINDS[kind]
+
+
 def _settings(target: Callable, given: Sequence[tuple[str, str]]) -> dict[str, object]:
     """The given texts as optional arguments of a job or query, in the types that it declares."""
     parameters = inspect.signature(target).parameters.values()

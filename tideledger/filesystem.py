@@ -56,6 +56,14 @@ class FileSystem:
             self._fs.delete(draft, False)
             raise FileExistsError(f"{path} was created by another writer")
 
+    def move(self, path: str, new_path: str) -> None:
+        """Rename something that the library wrote earlier in this run, to a path that doesn't exist."""
+        if self.exists(new_path) or not self._fs.rename(self._path(path), self._path(new_path)):
+            raise OSError(f"can't move {path} to {new_path}")
+
+    def set_modified(self, path: str, milliseconds: int) -> None:
+        self._fs.setTimes(self._path(path), milliseconds, -1)
+
     def discard(self, path: str) -> None:
         """Remove a file or folder. Only for those that the library wrote earlier in this run."""
         self._fs.delete(self._path(path), True)

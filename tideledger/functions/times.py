@@ -6,6 +6,7 @@ An *instant* is a UTC time as 14 digits of text, ``yyyyMMddHHmmss``, so instants
 from __future__ import annotations
 
 import re
+import time
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
@@ -73,9 +74,17 @@ def check_instant(instant: str) -> str:
     return instant
 
 
+def present_instant() -> str:
+    return datetime.now(timezone.utc).strftime(_INSTANT_FORMAT)
+
+
 def next_instant(after: str) -> str:
-    """The present instant, or the second after ``after`` if the clock hasn't passed that yet."""
-    now = datetime.now(timezone.utc).strftime(_INSTANT_FORMAT)
+    """The present instant, once it is later than ``after``, so that a read as of now sees the commit.
+
+    That is a wait of under a second. If ``after`` lies in the future, the result is the second after it.
+    """
+    while (now := present_instant()) == after:
+        time.sleep(1 - time.time() % 1)
     if now > after:
         return now
     following = datetime.strptime(after, _INSTANT_FORMAT) + timedelta(seconds=1)

@@ -76,25 +76,24 @@ def nested_fields(df: DataFrame, members: str, by: Sequence[str]) -> DataFrame:
             return reduce(DataFrame.union, levels)
 
 
-def infer_types_by(df: DataFrame, members: str, by: Column) -> dict[object, FieldTypes]:
-    """For each value of ``by``, the type of every field in ``members``, from all rows.
+def infer_types(df: DataFrame, members: str, first_by: Sequence[str] = ()) -> FieldTypes:
+    """The type of every field: from all rows, or only from the first in the order ``first_by``.
 
     A field whose values have no common type is a variant; one with only nulls is void.
     """
-    fields = df.select(by.alias("group"), F.explode(members))
-    inferred = fields.groupBy("group", "key").agg(F.schema_of_variant_agg("value"))
-    types: dict[object, FieldTypes] = {}
-    for group, field, description in sorted(inferred.collect(), key=_lower_case_first):
-        ddl = re.sub(r"(`[^`]*`)|\bOBJECT<", lambda match: match[1] or "STRUCT<", description)
-        types.setdefault(group, {})[field] = DataType.fromDDL(ddl)
-    return types
-
-
-def infer_types(df: DataFrame, members: str, first_by: Sequence[str] = ()) -> FieldTypes:
-    """The type of every field: from all rows, or only from the first in the order ``first_by``."""
     if first_by:
         df = df.where(F.col(members).isNotNull()).orderBy(*first_by).limit(1)
-    return infer_types_by(df, members, F.lit(True)).get(True, {})
+    inferred = df.select(F.explode(members)).groupBy("key").agg(F.schema_of_variant_agg("value"))
+    return {
+        field: DataType.fromDDL(re.sub(r"(`[^`]*`)|\bOBJECT<", lambda match: match[1] or "STRUCT<", described))
+        for field, described in sorted(inferred.collect(), key=_lower_case_first)
+    }
+
+
+def with_empty_objects(types: FieldTypes) -> Expected:
+    """Expect every object as one, so that even those without members, which Parquet can't store, are structs."""
+    objects = {field: found for field, found in types.items() if isinstance(found, StructType)}
+    return {field: with_empty_objects({f.name: f.dataType for f in found}) for field, found in objects.items()}
 
 
 def nested_as_text(types: FieldTypes) -> FieldTypes:
@@ -108,20 +107,32 @@ def typed_columns(
     types: FieldTypes,
     expected: Expected | None = None,
     existing: Sequence[str] = (),
+    texts: Column | Mapping[str, Column] | None = None,
 ) -> dict[str, Column]:
     """One column per field of ``types``, named so as not to collide with ``existing`` columns.
 
     A value of another kind than ``expected`` for its field is null, so that one stray value can't
-    turn a column into text. Other fields of mixed kinds do become text.
+    turn a column into text. Other fields of mixed kinds do become text, taken from ``texts`` if that
+    has the fields as they were written.
     """
     expected = expected or {}
     names = column_names(types, [*existing, *expected])
     return {
-        name: _typed(members[field], types[field], expected.get(field))
+        name: _typed(members[field], types[field], expected.get(field), None if texts is None else texts[field])
         for field, name in names.items()
     }
 
 
+def may_become_text(types: FieldTypes, expected: Expected) -> bool:
+    """Whether :func:`typed_columns` may turn a number of some field into text."""
+    return any(
+        expected.get(field) == NUMBER | STRING and _scalar_kinds(found) not in (INTEGER, STRING)
+        if field in expected
+        else found == _MIXED
+        for field, found in types.items()
+    )
+
+
 def read_json_strings(df: DataFrame, text: str, keep: Sequence[str] = ()) -> DataFrame:
     """The JSON objects in column ``text`` as rows, with an inferred schema, beside ``keep``."""
     parsed = parse_object(df, F.col(text), TYPED_MEMBERS, "_members").where("_members IS NOT NULL")
@@ -155,10 +166,12 @@ def unclashed(field: str, reserved: Sequence[str] = ()) -> str:
 
 
 def _lower_case_first(row: Sequence) -> tuple[bool, str]:
-    return row[1] != row[1].lower(), row[1]
+    return row[0] != row[0].lower(), row[0]
 
 
-def _typed(value: Column, inferred: DataType, expected: frozenset[str] | Expected | None) -> Column:
+def _typed(
+    value: Column, inferred: DataType, expected: frozenset[str] | Expected | None, text: Column | None = None
+) -> Column:
     is_struct = isinstance(inferred, StructType) and len(inferred) > 0
     if isinstance(expected, Mapping) or (expected is None and is_struct):
         types = {f.name: f.dataType for f in inferred} if is_struct else dict.fromkeys(expected, _MIXED)
@@ -173,8 +186,8 @@ def _typed(value: Column, inferred: DataType, expected: frozenset[str] | Expecte
 
     kinds = _scalar_kinds(inferred)
     if expected is None or kinds == expected or (kinds == INTEGER and INTEGER < expected):
-        return _scalar(value, kinds)
-    return F.when(kind_of(value).isin(*expected), _scalar(value, expected))
+        return _scalar(value, kinds, text)
+    return F.when(kind_of(value).isin(*expected), _scalar(value, expected, text))
 
 
 def _scalar_kinds(inferred: DataType) -> frozenset[str] | None:
@@ -182,10 +195,12 @@ def _scalar_kinds(inferred: DataType) -> frozenset[str] | None:
     return next((kinds for scalar, kinds in scalars.items() if isinstance(inferred, scalar)), None)
 
 
-def _scalar(value: Column, kinds: frozenset[str] | None) -> Column:
+def _scalar(value: Column, kinds: frozenset[str] | None, written: Column | None) -> Column:
     types = {STRING: "string", INTEGER: "bigint", NUMBER: "double", BOOLEAN: "boolean"}
     if kinds in types:
         return value.try_cast(types[kinds])
+    if written is not None:
+        return written
     # A variant prints 4.0 as 4, which would make it an integer.
     text = value.try_cast("string")
     is_whole_decimal = (kind_of(value) == "decimal") & text.rlike(r"\A-?\d{1,18}\z")

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import add, and_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
-from tideledger.functions.columns import column
+from tideledger.functions.columns import column, quoted
 
 BROADCAST_LIMIT_SETTING = "spark.tideledger.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -29,16 +29,21 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def measured_bytes(df: DataFrame) -> int:
-    """The memory that ``df`` would take as a broadcast, measured with one aggregation."""
-    widths = [F.lit(_ROW_OVERHEAD_BYTES + _FIELD_OVERHEAD_BYTES * len(df.columns))]
-    for field in df.schema:
-        value = column(field.name)
+def row_bytes(schema: StructType, per_field: int) -> Column:
+    """A row's uncompressed size: the length of its strings and nested values, and ``per_field`` more."""
+    widths = [str(per_field * len(schema))]
+    for field in schema:
         if not isinstance(field.dataType, AtomicType):
-            widths.append(F.coalesce(F.octet_length(F.to_json(value)), F.lit(0)))
+            widths.append(f"octet_length(to_json(array({quoted(field.name)})))")
         elif isinstance(field.dataType, (StringType, BinaryType)):
-            widths.append(F.coalesce(F.octet_length(value), F.lit(0)))
-    return df.agg(F.sum(reduce(add, widths))).first()[0] or 0
+            widths.append(f"octet_length({quoted(field.name)})")
+    # A chain of additions would nest as deep as the table is wide.
+    return F.expr(f"aggregate(array({', '.join(widths)}), 0L, (total, width) -> total + ifnull(width, 0))")
+
+
+def measured_bytes(df: DataFrame) -> int:
+    """The memory that ``df`` would take as a broadcast, measured with one aggregation."""
+    return df.agg(F.sum(row_bytes(df.schema, _FIELD_OVERHEAD_BYTES) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
 
 
 def fits_broadcast(df: DataFrame) -> bool:

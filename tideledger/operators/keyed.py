@@ -116,14 +116,6 @@ def _contest(
     return latest_per_key(both, keys, ranking).drop("_incoming")
 
 
-def delete_keys(stored: DataFrame, doomed: DataFrame) -> DataFrame:
-    """The stored rows that match no row of ``doomed`` in all of its columns."""
-    keys = doomed.distinct()
-    if broadcast_pays(doomed, stored):
-        keys = F.broadcast(keys)
-    return lookup_join(stored, keys, doomed.columns, "left_anti")
-
-
 def tag_records(
     incoming: DataFrame, stored: DataFrame, keys: Sequence[str], fetch: Sequence[str] = ()
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
-from tideledger.functions.columns import is_filled, parse_digits
+from tideledger.functions.columns import is_filled, parse_digits, single_bit
 from tideledger.functions.json import parse_object, text_fields
 from tideledger.functions.times import utc_text
 from tideledger.operators.keyed import drop_copies
@@ -83,6 +83,21 @@ def drop_repeats(df: DataFrame) -> DataFrame:
     return drop_copies(df, ["msg_offset", "msg_partition"])
 
 
+def offset_block() -> Column:
+    """The number of the 64 consecutive offsets that share one word of a bitmap."""
+    return F.shiftright("msg_offset", 6)
+
+
+def count_messages(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``count`` of distinct messages for each value of ``by``.
+
+    A message sets one bit, however often it is repeated, and the bits are combined before the shuffle.
+    """
+    bits = F.bit_or(single_bit(F.col("msg_offset"))).alias("bits")
+    words = df.groupBy(*by, "msg_partition", offset_block().alias("block")).agg(bits)
+    return words.groupBy(*by).agg(F.sum(F.bit_count("bits")).alias("count"))
+
+
 def may_hold_string(*strings: str) -> Column:
     """A cheap test before parsing: without an escape sequence, JSON can only spell a string literally."""
     return reduce(or_, [message_text().contains(text) for text in (*strings, "\\")])
@@ -94,8 +109,11 @@ def mentions(name: str) -> Column:
     A mention in any member matches, as does a longer name. A pattern that starts with plain letters
     lets the search skip ahead, which makes it much cheaper than ``LIKE``.
     """
-    pattern = "(?s)" + ".".join(rf"\Q{piece}\E" for piece in name.split("_"))
-    return F.coalesce(message_text().rlike(pattern), F.lit(False))
+    return F.coalesce(message_text().rlike(_loosely(name)), F.lit(False))
+
+
+def _loosely(name: str) -> str:
+    return "(?s)" + ".".join(rf"\Q{piece}\E" for piece in name.split("_"))
 
 
 def mentioned_names(names: Sequence[str] = QUERY_NAMES) -> Column:
@@ -167,6 +185,20 @@ def validate(opened: DataFrame, names: Sequence[str] = QUERY_NAMES) -> DataFrame
     )
 
 
+def repair_envelopes(opened: DataFrame) -> DataFrame:
+    """Mend a near-miss name, and take a missing host from the key and a bad time from the arrival."""
+    envelope = F.col("envelope")
+    name, host, time = (envelope[member] for member in ("name", "hostIdentifier", "unixTime"))
+    meant = [F.when(name.rlike(rf"\A{_loosely(known)}\z"), known) for known in QUERY_NAMES]
+    arrival = F.unix_seconds("msg_timestamp").cast("string")
+    repaired = (
+        envelope.withField("name", F.coalesce(*meant, name))
+        .withField("hostIdentifier", F.when(is_filled(host), host).otherwise(text_columns()["key"]))
+        .withField("unixTime", F.when(parse_digits(time, 10).isNull(), arrival).otherwise(time))
+    )
+    return opened.withColumn("envelope", repaired)
+
+
 def reports(
     messages: DataFrame, names: Sequence[str] = QUERY_NAMES, row_type: RowType = NO_FIELDS
 ) -> DataFrame:

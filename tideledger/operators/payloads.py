@@ -1,12 +1,13 @@
 """Spreading open-schema payload rows over table columns, one text column per field.
 
-Text keeps every value exactly as it was sent, whichever JSON kind a host uses for it. A table takes
-a limited number of columns; fields beyond that are kept as key-value pairs in ``other_fields``, so
-that payloads with ever new keys can neither fail a batch nor lose data.
+Text keeps every value exactly as it was sent, whichever JSON kind a host uses for it. Every field gets
+its column, however many there are. A table that also lists each row's unquoted fields can be read back
+with inferred types.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -14,84 +15,90 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideledger.functions.columns import column
-from tideledger.operators.inference import unclashed
-from tideledger.operators.keyed import METADATA_COLUMNS
-from tideledger.operators.schemas import column_names
+from tideledger.functions.json import TYPED_MEMBERS, kind_of, parse_object
+from tideledger.operators.inference import infer_types, typed_columns, unclashed, with_empty_objects
+from tideledger.operators.schemas import column_names, field_of
 
-OTHER_FIELDS = "other_fields"
-MAX_COLUMNS = 500
+UNQUOTED = "_unquoted"
 
 
 @dataclass
 class RouteContent:
-    """A route's rows in a batch, and their fields from common to rare, unless there are too many."""
+    """A route's rows in a batch, and all of their fields."""
 
-    row_count: int
+    row_count: int = 0
     fields: list[str] = field(default_factory=list)
-    lists_all_fields: bool = True
 
 
-def route_contents(routed: DataFrame, max_fields: int = 4 * MAX_COLUMNS) -> dict[str, RouteContent]:
+def route_contents(routed: DataFrame) -> dict[str, RouteContent]:
     """Count the rows of each ``route`` and find the keys of their ``row`` maps, in one job."""
-    keys = F.coalesce(F.map_keys("row"), F.array())
-    listed = (
-        routed.select("route", F.explode(F.array_append(keys, F.lit(None).cast("string"))).alias("field"))
-        .groupBy("route", "field")
-        .count()
-        .orderBy(F.isnotnull("field"), F.desc("count"), "field")
-        .take(max_fields)
-    )
-    contents = {}
-    for route, name, count in listed:
+    keys = F.array_append(F.coalesce(F.map_keys("row"), F.array()), F.lit(None).cast("string"))
+    contents: dict[str, RouteContent] = {}
+    for route, name, count in routed.select("route", F.explode(keys)).groupBy("route", "col").count().collect():
+        content = contents.setdefault(route, RouteContent())
         if name is None:
-            contents[route] = RouteContent(count, lists_all_fields=len(listed) < max_fields)
+            content.row_count = count
         else:
-            contents[route].fields.append(name)
+            content.fields.append(name)
+    for content in contents.values():
+        content.fields.sort(key=lambda name: (name != name.lower(), name))
     return contents
 
 
+def unquoted_fields(row: Column) -> Column:
+    """The keys of a map of JSON values that are numbers, booleans, objects or arrays."""
+    return F.map_keys(F.map_filter(row, lambda _, value: ~kind_of(value).isin("string", "null")))
+
+
 @dataclass(frozen=True)
 class PayloadColumns:
     """The payload columns of a table whose other columns are ``reserved``, less ``dropped`` fields."""
 
     reserved: Sequence[str]
     dropped: Sequence[str] = ()
-    max_columns: int = MAX_COLUMNS
 
     def spread(self, content: RouteContent, existing: Sequence[str]) -> list[Column]:
         """The fields of the map ``row`` as columns for a table that has the ``existing`` ones."""
-        names = self._names([key for key in content.fields if key not in self.dropped], existing)
-        new = [name for name in names.values() if name not in existing]
-        admitted = {*existing, *new[: max(self.max_columns - len(existing), 0)]}
-        spread = {key: name for key, name in names.items() if name in admitted}
-        row = F.col("row")
-        columns = [row[key].alias(name) for key, name in spread.items()]
-        if len(spread) < len(names) or not content.lists_all_fields:
-            handled = [*spread, *self.dropped]
-            others = F.filter(F.map_entries("row"), lambda entry: ~entry["key"].isin(handled))
-            columns.append(others.alias(OTHER_FIELDS))
-        return columns
+        names, row = self._names([key for key in content.fields if key not in self.dropped], existing), F.col("row")
+        return [row[key].alias(name) for key, name in names.items()]
+
+    def fields(self, existing: Sequence[str]) -> dict[str, str]:
+        """The payload columns among the ``existing`` ones, each with the field that it holds."""
+        own = {name: field_of(name) for name in existing if name not in self.reserved and not _is_internal(name)}
+        plain = {name: key.removeprefix("payload_") for name, key in own.items()}
+        return {name: plain[name] if unclashed(plain[name], self.reserved) == key else key for name, key in own.items()}
 
     def value(self, key: str, existing: Sequence[str]) -> Column:
         """A field of stored rows that have the ``existing`` columns; null if it never occurred."""
         name = self._names([key], existing)[key]
-        value = column(name) if name in existing else F.lit(None).cast("string")
-        if OTHER_FIELDS not in existing:
-            return value
-        pairs = F.filter(OTHER_FIELDS, lambda entry: entry["key"] == key)
-        return F.coalesce(value, F.get(pairs, 0)["value"])
+        return column(name) if name in existing else F.lit(None).cast("string")
 
     def value_count(self, existing: Sequence[str]) -> Column:
         """The number of fields that aren't null in each stored row."""
-        values = F.array(*[column(name) for name in existing if name not in self._all_reserved])
-        if OTHER_FIELDS in existing:
-            values = F.concat(values, F.coalesce(F.col(OTHER_FIELDS)["value"], F.array()))
-        return F.size(F.array_compact(values))
-
-    @property
-    def _all_reserved(self) -> list[str]:
-        return [*self.reserved, *METADATA_COLUMNS, OTHER_FIELDS]
+        return F.size(F.array_compact(F.array(*map(column, self.fields(existing)))))
+
+    def typed(self, rows: DataFrame) -> DataFrame:
+        """Stored rows with every payload column in the type that holds all its values; text for a mix."""
+        texts = {name: column(name) for name in self.fields(rows.columns)}
+        members = [
+            _member(name, F.array_contains(UNQUOTED, key)) for name, key in self.fields(rows.columns).items()
+        ]
+        parsed = parse_object(rows, F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}")), TYPED_MEMBERS, "_row")
+        types = infer_types(parsed, "_row")
+        typed = typed_columns(F.col("_row"), types, with_empty_objects(types), texts=texts)
+        return parsed.select(*[typed.get(name, column(name)).alias(name) for name in rows.columns]).drop(UNQUOTED)
 
     def _names(self, keys: Sequence[str], existing: Sequence[str]) -> dict[str, str]:
-        prefixed = [unclashed(key, self._all_reserved) for key in keys]
+        prefixed = [unclashed(key, self.reserved) for key in keys]
         return dict(zip(keys, column_names(prefixed, existing).values()))
+
+
+def _is_internal(name: str) -> bool:
+    return field_of(name).startswith("_")
+
+
+def _member(name: str, is_unquoted: Column) -> Column:
+    """A stored column as the JSON member that it came from; null where it is null."""
+    quoted = F.to_json(F.array(column(name)))
+    value = F.when(is_unquoted, column(name)).otherwise(F.substring(quoted, 2, F.length(quoted) - 2))
+    return F.when(column(name).isNotNull(), F.concat(F.lit(f"{json.dumps(name)}:"), value))

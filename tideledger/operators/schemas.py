@@ -24,6 +24,8 @@ from pyspark.sql.types import (
 
 from tideledger.functions.columns import column
 
+_INTEGER_NOTE = "_integer_"
+
 
 def as_struct(schema: StructType | str) -> StructType:
     """A schema given as a ``StructType`` or in DDL."""
@@ -46,10 +48,20 @@ def column_names(fields: Iterable[str], existing: Iterable[str] = ()) -> dict[st
     names = {}
     for field in fields:
         owns_name = field and owners.setdefault(caseless(field), field) == field
-        names[field] = field if owns_name else f"{field}_{zlib.crc32(field.encode()):08x}"
+        names[field] = field if owns_name else _with_checksum(field)
     return names
 
 
+def field_of(name: str) -> str:
+    """The inverse of :func:`column_names`."""
+    stem = name.rpartition("_")[0]
+    return stem if name == _with_checksum(stem) else name
+
+
+def _with_checksum(field: str) -> str:
+    return f"{field}_{zlib.crc32(field.encode()):08x}"
+
+
 def widen(stored: DataType, incoming: DataType) -> DataType:
     """The narrowest type that holds both: structs gain fields, numbers grow, a mix becomes text."""
     if isinstance(stored, NullType):
@@ -96,6 +108,36 @@ def conform(df: DataFrame, schema: StructType | str) -> DataFrame:
     return df.select(*[_conformed_field(column, old, new) for new, old in origins])
 
 
+def with_integer_notes(widened: StructType, *sources: StructType) -> StructType:
+    """``widened``, with a hidden text column for each column whose integers it turns into doubles.
+
+    A double rounds large integers and prints 4 as 4.0. The note keeps the digits, so the value is still
+    the original one if the column later widens to text.
+    """
+    doubles = {field.name for field in widened if isinstance(field.dataType, DoubleType)}
+    integers = {field.name for source in sources for field in source if isinstance(field.dataType, IntegralType)}
+    notes = sorted({_INTEGER_NOTE + name for name in doubles & integers} - set(widened.names))
+    return StructType([*widened, *[StructField(note, StringType()) for note in notes]])
+
+
+def integer_notes(schema: StructType) -> dict[str, str]:
+    """The hidden columns of :func:`with_integer_notes`, each with the column that it is about."""
+    return {name: name.removeprefix(_INTEGER_NOTE) for name in schema.names if name.startswith(_INTEGER_NOTE)}
+
+
+def conform_exactly(df: DataFrame, schema: StructType) -> DataFrame:
+    """:func:`conform`, noting the digits of integers and restoring them in columns that became text."""
+    notes = integer_notes(schema)
+    if not notes:
+        return conform(df, schema)
+    integers = [field.name for field in df.schema if isinstance(field.dataType, IntegralType)]
+    noted = df.withColumns({note: column(name).cast("string") for note, name in notes.items() if name in integers})
+    texts = {name: note for note, name in notes.items() if isinstance(schema[name].dataType, StringType)}
+    return conform(noted, schema).withColumns(
+        {name: F.coalesce(column(note), column(name)) for name, note in texts.items()}
+    )
+
+
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, in a form that the optimizer removes from any plan."""
     return spark.range(1).select(F.lit(None).cast(as_struct(schema)).alias("row")).select("row.*").limit(0)

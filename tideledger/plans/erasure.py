@@ -28,7 +28,7 @@ from tideledger.sources.datasets import (
     Dataset,
 )
 from tideledger.sources.trips import COORDINATES, TRIP_VALUES
-from tideledger.workspace import new_folder, write_and_read
+from tideledger.workspace import cached, materialize, new_folder, write_and_read
 
 _PERSONAL_COLUMNS = ("rider", "driver", *COORDINATES, "fare")
 
@@ -82,11 +82,11 @@ def erase_hosts(spark: SparkSession, data_dir: str, target_dir: str | None = Non
     hosts = _subjects(requested)
 
     def erase(dataset: Dataset, with_owner: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        rows = with_owner(dataset.read_for_parsing(spark, data_dir))
         path = dataset.path(target_dir)
-        lookup_join(rows, hosts, ["owner"], "left_anti").drop("owner").write.parquet(path)
+        with cached(with_owner(dataset.read_for_parsing(spark, data_dir))) as rows:
+            lookup_join(rows, hosts, ["owner"], "left_anti").drop("owner").write.parquet(path)
+            counts = materialize(requested.distinct().join(rows.groupBy("owner").count(), "owner", "left"))
         _check_gone(with_owner(dataset.read_for_parsing(spark, target_dir)), hosts, path)
-        counts = requested.distinct().join(rows.groupBy("owner").count(), "owner", "left")
         return counts.select(
             F.col("owner").alias("host_id"),
             F.lit(dataset.name).alias("table_name"),

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideledger.operators.inference import ARRAY, BOOLEAN, INTEGER, NUMBER, STRING, read_json_strings
@@ -14,7 +15,8 @@ from tideledger.plans.history import PAST_INSTANT
 from tideledger.sources.datasets import TRIP_COLUMNS, TRIP_FEED
 from tideledger.sources.trips import COORDINATES, TRIP_SPEC, TRIP_VALUES, as_trips
 from tideledger.tables import MERGE_ON_READ, KeyedTable, TableSpec
-from tideledger.tables.json_loader import load_json_lines
+from tideledger.tables.json_loader import load_json_files, load_json_lines, quarantined_lines
+from tideledger.tables.parquet import partition_values
 from tideledger.workspace import new_folder
 
 LOADED_VIEW = "trips_loaded"
@@ -105,6 +107,43 @@ def upsert_with_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_json_line_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver each batch as plain text files, load them in order, and account for every line.
+
+    A line is rejected, outranked by another of its key, or the winner that inserts or updates the key.
+    """
+    inbox, table = new_folder(spark, "deliveries"), _trip_table(spark, None, _LOGGING_SPEC)
+    line = F.translate(F.coalesce("json_text", F.lit("")), "\r\n", "  ")
+    TRIP_FEED.read_for_parsing(spark, data_dir).select(line, "batch_time").write.partitionBy("batch_time").text(inbox)
+    states = [table.snapshot().limit(0).select(F.lit("").alias("batch_time"), COMMIT_TIME, "fare")]
+    for instant in partition_values(spark, inbox):
+        load_json_files([f"{inbox}/batch_time={instant}"], table, instant, TRIP_FIELDS)
+        states.append(table.snapshot().select(F.lit(instant), COMMIT_TIME, "fare"))
+
+    delivered = spark.read.schema("value string, batch_time string").text(inbox)
+    lines, rejected = (
+        rows.groupBy("batch_time").agg(F.count("*").alias(name))
+        for rows, name in ((delivered, "line_count"), (quarantined_lines(table).snapshot(), "rejected"))
+    )
+    stored = reduce(DataFrame.union, states).groupBy("batch_time").agg(
+        F.count_if(F.col(COMMIT_TIME) == F.col("batch_time")).alias("winners"),
+        F.count("*").alias("live_rows"),
+        F.sum("fare").alias("fare_sum"),
+    )
+    counts = lines.join(rejected, "batch_time", "left").join(stored, "batch_time", "left")
+    inserted = F.col("live_rows") - F.lag("live_rows", default=0).over(Window.orderBy("batch_time"))
+    return counts.fillna(0, ["rejected", "winners", "live_rows"]).withColumn("inserted", inserted).selectExpr(
+        "batch_time AS commit_time",
+        "line_count",
+        "rejected",
+        "line_count - rejected - winners AS outranked",
+        "inserted",
+        "winners - inserted AS updated",
+        "live_rows",
+        "fare_sum",
+    )
+
+
 def _trip_table(spark: SparkSession, table_dir: str | None, spec: TableSpec) -> KeyedTable:
     return KeyedTable(spark, table_dir or new_folder(spark, "trips"), spec, TRIP_COLUMNS)
 

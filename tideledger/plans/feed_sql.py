@@ -75,3 +75,32 @@ SELECT partitionpath, uuid, commit_time, fare, tip,
 FROM lines
 QUALIFY {_LATEST_LINE}
 """
+
+DELIVERY_ACCOUNTS = f"""
+WITH delivered AS (
+    SELECT * REPLACE (translate(coalesce(json_text, ''), chr(13) || chr(10), '  ') AS json_text) FROM trip_feed
+),
+{_LINES.replace("FROM trip_feed", "FROM delivered")},
+winners AS (
+    SELECT DISTINCT ON (commit_time, partitionpath, uuid) commit_time, partitionpath, uuid, fare
+    FROM lines JOIN delivered USING (line_id)
+    ORDER BY ts DESC NULLS LAST, json_text DESC
+),
+spans AS (
+    SELECT *, lag(commit_time) OVER same_key IS NULL AS is_new, lead(commit_time, 1, 'never') OVER same_key AS ends
+    FROM winners
+    WINDOW same_key AS (PARTITION BY partitionpath, uuid ORDER BY commit_time)
+),
+deliveries AS (
+    SELECT batch_time, count(*) AS line_count, count(uuid) AS valid
+    FROM delivered LEFT JOIN lines USING (line_id)
+    GROUP BY ALL
+)
+SELECT batch_time AS commit_time, line_count, line_count - valid AS rejected,
+       valid - count(*) FILTER (spans.commit_time = batch_time) AS outranked,
+       count(*) FILTER (spans.commit_time = batch_time AND is_new) AS inserted,
+       count(*) FILTER (spans.commit_time = batch_time AND NOT is_new) AS updated,
+       count(uuid) AS live_rows, sum(fare) AS fare_sum
+FROM deliveries LEFT JOIN spans ON spans.commit_time <= batch_time AND batch_time < ends
+GROUP BY batch_time, line_count, valid
+"""

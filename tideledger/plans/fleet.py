@@ -48,19 +48,31 @@ def current_host_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
         "os_name": (OS_QUERY, "name"),
         "os_version": (OS_QUERY, "version"),
     }
-    found = ops.first_row_fields(
-        messages, [SYSTEM_QUERY, CLOCK_QUERY, OS_QUERY], [field for _, field in sources.values()]
+    found = ops.reports(messages, row_type=text_fields(*[field for _, field in sources.values()]))
+
+    # A package report is a sighting of each of its names, and any other report one without a name. A name
+    # is in a host's last run if it was last seen then, so older runs vanish before the shuffle.
+    is_packages = F.col("query_name") == PACKAGES_QUERY
+    sightings = found.select(
+        "host_id",
+        "query_name",
+        *HOST_CLOCK_ORDER,
+        F.when(~is_packages, ops.first_row()).alias("row"),
+        F.explode_outer(F.when(is_packages, F.array_remove(F.col("payload.name"), ""))).alias("package"),
     )
-    facts = (
-        latest_per_key(found, ["host_id", "query_name"], HOST_CLOCK_ORDER)
-        .groupBy("host_id")
+    runs = (
+        latest_per_key(sightings, ["host_id", "query_name", "package"], HOST_CLOCK_ORDER)
+        .select("host_id", "query_name", "unix_time", "package", "row.*")
+        .groupBy("host_id", "unix_time")
         .agg(
-            F.max("unix_time").alias("unix_time"),
+            F.sum(F.when(is_packages, F.isnotnull("package").cast("int"))).alias("packages"),
             *[F.max(_of_query(*source)).alias(name) for name, source in sources.items()],
         )
     )
-    return facts.join(_latest_package_counts(messages), "host_id", "full").select(
-        "host_id", F.greatest("unix_time", "run_time").alias("last_seen"), *sources, "package_count"
+    return runs.groupBy("host_id").agg(
+        F.max("unix_time").alias("last_seen"),
+        *[F.max(name).alias(name) for name in sources],
+        F.max_by("packages", F.when(F.isnotnull("packages"), F.col("unix_time"))).alias("package_count"),
     )
 
 
@@ -220,19 +232,6 @@ def _of_query(query: str, value: str | Column) -> Column:
     return F.when(F.col("query_name") == query, F.col(value) if isinstance(value, str) else value)
 
 
-def _latest_package_counts(messages: DataFrame) -> DataFrame:
-    """A name is in a host's last run if it was last seen then, so older runs vanish before the shuffle."""
-    rows = ops.payload_rows(ops.reports(messages, [PACKAGES_QUERY], text_fields("name")))
-    return (
-        rows.groupBy("host_id", filled_or(F.col("row.name"), None).alias("name"))
-        .agg(F.max("unix_time").alias("run_time"))
-        .groupBy("host_id", "run_time")
-        .agg(F.count("name").alias("names"))
-        .groupBy("host_id")
-        .agg(F.max("run_time").alias("run_time"), F.max_by("names", "run_time").alias("package_count"))
-    )
-
-
 def _reporting_profiles(messages: DataFrame, devices: DataFrame) -> DataFrame:
     hardware = ["cpu_brand", "board_version", "cpu_logical_cores", "hardware_serial"]
     fields = [*hardware, "physical_memory", "local_timezone", "name", "version"]

@@ -15,7 +15,7 @@ from tideledger.operators.messages import (
     PACKAGES_QUERY,
     SYSTEM_QUERY,
 )
-from tideledger.sources.broker import DEFAULT_TOPIC, broker_stream
+from tideledger.sources.broker import DEFAULT_TOPIC, MAX_BATCH_MESSAGES, broker_stream
 from tideledger.sources.datasets import DEVICES, MESSAGES
 from tideledger.sources.replay import DEFAULT_BATCHES, replay
 from tideledger.streaming.ingest import (
@@ -44,7 +44,7 @@ _STORED_MESSAGE_ID = ("partition AS msg_partition", "offset AS msg_offset")
 def ingest_event_stream(spark: SparkSession, data_dir: str, table_type: str = COPY_ON_WRITE) -> DataFrame:
     """Upsert event payloads into one table keyed by their timestamp, and read its main fields."""
     job = EventIngest(spark, new_folder(spark, "event-ingest"), table_type)
-    _ingest_all(job, data_dir)
+    ingest_all(job, data_dir)
     rows = job.events.snapshot()
     fields = ["unix_time", "datetime", "weekday", "local_timezone", "cpu_brand", "name", "version"]
     return rows.select(
@@ -58,7 +58,7 @@ def ingest_snapshot_stream(
 ) -> DataFrame:
     """Upsert messages with their first payload row into a table per query, and read them together."""
     job = SnapshotIngest(spark, new_folder(spark, "snapshot-ingest"), table_type)
-    _ingest_all(job, data_dir)
+    ingest_all(job, data_dir)
     fields = ["cpu_brand", "board_version", "unix_time", "name", "version", "build"]
     per_query = [
         table.snapshot().select(
@@ -76,7 +76,7 @@ def ingest_snapshot_stream(
 def ingest_all_payload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every payload row of every report in a table per query, and list the stored rows."""
     job = PayloadRowIngest(spark, new_folder(spark, "payload-ingest"))
-    _ingest_all(job, data_dir)
+    ingest_all(job, data_dir)
     per_query = [
         table.snapshot().select(
             *map(F.expr, _STORED_MESSAGE_ID),
@@ -95,7 +95,7 @@ def ingest_all_payload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_merge_on_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each batch as a commit, compact and clean along the way, and read the merged state."""
     job = HostItemIngest(spark, new_folder(spark, "host-item-ingest"), compact_every=2)
-    _ingest_all(job, data_dir, batches=RETAIN_COMMITS + 1)
+    ingest_all(job, data_dir, batches=RETAIN_COMMITS + 1)
     version = F.col("payload")["version"].alias("version")
     return job.items.snapshot().select("query_name", "host_id", "item", *MESSAGE_ID, "unix_time", version)
 
@@ -131,6 +131,7 @@ def ingest_from_live_broker(
     servers: str | None = None,
     topic: str = DEFAULT_TOPIC,
     output: str | None = None,
+    max_batch_messages: int = MAX_BATCH_MESSAGES,
 ) -> DataFrame:
     """Run the lossless ingest on a broker topic until it is stopped, then account for what it stored.
 
@@ -140,7 +141,8 @@ def ingest_from_live_broker(
     """
     job = PayloadRowIngest(spark, output or new_folder(spark, "live-ingest"))
     if servers:
-        job.start(broker_stream(spark, servers, topic)).awaitTermination()
+        rate_limit = {"maxOffsetsPerTrigger": str(max_batch_messages)}
+        job.start(broker_stream(spark, servers, topic, rate_limit)).awaitTermination()
         return stored_message_counts(job)
     with replay(spark, MESSAGES, data_dir) as source:
         rehearsal = job.start(source.stream())
@@ -170,6 +172,6 @@ def stored_message_counts(job: PayloadRowIngest) -> DataFrame:
     )
 
 
-def _ingest_all(job: StreamJob, data_dir: str, batches: int = DEFAULT_BATCHES) -> None:
+def ingest_all(job: StreamJob, data_dir: str, batches: int = DEFAULT_BATCHES) -> None:
     with replay(job.spark, MESSAGES, data_dir, batches) as source:
         job.catch_up(source.stream())

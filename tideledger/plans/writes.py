@@ -16,7 +16,7 @@ from tideledger.operators.joins import lookup_join, narrow_to
 from tideledger.operators.keyed import COMMIT_TIME, latest_per_key, tag_records
 from tideledger.operators.sketches import KeyFilter
 from tideledger.session import concurrently
-from tideledger.sources.datasets import TRIPS
+from tideledger.sources.datasets import TRIP_COLUMNS, TRIPS
 from tideledger.sources.trips import (
     BATCH_ORDER,
     TRIP_KEY,
@@ -24,12 +24,13 @@ from tideledger.sources.trips import (
     TRIP_VALUES,
     as_trips,
     base_table,
+    history_table,
     incoming_batch,
     is_requested_path,
     trip_requests,
 )
 from tideledger.tables import MERGE_ON_READ, KeyedTable
-from tideledger.tables.parquet import SMALL_FILE_BYTES, read_folder
+from tideledger.tables.parquet import SMALL_FILE_BYTES, read_plain_folder, write_plain_folder
 from tideledger.workspace import cached, materialize, new_folder
 
 BATCH_INSTANT = "20211115030000"
@@ -155,17 +156,18 @@ def write_bounded_partition_folders(
     data_dir: str,
     max_file_bytes: int = SMALL_FILE_BYTES,
     parallelism: int | None = None,
-    table_dir: str | None = None,
+    target_dir: str | None = None,
 ) -> DataFrame:
-    """Overwrite a table with the trips, in partition folders of size-bounded files, and describe those.
+    """Write the trips as partition folders of size-bounded files, and describe those.
 
-    The folders are read back as plain Parquet, with each partition path taken from its folder's name.
+    The target is read back from its root as plain Parquet, with each partition path taken from its
+    folder's name. A target that exists is refused: removing it is left to its owner.
     """
     spec = replace(TRIP_SPEC, max_file_bytes=max_file_bytes, write_parallelism=parallelism)
-    table = KeyedTable(spark, table_dir or new_folder(spark, "trips-by-partition"), spec)
-    table.load(_stored_trips(spark, data_dir))
+    target_dir = target_dir or new_folder(spark, "trips-by-partition")
+    write_plain_folder(TRIPS.read(spark, data_dir), target_dir, spec.base_layout)
     per_file = (
-        read_folder(spark, table.data_path, table.schema, "partitionpath", table.partition_folders())
+        read_plain_folder(spark, target_dir, TRIPS.columns, spec.partition_by)
         .groupBy("_metadata.file_name", "_metadata.file_size", "partitionpath")
         .agg(
             F.count("*").alias("row_count"),
@@ -184,6 +186,15 @@ def write_bounded_partition_folders(
     )
 
 
+def publish_plain_snapshot(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Publish the live trips to a new folder, and return what a plain Parquet reader finds there."""
+    target_dir = target_dir or new_folder(spark, "published-trips")
+    history_table(spark, data_dir).publish(target_dir)
+    found = read_plain_folder(spark, target_dir, f"{TRIP_COLUMNS}, {COMMIT_TIME} string", TRIP_SPEC.partition_by)
+    folder = F.expr("url_decode(replace(split_part(_metadata.file_path, '/', -2), '+', '%2B'))")
+    return as_trips(found.withColumn("folder", folder), "folder")
+
+
 def _stored_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return TRIPS.read(spark, data_dir).withColumnRenamed("commit_time", COMMIT_TIME)
 

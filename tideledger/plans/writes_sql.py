@@ -1,6 +1,6 @@
 """The results of :mod:`tideledger.plans.writes`, stated in DuckDB SQL."""
 
-from tideledger.plans.shared_sql import TRIP
+from tideledger.plans.shared_sql import TRIP, VERSIONS
 
 _BATCH = f"""
 batch AS (
@@ -98,3 +98,5 @@ WITH {_BATCH}
 SELECT partitionpath, uuid, trips.uuid IS NOT NULL AS is_stored
 FROM winners LEFT JOIN trips USING (partitionpath, uuid)
 """
+
+LIVE_TRIPS = f"WITH {VERSIONS} SELECT {TRIP}, commit_time FROM current_rows"

@@ -7,8 +7,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A new checkpoint starts at the oldest message, and offsets that the broker has lost are skipped.
-DEFAULT_OPTIONS = {"startingOffsets": "earliest", "failOnDataLoss": "false"}
+# A new checkpoint starts at the oldest message, and offsets that the broker has lost are skipped. The
+# rate limit drops nothing: it spreads a backlog over batches that are small enough to cache.
+MAX_BATCH_MESSAGES = 10_000_000
+DEFAULT_OPTIONS = {
+    "startingOffsets": "earliest",
+    "failOnDataLoss": "false",
+    "maxOffsetsPerTrigger": str(MAX_BATCH_MESSAGES),
+}
 
 # The topic that the agents publish to.
 DEFAULT_TOPIC = "Orders1"

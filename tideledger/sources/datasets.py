@@ -25,11 +25,12 @@ TRIP_COLUMNS = (
 
 @dataclass(frozen=True)
 class Dataset:
-    """A stored input."""
+    """A stored input. Those that are streamed name the column that gives their order of ``arrival``."""
 
     name: str
     columns: str
     holds_json: bool = False
+    arrival: str | None = None
 
     @property
     def schema(self) -> StructType:
@@ -65,6 +66,7 @@ MESSAGES = Dataset(
     "msg_offset bigint, msg_partition int, topic string, msg_timestamp timestamp, "
     "msg_key binary, msg_value binary",
     holds_json=True,
+    arrival="msg_timestamp",
 )
 
 # Each host's hardware as it was known before the topic starts; one row per host.
@@ -85,7 +87,9 @@ PACKAGE_HISTORY = Dataset(
 TRIPS = Dataset("trips", f"{TRIP_COLUMNS}, commit_time string")
 
 # Changes logged on top of that base. ``op`` is U or D, and rows equal in ``change_id`` are copies.
-TRIP_LOG = Dataset("trip_log", f"change_id bigint, commit_time string, op string, {TRIP_COLUMNS}")
+TRIP_LOG = Dataset(
+    "trip_log", f"change_id bigint, commit_time string, op string, {TRIP_COLUMNS}", arrival="change_id"
+)
 
 # One unchecked batch of trips. ``update_id`` is unique and gives the order of arrival.
 TRIP_UPDATES = Dataset("trip_updates", f"update_id bigint, {TRIP_COLUMNS}")

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import math
 import re
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tideledger.filesystem import FileSystem
-from tideledger.session import temporary_settings
 from tideledger.sources.datasets import Dataset, spread, useful_tasks
 from tideledger.workspace import scratch_folder
 
@@ -38,6 +39,7 @@ class Replay:
     files: list[str]
     stored_bytes: int
     batches: int
+    only: Column | None = None
 
     @property
     def files_per_batch(self) -> int:
@@ -50,6 +52,8 @@ class Replay:
         stream = folder_stream(
             self.spark, self.dataset, self.folder, maxFilesPerTrigger=self.files_per_batch, **options
         )
+        if self.only is not None:
+            stream = stream.where(self.only)
         if not self.dataset.holds_json:
             return stream
         return spread(stream, self.stored_bytes // self.batches, self.files_per_batch)
@@ -63,12 +67,16 @@ class Replay:
 
 @contextmanager
 def replay(
-    spark: SparkSession, dataset: Dataset, data_dir: str, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    dataset: Dataset,
+    data_dir: str,
+    batches: int = DEFAULT_BATCHES,
+    only: Column | None = None,
 ) -> Iterator[Replay]:
-    """Make a data set streamable in several batches for the length of a block.
+    """Make a data set, or ``only`` some of its rows, streamable in several batches for the length of a block.
 
     A data set of many files is streamed where it lies. A file stream never splits a file, so one of
-    too few files is first copied, row for row, into enough of them.
+    too few files is first copied into enough of them, in order of arrival.
     """
     rows, folder = dataset.read(spark, data_dir), dataset.path(data_dir)
     files, stored_bytes = rows.inputFiles(), FileSystem(spark, folder).size(folder)
@@ -76,17 +84,19 @@ def replay(
     largest_batch = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     batches = max(batches, math.ceil(stored_bytes / largest_batch))
     if has_enough_files:
-        yield Replay(spark, dataset, folder, files, stored_bytes, batches)
+        yield Replay(spark, dataset, folder, files, stored_bytes, batches, only)
         return
     with scratch_folder(spark, "replay") as scratch:
         file_count = batches * useful_tasks(spark, stored_bytes // batches)
-        _copy_into_files(rows, dataset.path(scratch), file_count)
-        files = dataset.read(spark, scratch).inputFiles()
+        files = _copy_in_order(rows if only is None else rows.where(only), dataset, scratch, file_count)
         yield Replay(spark, dataset, dataset.path(scratch), files, stored_bytes, batches)
 
 
-def _copy_into_files(rows: DataFrame, path: str, file_count: int) -> None:
-    writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / file_count))
-    # Without a floor on the size of a split, every row group of even a small file gets its own task.
-    with temporary_settings(rows.sparkSession, {"spark.sql.files.openCostInBytes": "1"}):
-        writer.parquet(path)
+def _copy_in_order(rows: DataFrame, dataset: Dataset, data_dir: str, file_count: int) -> list[str]:
+    """Write files of consecutive arrivals, and date them in that order, which a file stream follows."""
+    spark = rows.sparkSession
+    rows.repartitionByRange(file_count, dataset.arrival, F.hash(*rows.columns)).write.parquet(dataset.path(data_dir))
+    files, storage = sorted(dataset.read(spark, data_dir).inputFiles()), FileSystem(spark, data_dir)
+    for moment, path in enumerate(files, int(1000 * time.time()) - len(files)):
+        storage.set_modified(unquote(path), moment)
+    return files

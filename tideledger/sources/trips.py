@@ -70,5 +70,5 @@ def is_requested_path() -> Column:
 
 def as_trips(rows: DataFrame, *extra: str) -> DataFrame:
     """The trip columns, ``commit_time`` and the ``extra`` columns of table rows."""
-    plain = rows.withColumnsRenamed({COMMIT_TIME: "commit_time", OP: "op"})
-    return plain.select(*_TRIP, "commit_time", *extra)
+    renamed = {"commit_time": COMMIT_TIME, "op": OP}
+    return rows.select(*_TRIP, *[F.col(renamed.get(name, name)).alias(name) for name in ("commit_time", *extra)])

@@ -16,8 +16,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideledger.functions.columns import fill_empty, is_filled
-from tideledger.functions.json import TEXT_MEMBERS, parse_object, text_fields
+from tideledger.functions.columns import fill_empty, is_filled, parse_digits
+from tideledger.functions.json import TEXT_MEMBERS, TYPED_MEMBERS, parse_object, text_fields
 from tideledger.functions.times import day_partition, hour_partition
 from tideledger.operators import messages as ops
 from tideledger.operators.messages import (
@@ -30,8 +30,8 @@ from tideledger.operators.messages import (
     SYSTEM_QUERY,
     UNROUTED,
 )
-from tideledger.operators.payloads import PayloadColumns, RouteContent, route_contents
-from tideledger.session import concurrently
+from tideledger.operators.payloads import UNQUOTED, PayloadColumns, RouteContent, route_contents, unquoted_fields
+from tideledger.session import concurrently, temporary_settings
 from tideledger.sources.datasets import DEVICES, MESSAGES
 from tideledger.streaming.job import COMPACT_EVERY, StreamJob, stream_table_spec
 from tideledger.tables import COPY_ON_WRITE, MERGE_ON_READ, BatchId
@@ -41,17 +41,24 @@ from tideledger.workspace import cached
 logger = logging.getLogger(__name__)
 
 QUARANTINE = "quarantine"
-_DAY, _HOUR = "arrival_day", "arrival_hour"
+REPAIRED = "_repaired"
+VIEW_NAMES = dict(zip(QUERY_NAMES, ("system_rows", "clock_rows", "os_rows", "package_rows"), strict=True))
+
+_DAY, _HOUR, _KEY_HOUR = "arrival_day", "arrival_hour", "key_hour"
+_OTHER_KEY_BUCKETS = 16
 _MESSAGE_NAMES = ("key", "value", "topic", "partition", "offset", "timestamp")
 _TEXT_MESSAGE = "key string, topic string, partition int, offset bigint, timestamp string"
 _PLAIN_MEMBERS = tuple(member for member in ENVELOPE_COLUMNS if member != "columns")
 
+# Deriving constraints takes the optimizer time quadratic in the number of columns, and gains nothing here.
+_WIDE_ROWS = {"spark.sql.constraintPropagation.enabled": "false"}
+
 
 class RoutedIngest(StreamJob):
     """An ingest that sends each row of a batch to the table of its ``route``."""
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
-        super().__init__(spark, output)
+    def __init__(self, spark: SparkSession, output: str, retain_commits: int | None = None) -> None:
+        super().__init__(spark, output, retain_commits)
         self.quarantine = self.table(
             QUARANTINE,
             stream_table_spec(MESSAGE_ID, partition_by=_DAY),
@@ -69,17 +76,21 @@ class RoutedIngest(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return self.route(stream)
 
-    def write(self, rows: DataFrame, batch: BatchId) -> None:
+    def write(self, rows: DataFrame, batch: BatchId | None) -> None:
         with cached(rows) as messages:
             exploded = messages.select("*", F.posexplode_outer("payload").alias("pos", "row")).drop("payload")
             # A message that isn't stored has no position, and stays as one row.
             routed = exploded.where(F.isnull("pos") | F.isnotnull("row"))
             contents = route_contents(routed)
             counts = {route: content.row_count for route, content in sorted(contents.items())}
-            logger.info("Batch %d: %d rows %s", batch.number, sum(counts.values()), counts)
+            logger.info("Batch %s: %d rows %s", batch.number if batch else "of repairs", sum(counts.values()), counts)
             contents.pop(UNROUTED, None)
             writes = [partial(self._write_route, routed, batch, *item) for item in contents.items()]
-            concurrently(self.spark, writes)
+            with temporary_settings(self.spark, _WIDE_ROWS):
+                concurrently(self.spark, writes)
+
+    def _settings(self, state_partitions: int | None) -> dict[str, str]:
+        return super()._settings(state_partitions) | _WIDE_ROWS
 
     def _write_route(self, routed: DataFrame, batch: BatchId, route: str, content: RouteContent) -> None:
         rows = routed.where(F.col("route") == route)
@@ -93,9 +104,10 @@ class EventIngest(RoutedIngest):
     """Upserts the ``columns`` payloads of all queries into one table, keyed by payload timestamp.
 
     Messages are routed loosely, by mention of a query name. Of equal keys, the last to arrive wins.
+    The partition follows from the key, so a batch rewrites only the hours that its events name.
     """
 
-    payload = PayloadColumns(ARRIVAL_ORDER)
+    payload = PayloadColumns((*ARRIVAL_ORDER, _KEY_HOUR))
 
     def __init__(
         self,
@@ -103,16 +115,18 @@ class EventIngest(RoutedIngest):
         output: str,
         table_type: str = COPY_ON_WRITE,
         max_file_bytes: int | None = SMALL_FILE_BYTES,
+        retain_commits: int | None = None,
     ) -> None:
-        super().__init__(spark, output)
+        super().__init__(spark, output, retain_commits)
         spec = stream_table_spec(
             ["timestamp"],
             precombine=ARRIVAL_ORDER,
+            partition_by=_KEY_HOUR,
             latest_commit_wins=False,
             table_type=table_type,
             max_file_bytes=max_file_bytes,
         )
-        self.events = self.table("events", spec, "timestamp string")
+        self.events = self.table("events", spec, f"timestamp string, {_KEY_HOUR} string")
 
     def route(self, messages: DataFrame) -> DataFrame:
         marked = messages.withColumn("target", F.when(F.size(ops.mentioned_names()) > 0, "events"))
@@ -129,7 +143,8 @@ class EventIngest(RoutedIngest):
 
     def store(self, route: str, rows: DataFrame, content: RouteContent, batch: BatchId) -> None:
         fields = self.payload.spread(content, self.events.schema.names)
-        self.events.upsert(rows.select(*ARRIVAL_ORDER, *fields), batch=batch)
+        hour = _hour_of_key(F.col("row")["timestamp"]).alias(_KEY_HOUR)
+        self.events.upsert(rows.select(*ARRIVAL_ORDER, hour, *fields), batch=batch)
 
 
 class SnapshotIngest(RoutedIngest):
@@ -139,7 +154,7 @@ class SnapshotIngest(RoutedIngest):
     payload's own ``timestamp`` is dropped.
     """
 
-    payload = PayloadColumns((*_MESSAGE_NAMES, _DAY), dropped=("timestamp",))
+    payload = PayloadColumns((*_MESSAGE_NAMES, _HOUR), dropped=("timestamp",))
     empty_text = "temp"
 
     def __init__(
@@ -148,17 +163,18 @@ class SnapshotIngest(RoutedIngest):
         output: str,
         table_type: str = COPY_ON_WRITE,
         max_file_bytes: int | None = SMALL_FILE_BYTES,
+        retain_commits: int | None = None,
     ) -> None:
-        super().__init__(spark, output)
+        super().__init__(spark, output, retain_commits)
         spec = stream_table_spec(
             ["timestamp"],
             precombine=("partition", "offset"),
-            partition_by=_DAY,
+            partition_by=_HOUR,
             latest_commit_wins=False,
             table_type=table_type,
             max_file_bytes=max_file_bytes,
         )
-        columns = f"{_TEXT_MESSAGE}, value string, {_DAY} string"
+        columns = f"{_TEXT_MESSAGE}, value string, {_HOUR} string"
         self.tables = {name: self.table(name, spec, columns) for name in QUERY_NAMES}
 
     def route(self, messages: DataFrame) -> DataFrame:
@@ -180,7 +196,7 @@ class SnapshotIngest(RoutedIngest):
         table = self.tables[route]
         stored = rows.select(
             *[value.alias(name) for name, value in ops.text_columns().items()],
-            _DAY,
+            hour_partition("msg_timestamp").alias(_HOUR),
             *self.payload.spread(content, table.schema.names),
         )
         table.upsert(stored, batch=batch)
@@ -190,38 +206,109 @@ class PayloadRowIngest(RoutedIngest):
     """Lossless fan-out: every payload row of every report, in a table per query.
 
     Rows carry their message's and envelope's columns, but not the raw text, which would be repeated
-    for each of them. They are never updated, so the tables only append.
+    for each of them. They are never updated, so the tables only append, without a shuffle; a repeated
+    message meets its copy under the table's key.
     """
 
     payload = PayloadColumns((*_MESSAGE_NAMES, _HOUR, "pos", *ENVELOPE_COLUMNS))
 
-    def __init__(self, spark: SparkSession, output: str, table_type: str = MERGE_ON_READ) -> None:
-        super().__init__(spark, output)
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        table_type: str = MERGE_ON_READ,
+        retain_commits: int | None = None,
+        payload_columns: str | None = None,
+    ) -> None:
+        """``payload_columns`` declares some from the start, for SQL that must not wait for their first value."""
+        super().__init__(spark, output, retain_commits)
         spec = stream_table_spec(["offset", "partition", "pos"], partition_by=_HOUR, table_type=table_type)
         envelope = ", ".join(f"{member} string" for member in _PLAIN_MEMBERS)
-        columns = f"{_TEXT_MESSAGE}, {_HOUR} string, pos int, {envelope}"
+        columns = f"{_TEXT_MESSAGE}, {_HOUR} string, pos int, {envelope}, {REPAIRED} boolean"
+        columns += f", {payload_columns}" if payload_columns else ""
         self.tables = {name: self.table(name, spec, columns) for name in QUERY_NAMES}
+        self._has_views = False
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return stream
-
-    def write(self, rows: DataFrame, batch: BatchId) -> None:
-        # Repeats are cheapest to drop while a message is still one row. Only a batch can do that
-        # without state; repeats in different batches meet under the table's key.
-        super().write(self.route(ops.drop_repeats(rows)), batch)
-
-    def route(self, messages: DataFrame) -> DataFrame:
-        opened = ops.open_envelopes(messages, TEXT_MEMBERS, _PLAIN_MEMBERS)
+    def route(self, messages: DataFrame, repair: bool = False) -> DataFrame:
+        kinds = ops.open_envelopes(messages, TYPED_MEMBERS, members=())
+        noted = kinds.withColumn(UNQUOTED, F.transform("payload", unquoted_fields)).drop("envelope", "payload")
+        opened = ops.open_envelopes(noted, TEXT_MEMBERS, _PLAIN_MEMBERS)
         members = [F.col("envelope")[member].alias(member) for member in _PLAIN_MEMBERS]
         message = [value.alias(name) for name, value in ops.text_columns().items() if name != "value"]
-        header = F.struct(*message, hour_partition("msg_timestamp").alias(_HOUR), *members)
-        checked = ops.validate(opened).withColumn("header", header)
-        return _routed(checked, F.col("query_name"), F.col("reason"), F.col("payload"), keep=["header"])
+        marks = hour_partition("msg_timestamp").alias(_HOUR), F.lit(repair).alias(REPAIRED)
+        checked = ops.validate(ops.repair_envelopes(opened) if repair else opened)
+        checked = checked.withColumn("header", F.struct(*message, *marks, *members))
+        return _routed(checked, F.col("query_name"), F.col("reason"), F.col("payload"), keep=["header", UNQUOTED])
 
-    def store(self, route: str, rows: DataFrame, content: RouteContent, batch: BatchId) -> None:
+    def store(self, route: str, rows: DataFrame, content: RouteContent, batch: BatchId | None) -> None:
         table = self.tables[route]
         fields = self.payload.spread(content, table.schema.names)
-        table.commit(rows.select("header.*", "pos", *fields), batch=batch)
+        table.commit(rows.select("header.*", "pos", F.get(UNQUOTED, "pos").alias(UNQUOTED), *fields), batch=batch)
+
+    def write(self, rows: DataFrame, batch: BatchId | None) -> None:
+        super().write(rows, batch)
+        self._refresh_views()
+
+    def typed_rows(self, query_name: str) -> DataFrame:
+        """A query's stored rows, with payload columns of the types that are inferred from all of them."""
+        return self.payload.typed(self.tables[query_name].snapshot())
+
+    def register_views(self) -> None:
+        """Name the tables in the session's catalog. The names follow every later commit of this job."""
+        self._has_views = True
+        self._refresh_views()
+
+    def reprocess_quarantine(self) -> None:
+        """Move the quarantined messages that a repair makes reports into their tables, marked as repaired.
+
+        They are stored before they are deleted, and under their keys, so this can be stopped and repeated.
+        """
+        routed = self.route(self.quarantine.snapshot().select(*MESSAGES.schema.names), repair=True)
+        with cached(routed.where(F.col("route") != QUARANTINE)) as recovered:
+            if not recovered.isEmpty():
+                self.write(recovered, batch=None)
+                self.quarantine.delete(recovered)
+                self._refresh_views()
+
+    def _refresh_views(self) -> None:
+        if self._has_views:
+            self.quarantine.snapshot().createOrReplaceTempView(QUARANTINE)
+            for query_name, view in VIEW_NAMES.items():
+                self.tables[query_name].snapshot().createOrReplaceTempView(view)
+
+
+class HostReportIngest(RoutedIngest):
+    """Keeps each host's last-arrived report of one query: its raw value and its first payload row."""
+
+    payload = PayloadColumns((*ARRIVAL_ORDER, "host_id", "unix_time", "value"))
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        query_name: str = SYSTEM_QUERY,
+        table_type: str = MERGE_ON_READ,
+        retain_commits: int | None = None,
+    ) -> None:
+        super().__init__(spark, output, retain_commits)
+        self.query_name = query_name
+        self.reports = self.table(
+            "host_reports",
+            stream_table_spec(["host_id"], precombine=ARRIVAL_ORDER, latest_commit_wins=False, table_type=table_type),
+            "host_id string, msg_timestamp timestamp, msg_partition int, msg_offset bigint, unix_time bigint, "
+            "value string",
+        )
+
+    def route(self, messages: DataFrame) -> DataFrame:
+        checked = ops.validate(ops.open_envelopes(messages, TEXT_MEMBERS))
+        target = F.when(F.col("query_name") == self.query_name, "host_reports")
+        first_row = F.array(ops.first_row())
+        return _routed(checked, target, F.col("reason"), first_row, ["host_id", "unix_time"], keep_value=True)
+
+    def store(self, route: str, rows: DataFrame, content: RouteContent, batch: BatchId) -> None:
+        fields = self.payload.spread(content, self.reports.schema.names)
+        value = ops.text_columns()["value"].alias("value")
+        self.reports.upsert(rows.select("host_id", *ARRIVAL_ORDER, "unix_time", value, *fields), batch=batch)
 
 
 class HostItemIngest(RoutedIngest):
@@ -236,8 +323,9 @@ class HostItemIngest(RoutedIngest):
         output: str,
         table_type: str = MERGE_ON_READ,
         compact_every: int = COMPACT_EVERY,
+        retain_commits: int | None = None,
     ) -> None:
-        super().__init__(spark, output)
+        super().__init__(spark, output, retain_commits)
         spec = stream_table_spec(
             ["host_id", "item"],
             precombine=(*ARRIVAL_ORDER, "pos"),
@@ -274,8 +362,10 @@ class DeviceIngest(StreamJob):
     An older report never replaces a newer row, so replaying the topic changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, output: str, table_type: str = COPY_ON_WRITE) -> None:
-        super().__init__(spark, output)
+    def __init__(
+        self, spark: SparkSession, output: str, table_type: str = MERGE_ON_READ, retain_commits: int | None = None
+    ) -> None:
+        super().__init__(spark, output, retain_commits)
         spec = stream_table_spec(
             ["host_id"], precombine=HOST_CLOCK_ORDER, latest_commit_wins=False, table_type=table_type
         )
@@ -291,6 +381,14 @@ class DeviceIngest(StreamJob):
             self.devices.upsert(rows, batch=batch)
 
 
+def _hour_of_key(key: Column) -> Column:
+    """A key that is a date and time, cut to the hour; the hour of epoch seconds; or else a hash bucket."""
+    is_time = key.rlike(r"\A[\w ,-]{6,24}\d:\d\d:\d\d[\w .:+-]{0,24}\z")
+    hour = F.translate(F.regexp_replace(key, r":\d\d:\d\d(\.\d+)?", ""), " ", "_")
+    bucket = F.concat(F.lit("other_"), F.pmod(F.xxhash64(key), F.lit(_OTHER_KEY_BUCKETS)).cast("string"))
+    return F.coalesce(F.when(is_time, hour), hour_partition(F.timestamp_seconds(parse_digits(key, 10))), bucket)
+
+
 def _routed(
     messages: DataFrame,
     target: Column,

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future
+from dataclasses import replace
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tideledger.functions.times import day_partition
+from tideledger.functions.times import DAY_SECONDS, day_partition, floor_to
 from tideledger.session import temporary_settings
 from tideledger.sources.replay import Replay
 from tideledger.tables import MERGE_ON_READ, BatchId, KeyedTable, TableSpec
@@ -31,20 +35,23 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _INPUT_BYTES_PER_STATE_PARTITION = 2 * 2**30
+_MAX_DAY_RANGES = 16
 
 
 class StreamJob(ABC):
     """Writes each micro-batch of a stream into keyed tables under the folder ``output``.
 
     After a failure, Spark delivers the last batch again. Each table remembers the batches it has
-    committed, so every batch takes effect exactly once.
+    committed, so every batch takes effect exactly once. The latest ``retain_commits`` commits stay
+    readable, or with 0 all of them.
     """
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
+    def __init__(self, spark: SparkSession, output: str, retain_commits: int | None = None) -> None:
         self.spark = spark
         self.output = output.rstrip("/")
+        self.retain_commits = RETAIN_COMMITS if retain_commits is None else retain_commits
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, which may keep state in the checkpoint."""
@@ -99,6 +106,7 @@ class StreamJob(ABC):
             self.catch_up(stream, checkpoint, state_partitions)
 
     def table(self, name: str, spec: TableSpec, columns: str) -> KeyedTable:
+        spec = replace(spec, retain_commits=self.retain_commits or None)
         return KeyedTable(self.spark, f"{self.output}/{name}", spec, columns)
 
     def _on_batch(self, rows: DataFrame, batch: BatchId) -> None:
@@ -169,7 +177,7 @@ class RestartDrill(StreamJob):
 
 def stream_table_spec(record_key: Sequence[str], **settings: object) -> TableSpec:
     """The spec of a table that a stream writes: by default append-only, with regular upkeep."""
-    upkeep = {"table_type": MERGE_ON_READ, "compact_every": COMPACT_EVERY, "retain_commits": RETAIN_COMMITS}
+    upkeep = {"table_type": MERGE_ON_READ, "compact_every": COMPACT_EVERY}
     return TableSpec(record_key, **{**upkeep, **settings})
 
 
@@ -178,18 +186,34 @@ def with_clock_day(reports: DataFrame) -> DataFrame:
     return reports.withColumn(CLOCK_DAY, day_partition(F.timestamp_seconds("unix_time")))
 
 
-def first_occurrences(stream: DataFrame, keys: Sequence[str], horizon: str | None = None) -> DataFrame:
+def on_days_of(reports: DataFrame, overlaps: Callable[[int, int], Column]) -> Column:
+    """A filter that is true if ``overlaps(first, last)`` for the seconds of any day with reports.
+
+    Wrong clocks can name thousands of days, so days are joined into a few ranges over the smallest gaps.
+    """
+    days = sorted(row[0] for row in reports.select(floor_to("unix_time", DAY_SECONDS)).distinct().collect())
+    gaps = sorted((gap for gap in pairwise(days) if gap[1] - gap[0] > DAY_SECONDS), key=lambda gap: gap[0] - gap[1])
+    ends = sorted([*days[:1], *days[-1:], *(day for gap in gaps[: _MAX_DAY_RANGES - 1] for day in gap)])
+    ranges = zip(ends[::2], ends[1::2], strict=True)
+    return reduce(or_, [overlaps(first, last + DAY_SECONDS - 1) for first, last in ranges], F.lit(False))
+
+
+def stored_on_days_of(table: KeyedTable, reports: DataFrame) -> DataFrame:
+    """The table's rows in the ``clock_day`` partitions of ``reports``, and perhaps in some between them."""
+
+    def day(unix_time: int) -> Column:
+        return day_partition(F.timestamp_seconds(F.lit(unix_time)))
+
+    wanted = on_days_of(reports, lambda first, last: F.col(CLOCK_DAY).between(day(first), day(last)))
+    return table.stored_versions().where(wanted)
+
+
+def first_occurrences(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, in the micro-batch where the key first appears. Needs update mode.
 
     ``dropDuplicates`` would shuffle all copies of a hot key to one task. An aggregation combines
-    them first.
-
-    By default rows may come in any order, so every key is remembered for good. A live broker delivers
-    in order of ``msg_timestamp``, however late a host reports. If that is one of the keys, a ``horizon``
-    such as ``"7 days"`` bounds the state: older keys are forgotten, and older rows count as seen.
+    them first. Rows may come in any order, so every key is remembered for good.
     """
-    if horizon:
-        stream = stream.withWatermark("msg_timestamp", horizon)
     others = [F.first(name).alias(name) for name in stream.columns if name not in keys]
     return (
         stream.withColumn("_batch_time", F.current_timestamp())

@@ -12,17 +12,20 @@ from pyspark.sql import functions as F
 
 from tideledger.functions.times import HOUR_SECONDS, floor_to
 from tideledger.operators import messages as ops
-from tideledger.operators.messages import ARRIVAL_ORDER, HOST_CLOCK_ORDER, MESSAGE_ID
+from tideledger.operators.joins import lookup_join
+from tideledger.operators.messages import HOST_CLOCK_ORDER, MESSAGE_ID
 from tideledger.streaming.job import (
     CLOCK_DAY,
     StatefulJob,
     StreamJob,
     first_occurrences,
     latest_state,
+    stored_on_days_of,
     stream_table_spec,
     with_clock_day,
 )
-from tideledger.tables import COPY_ON_WRITE, BatchId
+from tideledger.streaming.once import OncePerMessage
+from tideledger.tables import BatchId
 from tideledger.tables.totals import added_to_totals
 from tideledger.workspace import cached
 
@@ -32,8 +35,8 @@ logger = logging.getLogger(__name__)
 class RouteMetrics(StreamJob):
     """Records rows, bytes and arrival times per batch and route. Every delivered row counts."""
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
-        super().__init__(spark, output)
+    def __init__(self, spark: SparkSession, output: str, retain_commits: int | None = None) -> None:
+        super().__init__(spark, output, retain_commits)
         self.metrics = self.table(
             "route_metrics",
             stream_table_spec(["stream_id", "batch_id", "route"]),
@@ -61,8 +64,8 @@ class RouteMetrics(StreamJob):
 class LatestReports(StatefulJob):
     """Holds each host's newest report per query as state, and commits the keys that a batch touches."""
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
-        super().__init__(spark, output)
+    def __init__(self, spark: SparkSession, output: str, retain_commits: int | None = None) -> None:
+        super().__init__(spark, output, retain_commits)
         self.latest = self.table(
             "latest_reports",
             stream_table_spec(["host_id", "query_name"]),
@@ -84,12 +87,11 @@ class LatestReports(StatefulJob):
 class ResendFilter(StatefulJob):
     """Appends each report once, however often its bytes are sent again.
 
-    Every report is remembered for good, or with a ``horizon`` for that long after it arrived.
+    A copy may come under any offset at any time, so every report is remembered for good.
     """
 
-    def __init__(self, spark: SparkSession, output: str, horizon: str | None = None) -> None:
-        super().__init__(spark, output)
-        self.horizon = horizon
+    def __init__(self, spark: SparkSession, output: str, retain_commits: int | None = None) -> None:
+        super().__init__(spark, output, retain_commits)
         self.first_copies = self.table(
             "first_copies",
             stream_table_spec(["value_sha256"], partition_by=CLOCK_DAY),
@@ -100,52 +102,45 @@ class ResendFilter(StatefulJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         content = ["value_sha256", "query_name", "host_id", "unix_time"]
         found = ops.reports(stream).withColumn("value_sha256", F.sha2("msg_value", 256))
-        if not self.horizon:
-            return first_occurrences(found.select(*content, *MESSAGE_ID), content)
-        recent = found.select(*content, *ARRIVAL_ORDER).withWatermark("msg_timestamp", self.horizon)
-        return recent.dropDuplicatesWithinWatermark(["value_sha256"]).drop("msg_timestamp")
+        return first_occurrences(found.select(*content, *MESSAGE_ID), content)
 
     def write(self, rows: DataFrame, batch: BatchId) -> None:
         self.first_copies.commit(with_clock_day(rows), batch=batch)
 
 
-class HourlyCounts(StatefulJob):
+class HourlyCounts(OncePerMessage):
     """Counts reports, distinct hosts and payload rows per query and hour of the hosts' clocks.
 
-    Streams have no exact distinct count. So each report is passed on as two sightings, one of its
-    message and one of its host, and the first occurrence of each adds to the window's stored row.
-    ``horizon`` bounds how long messages are remembered, as in :func:`first_occurrences`.
+    New messages add to their window's stored row, and so do hosts that the window hasn't seen before.
     """
 
-    def __init__(self, spark: SparkSession, output: str, horizon: str | None = None) -> None:
-        super().__init__(spark, output)
-        self.horizon = horizon
+    def __init__(self, spark: SparkSession, output: str, retain_commits: int | None = None) -> None:
+        super().__init__(spark, output, retain_commits)
         self.windows = self.table(
             "hourly_counts",
-            stream_table_spec(["window_start", "query_name"], table_type=COPY_ON_WRITE),
+            stream_table_spec(["window_start", "query_name"]),
             "window_start timestamp, query_name string, report_count bigint, host_count bigint, "
             "payload_rows bigint",
         )
+        self.hosts = self.table(
+            "hourly_hosts",
+            stream_table_spec(["host_id", "unix_time", "query_name"], partition_by=CLOCK_DAY),
+            f"host_id string, unix_time bigint, query_name string, {CLOCK_DAY} string",
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        of_message = F.col("of_message")
-        sightings = (
-            ops.reports(stream)
-            .withColumn("payload_rows", ops.row_count())
-            .withColumn("of_message", F.explode(F.array(F.lit(True), F.lit(False))))
-            .select(
-                F.timestamp_seconds(floor_to("unix_time", HOUR_SECONDS)).alias("window_start"),
-                "query_name",
-                F.when(~of_message, F.col("host_id")).alias("host_id"),
-                *[F.when(of_message, F.col(name)).alias(name) for name in (*ARRIVAL_ORDER, "payload_rows")],
+        hour, payload_rows = floor_to("unix_time", HOUR_SECONDS), ops.row_count().alias("payload_rows")
+        return ops.reports(stream).select(*MESSAGE_ID, "host_id", "query_name", hour.alias("unix_time"), payload_rows)
+
+    def write_new(self, rows: DataFrame, batch: BatchId) -> None:
+        key = self.hosts.spec.record_key
+        per_host = rows.groupBy(*key).agg(F.count("*").alias("reports"), F.sum("payload_rows").alias("rows"))
+        known = stored_on_days_of(self.hosts, rows).select(*key, F.lit(True).alias("is_known"))
+        with cached(lookup_join(per_host, known, key, "left")) as sightings:
+            increments = sightings.groupBy(F.timestamp_seconds("unix_time").alias("window_start"), "query_name").agg(
+                F.sum("reports").alias("report_count"),
+                F.count_if(F.isnull("is_known")).alias("host_count"),
+                F.sum("rows").alias("payload_rows"),
             )
-        )
-        return first_occurrences(sightings, sightings.columns, self.horizon)
-
-    def write(self, rows: DataFrame, batch: BatchId) -> None:
-        increments = rows.groupBy(*self.windows.spec.key).agg(
-            F.count("msg_offset").alias("report_count"),
-            F.count("host_id").alias("host_count"),
-            F.zeroifnull(F.sum("payload_rows")).alias("payload_rows"),
-        )
-        self.windows.commit(added_to_totals(self.windows, increments), batch=batch)
+            self.windows.commit(added_to_totals(self.windows, increments), batch=batch)
+            self.hosts.commit(with_clock_day(sightings.where("is_known IS NULL").select(*key)), batch=batch)

@@ -8,7 +8,7 @@ from tideledger.operators.keyed import OP
 from tideledger.sources.datasets import TRIPS
 from tideledger.sources.trips import LOG_ORDER, TRIP_SPEC
 from tideledger.streaming.job import StreamJob, stream_table_spec
-from tideledger.tables import COPY_ON_WRITE, BatchId
+from tideledger.tables import MERGE_ON_READ, BatchId
 
 
 class TripReplica(StreamJob):
@@ -18,8 +18,10 @@ class TripReplica(StreamJob):
     tombstones. So a late change can neither overwrite a newer one nor revive a deleted trip.
     """
 
-    def __init__(self, spark: SparkSession, output: str, table_type: str = COPY_ON_WRITE) -> None:
-        super().__init__(spark, output)
+    def __init__(
+        self, spark: SparkSession, output: str, table_type: str = MERGE_ON_READ, retain_commits: int | None = None
+    ) -> None:
+        super().__init__(spark, output, retain_commits)
         spec = stream_table_spec(
             TRIP_SPEC.record_key,
             precombine=("commit_time", *LOG_ORDER),

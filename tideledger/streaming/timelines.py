@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tideledger.functions.times import DAY_SECONDS, floor_to
+from tideledger.functions.times import DAY_SECONDS, day_partition, floor_to
 from tideledger.operators import messages as ops
 from tideledger.operators.joins import lookup_join
 from tideledger.operators.keyed import DELETE, OP, UPSERT, latest_per_key
@@ -28,13 +28,14 @@ from tideledger.operators.sequences import OrderedGroups
 from tideledger.session import concurrently
 from tideledger.streaming.job import (
     CLOCK_DAY,
-    StatefulJob,
     StreamJob,
-    first_occurrences,
+    on_days_of,
+    stored_on_days_of,
     stream_table_spec,
     with_clock_day,
 )
-from tideledger.tables import BatchId, KeyedTable
+from tideledger.streaming.once import OncePerMessage
+from tideledger.tables import BatchId
 from tideledger.workspace import cached, scratch_folder
 
 WATCHED_HARDWARE = ("board_version", "computer_name", "cpu_brand", "cpu_logical_cores", "cpu_microcode")
@@ -44,30 +45,29 @@ _REPORT = f"msg_partition int, msg_offset bigint, host_id string, unix_time bigi
 _daily_spec = partial(stream_table_spec, partition_by=CLOCK_DAY)
 
 
-class HostSessions(StatefulJob):
+class HostSessions(OncePerMessage):
     """Keeps the stretches in which each host reported without a pause longer than ``gap`` seconds.
 
-    ``queries`` has one bit per query name. A late report may join two stored sessions. ``horizon``
-    bounds how long messages are remembered, as in :func:`first_occurrences`.
+    ``queries`` has one bit per query name. A late report may join two stored sessions. A session lies in
+    the partition of the day on which it starts, and a batch looks only at those that reach into its days.
     """
 
     def __init__(
-        self, spark: SparkSession, output: str, gap: int = SESSION_GAP_SECONDS, horizon: str | None = None
+        self, spark: SparkSession, output: str, gap: int = SESSION_GAP_SECONDS, retain_commits: int | None = None
     ) -> None:
-        super().__init__(spark, output)
+        super().__init__(spark, output, retain_commits)
         self.gap = gap
-        self.horizon = horizon
         self.sessions = self.table(
             "sessions",
-            stream_table_spec(["host_id", "session_start"]),
-            "host_id string, session_start bigint, session_end bigint, report_count bigint, queries int",
+            _daily_spec(["host_id", "session_start"]),
+            "host_id string, session_start bigint, session_end bigint, report_count bigint, queries int, "
+            f"{CLOCK_DAY} string",
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        found = ops.reports(stream).select("host_id", "query_name", "msg_timestamp", *HOST_CLOCK_ORDER)
-        return first_occurrences(found, found.columns, self.horizon)
+        return ops.reports(stream).select("host_id", "query_name", *HOST_CLOCK_ORDER)
 
-    def write(self, rows: DataFrame, batch: BatchId) -> None:
+    def write_new(self, rows: DataFrame, batch: BatchId) -> None:
         # Reports within one gap-wide slot always share a session. That leaves even the busiest
         # host with at most one piece per slot.
         query_bit = F.coalesce(
@@ -84,8 +84,12 @@ class HostSessions(StatefulJob):
             .drop("slot")
         )
         reach = rows.groupBy("host_id").agg((F.min("unix_time") - self.gap).alias("reach"))
+        nearby = on_days_of(
+            rows,
+            lambda first, last: F.expr(f"session_end >= {first - self.gap} AND session_start <= {last + self.gap}"),
+        )
         stored = lookup_join(
-            self.sessions.snapshot().select(*pieces.columns),
+            self.sessions.snapshot().where(nearby).select(*pieces.columns),
             reach,
             ["host_id"],
             "left_semi",
@@ -94,7 +98,8 @@ class HostSessions(StatefulJob):
         all_pieces = pieces.unionByName(
             stored.withColumn("stored_start", F.col("session_start")), allowMissingColumns=True
         )
-        self.sessions.commit(self._corrections(all_pieces), batch=batch)
+        start_day = day_partition(F.timestamp_seconds("session_start"))
+        self.sessions.commit(self._corrections(all_pieces).withColumn(CLOCK_DAY, start_day), batch=batch)
 
     def _corrections(self, pieces: DataFrame) -> DataFrame:
         """An upsert per session that gained reports, and a delete per stored session it absorbed."""
@@ -128,8 +133,8 @@ class HardwareChanges(StreamJob):
     batch reads the stored reports of its days only, and the small table ``day_ends`` for the rest.
     """
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
-        super().__init__(spark, output)
+    def __init__(self, spark: SparkSession, output: str, retain_commits: int | None = None) -> None:
+        super().__init__(spark, output, retain_commits)
         report = ", ".join([_REPORT, *(f"{name} string" for name in WATCHED_HARDWARE)])
         self.reports = self.table("reports", _daily_spec(HOST_CLOCK_ORDER), report)
         self.day_ends = self.table(
@@ -171,7 +176,7 @@ class HardwareChanges(StreamJob):
     def _context(self, arrived: DataFrame) -> DataFrame:
         """Each host's possible neighbours from its earliest new report on, and the one just before."""
         since = arrived.groupBy("host_id").agg(F.min("unix_time").alias("since"))
-        same_days = _stored_on_days_of(self.reports, arrived).select(*arrived.columns)
+        same_days = stored_on_days_of(self.reports, arrived).select(*arrived.columns)
         day_ends = self.day_ends.stored_versions().select(*arrived.columns)
         stored = lookup_join(same_days.union(day_ends), since, ["host_id"])
         before = latest_per_key(stored.where("unix_time < since"), ["host_id"], HOST_CLOCK_ORDER)
@@ -211,8 +216,10 @@ class HardwareOsPairs(StreamJob):
     and only the last of each second can match, so a system report looks at a short, bounded list.
     """
 
-    def __init__(self, spark: SparkSession, output: str, within: int = 60) -> None:
-        super().__init__(spark, output)
+    def __init__(
+        self, spark: SparkSession, output: str, within: int = 60, retain_commits: int | None = None
+    ) -> None:
+        super().__init__(spark, output, retain_commits)
         self.within = within
         self.reports = self.table(
             "reports",
@@ -234,7 +241,7 @@ class HardwareOsPairs(StreamJob):
         with cached(ops.drop_repeats(rows)) as arrived:
             new = self._in_slots(arrived)
             touched = new.select("host_id", "slot").distinct()
-            stored = _stored_on_days_of(self.reports, self._days_around(new))
+            stored = stored_on_days_of(self.reports, self._days_around(new))
             neighbours = lookup_join(
                 self._in_slots(stored.select(*arrived.columns)), touched, touched.columns, "left_semi"
             )
@@ -279,9 +286,3 @@ class HardwareOsPairs(StreamJob):
             .withColumn("match", F.array_max(recent))
             .select(*MESSAGE_ID, "host_id", "unix_time", "cpu_brand", "match.*")
         )
-
-
-def _stored_on_days_of(table: KeyedTable, reports: DataFrame) -> DataFrame:
-    """The table's rows in the partitions of ``reports``. No other partition is read."""
-    days = [row[0] for row in reports.select(CLOCK_DAY).distinct().collect()]
-    return table.stored_versions().where(F.col(CLOCK_DAY).isin(days))

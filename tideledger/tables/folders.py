@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from tideledger.filesystem import FileSystem
-from tideledger.operators.schemas import conform, empty_frame
-from tideledger.tables.parquet import Layout, partition_value, read_folder, write_folder
+from tideledger.operators.schemas import conform_exactly, empty_frame
+from tideledger.tables.parquet import Layout, fitting_rows, partition_value, read_folder, write_folder
 
 _DATA = "data"
 
@@ -69,6 +69,10 @@ class DataFolders:
         self._written: set[str] = set()
         self._rows_per_file: int | None = None
 
+    def size_files_for(self, rows: DataFrame, layout: Layout) -> None:
+        """Measure rows that are cheaper to compute than those to be written, unless a write has done so."""
+        self._rows_per_file = self._rows_per_file or fitting_rows(rows, layout)
+
     def write(self, rows: DataFrame, layout: Layout, instant: str, is_distributed: bool = False) -> Folder:
         """Write ``rows`` to a new folder, which no reader sees until a version lists it."""
         # Named like a partition, so that one scan can discover the partitions of many such folders.
@@ -91,7 +95,8 @@ class DataFolders:
         alike = defaultdict(list)
         for folder in folders:
             alike[json.dumps([folder.subfolders is None, folder.own_types, folder.projection])].append(folder)
-        scans = [conform(self._scan(group, group[0].scan_schema(schema)), schema) for group in alike.values()]
+        scans = [self._scan(group, group[0].scan_schema(schema)) for group in alike.values()]
+        scans = [conform_exactly(scan, schema) for scan in scans]
         return reduce(DataFrame.union, scans) if scans else empty_frame(self._spark, schema)
 
     def free_own(self, needed: set[str]) -> None:

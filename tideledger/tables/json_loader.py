@@ -2,21 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, VariantType
 
 from tideledger.functions.columns import filled_or, is_filled
-from tideledger.functions.json import TYPED_MEMBERS, kind_of, parse_object
-from tideledger.operators.inference import Expected, FieldTypes, infer_types_by, typed_columns, unclashed
-from tideledger.operators.keyed import DEFAULT_PARTITION, SEQUENCE
+from tideledger.functions.json import TEXT_MEMBERS, TYPED_MEMBERS, kind_of, parse_object
+from tideledger.functions.times import check_instant, next_instant
+from tideledger.operators.inference import (
+    INTEGER,
+    NUMBER,
+    STRING,
+    Expected,
+    FieldTypes,
+    infer_types,
+    may_become_text,
+    typed_columns,
+    unclashed,
+)
+from tideledger.operators.keyed import DEFAULT_PARTITION, SEQUENCE, latest_per_key
 from tideledger.session import concurrently
 from tideledger.tables.keyed_table import KeyedTable
+from tideledger.tables.parquet import partition_values
 from tideledger.tables.spec import MERGE_ON_READ, TableSpec
-from tideledger.workspace import cached
+from tideledger.workspace import cached, scratch_folder
 
-_QUARANTINE_SPEC = TableSpec("line_id", table_type=MERGE_ON_READ)
+_QUARANTINE_SPEC = TableSpec(["line_id", "batch_time"], table_type=MERGE_ON_READ)
 _QUARANTINE_COLUMNS = "line_id bigint, batch_time string, json_text string, reason string"
 
 
@@ -25,44 +39,77 @@ def quarantined_lines(table: KeyedTable) -> KeyedTable:
     return KeyedTable(table.spark, f"{table.path}/quarantine", _QUARANTINE_SPEC, _QUARANTINE_COLUMNS)
 
 
+def load_json_files(
+    paths: Sequence[str],
+    table: KeyedTable,
+    instant: str | None = None,
+    expected: Expected | None = None,
+    replace: bool = False,
+) -> None:
+    """:func:`load_json_lines` for one delivery of plain text files, committed under ``instant``.
+
+    Lines of files have no order, so of a key's lines that tie in precombine the greatest text wins.
+    """
+    instant = check_instant(instant or next_instant(table.last_instant))
+    lines = table.spark.read.text(list(paths)).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.lit(instant).alias("batch_time"),
+        F.col("value").alias("json_text"),
+    )
+    load_json_lines(lines, table, expected, replace, tie_break="json_text")
+
+
 def load_json_lines(
-    lines: DataFrame, table: KeyedTable, expected: Expected | None = None, replace: bool = False
+    lines: DataFrame,
+    table: KeyedTable,
+    expected: Expected | None = None,
+    replace: bool = False,
+    tie_break: str = "line_id",
 ) -> None:
     """Commit each batch of ``lines`` (line_id, batch_time, json_text) under its ``batch_time``.
 
     The table's spec names the record key, precombine and partition fields. Each batch's schema is
-    inferred on its own, within the ``expected`` kinds of known fields. The first batch of a new
-    table, or of any table if ``replace`` is set, overwrites it; the others are upserts. Batches
-    that the table has already are skipped, so a stopped load goes on where it was.
+    inferred on its own, within the ``expected`` kinds of known fields; a precombine field never turns
+    from numbers into text. The first batch of a new table, or of any table if ``replace`` is set,
+    overwrites it; the others are upserts. Batches that the table has already are skipped, so a stopped
+    load goes on where it was.
     """
-    starts_afresh = replace or not table.exists
+    spark, expected, starts_afresh = table.spark, expected or {}, replace or not table.exists
     if not starts_afresh:
         lines = lines.where(F.col("batch_time") > table.last_instant)
     parsed = parse_object(lines, F.col("json_text"), TYPED_MEMBERS, "members")
-    checked = parsed.withColumn("reason", _rejection(table.spec, expected or {}))
-    # Only rejected lines need their text from here on.
-    checked = checked.withColumn("json_text", F.when(F.isnotnull("reason"), F.col("json_text")))
-
-    with cached(checked):
-        valid = checked.where("reason IS NULL")
-        rejected = checked.where("reason IS NOT NULL").drop("members")
-        quarantine = quarantined_lines(table)
-        batch_types, _ = concurrently(
-            table.spark,
+    parsed = parsed.withColumn("reason", _rejection(table.spec, expected))
+
+    # The lines are parsed once and stored by batch, so that each commit reads only its own.
+    with scratch_folder(spark, "parsed-lines") as scratch:
+        parsed.write.partitionBy("batch_time").parquet(scratch)
+        instants = partition_values(spark, scratch)
+        staged = spark.read.schema(parsed.schema).parquet(scratch)
+        batches = [staged.where(F.isnull("reason") & (F.col("batch_time") == instant)) for instant in instants]
+        rejected = staged.where("reason IS NOT NULL").drop("members")
+        _, *batch_types = concurrently(
+            spark,
             [
-                partial(infer_types_by, valid, "members", F.col("batch_time")),
-                partial(quarantine.overwrite if starts_afresh else quarantine.insert, rejected),
+                partial(_set_aside, rejected, quarantined_lines(table), replace),
+                *[partial(infer_types, batch, "members") for batch in batches],
             ],
         )
-        for instant, types in sorted(batch_types.items()):
-            rows = _typed_rows(valid.where(F.col("batch_time") == instant), types, table, expected)
-            if starts_afresh:
-                table.overwrite(rows, instant)
+        for instant, batch, types in zip(instants, batches, batch_types, strict=True):
+            if types:
+                with cached(_winners(batch, types, table, expected, tie_break)) as rows:
+                    (table.overwrite if starts_afresh else table.commit)(rows, instant)
                 starts_afresh = False
-            else:
-                table.upsert(rows, instant)
-        if starts_afresh and table.exists:
-            table.load(table.snapshot().limit(0))
+    if starts_afresh and table.exists:
+        table.load(table.snapshot().limit(0))
+
+
+def _set_aside(rejected: DataFrame, quarantine: KeyedTable, replace: bool) -> None:
+    """Store rejected lines, unless an interrupted load has stored those of their batch already."""
+    if replace or not quarantine.exists:
+        quarantine.overwrite(rejected)
+    else:
+        known = quarantine.stored_versions().select("batch_time").distinct()
+        quarantine.commit(rejected.join(known, "batch_time", "left_anti"))
 
 
 def _rejection(spec: TableSpec, expected: Expected) -> Column:
@@ -76,13 +123,35 @@ def _rejection(spec: TableSpec, expected: Expected) -> Column:
     return reason
 
 
-def _typed_rows(
-    batch: DataFrame, types: FieldTypes, table: KeyedTable, expected: Expected | None
-) -> DataFrame:
-    spec = table.spec
-    values = typed_columns(F.col("members"), types, expected, [*table.schema.names, *spec.key])
+def _winners(batch: DataFrame, types: FieldTypes, table: KeyedTable, expected: Expected, tie_break: str) -> DataFrame:
+    """The typed row of each key's winning line."""
+    spec, texts = table.spec, None
+    unpinned = [name for name in spec.precombine if name in types and name not in expected]
+    pinned = {name: kinds for name in unpinned if (kinds := _ranking_kinds(batch, name, types, table))}
+    expected = {**pinned, **expected}
+    if may_become_text(types, expected):
+        batch, texts = parse_object(batch, F.col("json_text"), TEXT_MEMBERS, "texts"), F.col("texts")
+    values = typed_columns(F.col("members"), types, expected, [*table.schema.names, *spec.key], texts)
     if spec.partition_by:
         path = values.get(spec.partition_by, F.lit(None)).cast("string")
         values[spec.partition_by] = filled_or(path, DEFAULT_PARTITION)
     named = [value.alias(unclashed(name)) for name, value in values.items()]
-    return batch.select(*named, F.col("line_id").alias(SEQUENCE))
+    ranking = [*(name for name in spec.precombine if name in values), SEQUENCE]
+    return latest_per_key(batch.select(*named, F.col(tie_break).alias(SEQUENCE)), spec.key, ranking).drop(SEQUENCE)
+
+
+def _ranking_kinds(batch: DataFrame, field: str, types: FieldTypes, table: KeyedTable) -> frozenset[str] | None:
+    """What a precombine field has to hold for its values to stay comparable; None if they are anyway.
+
+    That is numbers if the table has numbers there, and else whichever of numbers and text is commoner.
+    """
+    stored = table.schema[field].dataType if field in table.schema.names else None
+    if isinstance(types[field], NumericType):
+        return None
+    if not isinstance(stored, NumericType) and not isinstance(types[field], VariantType):
+        return None
+    counts = dict(batch.groupBy(kind_of(F.col("members")[field])).count().collect())
+    numbers = sum(counts.get(kind, 0) for kind in NUMBER)
+    if not isinstance(stored, NumericType) and counts.get("string", 0) > numbers:
+        return STRING
+    return NUMBER if "decimal" in counts else INTEGER

@@ -24,11 +24,10 @@ from tideledger.functions.columns import column, quoted
 from tideledger.functions.times import BEGINNING, check_instant, next_instant
 from tideledger.operators import keyed
 from tideledger.operators.history import History, committed_between, is_live, latest_commits
-from tideledger.operators.joins import is_large
 from tideledger.operators.keyed import COMMIT_TIME, DELETE, OP, PARTITION_PATH, RECORD_KEY, SEQUENCE, UPSERT
-from tideledger.operators.schemas import as_struct, conform
+from tideledger.operators.schemas import as_struct, conform, conform_exactly, integer_notes
 from tideledger.tables.folders import DataFolders, Folder, split_by_partition
-from tideledger.tables.parquet import distribute
+from tideledger.tables.parquet import distribute, write_plain_folder
 from tideledger.tables.spec import MERGE_ON_READ, TableSpec
 from tideledger.tables.versions import BatchId, Version, VersionFiles
 
@@ -75,12 +74,9 @@ class KeyedTable:
 
     @property
     def schema(self) -> StructType:
-        return self._head.schema
-
-    @property
-    def data_path(self) -> str:
-        """The folder from which partition discovery has to start."""
-        return self._folders.root
+        stored = self._head.schema
+        hidden = integer_notes(stored)
+        return StructType([field for field in stored if field.name not in hidden])
 
     @property
     def last_instant(self) -> str:
@@ -107,28 +103,24 @@ class KeyedTable:
 
     def incremental(self, begin: str | None, end: str | None = None) -> DataFrame:
         """The state at ``end`` of the records changed after ``begin``; ``_op`` marks deletes."""
-        return self._with_metadata(self._state(self._version_as_of(end), begin, end))
+        return self._with_metadata(_visible(self._state(self._version_as_of(end), begin, end)))
 
     def base(self) -> DataFrame:
         """The live rows without the logged changes: as cheap to read as Parquet, but behind."""
-        rows = self._folders.read(self._head.base, self.schema)
+        rows = _visible(self._folders.read(self._head.base, self._head.schema))
         return self._with_metadata(rows.where(is_live()).drop(OP))
 
-    def partition_folders(self) -> list[str]:
-        """The ``name=value`` folders of the current base, for readers of plain Parquet."""
-        partitioned = [folder for folder in self._head.base if folder.subfolders]
-        return [f"{self.path}/{part}" for folder in partitioned for part in folder.parts]
+    def publish(self, target: str, as_of: str | None = None) -> None:
+        """Write the live rows to the new folder ``target``, for readers that know only plain Parquet."""
+        write_plain_folder(self.snapshot(as_of), target, self.spec.base_layout)
 
     def stored_versions(self) -> DataFrame:
         """Every row version in the current base and log, unmerged."""
-        return self._folders.read([*self._head.base, *self._head.log], self.schema)
+        return _visible(self._folders.read([*self._head.base, *self._head.log], self._head.schema))
 
     def history(self) -> History:
         """The :meth:`stored_versions`, for change capture and audits."""
-        if not self.spec.latest_commit_wins:
-            raise ValueError("this needs a table in which the latest commit wins")
-        versions = self.stored_versions()
-        return History(versions, self.spec.key, self._ranking(versions))
+        return self._history(self.stored_versions())
 
     # Writing
 
@@ -223,7 +215,7 @@ class KeyedTable:
         the deletes yet will miss them. ``count_as`` adds the number of versions behind each row.
         """
         if drop_deletes or count_as:
-            rows = self.history().fold(count_as) if count_as else self._state(self._head)
+            rows = self._history().fold(count_as) if count_as else self._state(self._head)
             version, rows = _fitted(self._head, rows.where(is_live()) if drop_deletes else rows)
             self._publish("compact", version.merged_into([self._write_base(rows, version)]))
         elif self._head.log:
@@ -245,7 +237,7 @@ class KeyedTable:
         This is :meth:`clean` for a log whose folders hold many commits each, as attached ones do.
         Older deletes leave no trace, so incremental readers have to be within those commits.
         """
-        head, history = self._head, self.history()
+        head, history = self._head, self._history()
         cutoff = min(latest_commits(history.versions, _check_retention(retain_commits)), default=BEGINNING)
         cutoff = max(cutoff, head.merged_through, head.earliest)
         folder = self._folders.write(history.retained_from(cutoff), self.spec.log_layout, head.instant)
@@ -258,6 +250,14 @@ class KeyedTable:
 
     # Merging
 
+    def _history(self, versions: DataFrame | None = None) -> History:
+        """Of the given row versions, or else of the stored ones with their hidden columns."""
+        if not self.spec.latest_commit_wins:
+            raise ValueError("this needs a table in which the latest commit wins")
+        if versions is None:
+            versions = self._folders.read([*self._head.base, *self._head.log], self._head.schema)
+        return History(versions, self.spec.key, self._ranking(versions))
+
     def _state(self, version: Version, begin: str | None = None, end: str | None = None) -> DataFrame:
         """One row per record changed in (begin, end], deletes included."""
         schema = version.schema
@@ -270,7 +270,7 @@ class KeyedTable:
         # Where an older commit can win, its rows must take part in the merge before being dropped.
         relevant = in_range if self.spec.latest_commit_wins else committed_between(None, end)
         log = self._folders.read(version.log, schema).where(relevant)
-        if not is_large(base):
+        if not (version.base and self.spec.partition_by):
             return self._merged(base.where(relevant), log).rows.where(in_range)
         parts = split_by_partition(version.base, self._partitions(log))
         kept, touched = (self._folders.read(part, schema) for part in parts)
@@ -283,6 +283,7 @@ class KeyedTable:
             log = self._folders.read(version.log, schema)
             changes = log if changes is None else log.union(changes)
         partitions = self._partitions(changes)
+        self._folders.size_files_for(changes, layout)
         kept, touched = split_by_partition(version.base, partitions)
         merge = self._merged(self._folders.read(touched, schema), changes)
         # Merged rows are spread evenly by key, and untouched ones lie as they were last written. That
@@ -389,7 +390,12 @@ def _fitted(version: Version, rows: DataFrame) -> tuple[Version, DataFrame]:
     """The version with a schema wide enough for ``rows``, and the rows in that schema."""
     rows = rows.drop(RECORD_KEY, PARTITION_PATH)
     widened = version.widened_for(rows.schema)
-    return widened, conform(rows, widened.schema)
+    return widened, conform_exactly(rows, widened.schema)
+
+
+def _visible(rows: DataFrame) -> DataFrame:
+    hidden = integer_notes(rows.schema)
+    return rows.drop(*hidden) if hidden else rows
 
 
 def _check_retention(commits: int) -> int:

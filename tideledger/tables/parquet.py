@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import math
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tideledger.filesystem import FileSystem
 from tideledger.functions.columns import column
-from tideledger.operators.joins import is_large
+from tideledger.operators.joins import row_bytes
 
 # The file size limit of the ingest jobs unless they are given another.
 SMALL_FILE_BYTES = 524_288
@@ -23,8 +23,9 @@ SMALL_FILE_BYTES = 524_288
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPE = "__"
 
-_FIRST_GUESS_BYTES_PER_VALUE = 10
-_TARGET_FILL = 0.8
+_BYTES_PER_VALUE = 8
+_MEASURED_ROWS = 256
+_TARGET_FILL = 0.7
 
 # Spark splits a partition's rows among tasks only beyond its advisory size. A few salts make it share
 # out the largest partition earlier, at the price of as many files in each small one.
@@ -53,24 +54,53 @@ def write_folder(
 
     The rows go through :func:`distribute` first, unless they are suitably distributed already.
 
-    Spark limits files by rows, not bytes. With ``max_file_bytes``, the files are measured after
-    writing, and those that came out too large are split until each fits or holds a single row.
-    Returns the rows per file that the measurements suggest for the next write of similar data.
+    Spark limits files by rows, not bytes. With ``max_file_bytes``, the rows per file are set from the
+    uncompressed width of the first rows, unless given. The files are then measured, and a partition with
+    one that came out too large is written again. Returns the rows per file for more data of this kind.
     """
+    limit = layout.max_file_bytes
+    rows_per_file = rows_per_file or fitting_rows(df, layout)
     if not is_distributed:
         df = distribute(df, layout)
     if layout.partition_by and _is_text(df.schema, layout.partition_by):
         df = df.withColumn(layout.partition_by, _escaped(column(layout.partition_by)))
-    if layout.max_file_bytes is None:
-        _write(df, path, layout, 0, "errorifexists")
+    _write(df, path, layout, rows_per_file if limit else 0, "errorifexists")
+    return (_repair(df.sparkSession, path, df.schema, layout) or rows_per_file) if limit else None
+
+
+def fitting_rows(df: DataFrame, layout: Layout) -> int | None:
+    """How many rows like the first of ``df`` fill a file before compression; None without a limit or rows."""
+    if not layout.max_file_bytes:
         return None
-    first_guess = layout.max_file_bytes // (_FIRST_GUESS_BYTES_PER_VALUE * len(df.columns))
-    _write(df, path, layout, rows_per_file or max(first_guess, 1), "errorifexists")
-    return _split_large_files(df.sparkSession, path, df.schema, layout) or rows_per_file
+    widths = [row[0] for row in df.select(row_bytes(df.schema, _BYTES_PER_VALUE)).take(_MEASURED_ROWS)]
+    return max(layout.max_file_bytes * len(widths) // sum(widths), 1) if widths else None
+
+
+def write_plain_folder(df: DataFrame, path: str, layout: Layout) -> None:
+    """:func:`write_folder` for readers without this library, who find an empty partition value as null.
+
+    The folder is finished under another name, so readers never see a part of it.
+    """
+    files, name, draft = FileSystem(df.sparkSession, path), layout.partition_by, _draft_of(path)
+    if files.exists(path):
+        raise FileExistsError(f"{path} exists already")
+    if name and _is_text(df.schema, name):
+        df = df.withColumn(name, F.nullif(column(name), F.lit("")))
+    write_folder(df, draft, layout)
+    for subfolder in files.names(draft):
+        key, _, value = subfolder.partition("=")
+        if value.startswith(2 * _ESCAPE):
+            files.move(f"{draft}/{subfolder}", f"{draft}/{key}=%5F{value[len(_ESCAPE) + 1 :]}")
+    files.move(draft, path)
+
+
+def read_plain_folder(spark: SparkSession, path: str, schema: StructType | str, partition_by: str) -> DataFrame:
+    """What any Parquet reader discovers in a folder, with a null partition value as the empty text."""
+    return spark.read.schema(schema).parquet(path).fillna("", partition_by)
 
 
 def distribute(df: DataFrame, layout: Layout) -> DataFrame:
-    """Spread rows over writing tasks. Only of very little data does a task get a whole partition."""
+    """Spread rows over writing tasks. A large partition is shared among several."""
     if layout.parallelism and layout.sort_by:
         return df.repartitionByRange(layout.parallelism, *_file_order(layout))
     if layout.parallelism:
@@ -78,8 +108,6 @@ def distribute(df: DataFrame, layout: Layout) -> DataFrame:
     if not layout.partition_by:
         return df
     partition = column(layout.partition_by)
-    if not is_large(df):
-        return df.repartition(_SALTS, partition)
     salt = F.pmod(F.xxhash64(*_file_order(layout)), F.lit(_SALTS))
     return df.withColumn("_salt", salt).hint("rebalance", partition, "_salt").drop("_salt")
 
@@ -110,6 +138,15 @@ def partition_value(subfolder: str) -> str | None:
     return None if value == _NULL_FOLDER else value.removeprefix(_ESCAPE)
 
 
+def partition_values(spark: SparkSession, path: str) -> list[str | None]:
+    """The values of a folder's partitions, in the order of their names."""
+    return [partition_value(name) for name in FileSystem(spark, path).names(path) if "=" in name]
+
+
+def _draft_of(path: str) -> str:
+    return f"{path.rstrip('/')}.{uuid.uuid4().hex}.draft"
+
+
 def _is_text(schema: StructType, name: str) -> bool:
     return isinstance(schema[name].dataType, StringType)
 
@@ -123,41 +160,52 @@ def _file_order(layout: Layout) -> list[Column]:
     return [column(name) for name in (layout.partition_by, *layout.sort_by) if name]
 
 
-def _write(df: DataFrame, path: str, layout: Layout, rows_per_file: int, mode: str) -> None:
+def _write(df: DataFrame, path: str, layout: Layout, rows_per_file: int | None, mode: str) -> None:
     order = _file_order(layout)
     writer = (df.sortWithinPartitions(*order) if order else df).write
-    writer.option("maxRecordsPerFile", rows_per_file).parquet(path, mode, layout.partition_by)
+    writer.option("maxRecordsPerFile", rows_per_file or 0).parquet(path, mode, layout.partition_by)
 
 
-def _split_large_files(spark: SparkSession, path: str, schema: StructType, layout: Layout) -> int | None:
+def _repair(spark: SparkSession, path: str, schema: StructType, layout: Layout) -> int | None:
     """Bring the files of a folder that was just created within the limit. Returns a fitting rows per file.
 
-    Only footers are read to measure the files, and only the names of the large ones are collected.
+    Only footers are read to measure the files, and only a summary per partition is collected.
     """
     files, limit = FileSystem(spark, path), layout.max_file_bytes
-    total_bytes = files.size(path)
-    if total_bytes <= limit:
+    if files.size(path) <= limit:
         return None
-    reader = spark.read.schema(schema).option("basePath", path)
-    while True:
-        located = reader.parquet(path).selectExpr("_metadata.file_path", "_metadata.file_size")
-        measured = (
-            located.rollup("file_path")
-            .agg(F.count("*").alias("rows"), F.max("file_size").alias("bytes"))
-            .where(F.isnull("file_path") | ((F.col("bytes") > limit) & (F.col("rows") > 1)))
-            .collect()
+    stored = StructType([field for field in schema if field.name != layout.partition_by])
+    summaries = _measure_folders(spark, path, stored)
+    for summary in summaries:
+        folder, largest, fill = unquote(summary.folder), summary.largest, 1.0
+        while largest > limit:
+            draft = _draft_of(folder)
+            _write_by_width(spark.read.schema(stored).parquet(folder), draft, layout, fill * limit)
+            files.discard(folder)
+            files.move(draft, folder)
+            largest, fill = _measure_folders(spark, folder, stored)[0].largest, fill / 2
+    rows, size = (sum(summary[name] for summary in summaries) for name in ("rows", "bytes"))
+    return max(int(_TARGET_FILL * limit * rows / size), 1) if rows else None
+
+
+def _measure_folders(spark: SparkSession, path: str, schema: StructType) -> list[Row]:
+    """For each innermost ``folder``: its ``rows``, ``bytes`` and ``largest`` file of more than one row."""
+    scan = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
+    files = scan.groupBy("_metadata.file_path", "_metadata.file_size").count()
+    return (
+        files.groupBy(F.regexp_replace("file_path", "/[^/]*$", "").alias("folder"))
+        .agg(
+            F.sum("count").alias("rows"),
+            F.sum("file_size").alias("bytes"),
+            F.max(F.when(F.col("count") > 1, F.col("file_size")).otherwise(0)).alias("largest"),
         )
-        large = [file for file in measured if file.file_path]
-        if not large:
-            return next((_fitting_rows(total.rows, total_bytes, limit) for total in measured), None)
-        paths = [unquote(file.file_path) for file in large]
-        rows, size = sum(file.rows for file in large), sum(file.bytes for file in large)
-        # At least halving the files ends the loop soon, even where a few rows make up most of a file.
-        fitting = min(_fitting_rows(rows, size, limit), math.ceil(rows / len(large) / 2))
-        _write(reader.parquet(*paths), path, layout, fitting, "append")
-        for replaced in paths:
-            files.discard(replaced)
-
-
-def _fitting_rows(rows: int, size: int, limit: int) -> int:
-    return max(int(_TARGET_FILL * limit * rows / size), 1)
+        .collect()
+    )
+
+
+def _write_by_width(rows: DataFrame, path: str, layout: Layout, file_bytes: float) -> None:
+    """Write rows of like width together, so that no file holds more than ``file_bytes`` uncompressed."""
+    width = F.pow(4, F.ceil(F.log(4.0, row_bytes(rows.schema, _BYTES_PER_VALUE))))
+    within = Layout(sort_by=[name for name in layout.sort_by if name != layout.partition_by])
+    for (bound,) in rows.select(width).distinct().collect():
+        _write(rows.where(width == bound), path, within, max(int(file_bytes / bound), 1), "append")

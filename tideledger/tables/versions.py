@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tideledger.filesystem import FileSystem
 from tideledger.functions.times import BEGINNING
-from tideledger.operators.schemas import widen
+from tideledger.operators.schemas import widen, with_integer_notes
 from tideledger.tables.folders import Folder
 from tideledger.tables.spec import TableSpec
 
@@ -56,7 +56,7 @@ class Version:
     def widened_for(self, incoming: StructType) -> Version:
         """This version with a schema that can also hold ``incoming`` rows."""
         before = self.schema
-        after = widen(before, incoming)
+        after = with_integer_notes(widen(before, incoming), before, incoming)
         retyped = [column for column in before if column.dataType != after[column.name].dataType]
         base, log = ([folder.remembering(retyped) for folder in layer] for layer in (self.base, self.log))
         return replace(self, columns=after.jsonValue(), base=base, log=log)
