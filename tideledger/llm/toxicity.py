@@ -119,11 +119,12 @@ def fit(
     """
     spark = docs.sparkSession
     known = labels.select("doc_id", F.col("toxic").cast("int")).dropna().groupBy("doc_id")
-    known = known.agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_labels)
+    known = known.agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_labels).toArrow()
+    toxic_share = (np.count_nonzero(known["toxic"]) + 1) / (known.num_rows + 2)
     texts = docs.select("doc_id", whole_text().alias("text"))
-    texts = texts.join(F.broadcast(spark.createDataFrame(known.toArrow())), "doc_id", "left").drop("doc_id")
+    texts = texts.join(F.broadcast(spark.createDataFrame(known)), "doc_id", "left").drop("doc_id")
 
-    voters = Voters(voters.lexicons + induce_lexicons(texts.dropna().distinct()), voters.patterns)
+    voters = Voters(voters.lexicons + induce_lexicons(texts.dropna().distinct(), toxic_share), voters.patterns)
     label_model, total_bytes = _fit_to_votes(texts, voters)
     drawn = texts.where(F.pmod(F.xxhash64("text"), total_bytes + 1) <= training_bytes).distinct()
     # The empty text is always an example of a clean one, so a model without evidence rejects nothing.

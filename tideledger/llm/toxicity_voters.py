@@ -18,6 +18,7 @@ from tideledger.llm.text import fold, split_words
 FULL_DENSITY = 0.01
 WHOLE_WORD = 40
 _STEM_LENGTHS = (4, 5, 6, WHOLE_WORD)
+_MIN_EVIDENCE = 7.0
 
 
 class Lexicon(NamedTuple):
@@ -94,12 +95,19 @@ def strength(hits: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.minimum(hits / np.maximum(FULL_DENSITY * lengths, 1), 1)
 
 
-def induce_lexicons(labelled: DataFrame, max_entries: int = 4096) -> tuple[Lexicon, ...]:
-    """Lists of the words and stems that recur in ``toxic`` texts, and weigh far more there than elsewhere."""
+def induce_lexicons(labelled: DataFrame, toxic_share: float, max_entries: int = 4096) -> tuple[Lexicon, ...]:
+    """Lists of the words and stems that weigh far more in ``toxic`` texts than in the others.
+
+    Among so many cues some look that way by chance, so each also has to pass a likelihood ratio test
+    against the ``toxic_share`` of all labels.
+    """
     schema = "stem int, cue string, texts long, weight double, against double"
     partial = labelled.select("text", "toxic").mapInArrow(_count_cues, schema)
     cues = partial.groupBy("stem", "cue").agg(*[F.sum(name).alias(name) for name in partial.columns[2:]])
-    telling = cues.where("texts >= 3 AND weight >= 1 + 2 * against")
+    share = F.try_divide("weight", F.col("weight") + F.col("against"))
+    for_clean = F.zeroifnull(F.try_divide(1 - share, share) * F.log((1 - share) / (1 - toxic_share)))
+    evidence = F.col("texts") * (F.log(share / toxic_share) + for_clean)
+    telling = cues.where("weight >= 1 + 2 * against").where(evidence >= _MIN_EVIDENCE)
     best = telling.orderBy(F.desc("weight"), "stem", "cue").limit(max_entries).collect()
     return tuple(
         Lexicon(f"induced_{stem}", tuple(row.cue for row in best if row.stem == stem), stem, min_hits=2)
