@@ -70,7 +70,7 @@ def redact(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     Overlapping spans become one tag, that of the first. Texts without spans stay as they are, null too.
     """
     marked = find_personal_data(docs, bootstrap)
-    by_start = F.sort_array(F.transform("spans", lambda s: F.struct(*[s[f].alias(f) for f in ("start", "end", "kind")])))
+    by_start = F.sort_array(F.arrays_zip(*[F.col("spans")[name].alias(name) for name in ("start", "end", "kind")]))
     tagged = let(F.encode(whole_text(), "UTF-32"), lambda wide: let(by_start, lambda s: _tagged(wide, s)))
     return marked.withColumn("text", F.when(F.size("spans") > 0, tagged).otherwise(F.col("text")))
 
