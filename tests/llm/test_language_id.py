@@ -13,10 +13,10 @@ from tideledger.llm.suffix_automaton import build_edges, count_phrases
 LABELLED = "doc_id long, text string, lang string"
 
 
-def phrases_by_search(reference, text):
+def phrases_by_search(known, text):
     count = 0
     while text:
-        longest = max(length for length in range(len(text) + 1) if text[:length] in reference)
+        longest = max(length for length in range(len(text) + 1) if text[:length] in known)
         count, text = count + 1, text[max(longest, 1) :]
     return count
 
@@ -30,12 +30,12 @@ def speech(language, seed):
 def test_the_automaton_finds_the_longest_matches():
     rng = random.Random(0)
     for _ in range(60):
-        reference = bytes(rng.choices(b"abc", k=rng.randrange(200)))
+        known = bytes(rng.choices(b"abc", k=rng.randrange(200)))
         texts = [bytes(rng.choices(b"aabbccd", k=rng.randrange(41))) for _ in range(20)]
         passages = np.array([list(text.ljust(40, b"\0")) for text in texts], np.uint8).T
-        edges = build_edges(reference)
-        assert len(edges) <= 3 * len(reference)
-        assert count_phrases(edges, passages).tolist() == [phrases_by_search(reference, text) for text in texts]
+        edges = build_edges(known)
+        assert len(edges) <= 3 * len(known)
+        assert count_phrases(edges, passages).tolist() == [phrases_by_search(known, text) for text in texts]
 
 
 def test_held_out_texts_are_identified_however_uneven_the_labels(spark):

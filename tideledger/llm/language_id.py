@@ -1,7 +1,7 @@
 """Language identification by cross-parsing entropy.
 
 Each language has a suffix automaton of labelled text. A text is parsed into longest matches against
-each; a phrase costs the bits that point into the reference, which makes references of different sizes
+each; a phrase costs the bits that point into that text, which makes texts of different sizes
 comparable. The language that needs the fewest bits wins.
 
 Fitting shuffles only a sample of passages, and predicting shuffles nothing.
@@ -79,7 +79,7 @@ class LanguageModel:
 def fit(labelled: DataFrame, passages_per_language: int = 512, max_languages: int = 256) -> LanguageModel:
     """Learn from ``text`` and ``lang``, ignoring rows with a null language or no letters.
 
-    Each reference is a sample of at most ``passages_per_language`` distinct passages. They are chosen by
+    Each automaton holds a sample of at most ``passages_per_language`` distinct passages. They are chosen by
     hashes of the text, so neither copies nor the order of the rows matter. More than ``max_languages``
     is an error, since every task holds all automata, at 3 MB each.
     """
@@ -96,9 +96,9 @@ def fit(labelled: DataFrame, passages_per_language: int = 512, max_languages: in
     passages = drawn.select("lang", cut.alias("passages")).select("lang", F.explode("passages").alias("passage"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("passage"), "passage"))
     sample = passages.distinct().withColumn("place", place).where(F.col("place") <= passages_per_language)
-    references = sample.groupBy("lang").applyInArrow(_automaton, "lang string, size long, edges binary")
+    automata = sample.groupBy("lang").applyInArrow(_automaton, "lang string, size long, edges binary")
 
-    found = references.toArrow().sort_by("lang").to_pydict()
+    found = automata.toArrow().sort_by("lang").to_pydict()
     return LanguageModel(
         languages=tuple(found["lang"]),
         automata=tuple(np.frombuffer(edges, np.int32).reshape(-1, 3) for edges in found["edges"]),
@@ -123,6 +123,6 @@ def _passage_lists(texts: pa.Array) -> pa.Array:
 
 
 def _automaton(sample: pa.Table) -> pa.Table:
-    reference = b"\0".join(sorted(passage.rstrip(b"\0") for passage in sample["passage"].to_pylist()))
-    edges = build_edges(reference).tobytes()
-    return pa.table({"lang": sample["lang"][:1], "size": [len(reference)], "edges": [edges]})
+    known = b"\0".join(sorted(passage.rstrip(b"\0") for passage in sample["passage"].to_pylist()))
+    edges = build_edges(known).tobytes()
+    return pa.table({"lang": sample["lang"][:1], "size": [len(known)], "edges": [edges]})

@@ -1,8 +1,8 @@
 """Suffix automata, and cross-parsing many texts against one in step.
 
-The suffix automaton of a reference text (Blumer et al., 1985) has a path for exactly its substrings, in
+The suffix automaton of a known text (Blumer et al., 1985) has a path for exactly its substrings, in
 at most 2n states and 3n edges. Cross-parsing (Ziv and Merhav, 1993) cuts another text greedily into the
-longest such substrings; the fewer phrases that takes, the better the reference predicts the text.
+longest such substrings; the fewer phrases that takes, the better the known text predicts the text.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import numpy as np
 
 
-def build_edges(reference: bytes) -> np.ndarray:
+def build_edges(known: bytes) -> np.ndarray:
     """The automaton as int32 rows of state, byte and next state. State 0 is the start."""
     edges, lengths, links, last = [{}], [0], [-1], 0
 
@@ -20,7 +20,7 @@ def build_edges(reference: bytes) -> np.ndarray:
         links.append(link)
         return len(edges) - 1
 
-    for byte in reference:
+    for byte in known:
         state, last = last, new_state({}, lengths[last] + 1, 0)
         while state >= 0 and byte not in edges[state]:
             edges[state][byte] = last
@@ -44,7 +44,7 @@ def build_edges(reference: bytes) -> np.ndarray:
 def count_phrases(edges: np.ndarray, passages: np.ndarray) -> np.ndarray:
     """The phrases of each passage, given as a column of bytes that is padded with zeros.
 
-    A byte that the reference lacks is a phrase of its own.
+    A byte that the known text lacks is a phrase of its own.
     """
     column_of, moves, width = _parsing_table(edges)
     state = np.full(passages.shape[1], len(moves) - width, np.intp)
