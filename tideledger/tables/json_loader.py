@@ -51,6 +51,8 @@ def load_json_files(
     Lines of files have no order, so of a key's lines that tie in precombine the greatest text wins.
     """
     instant = check_instant(instant or next_instant(table.last_instant))
+    if not replace and table.has_committed(instant):
+        return
     lines = table.spark.read.text(list(paths)).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.lit(instant).alias("batch_time"),

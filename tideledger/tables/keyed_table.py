@@ -95,6 +95,17 @@ class KeyedTable:
         """The versions that are still readable, oldest first."""
         return list(self._readable_versions())[::-1]
 
+    def has_committed(self, instant: str | None, batch: BatchId | None = None) -> bool:
+        """Whether this commit was made already. One that would go back in time is refused."""
+        if batch is not None and batch.number <= self._head.last_batches.get(batch.stream, -1):
+            return True
+        if instant is None or check_instant(instant) > self.last_instant:
+            return False
+        if any(version.instant == instant for version in self._readable_versions()):
+            logger.warning("%s: skipping commit %s, which exists", self.path, instant)
+            return True
+        raise ValueError(f"commit {instant} is older than the last commit, {self.last_instant}")
+
     # Reading
 
     def snapshot(self, as_of: str | None = None) -> DataFrame:
@@ -177,7 +188,7 @@ class KeyedTable:
 
     def commit(self, changes: DataFrame, instant: str | None = None, batch: BatchId | None = None) -> bool:
         """:meth:`upsert` for ``changes`` that rarely repeat a key. They are logged without a shuffle."""
-        if self._has_committed(instant, batch):
+        if self.has_committed(instant, batch):
             return False
         version, changes = self._next_version(changes, instant, batch)
         if self.spec.table_type == MERGE_ON_READ:
@@ -341,17 +352,6 @@ class KeyedTable:
         batches = {**head.last_batches, batch.stream: batch.number} if batch else head.last_batches
         return _fitted(replace(head, instant=instant, last_batches=batches), _stamped(changes, instant))
 
-    def _has_committed(self, instant: str | None, batch: BatchId | None) -> bool:
-        """Whether this commit was made already. One that would go back in time is refused."""
-        if batch is not None and batch.number <= self._head.last_batches.get(batch.stream, -1):
-            return True
-        if instant is None or check_instant(instant) > self.last_instant:
-            return False
-        if any(version.instant == instant for version in self._readable_versions()):
-            logger.warning("%s: skipping commit %s, which exists", self.path, instant)
-            return True
-        raise ValueError(f"commit {instant} is older than the last commit, {self.last_instant}")
-
     def _restart(self, operation: str, instant: str, rows: DataFrame) -> None:
         blank = replace(self._blank_version(), instant=instant, oldest=self._head.number + 1)
         version, rows = _fitted(blank, rows)
