@@ -4,12 +4,13 @@ A *window* is a string of the least length that counts. One suffix array of the
 windows side by side, but fits no machine, so the text is dealt into shards such that equal windows meet:
 
 1. A window's *anchor* is the least hash among its shorter substrings, and consecutive windows with one
-   anchor form a *segment*. A segment whose anchor occurs nowhere else can't repeat, and stays behind.
+   anchor form a *segment*. A segment whose anchor is in no other document stays behind.
 2. The other segments go to their anchor's shard, where a suffix array and its common prefixes give the
-   earliest document of every window. Hashes only route; every removal rests on equal bytes.
+   earliest document of every window. Anchors only route; a removal rests on equal bytes.
 
-A frequent passage doesn't overload a shard. Its copies are settled within each slice of the input
-before the shuffle, and the windows of a frequent anchor are dealt out one by one, by their whole content.
+A frequent passage doesn't overload a shard. Later copies of a whole text are settled by its SHA-256,
+copies of a segment within each slice of the input before the shuffle, and the windows of a frequent anchor
+are dealt out one by one, by their whole content.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ from tideledger.llm.batches import (
 from tideledger.llm.induced_sorting import permuted_lcp, suffix_array
 from tideledger.llm.lookups import with_lookup
 from tideledger.llm.text import eight_byte_words, scramble
-from tideledger.operators.joins import lookup_join
+from tideledger.operators.joins import lookup_join, measured_join
 from tideledger.session import temporary_settings
 from tideledger.workspace import materialize, scratch_folder
 
@@ -87,9 +88,13 @@ def remove_repeats(docs: DataFrame, length: int = 50, shard_bytes: int = 2 * 2**
 
     with scratch_folder(spark, "repeats") as scratch, temporary_settings(spark, _FREE_SHUFFLE_FILES):
         segments_per_shard = max(shard_bytes // (length + length // 4), 1)
-        total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+        digest = F.unhex(F.sha2("text", 256)).alias("digest")
+        digests = materialize(texts.select(*identity, F.length("text").alias("end"), digest), scratch)
+        copies = materialize(_later_copies(digests.where(F.col("end") >= length)), scratch)
+        originals = measured_join(texts, copies.select(*identity), list(identity), "left_anti")
+        total_bytes = digests.agg(F.sum("end")).first()[0] or 0
         frequent_from = max(segments_per_shard // 4, total_bytes // _MAX_FREQUENT_ANCHORS) + 1
-        shared = materialize(_shared_segments(texts, length, frequent_from), scratch)
+        shared = materialize(_shared_segments(originals, length, frequent_from), scratch)
         frequent = shared.select(F.explode("frequent")).distinct().toArrow()[0].to_numpy()
         shards = (shared.agg(F.sum("load")).first()[0] or 0) // segments_per_shard
         shards = max(shards, spark.sparkContext.defaultParallelism)
@@ -100,7 +105,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, shard_bytes: int = 2 * 2**
         )
         found = dealt.groupBy("shard").applyInArrow(lambda shard: _search_shard(shard, length), _PLACE)
         span = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
-        spans = found.groupBy(*identity).agg(F.sort_array(F.collect_set(span)).alias("spans"))
+        spans = found.unionByName(copies).groupBy(*identity).agg(F.sort_array(F.collect_set(span)).alias("spans"))
         merged = batched(F.col("spans"), _SPANS, lambda: _merge_spans)
         removals = materialize(spans.select(*identity, merged.alias("removed")))
 
@@ -108,17 +113,26 @@ def remove_repeats(docs: DataFrame, length: int = 50, shard_bytes: int = 2 * 2**
     return marked.withColumn("kept", let(data, lambda whole: _outside(whole, F.col("removed"))))
 
 
+def _later_copies(digests: DataFrame) -> DataFrame:
+    """A span over the whole of every text that an earlier document has too."""
+    owners = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    later = lookup_join(digests, owners.where("first < last"), ["digest"], where=F.expr("doc_id > first"))
+    return later.select("doc_id", "text_hash", F.lit(0).alias("start"), "end").distinct()
+
+
 def _shared_segments(texts: DataFrame, length: int, frequent_from: int) -> DataFrame:
     """Per document, the ``starts`` of segments with a repeated anchor, and its ``frequent`` anchors.
 
     ``load`` estimates the rows that the document will send to the shards.
     """
-    schema = "anchor long, weight int, doc_id long, start int"
+    schema = "anchor long, weight int, holders byte, doc_id long, start int"
     anchors = texts.drop("text_hash").mapInArrow(partial(_count_anchors, length=length), schema)
-    counted = anchors.withColumn("total", F.sum("weight").over(Window.partitionBy("anchor")))
+    of_anchor = Window.partitionBy("anchor")
+    sums = {"total": F.sum("weight").over(of_anchor), "holders": F.sum("holders").over(of_anchor)}
+    counted = anchors.withColumns(sums)
     is_frequent = (F.col("total") >= frequent_from) & (F.col("weight") > 0)
     return (
-        counted.where((F.col("total") > 1) | (F.col("weight") == 0))
+        counted.where("holders > 1")
         .groupBy("doc_id")
         .agg(
             F.collect_set("start").alias("starts"),
@@ -157,17 +171,28 @@ def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
 
 
 def _count_anchors(batches, length: int) -> Iterator[pa.RecordBatch]:
-    """A row per segment. One row of an anchor carries its count in the slice; the others are scattered."""
+    """A row per segment; over an anchor's rows, ``holders`` adds up to more than 1 if it is shared.
+
+    One row carries the anchor's count in the slice. If the slice alone shows that the anchor is shared,
+    the other rows needn't meet, and are scattered.
+    """
     for batch in sliced(batches, "text"):
         found = _segments(*flat_bytes(batch["text"]), length)
-        doc_ids = batch["doc_id"].to_numpy()[found.row]
         order = found.anchor.argsort()
-        firsts = run_starts(found.anchor[order])
-        weights = np.zeros(len(order), np.int32)
-        weights[order[firsts]] = np.diff(firsts, append=len(order))
-        anchors = np.where(weights > 0, found.anchor, doc_ids + (found.row << 40))
+        firsts, rows = run_starts(found.anchor[order]), found.row[order]
+        counts = np.diff(firsts, append=len(order))
+        weights, is_shared = np.zeros(len(order), np.int32), np.empty(len(order), bool)
+        weights[order[firsts]] = counts
+        is_shared[order] = (np.minimum.reduceat(rows, firsts) < np.maximum.reduceat(rows, firsts)).repeat(counts)
+        doc_ids = batch["doc_id"].to_numpy()[found.row]
         yield pa.record_batch(
-            {"anchor": anchors, "weight": weights, "doc_id": doc_ids, "start": found.start.astype(np.int32)}
+            {
+                "anchor": np.where(is_shared & (weights == 0), doc_ids + (found.row << 40), found.anchor),
+                "weight": weights,
+                "holders": np.where(is_shared, 2, weights > 0).astype(np.int8),
+                "doc_id": doc_ids,
+                "start": found.start.astype(np.int32),
+            }
         )
 
 
