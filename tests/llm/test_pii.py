@@ -5,7 +5,7 @@ import re
 from collections import Counter
 
 from tests.llm.support import documents, with_odd_rows
-from tests.support import last_plan
+from tests.support import frame, last_plan
 from tideledger.llm import pii
 
 CARD = "4111 1111 1111 1111"
@@ -68,6 +68,12 @@ def test_seeds_teach_patterns_whose_finds_teach_further_ones(spark):
     assert discovered(3) == first_hop + Counter(["second_hop"])
 
 
+def test_a_callers_own_seeds_lead_to_more_of_their_kind(spark):
+    docs = documents(spark, [(n, f"Customer no. K-{n:05d}, order 123456") for n in range(10)])
+    known = frame(spark, "value string, kind string", [(f"K-{n:05d}", "customer") for n in range(7)] + [(None, None)])
+    assert {row.text for row in pii.redact(docs, known=known).collect()} == {"Customer no. [IDENTIFIER], order 123456"}
+
+
 def test_redaction_joins_overlaps_and_leaves_the_rest_alone(spark):
     mark = chr(0xFEFF)
     expected = {

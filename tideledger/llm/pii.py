@@ -41,20 +41,27 @@ class Bootstrap:
     passes: int = 3
 
 
-def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), known: DataFrame | None = None
+) -> DataFrame:
     """Add or replace ``spans``: ``kind``, ``start``, ``end`` and ``confidence`` of all personal data.
 
     Offsets are code points of the whole ``text``, the end exclusive. Spans come by kind (email, ip, card,
     phone, identifier) and then by start. The first four kinds may overlap each other and have confidence
     1; a discovered ``identifier`` overlaps none of them. A null or empty text has no spans. Only ``text``
     is read, so equal texts get equal spans whatever their other columns hold.
+
+    ``known`` may list further seeds by ``value`` and ``kind``, such as some customer numbers. They are
+    reported as identifiers, and their contexts lead to others of their kind.
     """
     text_key = F.unhex(F.sha2(whole_text(), 256))
     with scratch_folder(docs.sparkSession, "personal-data") as scratch:
         texts = docs.select(text_key.alias("text_key"), whole_text().alias("text"))
         found = materialize(_without_shadowed(mentions(texts).distinct()), scratch)
         seeds = found.where(F.col("kind") != DISCOVERED).withColumn("confidence", F.lit(1.0))
-        scores = _score_values(found, seeds, bootstrap, scratch).drop("kind")
+        values = seeds.select("value", "kind")
+        values = values if known is None else values.union(known.select("value", "kind").dropna())
+        scores = _score_values(found, values, bootstrap, scratch).drop("kind")
         discovered = lookup_join(found.where(F.col("kind") == DISCOVERED), scores, ["value"])
 
         rank = F.array_position(F.lit(list(RULES)), F.col("kind")).alias("rank")
@@ -64,12 +71,12 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     return with_lookup(docs, {"text_key": text_key}, findings, {"spans": F.array()})
 
 
-def redact(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+def redact(docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), known: DataFrame | None = None) -> DataFrame:
     """:func:`find_personal_data`, with every span of ``text`` replaced by a tag such as ``[EMAIL]``.
 
     Overlapping spans become one tag, that of the first. Texts without spans stay as they are, null too.
     """
-    marked = find_personal_data(docs, bootstrap)
+    marked = find_personal_data(docs, bootstrap, known)
     by_start = F.sort_array(F.arrays_zip(*[F.col("spans")[name].alias(name) for name in ("start", "end", "kind")]))
     tagged = let(F.encode(whole_text(), "UTF-32"), lambda wide: let(by_start, lambda s: _tagged(wide, s)))
     return marked.withColumn("text", F.when(F.size("spans") > 0, tagged).otherwise(F.col("text")))
@@ -102,7 +109,7 @@ def _pattern_graph(found: DataFrame) -> DataFrame:
 def _score_values(found: DataFrame, seeds: DataFrame, bootstrap: Bootstrap, scratch: str) -> DataFrame:
     """``value``, ``kind`` and ``confidence`` of the seeds and of all values in trusted patterns."""
     edges = materialize(_pattern_graph(found), scratch)
-    seeds = seeds.select("value", "kind", "confidence")
+    seeds = seeds.withColumn("confidence", F.lit(1.0))
     scores = _best_scores(seeds)
     for _ in range(bootstrap.passes):
         trusted = materialize(_trusted_patterns(edges, scores, bootstrap), scratch)
