@@ -189,13 +189,13 @@ def test_a_planted_odd_host_ranks_first(spark, tmp_path):
 
 
 def test_both_table_types_end_up_equal_and_logging_writes_less(spark, tmp_path):
-    sample_dir = write_all(tmp_path, seed=3)
-    rows = {row[:2]: row for row in maintenance.compare_table_types(spark, sample_dir).collect()}
-    commits = TRIP_LOG.read(spark, sample_dir).select("commit_time").distinct().count()
+    inputs = write_all(tmp_path, seed=3)
+    rows = {row[:2]: row for row in maintenance.compare_table_types(spark, inputs).collect()}
+    commits = TRIP_LOG.read(spark, inputs).select("commit_time").distinct().count()
     assert rows[COPY_ON_WRITE, "replay"].commits == rows[MERGE_ON_READ, "replay"].commits == commits
     final = [row for (_, phase), row in rows.items() if phase != "load"]
     assert len(final) == 3 and len({row.checksum for row in final}) == 1
-    assert {row.live_rows for row in final} == {trip_history(spark, sample_dir).snapshot().count()}
+    assert {row.live_rows for row in final} == {trip_history(spark, inputs).snapshot().count()}
     assert rows[MERGE_ON_READ, "replay"].bytes_written < rows[COPY_ON_WRITE, "replay"].bytes_written
 
 
