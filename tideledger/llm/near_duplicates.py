@@ -106,10 +106,15 @@ def _link_the_rest(groups: _Groups, neighbours: DataFrame, scratch: str) -> None
     crowded = groups.with_component(crowded, "doc_id", "component")
     divided = crowded.groupBy("crowd").agg((F.min("component") < F.max("component")).alias("is_divided"))
     members = lookup_join(crowded, divided.where("is_divided"), ["crowd"]).select("doc_id").distinct()
-    entries = front_entries(materialize(groups.sets.join(members, "doc_id"), scratch), groups.threshold, scratch)
+    undecided = materialize(groups.sets.join(members, "doc_id"), scratch)
 
-    groups.link(neighbours.where("crowd IS NULL").select("a", "b").union(entries.select("doc_id", "hub")))
-    groups.link(pairs_across_components(groups.with_component(entries, "doc_id", "component")))
+    open_pairs = neighbours.where("crowd IS NULL").select("a", "b")
+    if undecided.isEmpty():
+        groups.link(open_pairs)
+        return
+    entries = front_entries(undecided, groups.threshold, scratch)
+    groups.link(open_pairs.union(entries.select("doc_id", "hub")))
+    groups.link(pairs_across_components(groups.with_component(entries, "doc_id", "component"), scratch))
 
 
 def _components(links: DataFrame, scratch: str) -> DataFrame:

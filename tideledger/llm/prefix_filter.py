@@ -45,7 +45,7 @@ def front_entries(sets: DataFrame, threshold: Fraction, scratch: str) -> DataFra
     return materialize(possible.select(*entries.columns, "hub"), scratch)
 
 
-def pairs_across_components(entries: DataFrame) -> DataFrame:
+def pairs_across_components(entries: DataFrame, scratch: str) -> DataFrame:
     """``a`` and ``b`` for all possible links between entries that differ in ``component``.
 
     Entries of a shingle's largest component are only looked up, so they never meet each other.
@@ -55,5 +55,5 @@ def pairs_across_components(entries: DataFrame) -> DataFrame:
     outsiders = lookup_join(entries, largest, ["shingle"], where=F.col("component") != F.col("largest"))
     probes = outsiders.select("shingle", F.struct("doc_id", "size", "reach", "component").alias("probe"))
     is_possible = F.expr("component != probe.component AND size <= probe.reach AND probe.size <= reach")
-    pairs = lookup_join(entries, probes, ["shingle"], where=is_possible)
+    pairs = lookup_join(entries, materialize(probes, scratch), ["shingle"], where=is_possible)
     return pairs.select(F.col("doc_id").alias("a"), F.col("probe.doc_id").alias("b"))
