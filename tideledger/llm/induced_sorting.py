@@ -102,18 +102,20 @@ def _scan(order: np.ndarray, heads: np.ndarray, text: np.ndarray, wanted: np.nda
         if ready[first_least] == _PENDING:
             ready = ready[:first_least]
         position, look_ahead = position + len(ready), 2 * len(ready) + _LOOK_AHEAD
-        symbols = symbol_before[ready]
-        inducing = symbols.nonzero()[0]
+        symbols = symbol_before.take(ready)
+        inducing = (symbols > 0).nonzero()[0]
         symbols, places = _stable_sort(symbols[inducing])
         _append_to_buckets(order, heads, symbols, ready[inducing[places]] - 1)
 
 
 def _append_to_buckets(order: np.ndarray, heads: np.ndarray, symbols: np.ndarray, suffixes: np.ndarray) -> None:
     """Put suffixes, sorted by their first symbols, into the next free slots of those symbols."""
-    firsts = run_starts(symbols)
-    buckets, counts = symbols[firsts], symbols.searchsorted(symbols[firsts], "right") - firsts
-    order[(heads[buckets] - firsts).repeat(counts) + np.arange(len(symbols))] = suffixes
-    heads[buckets] += counts
+    places = np.arange(len(symbols))
+    firsts = places.copy()
+    firsts[1:] *= symbols[1:] != symbols[:-1]
+    slots = heads[symbols] + places - np.maximum.accumulate(firsts)
+    order[slots] = suffixes
+    np.add.at(heads, symbols, 1)
 
 
 def _stable_sort(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
