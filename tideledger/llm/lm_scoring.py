@@ -34,6 +34,7 @@ _RARE = 1
 _FIRST_WORD = 2
 _MAX_LISTED_BYTES = 64
 _BLOCK_WEIGHTS = 1024
+_TOKENS_PER_COPY = 2**21
 
 
 @dataclass(frozen=True)
@@ -117,8 +118,10 @@ def fit(
 
     weights = LogBilinear(vocabulary.frequencies, shape).weights
     parts = min(max(vocabulary.tokens // min_pass_tokens, 1), passes)
+    # A copy of the weights is only worth shuffling if it has learned from a good deal of text.
+    copies = max(vocabulary.tokens // (parts * _TOKENS_PER_COPY), docs.sparkSession.sparkContext.defaultParallelism)
     for number in range(passes):
-        part = texts.where(F.pmod(F.xxhash64("text"), parts) == number % parts)
+        part = texts.where(F.pmod(F.xxhash64("text"), parts) == number % parts).coalesce(copies)
         weights = _averaged_pass(part, vocabulary, shape, weights, number)
     return CorpusModel(vocabulary, shape, weights, word_counts)
 
