@@ -33,6 +33,7 @@ def batched(
         for values in batches:
             for begin, end in slice_bounds(values, slice_size):
                 yield compute(values[begin:end])
+        _release_memory()
 
     # The mark only keeps the optimizer from evaluating the function once for each use of its result.
     return F.arrow_udf(evaluate, return_type).asNondeterministic()(source)
@@ -58,6 +59,12 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Record
     for batch in batches:
         for begin, end in slice_bounds(batch[column]):
             yield batch.slice(begin, end - begin)
+    _release_memory()
+
+
+def _release_memory() -> None:
+    """A worker outlives its task, and would keep what Arrow has freed while it waits for the next."""
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:
