@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from tideledger.filesystem import FileSystem
 from tideledger.llm.batches import binary_array, flat_lists, offsets_of
 from tideledger.llm.simple8b import Packed, pack, unpack
+from tideledger.session import temporary_settings
 from tideledger.workspace import materialize, scratch_folder
 
 _MAGIC = b"S8BTOK01"
@@ -44,6 +45,8 @@ _HEADER = "<8s5Q"
 _WRITTEN = "task int, file string, n_documents long, n_tokens long, start_in_task long"
 _MANIFEST = "file string, n_documents long, n_tokens long, start long"
 _SHARDS_PER_READ_TASK = 8
+# Tokenizing and packing are two Python workers per task, each with its batches in flight.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 class Shard(NamedTuple):
@@ -102,7 +105,7 @@ def write_shards(
     rows = ordered.select(F.col("doc_id").cast("long"), token_ids.alias("ids"))
     write = partial(_write_task, folder=storage.qualified(folder), end_id=end_id, shard_ids=shard_ids)
 
-    with scratch_folder(spark, "token-shards") as scratch:
+    with scratch_folder(spark, "token-shards") as scratch, temporary_settings(spark, _SMALL_BATCHES):
         written = materialize(rows.mapInArrow(write, _WRITTEN), scratch)
         totals = written.groupBy("task").agg(F.sum("n_tokens").alias("total"))
         before = F.sum("total").over(Window.orderBy("task")) - F.col("total")
