@@ -8,6 +8,7 @@ import pyarrow as pa
 
 from tests.llm.support import documents, prose, with_odd_rows
 from tests.support import frame
+from tideledger import workspace
 from tideledger.llm.cgk import Walk
 from tideledger.llm.decontamination import LeakIndex, Search, find_leaks
 from tideledger.llm.edit_distance import closest_substring_distance, distance_bounds
@@ -77,6 +78,15 @@ def test_leaks_survive_case_and_punctuation_in_any_row_and_block(spark):
         assert all([leak.item_id for leak in row.leaks] == leaking.get(row.text, []) for row in searched)
 
 
+def test_a_benchmark_of_many_blocks_stores_no_copy_of_the_corpus(spark, tmp_path, monkeypatch):
+    items = [(number, prose(f"item{number}", 30)) for number in range(8)]
+    rows = [(number, f"{prose(number, 2_000)} {items[number % 8][1]}") for number in range(40)]
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
+    searched = find_leaks(documents(spark, rows), frame(spark, ITEMS, items), block_bytes=400).collect()
+    assert {row.doc_id: row.leaks for row in searched} == {number: [(number % 8, 0)] for number in range(40)}
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < len(rows[0][1])
+
+
 def test_either_table_may_be_empty(spark):
     assert find_leaks(documents(spark, [(1, "text")]), frame(spark, ITEMS, [])).first().leaks == []
     assert find_leaks(documents(spark, []), frame(spark, ITEMS, [(1, "text")])).collect() == []

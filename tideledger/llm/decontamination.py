@@ -9,20 +9,19 @@ a window after a handful of them. The walk therefore starts afresh at every word
 document, and a collision at any word names the window that lines up there. Walks are added until the
 index finds the target share of copies with the most edits allowed; unedited copies are always found.
 
-The index goes to the documents, which are never shuffled.
+The index goes to the documents, which are searched where they lie.
 """
 
 from __future__ import annotations
 
 import itertools
-import uuid
 import warnings
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideledger.llm.batches import (
@@ -37,8 +36,9 @@ from tideledger.llm.batches import (
 )
 from tideledger.llm.cgk import Walk
 from tideledger.llm.edit_distance import closest_substring_distance, distance_bounds
+from tideledger.llm.lookups import with_lookup
 from tideledger.llm.text import SPACE, fold
-from tideledger.workspace import materialize
+from tideledger.workspace import materialize, scratch_folder
 
 # The bytes that a walk covers. An item takes the longest that fits into it.
 _SPANS = (20, 12, 6, 2)
@@ -67,18 +67,34 @@ def find_leaks(
     Distances count bytes of the folded texts. Null and empty texts leak nothing, and items without a
     letter or digit match nothing. Rows are searched independently, so repeated rows give repeated
     results; repeated items count once. A benchmark of over ``block_bytes`` is indexed in blocks of about
-    that size, each in its own pass over the documents, so that no process holds more than one.
+    that size, each in its own pass over the documents, so that no process holds more than one. Such a
+    pass stores only the leaks that it finds, by a digest of the text.
     """
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
     blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
-    found = f"leaks_{uuid.uuid4().hex}"
-    searched = docs.withColumn(found, F.array().cast(_LEAKS))
-    for block in range(blocks):
+
+    def leaks_of(block: int) -> Column:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).toArrow()
         index = LeakIndex(own.sort_by([("text", "ascending"), ("item_id", "ascending")]), search)
-        leaks = batched(whole_text(), _LEAKS, lambda index=index: index.leaks)
-        searched = (materialize(searched) if block else searched).withColumn(found, F.concat(found, leaks))
-    return searched.withColumn("leaks", F.sort_array(found)).drop(found)
+        return batched(whole_text(), _LEAKS, lambda: index.leaks)
+
+    searched = docs.withColumn("leaks", F.array().cast(_LEAKS))
+    if blocks > 1:
+        searched = _with_stored_leaks(docs, map(leaks_of, range(1, blocks)))
+    return searched.withColumn("leaks", F.sort_array(F.concat("leaks", leaks_of(0))))
+
+
+def _with_stored_leaks(docs: DataFrame, searches: Iterable[Column]) -> DataFrame:
+    """Run each search in a pass of its own, and give every row the ``leaks`` that they found in its text."""
+    spark, text_key = docs.sparkSession, F.unhex(F.sha2(whole_text(), 256))
+    with scratch_folder(spark, "leaks") as scratch:
+        for leaks in searches:
+            found = docs.select("text", leaks.alias("leaks")).select("text", F.explode("leaks").alias("leak"))
+            found = found.select(text_key.alias("text_key"), "leak").distinct()
+            found.write.parquet(scratch, mode="append")
+        by_text = spark.read.schema(found.schema).parquet(scratch).groupBy("text_key")
+        findings = materialize(by_text.agg(F.collect_list("leak").alias("leaks")))
+    return with_lookup(docs, {"text_key": text_key}, findings, {"leaks": F.array()})
 
 
 class LeakIndex:
