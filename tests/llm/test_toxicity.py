@@ -33,6 +33,14 @@ def test_accuracies_and_a_copied_voter_are_found_without_labels():
     assert ((model.posterior(votes) > 0.5) == truth).mean() > ((votes.mean(axis=1) >= 0.5) == truth).mean() + 0.05
 
 
+def test_labelled_rows_correct_a_rare_pattern_of_votes():
+    votes = np.array([[1] * 6, [0] * 6, [1, 0, 0, 0, 0, 0], [1, 0, 0, 0, 0, 0]], bool)
+    counts, labels = np.array([1_000, 9_000, 30, 20]), np.array([np.nan, np.nan, np.nan, 1])
+    model = fit_label_model(votes, counts, labels, votes.mean(axis=1))
+    corrected = model.posterior_given_labels(votes)
+    assert corrected[2] > 0.95 and np.allclose(corrected[:2], model.posterior(votes)[:2])
+
+
 def test_unlisted_slurs_are_learned_and_every_row_is_scored(spark):
     rows = with_odd_rows(corpus([f"grönk{ending}" for ending in prose(1, 25).split()]))
     labels = [(number, int(number % 5 == 0)) for number in range(300)] + [(0, 0), (None, 1), (301, None)]
@@ -50,6 +58,32 @@ def test_the_voters_alone_train_a_classifier(spark):
     assert {row.doc_id for row in scored.collect()} == set(range(0, 600, 5))
 
 
+def flagged_among(spark, model, texts):
+    return [row.text for row in model.score(documents(spark, list(enumerate(texts)))).where("score >= 0.5").collect()]
+
+
+def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
+    bystanders = prose("bystanders", 80)
+    copies = [(1_000 + number, f"{bystanders} stupid scum {prose(number, 1)}") for number in range(60)]
+    rows = corpus(["stupid", "scum", "loser"]) + copies
+    labels = [(number, int(number % 5 == 0 or number >= 1_000)) for number, _ in rows]
+    model = toxicity.fit(documents(spark, rows), frame(spark, LABELS, labels))
+    assert flagged_among(spark, model, [bystanders, copies[0][1]]) == [copies[0][1]]
+
+
+def test_a_slur_does_not_taint_the_words_that_begin_like_it(spark):
+    labels = frame(spark, LABELS, [(number, int(number % 5 == 0)) for number in range(300)])
+    model = toxicity.fit(documents(spark, corpus(["worthless", "pathetic", "disgusting", "trash"])), labels)
+    texts = ["a path worth walking, in disguise or in transit", "pathetic and worthless"]
+    assert flagged_among(spark, model, texts) == texts[1:]
+
+
+def test_unlabelled_texts_teach_the_slurs_that_keep_company_with_known_ones(spark):
+    rows = corpus(["idiot", "stupid", "scum", "loser", "grönk", "blarf"])
+    model = toxicity.fit(documents(spark, rows), frame(spark, LABELS, []))
+    assert {"grönk", "blarf"} <= set(model.voters.lexicons[-1].entries)
+
+
 def test_a_model_of_no_rows_rejects_nothing(spark):
     model = toxicity.fit(documents(spark, []), frame(spark, LABELS, []))
     assert model.score(documents(spark, [])).collect() == []

@@ -8,7 +8,8 @@ counted once. The model needs only how often each pattern of votes occurs, howev
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections import Counter
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 
@@ -24,7 +25,7 @@ class LabelModel:
     """``rates[voter, class, parent fired]`` is the chance that a voter fires; a root's parent is -1.
 
     ``accuracies`` are the chances of class 1 when each voter fires, and ``correlations`` those between
-    voters within a class.
+    voters within a class. ``labelled`` counts the rows of known class, by pattern of votes and class.
     """
 
     balance: float
@@ -32,6 +33,7 @@ class LabelModel:
     rates: np.ndarray
     accuracies: np.ndarray
     correlations: np.ndarray
+    labelled: Counter[tuple[bytes, int]] = field(default_factory=Counter)
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability of class 1 for each row of votes."""
@@ -40,6 +42,11 @@ class LabelModel:
         ratios = np.where(votes, positive / negative, (1 - positive) / (1 - negative))
         return sigmoid(np.log(ratios).sum(axis=1) + np.log(self.balance / (1 - self.balance)))
 
+    def posterior_given_labels(self, votes: np.ndarray) -> np.ndarray:
+        """:meth:`posterior`, updated by the labelled rows with the same votes, since a tree misjudges some."""
+        negative, positive = (np.array([self.labelled[row.tobytes(), label] for row in votes]) for label in (0, 1))
+        return (positive + _PRIOR_ROWS * self.posterior(votes)) / (negative + positive + _PRIOR_ROWS)
+
 
 def fit_label_model(
     votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, guess: np.ndarray, passes: int = 50
@@ -57,7 +64,10 @@ def fit_label_model(
             previous, belief = belief, np.where(np.isnan(labels), model.posterior(votes), labels)
             if np.allclose(belief, previous, atol=1e-4):
                 break
-    return model
+    labelled = Counter()
+    for row in np.flatnonzero(~np.isnan(labels)):
+        labelled[votes[row].tobytes(), int(labels[row])] += int(counts[row])
+    return replace(model, labelled=labelled)
 
 
 def _most_likely_model(votes: np.ndarray, weights: np.ndarray, with_dependencies: bool) -> LabelModel:

@@ -4,13 +4,17 @@ Lexicon and pattern voters judge every document. A generative model learns from
 whatever labels exist, how accurate and how correlated they are. A linear classifier over hashed words and
 the voters' signals is then trained on that model's posterior labels, and scores the corpus.
 
-The votes of all documents reach the model as counts of vote patterns. Only the labelled sample is ever
+Further lexicons are induced in two steps: from the labelled texts, and then from unlabelled ones as the
+voters so far judge them, which adds the words that keep company with known abuse. Near copies count
+once in both, or every rare word of a much copied text would look like abuse.
+
+The votes of all documents reach the model as counts of vote patterns. Only the training sample is ever
 shuffled, and scoring shuffles nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +26,7 @@ from pyspark.sql import functions as F
 from tideledger.llm.batches import batched, flat_lists, list_array, owners_of, sliced, whole_text
 from tideledger.llm.label_model import LabelModel, fit_label_model, sigmoid
 from tideledger.llm.logistic import SparseRows, fit_logistic
+from tideledger.llm.minhash import SYMBOL_BYTES, sketch
 from tideledger.llm.text import hash_strings
 from tideledger.llm.toxicity_voters import (
     LEXICONS,
@@ -29,9 +34,12 @@ from tideledger.llm.toxicity_voters import (
     Lexicon,
     Pattern,
     WordCounts,
-    induce_lexicons,
+    induced_lexicons,
     strength,
+    telling_cues,
 )
+from tideledger.operators.joins import measured_join
+from tideledger.workspace import materialize, scratch_folder
 
 TOXIC_FROM = 0.5
 
@@ -39,6 +47,9 @@ _WORD_BUCKETS = 2**18
 _WORD_PENALTY = 10.0
 _SIGNAL_PENALTY = 0.1
 _FIRING_STRENGTH = 0.5
+_SHINGLE_WORDS = 5
+_BANDS = 8
+_BAND_HASHES = 2
 
 
 @dataclass(frozen=True)
@@ -56,15 +67,19 @@ class Voters:
     def feature_count(self) -> int:
         return _WORD_BUCKETS + len(self.is_hostile) + 2
 
+    def with_cues(self, cues: Iterable[str]) -> Voters:
+        return Voters(self.lexicons + induced_lexicons(cues), self.patterns)
+
     def signals(self, texts: pa.Array, words: WordCounts) -> np.ndarray:
-        columns = []
-        for lexicon in self.lexicons:
-            hits = words.hits(lexicon)
-            columns.append(strength(hits * (hits >= lexicon.min_hits), words.lengths))
+        columns = [words.signal(lexicon) for lexicon in self.lexicons]
         for pattern in self.patterns:
             columns.append(pc.match_substring_regex(texts, pattern.regex).to_numpy(zero_copy_only=False))
         return np.stack(columns, axis=1, dtype=float)
 
+    def suspect(self, texts: pa.Array, words: WordCounts) -> np.ndarray:
+        """Whether any hostile voter fires."""
+        return (self.signals(texts, words) >= _FIRING_STRENGTH)[:, self.is_hostile].any(axis=1)
+
     def vote_bits(self, texts: pa.Array) -> pa.Array:
         votes = self.signals(texts, WordCounts.of(texts)) >= _FIRING_STRENGTH
         return pa.array(votes @ (1 << np.arange(votes.shape[1])))
@@ -73,7 +88,8 @@ class Voters:
         """Hashed words, every signal, the strongest hostile one and a constant; and the votes."""
         words = WordCounts.of(texts)
         signals = self.signals(texts, words)
-        dense = np.column_stack([signals, (signals * self.is_hostile).max(axis=1), np.ones(len(texts))])
+        # Roots keep abuse that a long text dilutes from fading in proportion.
+        dense = np.sqrt(np.column_stack([signals, (signals * self.is_hostile).max(axis=1), np.ones(len(texts))]))
         rows, columns = dense.nonzero()
         buckets = (hash_strings(words.distinct) % _WORD_BUCKETS).astype(np.int64)
         features = SparseRows(
@@ -110,11 +126,13 @@ def fit(
     voters: Voters = Voters(),
     max_labels: int = 50_000,
     training_bytes: int = 24 * 2**20,
+    max_cues: int = 4_096,
 ) -> ToxicityModel:
     """Learn from all ``docs`` and from ``labels`` with ``doc_id`` and ``toxic``, which may be empty.
 
     At most ``max_labels`` labels, chosen by a hash of the id, induce further lexicons and anchor the label
-    model. The classifier is fitted on a sample of posterior-labelled documents of about ``training_bytes``.
+    model. A sample of documents of about ``training_bytes`` extends those lexicons, each step by at most
+    ``max_cues`` entries, and the classifier is fitted on its posterior labels.
     Labels with a null in either column are ignored, and a document labelled both ways is toxic.
     """
     spark = docs.sparkSession
@@ -122,28 +140,43 @@ def fit(
     known = known.agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_labels).toArrow()
     toxic_share = (np.count_nonzero(known["toxic"]) + 1) / (known.num_rows + 2)
     texts = docs.select("doc_id", whole_text().alias("text"))
+    total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    is_drawn = F.pmod(F.xxhash64("text"), total_bytes + 1) <= training_bytes
     texts = texts.join(F.broadcast(spark.createDataFrame(known)), "doc_id", "left").drop("doc_id")
 
-    voters = Voters(voters.lexicons + induce_lexicons(texts.dropna().distinct(), toxic_share), voters.patterns)
-    label_model, total_bytes = _fit_to_votes(texts, voters)
-    drawn = texts.where(F.pmod(F.xxhash64("text"), total_bytes + 1) <= training_bytes).distinct()
-    # The empty text is always an example of a clean one, so a model without evidence rejects nothing.
-    drawn = drawn.unionByName(spark.range(0, 1, 1, 1).select(F.lit("").alias("text"), F.lit(0).alias("toxic")))
-    return ToxicityModel(voters, label_model, _fit_classifier(drawn, voters, label_model))
-
-
-def _fit_to_votes(texts: DataFrame, voters: Voters) -> tuple[LabelModel, int]:
-    """The label model of all texts' votes, and the texts' size."""
+    with scratch_folder(spark, "toxicity") as scratch:
+        examples = materialize(texts.where(is_drawn | F.isnotnull("toxic")).distinct(), scratch)
+        drawn, varied = examples.where(is_drawn), _without_near_copies(examples, scratch)
+        cues = telling_cues(varied.dropna(), toxic_share, max_cues, voters.suspect)
+        cues |= telling_cues(varied.where(is_drawn), toxic_share, max_cues, voters.with_cues(cues).suspect)
+        voters = voters.with_cues(cues)
+        label_model = _fit_to_votes(texts, voters)
+        # The empty text is always an example of a clean one, so a model without evidence rejects nothing.
+        drawn = drawn.unionByName(spark.range(0, 1, 1, 1).select(F.lit("").alias("text"), F.lit(0).alias("toxic")))
+        return ToxicityModel(voters, label_model, _fit_classifier(drawn, voters, label_model))
+
+
+def _without_near_copies(examples: DataFrame, scratch: str) -> DataFrame:
+    """The examples that come first, among those with their label, in every band of their MinHash signature."""
+    keyed, width = examples.withColumn("key", F.xxhash64("text", "toxic")), _BAND_HASHES * SYMBOL_BYTES
+    signed = keyed.select("key", "toxic", sketch(_SHINGLE_WORDS, _BANDS * _BAND_HASHES).alias("sketch"))
+    bands = F.array(*[F.substring("sketch.signature", band * width + 1, width) for band in range(_BANDS)])
+    banded = signed.select("key", "toxic", F.posexplode(bands).alias("band", "hashes"))
+    leads = banded.groupBy("toxic", "band", "hashes").agg(F.min("key").alias("key")).groupBy("key").count()
+    firsts = materialize(leads.where(F.col("count") == _BANDS).select("key"), scratch)
+    return measured_join(keyed, firsts, ["key"], "left_semi").drop("key")
+
+
+def _fit_to_votes(texts: DataFrame, voters: Voters) -> LabelModel:
     if len(voters.is_hostile) > 63:
         raise ValueError("a pattern of votes holds at most 63 voters")
     voted = texts.withColumn("votes", batched(F.col("text"), "long", lambda: voters.vote_bits))
-    sizes = F.count("*").alias("count"), F.sum(F.octet_length("text")).alias("bytes")
-    patterns = voted.groupBy("votes", F.col("toxic").cast("double").alias("label")).agg(*sizes).toArrow()
+    patterns = voted.groupBy("votes", F.col("toxic").cast("double").alias("label")).count().toArrow()
     patterns = patterns.sort_by([("votes", "ascending"), ("label", "ascending")])
-    bits, labels, counts, sizes = (column.to_numpy() for column in patterns.columns)
+    bits, labels, counts = (column.to_numpy() for column in patterns.columns)
     votes = (bits[:, None] >> np.arange(len(voters.is_hostile))) & 1 == 1
     guess = np.where((votes & voters.is_hostile).any(axis=1), 0.95, 0.01)
-    return fit_label_model(votes, counts, labels, guess), int(sizes.sum())
+    return fit_label_model(votes, counts, labels, guess)
 
 
 def _fit_classifier(drawn: DataFrame, voters: Voters, label_model: LabelModel) -> np.ndarray:
@@ -152,9 +185,10 @@ def _fit_classifier(drawn: DataFrame, voters: Voters, label_model: LabelModel) -
             (rows, columns, values, _), votes = voters.features(batch["text"])
             order = rows.argsort(kind="stable")
             offsets = rows[order].searchsorted(np.arange(len(votes) + 1))
+            posterior = label_model.posterior_given_labels(votes)
             yield pa.record_batch(
                 {
-                    "target": pc.coalesce(batch["toxic"].cast(pa.float64()), label_model.posterior(votes)),
+                    "target": pc.coalesce(batch["toxic"].cast(pa.float64()), posterior),
                     "columns": list_array(columns[order].astype(np.int32), offsets),
                     "values": list_array(values[order].astype(np.float32), offsets),
                 }

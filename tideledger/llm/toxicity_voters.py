@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -16,18 +18,23 @@ from tideledger.llm.text import fold, split_words
 
 # A word counts in full where it makes up this share of a text, and in proportion below it.
 FULL_DENSITY = 0.01
-WHOLE_WORD = 40
-_STEM_LENGTHS = (4, 5, 6, WHOLE_WORD)
+ANY_ENDING = "*"
+_STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 _MIN_EVIDENCE = 7.0
+_EXPLAINED_SHARE = 0.85
 
 
 class Lexicon(NamedTuple):
-    """Fires where ``min_hits`` or more words, cut to ``stem`` characters, are entries, and not too sparse."""
+    """Fires where ``min_hits`` words are listed, ``min_words`` of them differ, and they aren't too sparse.
+
+    An entry such as ``idiot*`` lists a stem with any ending.
+    """
 
     name: str
     entries: tuple[str, ...]
-    stem: int = WHOLE_WORD
     min_hits: int = 1
+    min_words: int = 1
+    full_density: float = FULL_DENSITY
     is_hostile: bool = True
 
 
@@ -80,57 +87,89 @@ class WordCounts(NamedTuple):
         pairs, counts = np.unique(owners_of(words.offsets) << 32 | words.codes, return_counts=True)
         return cls(words.distinct, pairs >> 32, pairs & 0xFFFFFFFF, counts, np.diff(words.offsets))
 
-    def hits(self, lexicon: Lexicon) -> np.ndarray:
-        """The number of each text's words that the lexicon lists."""
-        listed = pc.is_in(self.stems(lexicon.stem), pa.array(lexicon.entries, pa.string()))
+    def signal(self, lexicon: Lexicon) -> np.ndarray:
+        """The strength of the listed words in each text, or 0 where they are too few."""
+        listed = pc.is_in(self.distinct, pa.array(lexicon.entries, pa.string()))
+        stems = sorted((entry[:-1] for entry in lexicon.entries if entry.endswith(ANY_ENDING)), key=len)
+        for length, of_length in groupby(stems, len):
+            listed = pc.or_(listed, pc.is_in(self.stems(length), pa.array(of_length, pa.string())))
         found = np.flatnonzero(listed.to_numpy(zero_copy_only=False)[self.codes])
-        return np.bincount(self.rows[found], self.counts[found], len(self.lengths))
+        hits = np.bincount(self.rows[found], self.counts[found], len(self.lengths))
+        is_varied = np.bincount(self.rows[found], minlength=len(self.lengths)) >= lexicon.min_words
+        return strength(hits * (is_varied & (hits >= lexicon.min_hits)), self.lengths, lexicon.full_density)
 
     def stems(self, length: int) -> pa.Array:
         return pc.utf8_slice_codeunits(self.distinct, 0, length)
 
 
-def strength(hits: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def strength(hits: np.ndarray, lengths: np.ndarray, full_density: float = FULL_DENSITY) -> np.ndarray:
     """From 0 to 1, how dense so many hits are in texts of so many words."""
-    return np.minimum(hits / np.maximum(FULL_DENSITY * lengths, 1), 1)
+    return np.minimum(hits / np.maximum(full_density * lengths, 1), 1)
 
 
-def induce_lexicons(labelled: DataFrame, toxic_share: float, max_entries: int = 4096) -> tuple[Lexicon, ...]:
-    """Lists of the words and stems that weigh far more in ``toxic`` texts than in the others.
+def telling_cues(
+    examples: DataFrame, toxic_share: float, max_cues: int, guess: Callable[[pa.Array, WordCounts], np.ndarray]
+) -> set[str]:
+    """The weightiest words and stems that weigh far more in ``toxic`` texts than in the others.
 
-    Among so many cues some look that way by chance, so each also has to pass a likelihood ratio test
-    against the ``toxic_share`` of all labels.
+    ``guess`` judges the texts whose ``toxic`` is null. Among so many cues some look telling by chance, so
+    each also has to pass a likelihood ratio test against the ``toxic_share`` of all texts.
     """
-    schema = "stem int, cue string, texts long, weight double, against double"
-    partial = labelled.select("text", "toxic").mapInArrow(_count_cues, schema)
-    cues = partial.groupBy("stem", "cue").agg(*[F.sum(name).alias(name) for name in partial.columns[2:]])
+    schema = "cue string, texts long, weight double, against double"
+    counted = examples.select("text", "toxic").mapInArrow(partial(_count_cues, guess=guess), schema)
+    cues = counted.groupBy("cue").agg(*[F.sum(name).alias(name) for name in counted.columns[1:]])
     share = F.try_divide("weight", F.col("weight") + F.col("against"))
     for_clean = F.zeroifnull(F.try_divide(1 - share, share) * F.log((1 - share) / (1 - toxic_share)))
     evidence = F.col("texts") * (F.log(share / toxic_share) + for_clean)
     telling = cues.where("weight >= 1 + 2 * against").where(evidence >= _MIN_EVIDENCE)
-    best = telling.orderBy(F.desc("weight"), "stem", "cue").limit(max_entries).collect()
-    return tuple(
-        Lexicon(f"induced_{stem}", tuple(row.cue for row in best if row.stem == stem), stem, min_hits=2)
-        for stem in _STEM_LENGTHS
+    best = telling.orderBy(F.desc("weight"), "cue").limit(max_cues).collect()
+    return _most_specific({row.cue: row.weight for row in best})
+
+
+def induced_lexicons(cues: Iterable[str]) -> tuple[Lexicon, ...]:
+    """Voters for the whole words, the stems, and both together. The more cues differ, the sparser they may be."""
+    entries = tuple(sorted(cues))
+    return (
+        Lexicon("induced_words", tuple(cue for cue in entries if not cue.endswith(ANY_ENDING)), min_hits=2),
+        Lexicon("induced_stems", tuple(cue for cue in entries if cue.endswith(ANY_ENDING)), min_words=2),
+        Lexicon("induced_cues", entries, min_words=2, full_density=FULL_DENSITY / 2),
+        Lexicon("scattered_cues", entries, min_words=3, full_density=FULL_DENSITY / 4),
+        Lexicon("lone_cue", entries, is_hostile=False),
     )
 
 
-def _count_cues(batches) -> Iterator[pa.RecordBatch]:
-    """For each cue, the toxic texts of a slice that hold it, and its strength in them and in the others."""
+def _most_specific(weights: Mapping[str, float]) -> set[str]:
+    """The cues but those stems that one longer cue explains: ``worthless`` is no evidence against ``wor*``."""
+    explained = set()
+    for cue, weight in weights.items():
+        stems = {cue.removesuffix(ANY_ENDING)[:length] + ANY_ENDING for length in _STEM_LENGTHS} - {cue}
+        explained |= {stem for stem in stems if weight >= _EXPLAINED_SHARE * weights.get(stem, 0)}
+    return weights.keys() - explained
+
+
+def _count_cues(batches, guess: Callable[[pa.Array, WordCounts], np.ndarray]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, "text"):
-        words, is_toxic = WordCounts.of(batch["text"]), batch["toxic"].to_numpy() > 0
-        for stem in _STEM_LENGTHS:
-            cues = words.stems(stem).dictionary_encode()
-            pairs = np.repeat(words.rows << 32 | cues.indices.to_numpy()[words.codes], words.counts)
-            pairs, hits = np.unique(pairs, return_counts=True)
-            rows, codes, size = pairs >> 32, pairs & 0xFFFFFFFF, len(cues.dictionary)
-            toxic, strengths = is_toxic[rows], strength(hits, words.lengths[rows])
-            yield pa.record_batch(
-                {
-                    "stem": np.full(size, stem, np.int32),
-                    "cue": cues.dictionary,
-                    "texts": np.bincount(codes[toxic], minlength=size),
-                    "weight": np.bincount(codes, strengths * toxic, size).astype(float),
-                    "against": np.bincount(codes, strengths * ~toxic, size).astype(float),
-                }
-            )
+        words, labels = WordCounts.of(batch["text"]), pc.greater(batch["toxic"], 0)
+        labels = pc.coalesce(labels, guess(batch["text"], words)) if labels.null_count else labels
+        is_toxic = labels.to_numpy(zero_copy_only=False)
+        yield _cue_weights(words, words.distinct, is_toxic)
+        for length in _STEM_LENGTHS:
+            weights = _cue_weights(words, pc.binary_join_element_wise(words.stems(length), ANY_ENDING, ""), is_toxic)
+            yield weights.filter(pc.greater(pc.utf8_length(weights["cue"]), length))
+
+
+def _cue_weights(words: WordCounts, cue_of_word: pa.Array, is_toxic: np.ndarray) -> pa.RecordBatch:
+    """For each cue, the toxic texts that hold it, and its strength in them and in the others."""
+    cues = cue_of_word.dictionary_encode()
+    pairs = np.repeat(words.rows << 32 | cues.indices.to_numpy()[words.codes], words.counts)
+    pairs, hits = np.unique(pairs, return_counts=True)
+    rows, codes, size = pairs >> 32, pairs & 0xFFFFFFFF, len(cues.dictionary)
+    toxic, strengths = is_toxic[rows], strength(hits, words.lengths[rows])
+    return pa.record_batch(
+        {
+            "cue": cues.dictionary,
+            "texts": np.bincount(codes[toxic], minlength=size),
+            "weight": np.bincount(codes, strengths * toxic, size).astype(float),
+            "against": np.bincount(codes, strengths * ~toxic, size).astype(float),
+        }
+    )
