@@ -88,22 +88,26 @@ def upsert(
     keys: Sequence[str],
     order: Order = (),
     incoming_wins: bool = True,
+    tasks: int | None = None,
 ) -> Merge:
     """Merge ``incoming`` into ``stored``, which has one row per key.
 
     ``order`` picks among incoming rows of one key. The winner replaces the stored row; without
     ``incoming_wins`` it has to outrank that row too. When the incoming keys are measured to fit a
     broadcast, stored rows that they don't touch are never shuffled.
+
+    With ``tasks``, rows are dealt to so many tasks by key before any is sorted. That bounds a task's
+    memory however the input is split, and suits changes without hot keys.
     """
     incoming_keys = incoming.select(*map(quoted, keys))
     if not broadcast_pays(incoming_keys, stored):
-        return Merge(None, _contest(stored, incoming, keys, order, incoming_wins))
+        return Merge(None, _contest(stored, incoming, keys, order, incoming_wins, tasks))
     touched = F.broadcast(incoming_keys.distinct())
     if incoming_wins:
-        winners = latest_per_key(incoming, keys, order)
+        winners = latest_per_key(_dealt(incoming, keys, tasks), keys, order)
     else:
         contested = lookup_join(_not_outranked(stored, incoming, order), touched, keys, "left_semi")
-        winners = _contest(contested, incoming, keys, order, incoming_wins)
+        winners = _contest(contested, incoming, keys, order, incoming_wins, tasks)
     return Merge(lookup_join(stored, touched, keys, "left_anti"), winners)
 
 
@@ -123,13 +127,17 @@ def _not_outranked(stored: DataFrame, incoming: DataFrame, order: Order) -> Data
 
 
 def _contest(
-    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], order: Order, incoming_wins: bool
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], order: Order, incoming_wins: bool, tasks: int | None
 ) -> DataFrame:
     both = stored.withColumn("_incoming", F.lit(False)).unionByName(
         incoming.withColumn("_incoming", F.lit(True)), allowMissingColumns=True
     )
     ranking = ["_incoming", *order] if incoming_wins else [*order, ~F.col("_incoming")]
-    return latest_per_key(both, keys, ranking).drop("_incoming")
+    return latest_per_key(_dealt(both, keys, tasks), keys, ranking).drop("_incoming")
+
+
+def _dealt(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:
+    return rows.repartition(tasks, *map(column, keys)) if tasks else rows
 
 
 def tag_records(

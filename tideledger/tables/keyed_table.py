@@ -24,6 +24,7 @@ from tideledger.functions.columns import column, quoted
 from tideledger.functions.times import BEGINNING, check_instant, next_instant
 from tideledger.operators import keyed
 from tideledger.operators.history import History, committed_between, is_live, latest_commits
+from tideledger.operators.joins import estimated_bytes
 from tideledger.operators.keyed import COMMIT_TIME, DELETE, OP, PARTITION_PATH, RECORD_KEY, SEQUENCE, UPSERT
 from tideledger.operators.schemas import as_struct, conform, conform_exactly, integer_notes
 from tideledger.tables.folders import DataFolders, Folder, split_by_partition
@@ -34,6 +35,8 @@ from tideledger.tables.versions import BatchId, Version, VersionFiles
 logger = logging.getLogger(__name__)
 
 _PARTITIONS_PER_TASK = 8
+# A merge sorts rows in memory, where they can take 50 times their stored size.
+_STORED_BYTES_PER_MERGE_TASK = 4 * 2**20
 
 
 class HistoryExpired(ValueError):
@@ -282,10 +285,17 @@ class KeyedTable:
         relevant = in_range if self.spec.latest_commit_wins else committed_between(None, end)
         log = self._folders.read(version.log, schema).where(relevant)
         if not (version.base and self.spec.partition_by):
-            return self._merged(base.where(relevant), log).rows.where(in_range)
+            return self._merged_on_read(version, base.where(relevant), log).where(in_range)
         parts = split_by_partition(version.base, self._partitions(log))
         kept, touched = (self._folders.read(part, schema) for part in parts)
-        return kept.unionByName(self._merged(touched.where(relevant), log).rows).where(in_range)
+        return kept.unionByName(self._merged_on_read(version, touched.where(relevant), log)).where(in_range)
+
+    def _merged_on_read(self, version: Version, base: DataFrame, log: DataFrame) -> DataFrame:
+        """Merge in tasks of a fixed size. An attached log may have hot keys, so it is reduced where it lies."""
+        tasks = (estimated_bytes(base) + estimated_bytes(log)) // _STORED_BYTES_PER_MERGE_TASK
+        if not tasks or any(folder.is_attached for folder in version.log):
+            return self._merged(base, log).rows
+        return self._merged(base, log, max(tasks, self.spark.sparkContext.defaultParallelism)).rows
 
     def _merge_into_base(self, version: Version, changes: DataFrame | None = None) -> Version:
         """Rewrite the partitions that the log or ``changes`` touch; the others stay in their folders."""
@@ -307,13 +317,13 @@ class KeyedTable:
             rows = merge.rows
         return version.merged_into([*kept, self._write_base(rows, version, is_distributed=True)])
 
-    def _merged(self, stored: DataFrame, changes: DataFrame) -> keyed.Merge:
+    def _merged(self, stored: DataFrame, changes: DataFrame, tasks: int | None = None) -> keyed.Merge:
         if self.spec.latest_commit_wins:
             order = [COMMIT_TIME, *self._ranking(changes)]
         else:
             # Of equal rows a delete wins, and else the first, so that a redelivery is no change.
             order = [*self._ranking(changes), ~is_live(), -F.col(COMMIT_TIME).cast("bigint")]
-        return keyed.upsert(stored, changes, self.spec.key, order, self.spec.latest_commit_wins)
+        return keyed.upsert(stored, changes, self.spec.key, order, self.spec.latest_commit_wins, tasks)
 
     def _precombined(self, rows: DataFrame) -> DataFrame:
         return keyed.latest_per_key(rows, self.spec.key, self._ranking(rows))
