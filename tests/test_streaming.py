@@ -12,9 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_data import BORDER, message, report, write_rows
-from tests.support import rows_of
+from tests.support import last_plan, rows_of
 from tideledger.functions.times import DAY_SECONDS, present_instant
 from tideledger.operators.messages import CLOCK_QUERY, OS_QUERY, SYSTEM_QUERY
+from tideledger.plans.ingest import stored_message_counts
 from tideledger.sources.datasets import MESSAGES, TRIP_LOG
 from tideledger.sources.replay import folder_stream, replay
 from tideledger.streaming.ingest import EventIngest, HostItemIngest, PayloadRowIngest, SnapshotIngest
@@ -96,6 +97,14 @@ def test_a_redelivered_batch_leaves_no_second_copy_and_columns_can_be_added(spar
     assert feed.deliver(first, first).tables[OS_QUERY].snapshot().count() == 3
 
 
+def test_stored_messages_are_counted_without_a_group_for_each(spark, tmp_path):
+    sent = [message(offset, report(OS_QUERY, "h", 1, {"a": "1"}, {"a": "2"})) for offset in (0, 63, 64, 63, 200)]
+    counts = stored_message_counts(Feed(spark, tmp_path, PayloadRowIngest).deliver(*sent, message(1, None)))
+    found = rows_of(counts, "destination", "message_count", "row_count", "first_offset", "last_offset")
+    assert found == Counter([(OS_QUERY, 4, 8, 0, 200), ("quarantine", 1, 1, 1, 1)])
+    assert "count(distinct" not in last_plan(counts)
+
+
 @pytest.mark.parametrize("job_type", [EventIngest, SnapshotIngest, PayloadRowIngest, HostItemIngest])
 def test_no_payload_can_fail_a_batch_or_get_lost(spark, tmp_path, job_type):
     # Deliberately hostile members, and last one nested too deeply to count as JSON.

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideledger.functions.columns import single_bit
 from tideledger.functions.times import from_utc_text
 from tideledger.operators.messages import (
     CLOCK_QUERY,
@@ -14,6 +15,7 @@ from tideledger.operators.messages import (
     OS_QUERY,
     PACKAGES_QUERY,
     SYSTEM_QUERY,
+    offset_block,
 )
 from tideledger.sources.broker import DEFAULT_TOPIC, MAX_BATCH_MESSAGES, broker_stream
 from tideledger.sources.datasets import DEVICES, MESSAGES
@@ -154,7 +156,10 @@ def ingest_from_live_broker(
 
 
 def stored_message_counts(job: PayloadRowIngest) -> DataFrame:
-    """Per broker partition and table: the messages and rows stored, and their range of offsets."""
+    """Per broker partition and table: the messages and rows stored, and their range of offsets.
+
+    Messages are counted as bits, so no task keeps an entry for each of them.
+    """
     stored = [
         table.snapshot().selectExpr(*_STORED_MESSAGE_ID).withColumn("destination", F.lit(query))
         for query, table in job.tables.items()
@@ -162,12 +167,19 @@ def stored_message_counts(job: PayloadRowIngest) -> DataFrame:
     stored.append(job.quarantine.snapshot().select(*MESSAGE_ID, F.lit(QUARANTINE)))
     return (
         reduce(DataFrame.union, stored)
+        .groupBy("msg_partition", "destination", offset_block())
+        .agg(
+            F.bit_or(single_bit(F.col("msg_offset"))).alias("bits"),
+            F.count("*").alias("rows"),
+            F.min("msg_offset").alias("first"),
+            F.max("msg_offset").alias("last"),
+        )
         .groupBy("msg_partition", "destination")
         .agg(
-            F.count_distinct("msg_offset").alias("message_count"),
-            F.count("*").alias("row_count"),
-            F.min("msg_offset").alias("first_offset"),
-            F.max("msg_offset").alias("last_offset"),
+            F.sum(F.bit_count("bits")).alias("message_count"),
+            F.sum("rows").alias("row_count"),
+            F.min("first").alias("first_offset"),
+            F.max("last").alias("last_offset"),
         )
     )
 
