@@ -225,6 +225,17 @@ def test_stored_text_is_read_back_in_the_types_of_all_batches(spark, tmp_path):
     assert second == (None, 0.5, "x", None, (None, True), [1], ())
 
 
+def test_a_typed_read_parses_only_the_columns_that_are_not_text(spark, tmp_path):
+    first = message(1, event(OS_QUERY, fits=-1, overflows=1, text='"1"', unset=None))
+    second = message(2, event(OS_QUERY, fits=2**63 - 1, overflows=2**63, text="true"))
+    typed = Feed(spark, tmp_path, PayloadRowIngest).deliver(first, second).typed_rows(OS_QUERY)
+    rows = typed.select("fits", "overflows", "text", "unset")
+    assert [name for _, name in rows.dtypes] == ["bigint", "double", "string", "string"]
+    assert rows_of(rows) == Counter([(-1, 1.0, '"1"', None), (2**63 - 1, 2.0**63, "true", None)])
+    steps, _ = last_plan(typed.select("text")).split("FileScan")
+    assert "json" not in steps.lower()
+
+
 def test_registered_names_follow_the_stream(spark, tmp_path):
     job, first = PayloadRowIngest(spark, str(tmp_path / "output")), message(1, event(OS_QUERY, a="1"))
     job.register_views()

@@ -7,15 +7,15 @@ with inferred types.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tideledger.functions.columns import column
-from tideledger.functions.json import TYPED_MEMBERS, kind_of, parse_object
+from tideledger.functions.json import kind_of, parse_value
 from tideledger.operators.inference import infer_types, typed_columns, unclashed, with_empty_objects
 from tideledger.operators.schemas import column_names, field_of
 
@@ -79,14 +79,18 @@ class PayloadColumns:
 
     def typed(self, rows: DataFrame) -> DataFrame:
         """Stored rows with every payload column in the type that holds all its values; text for a mix."""
-        texts = {name: column(name) for name in self.fields(rows.columns)}
-        members = [
-            _member(name, F.array_contains(UNQUOTED, key)) for name, key in self.fields(rows.columns).items()
-        ]
-        parsed = parse_object(rows, F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}")), TYPED_MEMBERS, "_row")
-        types = infer_types(parsed, "_row")
-        typed = typed_columns(F.col("_row"), types, with_empty_objects(types), texts=texts)
-        return parsed.select(*[typed.get(name, column(name)).alias(name) for name in rows.columns]).drop(UNQUOTED)
+        spark, fields = rows.sparkSession, self.fields(rows.columns)
+        texts = {name: column(name) for name in fields}
+        examples = [_example(texts[name], F.array_contains(UNQUOTED, key)) for name, key in fields.items()]
+        listed = rows.select(F.posexplode(F.array(*examples).cast("array<string>")).alias("place", "example"))
+        name_at_place = F.lit(list(fields)).cast("array<string>")[F.col("place")]
+        member = F.create_map(name_at_place, parse_value(spark, F.col("example")))
+        types = infer_types(listed.dropna().distinct().select(member.alias("member")), "member")
+        # A column with any quoted value stays text, so those that get parsed hold JSON throughout.
+        types = {name: found for name, found in types.items() if not isinstance(found, StringType)}
+        values = {name: parse_value(spark, texts[name]) for name in types}
+        typed = typed_columns(values, types, with_empty_objects(types), texts=texts)
+        return rows.select(*[typed.get(name, column(name)).alias(name) for name in rows.columns]).drop(UNQUOTED)
 
     def _names(self, keys: Sequence[str], existing: Sequence[str]) -> dict[str, str]:
         prefixed = [unclashed(key, self.reserved) for key in keys]
@@ -97,8 +101,7 @@ def _is_internal(name: str) -> bool:
     return field_of(name).startswith("_")
 
 
-def _member(name: str, is_unquoted: Column) -> Column:
-    """A stored column as the JSON member that it came from; null where it is null."""
-    quoted = F.to_json(F.array(column(name)))
-    value = F.when(is_unquoted, column(name)).otherwise(F.substring(quoted, 2, F.length(quoted) - 2))
-    return F.when(column(name).isNotNull(), F.concat(F.lit(f"{json.dumps(name)}:"), value))
+def _example(text: Column, is_unquoted: Column) -> Column:
+    """JSON of the same type as a stored value, and the same for all strings and for all short integers."""
+    unquoted = F.when(text.rlike(r"\A-?[0-9]{1,18}\z"), "0").otherwise(text)
+    return F.when(text.isNotNull(), F.when(is_unquoted, unquoted).otherwise('""'))

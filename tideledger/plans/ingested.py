@@ -100,11 +100,14 @@ def ingest_then_read_typed(spark: SparkSession, data_dir: str) -> DataFrame:
         values = [
             value for name, key in fields.items() for value in _values([key], column(name), rows.schema[name].dataType)
         ]
-        kind = "array<struct<field_path string, data_type string, is_filled boolean, amount double>>"
+        labels = F.array(*[label for label, _ in values]).cast("array<struct<field_path string, data_type string>>")
+        shares = F.array(*[share for _, share in values]).cast("array<struct<is_filled boolean, amount double>>")
         return (
-            rows.select(F.lit(query_name).alias("query_name"), F.inline(F.array(*values).cast(kind)))
-            .groupBy("query_name", "field_path", "data_type")
-            .agg(F.count_if("is_filled").alias("value_count"), F.sum("amount").alias("total"))
+            rows.select(F.posexplode(shares).alias("place", "share"))
+            .groupBy("place")
+            .agg(F.count_if("share.is_filled").alias("value_count"), F.sum("share.amount").alias("total"))
+            .withColumn("label", labels[F.col("place")])
+            .select(F.lit(query_name).alias("query_name"), "label.*", "value_count", "total")
         )
 
     return reduce(DataFrame.union, concurrently(spark, [partial(totals, name) for name in QUERY_NAMES]))
@@ -141,18 +144,17 @@ def reprocess_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return recovered.unionByName(remaining, allowMissingColumns=True)
 
 
-def _values(path: list[str], value: Column, data_type: DataType) -> Iterator[Column]:
-    """What a typed value, and each member in it, adds to the totals of its path."""
+def _values(path: list[str], value: Column, data_type: DataType) -> Iterator[tuple[Column, Column]]:
+    """For a typed value and each member in it: its path and type, and what it adds to their totals."""
     if isinstance(data_type, (StringType, StructType)):
         amount = F.lit(None)
     else:
         amount = F.array_size(value) if isinstance(data_type, ArrayType) else value
-    yield F.struct(
+    label = F.struct(
         F.lit(".".join(key.replace(".", "\\.") for key in path)).alias("field_path"),
         F.lit(data_type.simpleString().partition("<")[0]).alias("data_type"),
-        value.isNotNull().alias("is_filled"),
-        amount.cast("double").alias("amount"),
     )
+    yield label, F.struct(value.isNotNull().alias("is_filled"), amount.cast("double").alias("amount"))
     if isinstance(data_type, StructType):
         for member in data_type:
             yield from _values([*path, field_of(member.name)], value[member.name], member.dataType)
