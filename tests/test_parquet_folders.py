@@ -6,7 +6,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of
+from tideledger.tables import KeyedTable, TableSpec
 from tideledger.tables.parquet import Layout, partition_value, read_folder, write_folder, write_plain_folder
+from tideledger.workspace import cached
 
 LIMIT = 40_000
 
@@ -47,3 +49,22 @@ def test_an_existing_folder_is_never_replaced(spark, tmp_path):
     with pytest.raises(AnalysisException, match="already exists"):
         write_folder(spark.range(1), path, Layout(max_file_bytes=1))
     assert spark.read.parquet(path).count() == 2
+
+
+def test_only_the_files_that_are_too_large_are_written_again(spark, tmp_path):
+    length = F.when(F.col("id") < 100, 640).otherwise(64)
+    rows = spark.range(0, 1_000, 1, 1).select("id", noise(length).alias("text"), F.lit("_ a}{*").alias("part"))
+    write_folder(rows, str(tmp_path / "t"), Layout("part", ["id"], LIMIT), rows_per_file=100)
+    files = {path: pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")}
+    assert list(files.values()).count(100) == 9 and len(files) == 12
+    assert max(path.stat().st_size for path in files) <= LIMIT
+    assert rows_of(read_folder(spark, str(tmp_path / "t"), rows.schema, "part")) == rows_of(rows)
+
+
+def test_a_large_first_commit_sizes_its_files_after_compression(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), TableSpec("id", max_file_bytes=LIMIT))
+    with cached(spark.range(10_000).select("id", F.repeat(F.lit("x"), 2_000).alias("text"))) as rows:
+        assert rows.count() == 10_000 and table.upsert(rows)
+    sizes = [path.stat().st_size for path in tmp_path.rglob("*.parquet")]
+    assert len(sizes) < 100 and max(sizes) <= LIMIT
+    assert table.snapshot().count() == 10_000 and not list(tmp_path.glob("*.draft"))

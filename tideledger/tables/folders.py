@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from tideledger.filesystem import FileSystem
+from tideledger.operators.joins import is_large
 from tideledger.operators.schemas import conform_exactly, empty_frame
-from tideledger.tables.parquet import Layout, fitting_rows, partition_value, read_folder, write_folder
+from tideledger.tables.parquet import Layout, fitting_rows, partition_value, read_folder, tried_rows, write_folder
 
 _DATA = "data"
 
@@ -71,7 +72,8 @@ class DataFolders:
 
     def size_files_for(self, rows: DataFrame, layout: Layout) -> None:
         """Measure rows that are cheaper to compute than those to be written, unless a write has done so."""
-        self._rows_per_file = self._rows_per_file or fitting_rows(rows, layout)
+        if layout.max_file_bytes and not self._rows_per_file:
+            self._rows_per_file = tried_rows(rows, layout, self.root) if is_large(rows) else fitting_rows(rows, layout)
 
     def write(self, rows: DataFrame, layout: Layout, instant: str, is_distributed: bool = False) -> Folder:
         """Write ``rows`` to a new folder, which no reader sees until a version lists it."""
