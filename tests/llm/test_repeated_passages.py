@@ -7,9 +7,11 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import documents, prose, with_odd_rows
+from tideledger.llm import repeated_passages
 from tideledger.llm.induced_sorting import permuted_lcp, suffix_array
 from tideledger.llm.repeated_passages import remove_repeats
 
@@ -65,3 +67,21 @@ def test_removals_equal_those_of_a_table_of_all_windows(spark, length, shard_byt
 def test_tables_without_a_window(spark, rows):
     result = remove_repeats(documents(spark, rows)).orderBy("doc_id").collect()
     assert [(row.removed, row.kept) for row in result] == [([], (text or "").encode()) for _, text in rows]
+
+
+def test_segments_that_share_only_a_short_phrase_stay_out_of_the_suffix_array(monkeypatch):
+    rng, sorted_bytes = random.Random(2), []
+    segments = [rng.randbytes(20) + b"one phrase in all segments" + rng.randbytes(20) for _ in range(500)]
+    segments += [segments[7][5:] + b"other", segments[9]]
+    places = {"doc_id": range(len(segments)), "segment": segments}
+    for name, value in {"shard": 0, "text_hash": 0, "start": 100, "end": 166}.items():
+        places[name] = np.full(len(segments), value, np.int32)
+
+    def measured(data):
+        sorted_bytes.append(len(data))
+        return suffix_array(data)
+
+    monkeypatch.setattr(repeated_passages, "suffix_array", measured)
+    found = repeated_passages._search_shard(pa.table(places), 50).drop_columns("text_hash")
+    assert sorted(tuple(row.values()) for row in found.to_pylist()) == [(500, 100, 161), (501, 100, 166)]
+    assert sorted_bytes == [2 * 66]
